@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelrank.schema import VECTOR_WIDTH
+from reelrank.schema import VECTOR_WIDTH, numbered_columns
 
 # A similarity is multiplied by this before the logistic function turns it into a score.
 SCORE_SCALE = 5.0
@@ -20,10 +20,20 @@ def elements(vector: str, width: int = VECTOR_WIDTH) -> list[str]:
     return [f"double(get({vector}, {position}))" for position in range(width)]
 
 
+def unpacked(vector: str, width: int = VECTOR_WIDTH) -> list[str]:
+    """SQL for each value of `vector` as a numbered column that Spark knows to be non-null."""
+    names = numbered_columns(vector, width)
+    return [f"coalesce(get({vector}, {at}), 0f) as {name}" for at, name in enumerate(names)]
+
+
 def dot(left: str, right: str, width: int = VECTOR_WIDTH) -> Column:
-    """The dot product, term by term: Spark compiles that, but interprets `aggregate`."""
-    terms = zip(elements(left, width), elements(right, width))
-    return F.expr(" + ".join(f"{a} * {b}" for a, b in terms))
+    """The dot product of two vectors that were `unpacked`, each on its own side of a join.
+
+    On plain columns it compiles to a short run of arithmetic. On arrays Spark would interpret it,
+    or generate more checks than the JVM is willing to compile.
+    """
+    terms = zip(numbered_columns(left, width), numbered_columns(right, width))
+    return F.expr(" + ".join(f"double({a}) * {b}" for a, b in terms))
 
 
 def match_score(similarity: str) -> Column:

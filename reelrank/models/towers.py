@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.batches import to_lists, to_matrix, unit_rows
 from reelrank.functions.genres import genre_tokens
 from reelrank.functions.numeric import bucket_of
-from reelrank.functions.vectors import dot, match_score
+from reelrank.functions.vectors import dot, match_score, unpacked
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.enrich import movie_genres
 from reelrank.runtime import pin
@@ -169,8 +169,9 @@ class Towers:
         )
         scored = examples
         for tower, inputs, embed in sides:
-            vectors = embed(examples.selectExpr(*inputs).distinct()).selectExpr(
-                *(f"{column} as _{column}" for column in inputs), f"embedding as _{tower}"
+            embedded = embed(examples.selectExpr(*inputs).distinct())
+            vectors = embedded.withColumnRenamed("embedding", f"_{tower}").selectExpr(
+                *(f"{column} as _{column}" for column in inputs), *unpacked(f"_{tower}", self.width)
             )
             same_inputs = " and ".join(f"{column} <=> _{column}" for column in inputs)
             scored = scored.join(vectors, F.expr(same_inputs), how)

@@ -12,6 +12,7 @@ from reelrank.functions.vectors import (
     dot,
     match_score,
     product,
+    unpacked,
 )
 from reelrank.schema import PAIR, VECTOR_WIDTH
 from reelrank.sources.files import digest_of
@@ -49,8 +50,14 @@ class Embeddings:
 
     def attach(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add `user_vector`, `movie_vector` and their `dot` product to pairs."""
-        joined = pairs.join(self.users, "user_id", how).join(self.movies, "movie_id", how)
-        return joined.withColumn("dot", dot("user_vector", "movie_vector", self.width))
+        users = self.users.selectExpr("*", *unpacked("user_vector", self.width))
+        movies = self.movies.selectExpr("*", *unpacked("movie_vector", self.width))
+        vectors = ("user_vector", "movie_vector")
+        return (
+            pairs.join(users, "user_id", how)
+            .join(movies, "movie_id", how)
+            .select(*pairs.columns, *vectors, dot(*vectors, self.width).alias("dot"))
+        )
 
     def score(self, pairs: DataFrame, name: str = "score", how: str = "inner") -> DataFrame:
         """Add each pair's score. Without both vectors it is dropped, or null if `how` is `left`."""

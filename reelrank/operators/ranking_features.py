@@ -61,6 +61,8 @@ class FeatureTables:
         movie_rows = embeddings.movies.join(movie_summaries(history), "movie_id", "left").join(
             catalog, "movie_id", "left"
         )
+        # All other features are finite by construction; these two lack for uncatalogued movies.
+        movie_rows = sanitize(movie_rows, ["release_year", "genre_mask"])
         return cls(
             snapshot(user_rows, "user", priors).selectExpr(
                 "user_id", *USER_HISTORY_FEATURES, "genre_counts", "genre_total", "user_vector"
@@ -83,14 +85,13 @@ class FeatureTables:
         users = broadcast_if_small(self.users, self.census.users, USER_ROW_BYTES)
         movies = broadcast_if_small(self.movies, self.census.movies, MOVIE_ROW_BYTES)
         of_the_pair = {
-            "hour_of_day": hour_of_day(time),
-            "day_of_week": day_of_week(time),
+            "hour_of_day": F.zeroifnull(hour_of_day(time)),
+            "day_of_week": F.zeroifnull(day_of_week(time)),
             "user_avg_minus_movie_avg": F.expr("user_avg_rating_before - movie_avg_rating_before"),
             "user_genre_affinity": affinity(),
         }
         rows = candidates.join(users, "user_id", "left").join(movies, "movie_id", "left")
-        rows = sanitize(rows.withColumns(of_the_pair), [*SCALAR_FEATURES, "genre_mask"])
-        return rows.selectExpr(*_other_columns(candidates), *COMPACT_FEATURES)
+        return rows.withColumns(of_the_pair).selectExpr(*_other_columns(candidates), *COMPACT_FEATURES)
 
 
 def _other_columns(rows: DataFrame) -> list[str]:

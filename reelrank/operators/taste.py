@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.genres import GENRE_BITS, genre_mask
 from reelrank.functions.labels import IS_LIKE
+from reelrank.functions.vectors import elements
 from reelrank.schema import GENRES
 
 
@@ -37,7 +38,8 @@ def preferences() -> Column:
 
 def affinity() -> Column:
     """The sum of the user's preferences over the genres in `genre_mask`; 0 if either is missing."""
-    matches = " + ".join(f"get(genre_counts, {i}) * {bit}" for i, bit in enumerate(GENRE_BITS))
+    counts = elements("genre_counts", len(GENRES))
+    matches = " + ".join(f"if(genre_mask & {1 << i} > 0, {n}, 0d)" for i, n in enumerate(counts))
     return F.expr(f"coalesce(({matches}) / greatest(genre_total, 1), 0)")
 
 
