@@ -41,11 +41,7 @@ def match_score(similarity: str) -> Column:
     return F.expr(f"1 / (1 + exp(-{SCORE_SCALE}d * {similarity}))")
 
 
-def product(left: str, right: str) -> Column:
-    """The elementwise product."""
-    return F.expr(f"zip_with({left}, {right}, (a, b) -> double(a) * double(b))")
-
-
-def absolute_difference(left: str, right: str) -> Column:
-    """The elementwise absolute difference."""
-    return F.expr(f"zip_with({left}, {right}, (a, b) -> abs(double(a) - double(b)))")
+def crossed(user: list[str], movie: list[str]) -> list[list[str]]:
+    """From SQL for two vectors' values: those, their products and their absolute differences."""
+    pairs = list(zip(user, movie))
+    return [user, movie, [f"{u} * {m}" for u, m in pairs], [f"abs({u} - {m})" for u, m in pairs]]

@@ -24,8 +24,9 @@ from reelrank.functions.numeric import bucket_of
 from reelrank.functions.vectors import dot, match_score, unpacked
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.enrich import movie_genres
+from reelrank.operators.labelling import rated_pairs
 from reelrank.runtime import pin
-from reelrank.schema import GENRES, PROFILE
+from reelrank.schema import GENRES, NO_GENRE, PAIR, PROFILE
 from reelrank.sources.files import Folder, listing_digest
 from reelrank.sources.tables import read_table, table_path
 
@@ -158,6 +159,14 @@ class Towers:
             self.width,
         )
 
+    def score_pairs(self, pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+        """The `score` of each distinct pair; ids missing from `users` or `movies` are scored too."""
+        user_ids, movie_ids = (pairs.select(key).distinct() for key in PAIR)
+        profiles = user_ids.join(users.select("user_id", *PROFILE), "user_id", "left")
+        genres = movie_ids.join(movie_genres(movies), "movie_id", "left").fillna(NO_GENRE)
+        vectors = Embeddings(self.embed_users(profiles), self.embed_movies(genres), self.width)
+        return vectors.score(rated_pairs(pairs))
+
     def score(self, examples: DataFrame, name: str = "score", how: str = "left") -> DataFrame:
         """Add the score to rows that carry both towers' inputs; none is ever dropped.
 

@@ -16,10 +16,6 @@ DECISION_THRESHOLD = 0.5
 # Scores are kept this far from 0 and 1 in the log loss.
 LOSS_MARGIN = 1e-7
 
-# Bands of atan(score) per unit at the finest level, and how many merge into one at the next.
-FINE_BANDS = 1 << 28
-BANDS_PER_PARENT = 1 << 17
-
 
 def auc(
     rows: DataFrame,
@@ -32,28 +28,25 @@ def auc(
     Ties count half, and one class gives null. The result also has `positives`, `negatives` and,
     at no further cost, the sum of every SQL value in `totals`.
 
-    No task ranks a whole group. Rows are counted per score, scores are compared within narrow
-    bands, those bands within wider ones, and the few thousand wide bands within the group.
+    No task ranks a whole group. Rows are counted per score, the scores are cut into ranges of about
+    equal size and compared within those, and then only the ranges' totals are compared.
     """
     totals = {"positives": "int(label > 0)", "negatives": "int(label <= 0)", **(totals or {})}
     sums = [F.expr(f"sum({name}) as {name}") for name in totals]
-    bands = (
-        rows.groupBy(*keys, F.expr(f"{score} as band"))
+
+    def merged(parts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+        partition = f"partition by {', '.join(group)}" if group else ""
+        up_to = f"sum(negatives) over ({partition} order by {order} rows unbounded preceding)"
+        wins = F.expr("sum(wins + double(positives) * (up_to - negatives)) as wins")
+        return parts.selectExpr("*", f"{up_to} as up_to").groupBy(*group).agg(*sums, wins)
+
+    scores = (
+        rows.groupBy(*keys, F.expr(f"{score} as level"))
         .agg(*(F.expr(f"sum({value}) as {name}") for name, value in totals.items()))
-        .selectExpr("*", "0.5d * positives * negatives as wins")
+        .repartitionByRange(*keys, "level")
+        .selectExpr("*", "0.5d * positives * negatives as wins", "spark_partition_id() as band")
     )
-    levels = (f"floor(atan(band) * {FINE_BANDS})", f"floor(band / {BANDS_PER_PARENT})", None)
-    for parent in levels:
-        group = [*keys, "parent"] if parent else list(keys)
-        partition = f"partition by {', '.join(group)}" if group else ""
-        below = f"sum(negatives) over ({partition} order by band rows unbounded preceding)"
-        bands = (
-            (bands.withColumn("parent", F.expr(parent)) if parent else bands)
-            .selectExpr("*", f"{below} - negatives as below")
-            .groupBy(*group)
-            .agg(*sums, F.expr("sum(wins + double(positives) * below) as wins"))
-            .withColumnRenamed("parent", "band")
-        )
+    bands = merged(merged(scores, [*keys, "band"], "level"), keys, "band")
     return bands.selectExpr(
         *keys,
         *(f"coalesce({name}, 0) as {name}" for name in totals),

@@ -4,17 +4,9 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import (
-    absolute_difference,
-    checked_vector,
-    dot,
-    match_score,
-    product,
-    unpacked,
-)
-from reelrank.schema import PAIR, VECTOR_WIDTH
+from reelrank.functions.vectors import checked_vector, crossed, dot, match_score, unpacked
+from reelrank.schema import PAIR, VECTOR_WIDTH, numbered_columns
 from reelrank.sources.files import digest_of
 
 
@@ -48,28 +40,26 @@ class Embeddings:
         """A text that changes when any vector does."""
         return self.census.digest
 
-    def attach(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
-        """Add `user_vector`, `movie_vector` and their `dot` product to pairs."""
-        users = self.users.selectExpr("*", *unpacked("user_vector", self.width))
-        movies = self.movies.selectExpr("*", *unpacked("movie_vector", self.width))
-        vectors = ("user_vector", "movie_vector")
-        return (
-            pairs.join(users, "user_id", how)
-            .join(movies, "movie_id", how)
-            .select(*pairs.columns, *vectors, dot(*vectors, self.width).alias("dot"))
-        )
+    def _join(self, pairs: DataFrame, how: str) -> DataFrame:
+        users = self.users.selectExpr("user_id", *unpacked("user_vector", self.width))
+        movies = self.movies.selectExpr("movie_id", *unpacked("movie_vector", self.width))
+        joined = pairs.join(users, "user_id", how).join(movies, "movie_id", how)
+        return joined.withColumn("dot", dot("user_vector", "movie_vector", self.width))
+
+    def with_dot(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that have both vectors, with their `dot` product."""
+        return self._join(pairs, "inner").selectExpr(*pairs.columns, "dot")
 
     def score(self, pairs: DataFrame, name: str = "score", how: str = "inner") -> DataFrame:
         """Add each pair's score. Without both vectors it is dropped, or null if `how` is `left`."""
-        return self.attach(pairs, how).select(*pairs.columns, match_score("dot").alias(name))
+        return self._join(pairs, how).select(*pairs.columns, match_score("dot").alias(name))
 
     def cross_features(self, pairs: DataFrame) -> DataFrame:
         """The score, both vectors, their product and their absolute difference, per pair."""
-        return self.attach(pairs).select(
-            *PAIR,
-            match_score("dot").alias("candidate_score"),
-            F.col("user_vector").cast("array<double>"),
-            F.col("movie_vector").cast("array<double>"),
-            product("user_vector", "movie_vector").alias("vector_product"),
-            absolute_difference("user_vector", "movie_vector").alias("vector_abs_diff"),
+        names = ("user_vector", "movie_vector", "vector_product", "vector_abs_diff")
+        user, movie = (
+            [f"double({value})" for value in numbered_columns(name, self.width)] for name in names[:2]
         )
+        arrays = (f"array({', '.join(v)}) as {name}" for name, v in zip(names, crossed(user, movie)))
+        scored = self._join(pairs, "inner").withColumn("candidate_score", match_score("dot"))
+        return scored.selectExpr(*PAIR, "candidate_score", *arrays)

@@ -71,17 +71,16 @@ def enrich_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> D
     )
 
 
-def with_tower_inputs(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add age, gender, occupation and genres. An unknown movie has the genre `unknown`."""
+def build_examples(labelled: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Turn likes and dislikes, in a table or a stream, into examples; a `split` column stays.
+
+    An unknown user has a null profile, and an unknown movie the genre `unknown`.
+    """
+    kept = ["split"] if "split" in labelled.columns else []
     return (
-        pairs.join(users.select("user_id", *PROFILE), "user_id", "left")
+        labelled.join(users.select("user_id", *PROFILE), "user_id", "left")
         .join(movie_genres(movies), "movie_id", "left")
         .fillna({"genres": NO_GENRE})
+        .withColumn("label", binary_label())
+        .selectExpr(*kept, *EXAMPLE_COLUMNS)
     )
-
-
-def build_examples(labelled: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Turn likes and dislikes, in a table or a stream, into examples; a `split` column stays."""
-    examples = with_tower_inputs(labelled, users, movies).withColumn("label", binary_label())
-    kept = ["split"] if "split" in labelled.columns else []
-    return examples.selectExpr(*kept, *EXAMPLE_COLUMNS)

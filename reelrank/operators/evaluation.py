@@ -1,6 +1,7 @@
 """Held-out evaluation of retrieval alone, of the ranker alone, and of both in sequence."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from reelrank.operators.list_metrics import (
 from reelrank.operators.ranking_features import FeatureTables
 from reelrank.operators.retrieval import top_candidates
 from reelrank.operators.split import SplitShares, TimeSplit, check_split_name, labelled_ratings
-from reelrank.runtime import pin
+from reelrank.runtime import concurrently, pin
 from reelrank.schema import CANDIDATE_DEPTH, PAIR
 
 
@@ -48,16 +49,33 @@ class Holdout:
         """The retrieved lists of the evaluated users."""
         return top_candidates(embeddings, depth, for_users=self.likes)
 
-    def labelled(self, candidates: DataFrame) -> DataFrame:
-        """Candidates with their `label`, their `request_time` and whether they were `seen`."""
-        return heldout_candidates(candidates, self.timeline, self.split)
+    def labelled(self, embeddings: Embeddings, depth: int = CANDIDATE_DEPTH) -> DataFrame:
+        """The same lists with `label`, `request_time` and whether the pair was `seen` before."""
+        return heldout_candidates(self.candidates(embeddings, depth), self.timeline, self.split)
 
-    def scoring_rows(
-        self, labelled: DataFrame, movies: DataFrame, embeddings: Embeddings, keep_seen: bool = False
-    ) -> DataFrame:
-        """Compact features of `labelled` candidates as of the request time, blind to the label."""
-        offered = (labelled if keep_seen else labelled.where("not seen")).drop("seen")
-        return FeatureTables.of(self.history, movies, embeddings).attach(offered, "request_time")
+
+class ScoringSet(NamedTuple):
+    """All `labelled` candidates of a holdout, and the feature `rows` of those offered to the ranker."""
+
+    labelled: DataFrame
+    rows: DataFrame
+
+
+def scoring_set(
+    holdout: Holdout,
+    movies: DataFrame,
+    embeddings: Embeddings,
+    depth: int = CANDIDATE_DEPTH,
+    keep_seen: bool = False,
+) -> ScoringSet:
+    """Retrieve, drop seen movies and add compact features as of the request time, blind to labels."""
+    labelled, features = concurrently(
+        movies.sparkSession,
+        lambda: pin(holdout.labelled(embeddings, depth)),
+        lambda: FeatureTables.of(holdout.history, movies, embeddings),
+    )
+    offered = labelled if keep_seen else labelled.where("not seen")
+    return ScoringSet(labelled, features.attach(offered.drop("seen"), "request_time"))
 
 
 def retrieval_quality(
@@ -161,11 +179,10 @@ def _reranked_hits(scored: DataFrame, score: str, ks: Sequence[int]) -> DataFram
 
 def end_to_end_quality(holdout: Holdout, scored: DataFrame, ks: Sequence[int]) -> DataFrame:
     """Per k: the final lists measured against all positives. `scored` should be a stored table."""
-    hits = _reranked_hits(scored, "ranker_score", ks)
-    lists = top_ranked(scored, "ranker_score", max(ks))
+    lists = pin(top_ranked(scored, "ranker_score", max(ks)))
     each_k = F.explode(F.lit(sorted(set(ks)))).alias("k")
     return (
-        mean_hit_metrics(hits_per_user(holdout.users, hits, ks))
+        mean_hit_metrics(hits_per_user(holdout.users, lists.where("label = 1"), ks))
         .join(coverage(lists, "position", ks), "k")
         .join(auc(scored, score="ranker_score").select(each_k, "auc"), "k")
         .selectExpr(

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from reelrank.functions.labels import IS_LIKE, label_source, relevance_grade, sample_weight
 from reelrank.operators.ordering import in_slices, with_running
 from reelrank.operators.split import TimeSplit, request_times
-from reelrank.runtime import pin
+from reelrank.runtime import pin, spread
 from reelrank.schema import PAIR, SPLITS
 
 
+def rated_pairs(ratings: DataFrame) -> DataFrame:
+    """The distinct pairs of user and movie."""
+    return spread(ratings.select(*PAIR)).distinct()
+
+
 def last_ratings(ratings: DataFrame, keys: Sequence[str] = tuple(PAIR)) -> DataFrame:
     """One row per `keys`, with the last `rated_at` and `rating`: a new rating replaces the old."""
-    last = ratings.groupBy(*keys).agg(F.expr("max(struct(rated_at, rating)) as last"))
-    return last.selectExpr(*keys, "last.*")
+    last = F.expr("max(struct(rated_at, rating)) as last")
+    return spread(ratings, *keys).groupBy(*keys).agg(last).selectExpr(*keys, "last.*")
 
 
 def label_candidates(

@@ -6,7 +6,8 @@ the last step widens it, to `flat_features` for storage or to one `feature_array
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from reelrank.functions.batches import to_matrix
 from reelrank.functions.clock import day_of_week, hour_of_day
 from reelrank.functions.genres import GENRE_BITS, genre_mask
 from reelrank.functions.numeric import finite_or_zero
-from reelrank.functions.vectors import absolute_difference, elements, product
+from reelrank.functions.vectors import crossed, elements
 from reelrank.operators.embeddings import Census, Embeddings
 from reelrank.operators.enrich import with_release_year
 from reelrank.operators.history import Priors, movie_summaries, snapshot, user_summaries
@@ -48,21 +49,26 @@ class FeatureTables:
 
     @classmethod
     def of(cls, history: DataFrame, movies: DataFrame, embeddings: Embeddings) -> "FeatureTables":
-        """Reduce `history` to one row per entity."""
+        """Reduce `history` to one pinned row per entity."""
         if embeddings.width != VECTOR_WIDTH:
             raise ValueError(f"Ranking needs vectors of width {VECTOR_WIDTH}.")
-        priors = Priors.of(history)
-        user_rows = embeddings.users.join(user_summaries(history), "user_id", "left").join(
-            liked_genres(history, movies).drop("like_count"), "user_id", "left"
-        )
-        catalog = with_release_year(movies).select(
-            "movie_id", "release_year", genre_mask().alias("genre_mask")
-        )
-        movie_rows = embeddings.movies.join(movie_summaries(history), "movie_id", "left").join(
-            catalog, "movie_id", "left"
+
+        def user_side() -> DataFrame:
+            tastes = liked_genres(history, movies).drop("like_count")
+            summarised = embeddings.users.join(user_summaries(history), "user_id", "left")
+            return pin(summarised.join(tastes, "user_id", "left"))
+
+        def movie_side() -> DataFrame:
+            catalog = with_release_year(movies).select(
+                "movie_id", "release_year", genre_mask().alias("genre_mask")
+            )
+            summarised = embeddings.movies.join(movie_summaries(history), "movie_id", "left")
+            # All other features are finite by construction; these lack for uncatalogued movies.
+            return pin(sanitize(summarised.join(catalog, "movie_id", "left"), catalog.columns[1:]))
+
+        user_rows, movie_rows, priors = concurrently(
+            history.sparkSession, user_side, movie_side, lambda: Priors.of(history)
         )
-        # All other features are finite by construction; these two lack for uncatalogued movies.
-        movie_rows = sanitize(movie_rows, ["release_year", "genre_mask"])
         return cls(
             snapshot(user_rows, "user", priors).selectExpr(
                 "user_id", *USER_HISTORY_FEATURES, "genre_counts", "genre_total", "user_vector"
@@ -73,13 +79,6 @@ class FeatureTables:
             embeddings.census,
         )
 
-    def pinned(self) -> "FeatureTables":
-        """The same tables, computed once for several uses."""
-        users, movies = concurrently(
-            self.users.sparkSession, lambda: pin(self.users), lambda: pin(self.movies)
-        )
-        return replace(self, users=users, movies=movies)
-
     def attach(self, candidates: DataFrame, time: str) -> DataFrame:
         """Add the compact features to candidates, with hour and weekday from the column `time`."""
         users = broadcast_if_small(self.users, self.census.users, USER_ROW_BYTES)
@@ -106,30 +105,23 @@ def sanitize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def _feature_sql() -> list[str]:
+    vectors = crossed(elements("user_vector"), elements("movie_vector"))
+    return [*SCALAR_FEATURES, *GENRE_BITS, *chain(*vectors)]
+
+
 def flat_features(rows: DataFrame) -> DataFrame:
     """Widen compact rows to one column per feature, in order, after all other columns."""
-    user, movie = elements("user_vector"), elements("movie_vector")
-    values = (
-        *SCALAR_FEATURES,
-        *GENRE_BITS,
-        *user,
-        *movie,
-        *(f"{u} * {m}" for u, m in zip(user, movie)),
-        *(f"abs({u} - {m})" for u, m in zip(user, movie)),
-    )
-    named = (f"{value} as {name}" for value, name in zip(values, RANKING_FEATURES, strict=True))
-    return rows.selectExpr(*_other_columns(rows), *named)
+    named = zip(_feature_sql(), RANKING_FEATURES, strict=True)
+    return rows.selectExpr(*_other_columns(rows), *(f"{value} as {name}" for value, name in named))
 
 
 def feature_array() -> Column:
     """All features of a compact row as one array of doubles, in order."""
-    return F.concat(
-        F.expr(f"array({', '.join((*SCALAR_FEATURES, *GENRE_BITS))})"),
-        "user_vector",
-        "movie_vector",
-        product("user_vector", "movie_vector"),
-        absolute_difference("user_vector", "movie_vector"),
-    )
+    first, *others = _feature_sql()
+    # The lambda takes this step out of whole-stage code generation, where it would be one method
+    # too long for the JVM to compile; on its own, Spark compiles it in pieces.
+    return F.expr(f"array(transform(array({first}), value -> value)[0], {', '.join(others)})")
 
 
 def source_columns(rows: DataFrame, features: Sequence[str]) -> list[str]:

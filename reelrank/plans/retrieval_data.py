@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.models.encoder import Encoder, approximate_age_boundaries
 from reelrank.operators.enrich import build_examples
 from reelrank.operators.split import SplitShares, TimeSplit, labelled_ratings
+from reelrank.runtime import spread
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.example_files import read_split_files, write_split_files
 from reelrank.sources.files import Folder
@@ -21,7 +22,7 @@ def split_examples(
     """The examples of one split, or of all, straight from the source tables."""
     timeline = TimeSplit(labelled_ratings(data.ratings), shares)
     ratings = timeline.target(split) if split else timeline.rows
-    return build_examples(ratings, data.users, data.movies)
+    return build_examples(spread(ratings), data.users, data.movies)
 
 
 def read_examples(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +45,7 @@ def prepare_retrieval_data(
     data = Dataset(spark, input_dir)
     timeline = TimeSplit(labelled_ratings(data.ratings), shares)
     summary = timeline.verify()
-    write_split_files(build_examples(timeline.rows, data.users, data.movies), output_dir)
+    write_split_files(build_examples(spread(timeline.rows), data.users, data.movies), output_dir)
     Folder(spark, output_dir).write_json("split_summary.json", summary)
     log.info("Prepared examples: %s", summary)
     return read_split_files(spark, output_dir)

@@ -105,5 +105,5 @@ def candidate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many test likes survive retrieval and the seen filter."""
     data = Dataset(spark, data_dir)
     holdout = Holdout(data.ratings).require_positives()
-    labelled = holdout.labelled(holdout.candidates(load_embeddings(spark, data_dir)))
+    labelled = holdout.labelled(load_embeddings(spark, data_dir))
     return evaluation.candidate_funnel(holdout, labelled, data.movies)

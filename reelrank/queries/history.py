@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import history, taste
+from reelrank.operators.labelling import rated_pairs
 from reelrank.operators.split import complete_ratings
 from reelrank.plans import updates
-from reelrank.schema import PAIR
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.files import scratch_folder
 
@@ -41,7 +41,7 @@ def genre_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the movie of each rated pair matches the user's likes."""
     data = Dataset(spark, data_dir)
-    pairs = data.ratings.select(*PAIR).distinct()
+    pairs = rated_pairs(data.ratings)
     return taste.with_genre_affinity(pairs, complete_ratings(data.ratings), data.movies)
 
 

@@ -7,6 +7,7 @@ from reelrank.operators import profiling
 from reelrank.operators.enrich import build_examples
 from reelrank.operators.split import labelled_ratings
 from reelrank.plans.retrieval_data import split_examples
+from reelrank.runtime import spread
 from reelrank.sources.dataset import Dataset
 
 
@@ -41,7 +42,7 @@ def rating_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, nulls and distinct values of each column of the examples."""
     data = Dataset(spark, data_dir)
-    examples = build_examples(labelled_ratings(data.ratings), data.users, data.movies)
+    examples = build_examples(spread(labelled_ratings(data.ratings)), data.users, data.movies)
     return profiling.column_quality(examples)
 
 

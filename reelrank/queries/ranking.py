@@ -12,6 +12,7 @@ from reelrank.operators.ranking_features import FeatureTables, feature_array
 from reelrank.operators.retrieval import list_tasks, top_candidates
 from reelrank.operators.split import TimeSplit, complete_ratings
 from reelrank.plans import ranker_release, ranking
+from reelrank.runtime import concurrently, pin
 from reelrank.schema import PAIR, SCALAR_FEATURES
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.files import scratch_folder
@@ -20,9 +21,14 @@ from reelrank.sources.files import scratch_folder
 def _ranking_rows(data: Dataset, embeddings: Embeddings, split: str) -> DataFrame:
     """One split's graded rows in compact form, without storing them."""
     timeline = TimeSplit(complete_ratings(data.ratings))
-    candidates = top_candidates(embeddings, for_users=timeline.target(split))
-    labelled = labelling.label_candidates(candidates, timeline, split)
-    features = FeatureTables.of(timeline.history(split), data.movies, embeddings)
+
+    def label() -> DataFrame:
+        candidates = top_candidates(embeddings, for_users=timeline.target(split))
+        return pin(labelling.label_candidates(candidates, timeline, split))
+
+    labelled, features = concurrently(
+        data.spark, label, lambda: FeatureTables.of(timeline.history(split), data.movies, embeddings)
+    )
     return features.attach(labelled.repartition(list_tasks(embeddings), "user_id"), "event_time")
 
 
@@ -30,19 +36,19 @@ def _scoring_rows(spark: SparkSession, data_dir: str) -> tuple[Holdout, DataFram
     """The test split, and the compact request-time features of its users' unseen candidates."""
     data, embeddings = Dataset(spark, data_dir), load_embeddings(spark, data_dir)
     holdout = Holdout(data.ratings).require_positives()
-    labelled = holdout.labelled(holdout.candidates(embeddings))
-    labelled = labelled.repartition(list_tasks(embeddings), "user_id")
-    return holdout, holdout.scoring_rows(labelled, data.movies, embeddings)
+    return holdout, evaluation.scoring_set(holdout, data.movies, embeddings).rows
 
 
 def _reranked(spark: SparkSession, data_dir: str) -> tuple[Holdout, DataFrame]:
-    holdout, rows = _scoring_rows(spark, data_dir)
-    return holdout, load_ranker(spark, data_dir).score(rows, [*PAIR, "retrieval_rank", "label"])
+    (holdout, rows), ranker = concurrently(
+        spark, lambda: _scoring_rows(spark, data_dir), lambda: load_ranker(spark, data_dir)
+    )
+    return holdout, ranker.score(rows, [*PAIR, "retrieval_rank", "label"])
 
 
 def embedding_cross_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vectors, their product and their absolute difference for every rated pair."""
-    pairs = Dataset(spark, data_dir).ratings.select(*PAIR).distinct()
+    pairs = labelling.rated_pairs(Dataset(spark, data_dir).ratings)
     return load_embeddings(spark, data_dir).cross_features(pairs)
 
 
@@ -79,7 +85,7 @@ def build_scoring_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def graded_metrics_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored vectors order the movies that each user has rated."""
     rated = labelling.last_ratings(complete_ratings(Dataset(spark, data_dir).ratings))
-    graded = load_embeddings(spark, data_dir).attach(rated.withColumn("label", relevance_grade()))
+    graded = load_embeddings(spark, data_dir).with_dot(rated.withColumn("label", relevance_grade()))
     return graded_metrics(graded, "dot", RANKING_KS)
 
 
@@ -121,7 +127,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     folder = scratch_folder(spark)
-    ranking.prepare_ranking_data(spark, data_dir, data_dir, folder, descriptions=False)
+    ranking.prepare_ranking_data(spark, data_dir, data_dir, folder, compact=True)
     return folder, ranking.train_ranker(spark, folder, folder)
 
 

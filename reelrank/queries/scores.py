@@ -23,7 +23,7 @@ def _validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of the stored vectors on each split."""
-    rows = load_embeddings(spark, data_dir).attach(_labelled(spark, data_dir))
+    rows = load_embeddings(spark, data_dir).with_dot(_labelled(spark, data_dir))
     return classification.auc(rows, ["split"], score="dot")
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_BYTES = 64 << 20
+MEGABYTE = 1 << 20
+BROADCAST_BYTES = 64 * MEGABYTE
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +54,18 @@ def task_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> in
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan of a few megabytes, which Spark reads in one or two tasks, out to all cores.
+
+    Call it before costly work per row. Tiny inputs and large ones are returned as they are.
+    """
+    cores = task_count(scan.sparkSession)
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if MEGABYTE < size < 2 * MEGABYTE * cores:
+        return scan.repartition(cores, *(keys or scan.columns))
+    return scan
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

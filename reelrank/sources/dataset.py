@@ -4,23 +4,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.runtime import task_count
 from reelrank.sources.feeds import FEEDS, accepted_rows, read_lines
 from reelrank.sources.files import Folder, listing_digest
 from reelrank.sources.tables import read_table, table_path
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has too few files or blocks to occupy them.
-
-    Large inputs are returned as they are, so this never shuffles more than a block per core.
-    """
-    cores = task_count(scan.sparkSession)
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, *scan.columns)
-
-
 class Dataset:
     """A folder with `ratings`, `users` and `movies`, each as a table or as its raw file."""
 

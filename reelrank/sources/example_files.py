@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import typed_field
+from reelrank.runtime import spread
 from reelrank.schema import EXAMPLE_COLUMNS, SPLITS, ddl
-from reelrank.sources.dataset import spread
 from reelrank.sources.feeds import read_lines
 from reelrank.sources.files import Folder
 from reelrank.sources.tables import read_table
@@ -83,7 +83,7 @@ def read_delivered_lines(spark: SparkSession, source: str | Mapping[str, str]) -
         return lines_of_folders(spark, source)
     root = Folder(spark, source)
     if root.has("example_files.parquet"):
-        return lines_of_file_table(spread(read_table(spark, source, "example_files")))
+        return lines_of_file_table(spread(read_table(spark, source, "example_files"), "file_id"))
     folders = {
         split: f"{source}/{name}"
         for split in SPLITS

@@ -1,5 +1,7 @@
 """Parquet tables, kept as `<folder>/<name>.parquet`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.schema import TABLES, ddl
@@ -16,8 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def write_table(frame: DataFrame, folder: str, name: str, by: str | None = None) -> DataFrame:
-    """Replace a table, partitioned on the column `by` if given, and return it as stored."""
+def write_table(
+    frame: DataFrame, folder: str, name: str, by: str | None = None, plain: Sequence[str] = ()
+) -> DataFrame:
+    """Replace a table, partitioned on the column `by` if given, and return it as stored.
+
+    `plain` names columns with too many values to be worth the time of dictionary encoding.
+    """
     path = table_path(folder, name)
-    frame.write.parquet(path, mode="overwrite", partitionBy=by)
+    options = {f"parquet.enable.dictionary#{column}": "false" for column in plain}
+    frame.write.options(**options).parquet(path, mode="overwrite", partitionBy=by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
