@@ -5,7 +5,7 @@ Rows travel in a *compact* form: the 15 scalar features, a `genre_mask`, a `user
 the last step widens it, to `flat_features` for storage or to one `feature_array`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -124,15 +124,20 @@ def feature_array() -> Column:
     return F.expr(f"array(transform(array({first}), value -> value)[0], {', '.join(others)})")
 
 
-def source_columns(rows: DataFrame, features: Sequence[str]) -> list[str]:
-    """The columns of flat or compact `rows` that `feature_values` needs."""
-    return list(COMPACT_FEATURES if "genre_mask" in rows.columns else features)
+def source_columns(
+    rows: DataFrame, features: Sequence[str], besides: Collection[str] = ()
+) -> list[str]:
+    """SQL for what `feature_values` needs of flat or compact `rows`, `besides` those columns."""
+    if "genre_mask" in rows.columns:
+        return [name for name in COMPACT_FEATURES if name not in besides]
+    # Spark hands one array to Python in half the time of as many columns.
+    return [f"array({', '.join(features)}) as feature_row"]
 
 
 def feature_values(batch: pa.RecordBatch | pa.Table, features: Sequence[str]) -> list[np.ndarray]:
-    """Inside a task: one array of doubles per feature, from a flat or a compact batch."""
-    if "genre_mask" not in batch.column_names:
-        return [np.asarray(batch[name], dtype=np.float64) for name in features]
+    """Inside a task: one array of doubles per feature, from a batch of `source_columns`."""
+    if "feature_row" in batch.column_names:
+        return list(np.ascontiguousarray(to_matrix(batch["feature_row"], len(features)).T))
     mask = np.asarray(batch["genre_mask"])
     user, movie = (
         np.ascontiguousarray(to_matrix(batch[name], VECTOR_WIDTH).T)

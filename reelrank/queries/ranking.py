@@ -43,7 +43,7 @@ def _reranked(spark: SparkSession, data_dir: str) -> tuple[Holdout, DataFrame]:
     (holdout, rows), ranker = concurrently(
         spark, lambda: _scoring_rows(spark, data_dir), lambda: load_ranker(spark, data_dir)
     )
-    return holdout, ranker.score(rows, [*PAIR, "retrieval_rank", "label"])
+    return holdout, ranker.score(rows)
 
 
 def embedding_cross_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +134,8 @@ def _train(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
 def train_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows, scored by a newly trained, saved and reloaded ranker."""
     folder, _ = _train(spark, data_dir)
-    test = ranking.read_ranking_rows(spark, folder, "test")
-    return load_ranker(spark, folder).score(test, [*PAIR, "label", "candidate_score"])
+    scored = load_ranker(spark, folder).score(ranking.read_ranking_rows(spark, folder, "test"))
+    return scored.select(*PAIR, "label", "candidate_score", "ranker_score")
 
 
 def ranker_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
