@@ -1,5 +1,6 @@
 """Helpers that several test modules share."""
 
+import json
 import os
 from pathlib import Path
 
@@ -8,6 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from reelrank.runtime import small_frame
+from reelrank.schema import TABLES, ddl
 
 
 def sample_dir(scale: str) -> str:
@@ -26,6 +31,30 @@ def sql_result(data_dir, statement: str, **extra: pa.Table) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def frame_of(spark, schema: str, rows) -> DataFrame:
+    """A DataFrame of tuples; `schema` is a schema string or the name of a known table."""
+    schema = ddl(TABLES[schema]) if schema in TABLES else schema
+    names = StructType.fromDDL(schema).names
+    return small_frame(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
+
+
+def read_json(*path):
+    """The document at the joined `path`."""
+    return json.loads(Path(*path).read_text())
+
+
+def file_states(*path) -> dict[Path, int]:
+    """Every file below the joined `path`, with the time of its last change."""
+    return {file: file.stat().st_mtime_ns for file in Path(*path).rglob("*") if file.is_file()}
+
+
+def pairwise_auc(labels, scores) -> float:
+    """The AUC by its definition: every positive against every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    margins = scores[labels > 0, None] - scores[labels == 0]
+    return float((np.sign(margins).mean() + 1) / 2)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, (frame.selectExpr(*columns) if columns else frame).collect())
