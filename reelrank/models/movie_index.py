@@ -12,32 +12,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.batches import to_lists, to_matrix, unit_rows
+from reelrank.functions.batches import best_columns, to_lists, to_matrix, unit_rows
 from reelrank.functions.vectors import match_score
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.retrieval import (
-    CANDIDATES_PER_TASK,
+    COSINE_DECIMALS,
+    MATCHES,
     MOVIES_PER_TILE,
+    SIMILARITIES_PER_BLOCK,
+    list_tasks,
+    match_rows,
     search_tiles,
     top_candidates,
 )
-from reelrank.runtime import pin, task_count
+from reelrank.runtime import fits_broadcast, pin
 from reelrank.sources.files import Folder
 from reelrank.sources.tables import read_table, write_table
 
 STATE_FILE = "movie_index.json"
-# Bounds the centroids, which are the only part of the index that every task holds.
+# Bounds the centroids, which every task holds.
 MAX_CELLS = 4096
 LLOYD_STEPS = 3
 CALIBRATION_USERS = 256
 USERS_PER_TILE = 20_000
-ROWS_PER_STEP = 1024
 
 
-def _pieces(batches):
+def _pieces(batches, rows: int = 1024):
     for batch in batches:
-        for start in range(0, len(batch), ROWS_PER_STEP):
-            yield batch.slice(start, ROWS_PER_STEP)
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
 def _assign(movies: DataFrame, centroids: np.ndarray) -> DataFrame:
@@ -45,9 +48,9 @@ def _assign(movies: DataFrame, centroids: np.ndarray) -> DataFrame:
 
     def assign(batches):
         for batch in _pieces(batches):
-            directions = unit_rows(to_matrix(batch["movie_vector"], centroids.shape[1]))
-            cells = pa.array((directions @ centroids.T).argmax(axis=1), pa.int32())
-            yield batch.append_column("direction", to_lists(directions)).append_column("cell", cells)
+            units = unit_rows(to_matrix(batch["movie_vector"], centroids.shape[1]))
+            cells = pa.array((units @ centroids.T).argmax(axis=1), pa.int32())
+            yield batch.append_column("direction", to_lists(units)).append_column("cell", cells)
 
     return movies.mapInArrow(assign, f"{movies.schema.toDDL()}, direction array<double>, cell int")
 
@@ -65,6 +68,14 @@ def _fit_centroids(embeddings: Embeddings, cell_count: int) -> np.ndarray:
     return centroids
 
 
+def _movies_met(users: np.ndarray, centroids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per user and cell, how many movies lie in the cells that are nearer to that user."""
+    nearest = np.argsort(-(users @ centroids.T), axis=1, kind="stable")
+    met = np.empty_like(nearest)
+    np.put_along_axis(met, nearest, sizes[nearest].cumsum(axis=1) - sizes[nearest], axis=1)
+    return met
+
+
 @dataclass(frozen=True)
 class MovieIndex:
     """The movies with their `cell`, and each cell's centroid and size.
@@ -99,47 +110,85 @@ class MovieIndex:
             raise FileNotFoundError(f"No movie index in {folder}.")
         return cls(read_table(spark, folder, "movie_index"), **state)
 
+    def search(self, embeddings: Embeddings, depth: int = 100) -> DataFrame:
+        """About the best `depth` movies for each user of `embeddings`, with their true cosines.
+
+        An index that fits a broadcast goes to the users; otherwise the users go to its cells.
+        """
+        reach = max(self.reach, depth)
+        tasks = list_tasks(embeddings, reach)
+        users = embeddings.users.repartition(tasks, "user_id")
+        if fits_broadcast(sum(self.cell_sizes), 8 * (embeddings.width + 1)):
+            found = self._search_in_place(users, reach, min(depth, sum(self.cell_sizes)))
+        else:
+            tiles = self._tiles(users, reach, math.ceil(embeddings.census.users / USERS_PER_TILE) or 1)
+            found = search_tiles(*tiles, embeddings.width, depth, cosine=True, tasks=tasks)
+        return found.select(
+            "user_id",
+            "retrieval_rank",
+            "movie_id",
+            F.expr("similarity as cosine"),
+            match_score("similarity").alias("candidate_score"),
+        )
+
     def _visits(self, users: DataFrame, reach: int) -> DataFrame:
         """A row per user and `cell` to visit, with the number of movies `met` in nearer cells."""
-        cells = np.flatnonzero(self.cell_sizes).astype(np.int32)
-        centroids, sizes = np.array(self.centroids)[cells], np.array(self.cell_sizes)[cells]
+        centroids, sizes = np.array(self.centroids), np.array(self.cell_sizes)
 
         def plan(batches):
             for batch in _pieces(batches):
-                closeness = to_matrix(batch["user_vector"], centroids.shape[1]) @ centroids.T
-                nearest = np.argsort(-closeness, axis=1, kind="stable")
-                met = sizes[nearest].cumsum(axis=1) - sizes[nearest]
-                visited = met < reach
-                yield (
-                    batch.take(np.nonzero(visited)[0])
-                    .append_column("cell", pa.array(cells[nearest[visited]]))
-                    .append_column("met", pa.array(met[visited]))
-                )
+                vectors = to_matrix(batch["user_vector"], centroids.shape[1])
+                met = _movies_met(unit_rows(vectors), centroids, sizes)
+                visitors, cells = np.nonzero((met < reach) & (sizes > 0))
+                visits = batch.take(visitors).append_column("cell", pa.array(cells, pa.int32()))
+                yield visits.append_column("met", pa.array(met[visitors, cells]))
 
         return users.mapInArrow(plan, f"{users.schema.toDDL()}, cell int, met bigint")
 
     def _reach_for(self, embeddings: Embeddings, depth: int, recall: float) -> int:
         trial = pin(embeddings.users.orderBy(F.xxhash64("user_id")).limit(CALIBRATION_USERS))
-        needed = (
+        (needed,) = (
             top_candidates(embeddings, depth, for_users=trial, cosine=True)
             .join(self.movies.select("movie_id", "cell"), "movie_id")
             .join(self._visits(trial, self.reach).drop("user_vector"), ["user_id", "cell"])
             .selectExpr(f"percentile_disc({recall}d) within group (order by met)")
-            .first()[0]
+            .first()
         )
         return int(needed or 0) + 1
 
-    def search(self, embeddings: Embeddings, depth: int = 100) -> DataFrame:
-        """About the best `depth` movies for each user of `embeddings`, with their true cosines.
+    def _search_in_place(self, users: DataFrame, reach: int, depth: int) -> DataFrame:
+        centroids, sizes = np.array(self.centroids), np.array(self.cell_sizes)
+        width, starts = centroids.shape[1], sizes.cumsum() - sizes
+        movies = self.movies.toArrow().sort_by([("cell", "ascending"), ("movie_id", "ascending")])
+        held = users.sparkSession.sparkContext.broadcast(
+            (movies["movie_id"].to_numpy(), unit_rows(to_matrix(movies["movie_vector"], width)))
+        )
 
-        A crowded or much visited cell is cut into several tiles, on both sides.
-        """
-        user_count = embeddings.census.users
-        user_blocks = max(math.ceil(user_count / USERS_PER_TILE), 1)
+        def search(batches):
+            movie_ids, directions = held.value
+            for batch in _pieces(batches, max(SIMILARITIES_PER_BLOCK // reach, 64)):
+                vectors = unit_rows(to_matrix(batch["user_vector"], width))
+                met = _movies_met(vectors, centroids, sizes)
+                cosines = np.full((len(batch), reach + sizes.max()), -np.inf)
+                ids = np.zeros(cosines.shape, np.int64)
+                for cell in np.flatnonzero((met < reach).any(axis=0)):
+                    visitors, own = np.flatnonzero(met[:, cell] < reach), np.arange(sizes[cell])
+                    places = (visitors[:, None], met[visitors, cell, None] + own)
+                    cosines[places] = vectors[visitors] @ directions[starts[cell] + own].T
+                    ids[places] = movie_ids[starts[cell] + own]
+                best = (np.arange(len(batch))[:, None], best_columns(cosines, max(depth, 1)))
+                order = np.lexsort((ids[best], -cosines[best].round(COSINE_DECIMALS)))[:, :depth]
+                ranked = (np.take_along_axis(found[best], order, axis=1) for found in (ids, cosines))
+                yield match_rows(batch["user_id"].to_numpy(), *ranked)
+
+        return users.mapInArrow(search, MATCHES)
+
+    def _tiles(self, users: DataFrame, reach: int, user_blocks: int) -> tuple[DataFrame, DataFrame]:
+        """Both sides by `tile`. A crowded or much visited cell is cut into several."""
         blocks = (str(math.ceil(size / MOVIES_PER_TILE)) for size in self.cell_sizes)
         movie_blocks = f"get(array({', '.join(blocks)}), cell)"
         tile = "struct(cell, int(user_block), int(movie_block)) as tile"
-        users = self._visits(embeddings.users, max(self.reach, depth)).selectExpr(
+        visits = self._visits(users, reach).selectExpr(
             "*",
             f"pmod(xxhash64(user_id), {user_blocks}) as user_block",
             f"explode(sequence(0, {movie_blocks} - 1)) as movie_block",
@@ -149,18 +198,7 @@ class MovieIndex:
             f"explode(sequence(0, {user_blocks - 1})) as user_block",
             f"pmod(xxhash64(movie_id), {movie_blocks}) as movie_block",
         )
-        found = search_tiles(
-            users.selectExpr("user_id", "user_vector", tile),
+        return (
+            visits.selectExpr("user_id", "user_vector", tile),
             movies.selectExpr("movie_id", "movie_vector", tile),
-            embeddings.width,
-            depth,
-            cosine=True,
-            tasks=task_count(users.sparkSession, user_count * self.reach, CANDIDATES_PER_TASK),
-        )
-        return found.select(
-            "user_id",
-            "retrieval_rank",
-            "movie_id",
-            F.expr("similarity as cosine"),
-            match_score("similarity").alias("candidate_score"),
         )

@@ -126,6 +126,33 @@ def with_running(
     return sliced.join(starts, piece, "left").withColumns(local).withColumns(combined).drop(*carried)
 
 
+def exact_medians(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `median_value` of each of a few groups, from rows of a `value` and its `weight`.
+
+    `sliced` comes from `in_slices`, by `keys` and `value`. The slices' totals tell which one or two
+    hold a group's middle, and only those are sorted.
+    """
+    group, piece = f"partition by {', '.join(keys)}", [*keys, SLICE]
+    middles = (
+        sliced.groupBy(*piece)
+        .agg(F.expr("sum(weight) as held"))
+        .selectExpr(
+            "*",
+            f"sum(held) over ({group} order by {SLICE}) - held as skipped",
+            f"(sum(held) over ({group}) - 1) div 2 as lower",
+            f"sum(held) over ({group}) div 2 as upper",
+        )
+        .where("held > 0 and skipped <= upper and lower < skipped + held")
+    )
+    lower, upper = (f"double(min(if(reached > {at}, value, null)))" for at in ("lower", "upper"))
+    return (
+        sliced.join(F.broadcast(middles), piece)
+        .selectExpr("*", f"skipped + sum(weight) over ({group}, {SLICE} order by value) as reached")
+        .groupBy(*keys)
+        .agg(F.expr(f"({lower} + {upper}) / 2 as median_value"))
+    )
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: str, limit: int, position: str
 ) -> DataFrame:

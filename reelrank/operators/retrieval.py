@@ -37,6 +37,19 @@ def _catalog(movies: pa.Table, width: int, cosine: bool) -> tuple[np.ndarray, np
     return movies["movie_id"].to_numpy(), unit_rows(vectors) if cosine else vectors
 
 
+def match_rows(user_ids: np.ndarray, movie_ids: np.ndarray, similarity: np.ndarray) -> pa.RecordBatch:
+    """Rows of `MATCHES` from matrices that hold one ranked list per user."""
+    ranks = np.arange(1, movie_ids.shape[1] + 1, dtype=np.int32)
+    return pa.record_batch(
+        {
+            "user_id": user_ids.repeat(len(ranks)),
+            "movie_id": movie_ids.ravel(),
+            "similarity": similarity.ravel(),
+            "retrieval_rank": np.tile(ranks, len(user_ids)),
+        }
+    )
+
+
 def _best_matches(users, catalog, depth: int, cosine: bool) -> Iterator[pa.RecordBatch]:
     movie_ids, movie_vectors = catalog
     if not len(movie_ids):
@@ -49,15 +62,8 @@ def _best_matches(users, catalog, depth: int, cosine: bool) -> Iterator[pa.Recor
     for start in range(0, len(user_ids), step):
         similarity = user_vectors[start : start + step] @ movie_vectors.T
         best = best_columns(similarity.round(COSINE_DECIMALS) if cosine else similarity, depth)
-        ranks = np.arange(1, best.shape[1] + 1, dtype=np.int32)
-        yield pa.record_batch(
-            {
-                "user_id": user_ids[start : start + step].repeat(len(ranks)),
-                "movie_id": movie_ids[best].ravel(),
-                "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-                "retrieval_rank": np.tile(ranks, len(best)),
-            }
-        )
+        kept = np.take_along_axis(similarity, best, axis=1)
+        yield match_rows(user_ids[start : start + step], movie_ids[best], kept)
 
 
 def _search_broadcast(users, movies, width: int, depth: int, cosine: bool, tasks: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.reports import metric_rows
 from reelrank.operators.validation import find_anomalies, infer_schema
-from reelrank.runtime import concurrently
+from reelrank.runtime import concurrently, spread
 from reelrank.sources.example_files import read_delivered_lines, typed_examples
 from reelrank.sources.feeds import accepted_rows, read_delivery, rejected_lines
 from reelrank.sources.keyed_table import KeyedTable
@@ -61,5 +61,5 @@ def record_metrics(spark: SparkSession, input_dir: str, table_dir: str) -> DataF
     """
     reports = read_table(spark, input_dir, "metric_reports")
     table = KeyedTable(spark, table_dir, "report_id")
-    table.upsert(metric_rows(reports), keys=reports.select("report_id"))
+    table.upsert(metric_rows(spread(reports, "report_id")), keys=reports.select("report_id"))
     return table.read()

@@ -49,6 +49,18 @@ def broadcast_if_small(frame: DataFrame, rows: int, row_bytes: int) -> DataFrame
     return F.broadcast(frame) if fits_broadcast(rows, row_bytes) else frame
 
 
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join onto rows with hot keys: pin it, and broadcast it if small.
+
+    Spark cannot split a hot key against the direct output of an aggregation, but it can against a
+    pinned table.
+    """
+    pinned = pin(frame)
+    rows, longest = pinned.selectExpr("count(*)", "max(octet_length(to_json(struct(*))))").first()
+    # No value takes more than eight times its JSON length in memory.
+    return broadcast_if_small(pinned, rows, 8 * (longest or 0))
+
+
 def task_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> int:
     """Enough tasks to fill the cluster and to give none more than `work_per_task`."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
@@ -60,7 +72,8 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     Call it before costly work per row. Tiny inputs and large ones are returned as they are.
     """
     cores = task_count(scan.sparkSession)
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    source = scan._jdf.queryExecution().analyzed().collectLeaves().head()
+    size = int(str(source.stats().sizeInBytes()))
     if MEGABYTE < size < 2 * MEGABYTE * cores:
         return scan.repartition(cores, *(keys or scan.columns))
     return scan

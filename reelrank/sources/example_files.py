@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import typed_field
-from reelrank.runtime import spread
+from reelrank.runtime import as_lookup, spread
 from reelrank.schema import EXAMPLE_COLUMNS, SPLITS, ddl
 from reelrank.sources.feeds import read_lines
 from reelrank.sources.files import Folder
@@ -58,7 +58,7 @@ def lines_of_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFra
         )
         .where("line <> ''")
     )
-    headers = (
+    headers = as_lookup(
         lines.groupBy("split", "file_id")
         .agg(F.expr("min(struct(block, line_no, line)) as top"))
         .selectExpr("*", "split(top.line, ',') as header")

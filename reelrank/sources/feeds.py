@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import typed_field
+from reelrank.runtime import spread
 from reelrank.schema import TABLES
 from reelrank.sources.files import Folder
 from reelrank.sources.tables import read_table
@@ -46,7 +47,8 @@ def read_delivery(spark: SparkSession, source: str, feed: str) -> DataFrame:
     if feed not in FEEDS:
         raise ValueError(f"Unknown feed {feed!r}; choose from {', '.join(FEEDS)}.")
     if Folder(spark, source).has("feed_lines.parquet"):
-        return read_table(spark, source, "feed_lines").where(f"feed = '{feed}'").drop("feed")
+        lines = read_table(spark, source, "feed_lines").where(f"feed = '{feed}'")
+        return spread(lines.drop("feed"), "line_id")
     return read_lines(spark, source)
 
 

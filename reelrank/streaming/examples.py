@@ -8,9 +8,10 @@ from reelrank.functions.clock import calendar_day
 from reelrank.functions.labels import binary_label
 from reelrank.models.loading import load_embeddings
 from reelrank.operators.classification import outcome_flags
+from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.enrich import build_examples
 from reelrank.operators.split import labelled_ratings
-from reelrank.schema import EXAMPLE_COLUMNS, ddl
+from reelrank.schema import EXAMPLE_COLUMNS, PAIR, ddl
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.tables import table_path
@@ -38,28 +39,44 @@ def _daily_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/daily_quality", "rating_day", buckets=1)
 
 
+def _daily_totals(labelled: DataFrame, embeddings: Embeddings) -> DataFrame:
+    """Sums per day. Each pair is scored once a day, however often it is rated."""
+    counted = labelled.groupBy(
+        calendar_day("rated_at").alias("rating_day"), *PAIR, binary_label().alias("label")
+    ).agg(F.expr("count(*) as copies"))
+    per_row = {
+        "example_count": "1",
+        "unscored_count": "int(score is null)",
+        **{name: f"if({flag}, 1, 0)" for name, flag in outcome_flags().items()},
+        "score_sum": "coalesce(score, 0)",
+    }
+    sums = (F.expr(f"sum(copies * {value}) as {name}") for name, value in per_row.items())
+    return embeddings.score(counted, how="left").groupBy("rating_day").agg(*sums)
+
+
+def _add_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return stored.union(arrived).groupBy("rating_day").sum().toDF(*stored.columns)
+
+
 def stream_daily_quality(
     spark: SparkSession, source: str, vectors_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Score arriving ratings and keep a confusion matrix per UTC day; late rows correct theirs."""
+    """Score arriving ratings and keep a confusion matrix per UTC day; late rows correct theirs.
+
+    Each batch is scored as a batch job, where Spark can split hot join keys, and added to the table
+    together with its number, so a replayed batch is skipped.
+    """
+    embeddings, table = load_embeddings(spark, vectors_dir), _daily_table(spark, output_dir)
+
+    def add(batch: DataFrame, number: int) -> None:
+        table.fold(_daily_totals(batch, embeddings), _add_days, ("batch", number))
+
     arriving = labelled_ratings(read_rating_stream(spark, source, pace))
-    daily = (
-        load_embeddings(spark, vectors_dir)
-        .score(arriving.withColumn("label", binary_label()), how="left")
-        .groupBy(calendar_day("rated_at").alias("rating_day"))
-        .agg(
-            F.expr("count(*) as example_count"),
-            F.expr("count(*) - count(score) as unscored_count"),
-            *(F.expr(f"count_if({flag}) as {name}") for name, flag in outcome_flags().items()),
-            F.expr("avg(score) as mean_score"),
-            F.expr("avg(if(score is null, null, label)) as mean_label"),
-        )
-    )
-    table = _daily_table(spark, output_dir)
-    writer = daily.writeStream.outputMode("update").foreachBatch(lambda days, _: table.upsert(days))
-    return start(writer, output_dir, pace)
+    return start(arriving.writeStream.foreachBatch(add), output_dir, pace)
 
 
 def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The table that `stream_daily_quality` keeps."""
-    return _daily_table(spark, output_dir).read()
+    """The counts that `stream_daily_quality` keeps, with the scored rows' mean score and label."""
+    scored = "example_count - unscored_count"
+    means = (f"try_divide(score_sum, {scored}) as mean_score", f"try_divide(tp + fn, {scored}) as mean_label")
+    return _daily_table(spark, output_dir).read().selectExpr("* except (score_sum)", *means)

@@ -121,14 +121,16 @@ def test_the_index_finds_nine_in_ten_of_the_true_neighbours(spark):
     assert row["score_error"] < 1e-12
 
 
-def test_an_index_with_full_recall_is_exact_in_any_tiling(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(movie_index, "USERS_PER_TILE", 4)
-    monkeypatch.setattr(movie_index, "MOVIES_PER_TILE", 5)
+def test_an_index_with_full_recall_is_exact_on_both_paths(spark, odd_dir, tmp_path, monkeypatch):
     embeddings = load_embeddings(spark, odd_dir)
     MovieIndex.build(embeddings, tmp_path, depth=200, recall=1.0)
-    found = MovieIndex.load(spark, tmp_path).search(embeddings, 200)
-    expected = sql_result(odd_dir, candidates_sql.TOPK_COSINE)
-    assert_same_rows(found.select(expected.column_names), expected)
+    index, expected = MovieIndex.load(spark, tmp_path), sql_result(odd_dir, candidates_sql.TOPK_COSINE)
+    assert_same_rows(index.search(embeddings, 200).select(expected.column_names), expected)
+
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(movie_index, "USERS_PER_TILE", 4)
+    monkeypatch.setattr(movie_index, "MOVIES_PER_TILE", 5)
+    assert_same_rows(index.search(embeddings, 200).select(expected.column_names), expected)
 
 
 def test_exported_vectors_retrieve_like_the_towers(spark, odd_dir, tmp_path):
