@@ -111,7 +111,8 @@ def parse_call(argv: Sequence[str]) -> tuple[Callable, dict]:
             return given[parameter.name]
         return type(settings)(**{field.name: given[field.name] for field in fields(settings)})
 
-    return given["job"], {parameter.name: value(parameter) for parameter in _parameters(given["job"])}
+    job = given["job"]
+    return job, {parameter.name: value(parameter) for parameter in _parameters(job)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -4,6 +4,8 @@ A retrieval model may be vector tables, exported vectors or saved towers. Any lo
 a release folder, which stands for its latest version.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.models.ranker import Ranker
@@ -54,10 +56,19 @@ def load_embeddings(spark: SparkSession, location: str, data: Dataset | None = N
     return model.embeddings(data.users, data.movies)
 
 
+def _model_dir(spark: SparkSession, location: str, table: str) -> str:
+    if Folder(spark, location).has(f"{table}.parquet"):
+        return location
+    if version := Releases(spark, location).latest():
+        return version.model_dir
+    raise FileNotFoundError(f"{location} holds neither a {table} table nor a published version.")
+
+
+def load_towers(spark: SparkSession, location: str, towers: Sequence[str] = ENTITIES) -> Towers:
+    """The saved towers at `location`: both, or just the named ones."""
+    return Towers.load(spark, _model_dir(spark, location, "tower_layers"), towers)
+
+
 def load_ranker(spark: SparkSession, location: str) -> Ranker:
     """The ranker at `location`."""
-    if Folder(spark, location).has("ranker_trees.parquet"):
-        return Ranker.load(spark, location)
-    if version := Releases(spark, location).latest():
-        return Ranker.load(spark, version.model_dir)
-    raise FileNotFoundError(f"No ranker in {location}.")
+    return Ranker.load(spark, _model_dir(spark, location, "ranker_trees"))

@@ -121,7 +121,7 @@ class MovieIndex:
         if fits_broadcast(sum(self.cell_sizes), 8 * (embeddings.width + 1)):
             found = self._search_in_place(users, reach, min(depth, sum(self.cell_sizes)))
         else:
-            tiles = self._tiles(users, reach, math.ceil(embeddings.census.users / USERS_PER_TILE) or 1)
+            tiles = self._tiles(users, reach, embeddings.census.users)
             found = search_tiles(*tiles, embeddings.width, depth, cosine=True, tasks=tasks)
         return found.select(
             "user_id",
@@ -178,13 +178,14 @@ class MovieIndex:
                     ids[places] = movie_ids[starts[cell] + own]
                 best = (np.arange(len(batch))[:, None], best_columns(cosines, max(depth, 1)))
                 order = np.lexsort((ids[best], -cosines[best].round(COSINE_DECIMALS)))[:, :depth]
-                ranked = (np.take_along_axis(found[best], order, axis=1) for found in (ids, cosines))
+                ranked = (np.take_along_axis(part[best], order, axis=1) for part in (ids, cosines))
                 yield match_rows(batch["user_id"].to_numpy(), *ranked)
 
         return users.mapInArrow(search, MATCHES)
 
-    def _tiles(self, users: DataFrame, reach: int, user_blocks: int) -> tuple[DataFrame, DataFrame]:
+    def _tiles(self, users: DataFrame, reach: int, user_count: int) -> tuple[DataFrame, DataFrame]:
         """Both sides by `tile`. A crowded or much visited cell is cut into several."""
+        user_blocks = max(math.ceil(user_count / USERS_PER_TILE), 1)
         blocks = (str(math.ceil(size / MOVIES_PER_TILE)) for size in self.cell_sizes)
         movie_blocks = f"get(array({', '.join(blocks)}), cell)"
         tile = "struct(cell, int(user_block), int(movie_block)) as tile"

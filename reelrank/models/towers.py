@@ -70,7 +70,8 @@ class Towers:
         rows = rows.selectExpr("layer", "place", "row.tokens as token", "row.weights as weights")
         is_genre = "layer = 'genre' and token in ({})".format(", ".join(map(repr, GENRES)))
         matrices, genre_weights = {}, {}
-        for row in sorted(rows.where(f"token is null or {is_genre}").collect(), key=lambda r: r.place):
+        fixed_rows = rows.where(f"token is null or {is_genre}").collect()
+        for row in sorted(fixed_rows, key=lambda row: row.place):
             if row.token is None:
                 matrices.setdefault(row.layer, []).append(row.weights)
             else:
@@ -160,7 +161,7 @@ class Towers:
         )
 
     def score_pairs(self, pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-        """The `score` of each distinct pair; ids missing from `users` or `movies` are scored too."""
+        """The `score` of each distinct pair, also with ids that `users` or `movies` lack."""
         user_ids, movie_ids = (pairs.select(key).distinct() for key in PAIR)
         profiles = user_ids.join(users.select("user_id", *PROFILE), "user_id", "left")
         genres = movie_ids.join(movie_genres(movies), "movie_id", "left").fillna(NO_GENRE)

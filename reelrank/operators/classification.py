@@ -138,7 +138,8 @@ def confusion_by_threshold(rows: DataFrame, steps: int = 1000) -> DataFrame:
     Each row is counted once, at the first threshold that it does not exceed.
     """
     nearest = f"int(rint(score * {steps}))"
-    counted = rows.selectExpr(f"{nearest} + int(score > {nearest} / {steps}) as threshold_no", "label")
+    first_unexceeded = f"{nearest} + int(score > {nearest} / {steps})"
+    counted = rows.selectExpr(f"{first_unexceeded} as threshold_no", "label")
     grid = rows.sparkSession.range(steps + 1).selectExpr("int(id)", "int(null)")
     return (
         counted.union(grid)
@@ -163,7 +164,8 @@ def confusion_by_threshold(rows: DataFrame, steps: int = 1000) -> DataFrame:
 
 def calibration_bins(rows: DataFrame, bins: int = 20) -> DataFrame:
     """Mean score next to mean label in each of `bins` equally wide score bins, empty ones too."""
-    binned = rows.selectExpr(f"int(least(floor({bins} * score), {bins - 1})) as bin_no", "score", "label")
+    number = f"int(least(floor({bins} * score), {bins - 1}))"
+    binned = rows.selectExpr(f"{number} as bin_no", "score", "label")
     grid = rows.sparkSession.range(bins).selectExpr("int(id)", "double(null)", "int(null)")
     return (
         binned.union(grid)

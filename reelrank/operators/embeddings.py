@@ -23,10 +23,9 @@ class Embeddings:
 
     def __init__(self, users: DataFrame, movies: DataFrame, width: int = VECTOR_WIDTH):
         self.width = width
-        self.users = users.select("user_id", checked_vector("embedding", width).alias("user_vector"))
-        self.movies = movies.select(
-            "movie_id", checked_vector("embedding", width).alias("movie_vector")
-        )
+        vector = checked_vector("embedding", width)
+        self.users = users.select("user_id", vector.alias("user_vector"))
+        self.movies = movies.select("movie_id", vector.alias("movie_vector"))
 
     @cached_property
     def census(self) -> Census:
@@ -57,9 +56,8 @@ class Embeddings:
     def cross_features(self, pairs: DataFrame) -> DataFrame:
         """The score, both vectors, their product and their absolute difference, per pair."""
         names = ("user_vector", "movie_vector", "vector_product", "vector_abs_diff")
-        user, movie = (
-            [f"double({value})" for value in numbered_columns(name, self.width)] for name in names[:2]
-        )
-        arrays = (f"array({', '.join(v)}) as {name}" for name, v in zip(names, crossed(user, movie)))
+        sides = (numbered_columns(vector, self.width) for vector in names[:2])
+        vectors = crossed(*([f"double({column})" for column in side] for side in sides))
+        arrays = (f"array({', '.join(values)}) as {name}" for name, values in zip(names, vectors))
         scored = self._join(pairs, "inner").withColumn("candidate_score", match_score("dot"))
         return scored.selectExpr(*PAIR, "candidate_score", *arrays)

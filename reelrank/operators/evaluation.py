@@ -30,7 +30,9 @@ from reelrank.schema import CANDIDATE_DEPTH, PAIR
 class Holdout:
     """One split of the likes and dislikes as ground truth, and the history that precedes it."""
 
-    def __init__(self, ratings: DataFrame, split: str = "test", shares: SplitShares = SplitShares()):
+    def __init__(
+        self, ratings: DataFrame, split: str = "test", shares: SplitShares = SplitShares()
+    ):
         check_split_name(split)
         self.split = split
         self.timeline = TimeSplit(labelled_ratings(ratings), shares)
@@ -55,7 +57,7 @@ class Holdout:
 
 
 class ScoringSet(NamedTuple):
-    """All `labelled` candidates of a holdout, and the feature `rows` of those offered to the ranker."""
+    """A holdout's `labelled` candidates, and the feature `rows` of those offered to the ranker."""
 
     labelled: DataFrame
     rows: DataFrame
@@ -68,7 +70,7 @@ def scoring_set(
     depth: int = CANDIDATE_DEPTH,
     keep_seen: bool = False,
 ) -> ScoringSet:
-    """Retrieve, drop seen movies and add compact features as of the request time, blind to labels."""
+    """Retrieve, drop seen movies and add compact request-time features, which know no label."""
     labelled, features = concurrently(
         movies.sparkSession,
         lambda: pin(holdout.labelled(embeddings, depth)),
@@ -104,10 +106,11 @@ def retrieval_quality(
 
 
 def recall_by_segment(holdout: Holdout, embeddings: Embeddings, ks: Sequence[int]) -> DataFrame:
-    """Retrieval recall for `warm` users, `cold` ones without history, and those with `no_vector`."""
+    """Recall for `warm` users, `cold` ones without history, and those with `no_vector`."""
     segment = "case when embedded is null then 'no_vector' when warm then 'warm' else 'cold' end"
+    embedded = embeddings.users.selectExpr("user_id", "true as embedded")
     users = (
-        holdout.users.join(embeddings.users.selectExpr("user_id", "true as embedded"), "user_id", "left")
+        holdout.users.join(embedded, "user_id", "left")
         .join(holdout.history.selectExpr("user_id", "true as warm").distinct(), "user_id", "left")
         .selectExpr("user_id", "positive_count", f"{segment} as segment")
     )
@@ -132,7 +135,7 @@ def catalog_exposure(
 def candidate_funnel(
     holdout: Holdout, labelled: DataFrame, movies: DataFrame, keep_seen: bool = False
 ) -> DataFrame:
-    """One row that counts what survives retrieval and the seen filter; no ranker can recall more."""
+    """Count what survives retrieval and the seen filter, in one row; no ranker can recall more."""
     offered = "true" if keep_seen else "not seen"
     truth = holdout.users.selectExpr("struct(count(*) as users, sum(positive_count) as positives)")
     return (
@@ -144,7 +147,8 @@ def candidate_funnel(
             f"count_if(label = 1 and {offered}) as kept_positives",
             "count_if(label = 1) as retrieved_positives",
         )
-        .withColumns({"truth": truth.scalar(), "catalog_size": movies.selectExpr("count(*)").scalar()})
+        .withColumn("truth", truth.scalar())
+        .withColumn("catalog_size", movies.selectExpr("count(*)").scalar())
         .selectExpr(
             "truth.users as evaluated_users",
             "truth.positives as positive_interactions",
@@ -199,7 +203,7 @@ def end_to_end_quality(holdout: Holdout, scored: DataFrame, ks: Sequence[int]) -
 
 
 def rerank_lift(holdout: Holdout, scored: DataFrame, ks: Sequence[int]) -> DataFrame:
-    """Per k: the same candidates in retrieval order and reranked, and the users who gain or lose."""
+    """Per k: the same candidates in retrieval order and reranked, and who gains or loses."""
     scored = pin(scored.select(*PAIR, "label", "retrieval_rank", "ranker_score"))
     before, after = (
         hits_per_user(holdout.users, _reranked_hits(scored, score, ks), ks).alias(name)

@@ -154,4 +154,5 @@ def user_snapshot(history: DataFrame, users: DataFrame) -> DataFrame:
 def movie_snapshot(history: DataFrame, movies: DataFrame) -> DataFrame:
     """The history features of every movie in `movies` or in `history`."""
     catalog = movie_summaries(history).join(movies.select("movie_id"), "movie_id", "full")
-    return snapshot(catalog, "movie", Priors.of(history)).select("movie_id", *MOVIE_HISTORY_FEATURES)
+    features = snapshot(catalog, "movie", Priors.of(history))
+    return features.select("movie_id", *MOVIE_HISTORY_FEATURES)

@@ -57,7 +57,7 @@ def label_candidates(
 
 
 def heldout_candidates(candidates: DataFrame, timeline: TimeSplit, split: str) -> DataFrame:
-    """Add `request_time`, a `label` of 1 for a like in `split`, and `seen` for pairs in its past."""
+    """Add `request_time`, a `label` of 1 for a like in `split`, and `seen` for earlier pairs."""
     liked = timeline.target(split).where(IS_LIKE).selectExpr(*PAIR, "1d as label", "false as seen")
     past = timeline.history(split).selectExpr(*PAIR, "0d as label", "true as seen")
     facts = (

@@ -123,7 +123,8 @@ def with_running(
         local[name] = F.expr(f"{function}({value})").over(earlier_rows)
         combined[name] = F.expr(_COMBINATIONS[function].format(carry, name))
     starts = (totals_from or sliced).groupBy(*piece).agg(*totals).withColumns(carried)
-    return sliced.join(starts, piece, "left").withColumns(local).withColumns(combined).drop(*carried)
+    started = sliced.join(starts, piece, "left")
+    return started.withColumns(local).withColumns(combined).drop(*carried)
 
 
 def exact_medians(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:

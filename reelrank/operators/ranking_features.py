@@ -90,7 +90,8 @@ class FeatureTables:
             "user_genre_affinity": affinity(),
         }
         rows = candidates.join(users, "user_id", "left").join(movies, "movie_id", "left")
-        return rows.withColumns(of_the_pair).selectExpr(*_other_columns(candidates), *COMPACT_FEATURES)
+        columns = (*_other_columns(candidates), *COMPACT_FEATURES)
+        return rows.withColumns(of_the_pair).selectExpr(*columns)
 
 
 def _other_columns(rows: DataFrame) -> list[str]:

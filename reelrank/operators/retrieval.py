@@ -30,14 +30,20 @@ MOVIES_PER_TILE = 100_000
 MATCHES = "user_id bigint, movie_id bigint, similarity double, retrieval_rank int"
 
 
-def _catalog(movies: pa.Table, width: int, cosine: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Movie ids in rising order, so that ties go to the smaller id, and their vectors."""
+def _catalog(movies: pa.Table, width: int, cosine: bool) -> tuple[np.ndarray, ...]:
+    """Rising movie ids, their vectors, and the places of repeated vectors and their originals."""
     movies = movies.sort_by("movie_id")
     vectors = to_matrix(movies["movie_vector"], width)
-    return movies["movie_id"].to_numpy(), unit_rows(vectors) if cosine else vectors
+    first_place = {}
+    firsts = np.array([first_place.setdefault(v.tobytes(), n) for n, v in enumerate(vectors)], int)
+    twins = np.flatnonzero(firsts != np.arange(len(firsts)))
+    compared = unit_rows(vectors) if cosine else vectors
+    return movies["movie_id"].to_numpy(), compared, twins, firsts[twins]
 
 
-def match_rows(user_ids: np.ndarray, movie_ids: np.ndarray, similarity: np.ndarray) -> pa.RecordBatch:
+def match_rows(
+    user_ids: np.ndarray, movie_ids: np.ndarray, similarity: np.ndarray
+) -> pa.RecordBatch:
     """Rows of `MATCHES` from matrices that hold one ranked list per user."""
     ranks = np.arange(1, movie_ids.shape[1] + 1, dtype=np.int32)
     return pa.record_batch(
@@ -51,7 +57,7 @@ def match_rows(user_ids: np.ndarray, movie_ids: np.ndarray, similarity: np.ndarr
 
 
 def _best_matches(users, catalog, depth: int, cosine: bool) -> Iterator[pa.RecordBatch]:
-    movie_ids, movie_vectors = catalog
+    movie_ids, movie_vectors, twins, originals = catalog
     if not len(movie_ids):
         return
     user_ids = users["user_id"].to_numpy()
@@ -61,6 +67,8 @@ def _best_matches(users, catalog, depth: int, cosine: bool) -> Iterator[pa.Recor
     step = max(SIMILARITIES_PER_BLOCK // len(movie_ids), 16)
     for start in range(0, len(user_ids), step):
         similarity = user_vectors[start : start + step] @ movie_vectors.T
+        # Matrix kernels may sum equal columns in different orders, but equal vectors must tie.
+        similarity[:, twins] = similarity[:, originals]
         best = best_columns(similarity.round(COSINE_DECIMALS) if cosine else similarity, depth)
         kept = np.take_along_axis(similarity, best, axis=1)
         yield match_rows(user_ids[start : start + step], movie_ids[best], kept)
@@ -145,7 +153,8 @@ def top_candidates(
         tasks *= math.ceil(movie_count / MOVIES_PER_TILE)
         tiled = _tile_grid(users, movies.repartition(tasks, "movie_id"), user_count, movie_count)
         matches = search_tiles(*tiled, width, depth, cosine, tasks)
-    return matches.select(*PAIR, match_score("similarity").alias("candidate_score"), "retrieval_rank")
+    score = match_score("similarity").alias("candidate_score")
+    return matches.select(*PAIR, score, "retrieval_rank")
 
 
 def truncate(candidates: DataFrame, depth: int) -> DataFrame:

@@ -97,7 +97,7 @@ class TimeSplit:
             F.expr(f"avg(int({IS_LIKE})) as like_rate"),
         )
         share = "row_count / sum(row_count) over () as row_share"
-        return totals.selectExpr("split", "row_count", share, "first_time", "last_time", "like_rate")
+        return totals.selectExpr("split", "row_count", share, *totals.columns[2:])
 
     def verify(self) -> dict[str, dict]:
         """Fail if a split reaches past the start of the next; return the summary by split."""

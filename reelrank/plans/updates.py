@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.models.towers import Towers
+from reelrank.models.loading import load_towers
 from reelrank.operators.history import Priors, merge_summaries, movie_summaries, snapshot
 from reelrank.operators.split import complete_ratings
 from reelrank.runtime import pin
@@ -50,7 +50,7 @@ def start_user_embeddings(
 ) -> None:
     """Store every user's vector with the profile that it was computed from."""
     profiles = Dataset(spark, input_dir).users.select("user_id", *PROFILE)
-    embedded = Towers.load(spark, model_dir, ["user"]).embed_users(profiles)
+    embedded = load_towers(spark, model_dir, ["user"]).embed_users(profiles)
     KeyedTable(spark, table_dir, "user_id").overwrite(embedded)
 
 
@@ -74,7 +74,7 @@ def upsert_user_embeddings(
         .where("not new <=> old")
         .selectExpr("user_id", "new.*", "if(old is null, 'inserted', 'updated') as change_kind")
     )
-    embedded = Towers.load(spark, model_dir, ["user"]).embed_users(changes.drop("change_kind"))
+    embedded = load_towers(spark, model_dir, ["user"]).embed_users(changes.drop("change_kind"))
     table.upsert(embedded, keys=changes.select("user_id"))
     return (
         table.read()

@@ -1,10 +1,12 @@
 """Raw feeds, example files split by others, and evaluation reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators.split import leakage_report
 from reelrank.plans import ingest, ranker_release
 from reelrank.sources.example_files import read_delivered_lines, typed_examples
+from reelrank.sources.feeds import FEEDS, read_delivery, rejected_lines
 from reelrank.sources.files import scratch_folder
 
 
@@ -23,6 +25,15 @@ def ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_feed(spark, "movies", data_dir, scratch_folder(spark))
 
 
+def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that the three feeds lose, with the reason, for whoever sends them."""
+    ratings, users, movies = (
+        rejected_lines(read_delivery(spark, data_dir, feed), feed).withColumn("feed", F.lit(feed))
+        for feed in FEEDS
+    )
+    return ratings.union(users).union(movies).select("feed", "line_id", "reason")
+
+
 def load_example_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered example files as one typed table, with the split that they came in."""
     return ingest.load_example_splits(spark, data_dir, scratch_folder(spark))

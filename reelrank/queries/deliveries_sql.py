@@ -9,28 +9,37 @@ def _typed(text: str, kind: str) -> str:
     return f"case when regexp_full_match({text}, '[+-]?[0-9]+') then try_cast({text} as {kind}) end"
 
 
-def _accepted(feed: str, separator: str, required: int) -> str:
-    """The well-formed lines of a feed whose first `required` fields must be filled."""
+def _parsed(feed: str, separator: str, required: int) -> str:
+    """The lines of a feed, typed, with the `reason` if malformed. `required` fields come first."""
     columns = list(enumerate(TABLES[feed].items(), start=1))
     fields = ", ".join(f"{_typed(f'f[{i}]', kind)} as {name}" for i, (name, kind) in columns)
-    well_formed = " and ".join(
-        f"({name} is not null or f[{i}] = '' and {i} > {required})" for i, (name, _) in columns
+    named = [(f"f[{i}]", name) for i, (name, _) in columns]
+    faults = " ".join(
+        [f"when {text} = '' then 'missing_{name}'" for text, name in named[:required]]
+        + [f"when {text} <> '' and {name} is null then 'invalid_{name}'" for text, name in named]
     )
     return f"""
-    select * exclude (f) from (
-        select line_id, f, {fields} from (
-            select line_id, string_split(regexp_replace(array_to_string(
-                [chr(('0x' || pair)::int) for pair in regexp_extract_all(hex(raw_line), '..')],
-                ''), '\\r$', ''), {separator}) as f
-            from feed_lines where feed = '{feed}'))
-    where len(f) = {len(columns)} and {well_formed}"""
-
-
-ACCEPTED_USER_LINES = _accepted("users", "'|'", 1)
-
-INGEST_RATINGS = f"select * exclude (line_id) from ({_accepted('ratings', 'chr(9)', 2)})"
-INGEST_USERS = f"select * exclude (line_id) from ({ACCEPTED_USER_LINES})"
-INGEST_MOVIES = f"""select * exclude (line_id) from ({_accepted("movies", "'|'", 1)})"""
+    select * exclude (f), case when f is null or f = [''] then 'empty_line'
+                               when len(f) <> {len(columns)} then 'wrong_field_count'
+                               {faults} end as reason
+    from (select *, {fields} from (
+        select feed, line_id, string_split(regexp_replace(array_to_string(
+            [chr(('0x' || pair)::int) for pair in regexp_extract_all(hex(raw_line), '..')],
+            ''), '\\r$', ''), {separator}) as f
+        from feed_lines where feed = '{feed}'))"""
+
+
+_PARSED = [_parsed("ratings", "chr(9)", 2), _parsed("users", "'|'", 1), _parsed("movies", "'|'", 1)]
+_ACCEPTED = "select * exclude (feed, line_id, reason) from ({}) where reason is null"
+
+INGEST_RATINGS = _ACCEPTED.format(_PARSED[0])
+INGEST_USERS = _ACCEPTED.format(_PARSED[1])
+INGEST_MOVIES = _ACCEPTED.format(_PARSED[2])
+ACCEPTED_USER_LINES = f"select * from ({_PARSED[1]}) where reason is null"
+
+REJECTED_FEED_LINES = " union all ".join(
+    f"select feed, line_id, reason from ({lines}) where reason is not null" for lines in _PARSED
+)
 
 _LINES = """
 files as (

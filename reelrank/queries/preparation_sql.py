@@ -6,7 +6,8 @@ Names that end in `_VIEWS` hold common table expressions that other statements b
 from reelrank.schema import GENRE_FLAGS, GENRES
 
 COMPLETE_RATINGS = "(select * from ratings where rating is not null and rated_at is not null)"
-LABELLED_RATINGS = f"(select *, (rating > 3)::int as label from {COMPLETE_RATINGS} where rating <> 3)"
+LABELLED_RATINGS = f"""
+(select *, (rating > 3)::int as label from {COMPLETE_RATINGS} where rating <> 3)"""
 
 
 def _split_name(order: str = "rated_at, user_id, movie_id, rating") -> str:
@@ -19,7 +20,8 @@ CHRONOLOGICAL_SPLIT = f"select *, {_split_name()} as split from {COMPLETE_RATING
 LABELLED_SPLIT = f"select *, {_split_name()} as split from {LABELLED_RATINGS}"
 
 # Which splits form the history of each split.
-HISTORY_SPLITS = """(values ('train', 'train'), ('val', 'train'), ('test', 'train'), ('test', 'val'))
+HISTORY_SPLITS = """
+(values ('train', 'train'), ('val', 'train'), ('test', 'train'), ('test', 'val'))
     history_splits(target, split)"""
 
 _DATE_SHAPES = "[0-9]{1,2}(-[A-Za-z]{3}-|/[0-9]{1,2}/)[0-9]{4}"

@@ -26,9 +26,10 @@ def _ranking_rows(data: Dataset, embeddings: Embeddings, split: str) -> DataFram
         candidates = top_candidates(embeddings, for_users=timeline.target(split))
         return pin(labelling.label_candidates(candidates, timeline, split))
 
-    labelled, features = concurrently(
-        data.spark, label, lambda: FeatureTables.of(timeline.history(split), data.movies, embeddings)
-    )
+    def summarise() -> FeatureTables:
+        return FeatureTables.of(timeline.history(split), data.movies, embeddings)
+
+    labelled, features = concurrently(data.spark, label, summarise)
     return features.attach(labelled.repartition(list_tasks(embeddings), "user_id"), "event_time")
 
 

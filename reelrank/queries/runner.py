@@ -31,7 +31,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def query(
+    spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer one ready-made query on a folder of tables, and store the answer if asked to."""
     known = named_queries()
     if name not in known:

@@ -60,6 +60,11 @@ def compare_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval_training.compare_to_baseline(spark, data_dir, data_dir, data_dir)
 
 
+def sliced_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison per slice, which shows for whom the saved towers are worse."""
+    return retrieval_training.compare_to_baseline(spark, data_dir, data_dir, data_dir, sliced=True)
+
+
 def retrieval_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the saved towers may replace the stored vectors, rule by rule and slice by slice."""
     return retrieval_training.gate_retrieval_model(

@@ -100,6 +100,15 @@ left join (select model, unnest({_METRIC_NAMES}) as metric,
            from ({_metrics_by("model", "contest")})) using (metric)
 group by metric"""
 
+SLICED_BASELINE_COMPARISON = f"""
+with {_BOTH_MODELS}
+select slice_column, slice_value, metric, max(v) filter (model = 'current') as current_value,
+       max(v) filter (model = 'baseline') as baseline_value,
+       current_value - baseline_value as delta, max(example_count) as example_count
+from (select *, unnest({_METRIC_NAMES}) as metric, unnest([{", ".join(_METRIC_NAMES)}]) as v
+      from ({_metrics_by("slice_column, slice_value, model", _sliced("contest"))}))
+group by slice_column, slice_value, metric"""
+
 RETRIEVAL_GATE = f"""
 with {_BOTH_MODELS},
 measured as ({_metrics_by("slice_column, slice_value, model", _sliced("contest"))}),

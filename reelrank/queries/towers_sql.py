@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of `reelrank.queries.towers` that need no training."""
 
+from reelrank.queries.candidates_sql import EVALUATE_RETRIEVAL
 from reelrank.queries.deliveries_sql import ACCEPTED_USER_LINES
 from reelrank.queries.preparation_sql import MOVIE_FEATURES
 
@@ -73,6 +74,11 @@ union all
 select 'movie', movie_id, title, {_NUMBERED}
 from ({MOVIE_EMBEDDINGS}) join movies using (movie_id)"""
 
+EVALUATE_SAVED_TOWERS = f"""
+with user_vectors as materialized ({USER_EMBEDDINGS}),
+     movie_vectors as materialized (select movie_id, embedding from ({MOVIE_EMBEDDINGS}))
+select * from ({EVALUATE_RETRIEVAL})"""
+
 UPSERT_USER_EMBEDDINGS = f"""
 with delivered as (
     select * from ({ACCEPTED_USER_LINES})

@@ -20,4 +20,5 @@ SETTINGS = {
 
 def build_session(name: str = "reelrank", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and `spark.checkpoint.dir` come from the cluster."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(extra or {})}).getOrCreate()
+    settings = {**SETTINGS, **(extra or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()

@@ -51,8 +51,11 @@ class KeyedTable:
         if not self.exists:
             return self.overwrite(rows)
         changes = rows if keys is None else keys
-        outdated = changes.select(self._key)
-        self.update(changes, lambda stored: stored.join(outdated, self._key, "anti").unionByName(rows))
+
+        def replace(stored: DataFrame) -> DataFrame:
+            return stored.join(changes.select(self._key), self._key, "anti").unionByName(rows)
+
+        self.update(changes, replace)
 
     def fold(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], mark: Mark

@@ -78,5 +78,8 @@ def stream_daily_quality(
 def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
     """The counts that `stream_daily_quality` keeps, with the scored rows' mean score and label."""
     scored = "example_count - unscored_count"
-    means = (f"try_divide(score_sum, {scored}) as mean_score", f"try_divide(tp + fn, {scored}) as mean_label")
-    return _daily_table(spark, output_dir).read().selectExpr("* except (score_sum)", *means)
+    return _daily_table(spark, output_dir).read().selectExpr(
+        "* except (score_sum)",
+        f"try_divide(score_sum, {scored}) as mean_score",
+        f"try_divide(tp + fn, {scored}) as mean_label",
+    )

@@ -27,7 +27,8 @@ class Pace:
 
 def read_rating_stream(spark: SparkSession, path: str, pace: Pace = Pace()) -> DataFrame:
     """The Parquet files that arrive in the folder `path`, or the single file `path`."""
-    reader = spark.readStream.schema(ddl(TABLES["ratings"]))
+    # By default Spark would skip a file whose date is a week behind the newest that it has read.
+    reader = spark.readStream.schema(ddl(TABLES["ratings"])).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark streams from a single file only if the path is a pattern.

@@ -25,7 +25,8 @@ def build() -> dict[str, list[tuple]]:
         for movie in range(1, 91):
             suits = user % TASTES == movie % TASTES
             if draw.random() < (0.7 if suits else 0.2):
-                stars = draw.choice([4, 5]) if suits == (draw.random() < 0.95) else draw.choice([1, 2, 3])
+                likes = suits == (draw.random() < 0.95)
+                stars = draw.choice([4, 5] if likes else [1, 2, 3])
                 ratings.append((user, movie, stars, START + draw.randrange(10**7)))
 
     def noise(count: int) -> list[tuple]:

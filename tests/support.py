@@ -80,7 +80,7 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
         _assert_same_values(name, pc.list_value_length(actual), pc.list_value_length(expected))
         return _assert_same_values(name, actual.flatten(), expected.flatten())
     assert actual.type == expected.type, f"{name} is {actual.type} instead of {expected.type}"
-    values, wanted = (side.drop_null().to_numpy(zero_copy_only=False) for side in (actual, expected))
+    values, wanted = (np.asarray(side.drop_null()) for side in (actual, expected))
     if pa.types.is_floating(actual.type):
         np.testing.assert_allclose(values, wanted, 1e-10, 1e-12, equal_nan=False, err_msg=name)
     else:

@@ -66,7 +66,7 @@ def test_calendar_fields_are_those_of_utc(spark):
     }
     fields = (hour_of_day("at"), day_of_week("at"), calendar_day("at"))
     assert applied(spark, "at bigint", moments, *fields) == {
-        seconds: (moment.hour, moment.weekday(), moment.date()) for seconds, moment in moments.items()
+        seconds: (utc.hour, utc.weekday(), utc.date()) for seconds, utc in moments.items()
     }
 
 
@@ -77,7 +77,8 @@ def test_an_age_on_a_cut_falls_in_the_higher_band(spark):
 
 def test_scores_of_known_dot_products(spark):
     expected = {0.0: 0.5, 0.6: 0.952574, 1.0: 0.993307, -1e6: 0.0}
-    assert applied(spark, "x double", expected, match_score("x")) == pytest.approx(expected, abs=1e-6)
+    scores = applied(spark, "x double", expected, match_score("x"))
+    assert scores == pytest.approx(expected, abs=1e-6)
 
 
 def test_unusable_features_become_zero(spark):

@@ -1,5 +1,6 @@
 """Exact positions in a global order, running totals, and the time split built on them."""
 
+import math
 import random
 from collections import Counter
 
@@ -81,7 +82,7 @@ def test_a_single_rating_is_a_test_rating(spark):
     assert list(TimeSplit(frame_of(spark, "ratings", TEN_RATINGS[:1])).verify()) == ["test"]
 
 
-@pytest.mark.parametrize("shares", [(0, 0.1), (0.8, 0), (0.7, 0.3), (0.9, 0.2), (float("nan"), 0.1)])
+@pytest.mark.parametrize("shares", [(0, 0.1), (0.8, 0), (0.7, 0.3), (0.9, 0.2), (math.nan, 0.1)])
 def test_every_split_needs_a_share(shares):
     with pytest.raises(ValueError, match="share above 0"):
         SplitShares(*shares)

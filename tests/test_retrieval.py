@@ -1,6 +1,5 @@
 """Exact and approximate retrieval, the candidate store, and the jobs around saved towers."""
 
-import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
@@ -31,7 +30,8 @@ from tests.support import (
 
 
 def vectors_of(spark, users, movies) -> Embeddings:
-    return Embeddings(frame_of(spark, "user_vectors", users), frame_of(spark, "movie_vectors", movies))
+    user_table = frame_of(spark, "user_vectors", users)
+    return Embeddings(user_table, frame_of(spark, "movie_vectors", movies))
 
 
 def first(statement: str, depth: int) -> str:
@@ -124,7 +124,8 @@ def test_the_index_finds_nine_in_ten_of_the_true_neighbours(spark):
 def test_an_index_with_full_recall_is_exact_on_both_paths(spark, odd_dir, tmp_path, monkeypatch):
     embeddings = load_embeddings(spark, odd_dir)
     MovieIndex.build(embeddings, tmp_path, depth=200, recall=1.0)
-    index, expected = MovieIndex.load(spark, tmp_path), sql_result(odd_dir, candidates_sql.TOPK_COSINE)
+    index = MovieIndex.load(spark, tmp_path)
+    expected = sql_result(odd_dir, candidates_sql.TOPK_COSINE)
     assert_same_rows(index.search(embeddings, 200).select(expected.column_names), expected)
 
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)

@@ -24,9 +24,9 @@ PAIRS = "id bigint, value string"
 def test_every_line_is_accepted_or_rejected_with_a_reason(spark, odd_dir, tmp_path):
     for _ in range(2):
         accepted = ingest.ingest_feed(spark, "ratings", odd_dir, tmp_path)
-    reasons = Counter(row.reason for row in read_table(spark, tmp_path, "ratings_rejected").collect())
+    rejected = read_table(spark, tmp_path, "ratings_rejected").collect()
     assert accepted.count() == 6
-    assert reasons == {
+    assert Counter(line.reason for line in rejected) == {
         "empty_line": 3,
         "wrong_field_count": 2,
         "missing_user_id": 1,
@@ -108,12 +108,14 @@ def test_a_report_loaded_again_replaces_only_its_own_rows(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    KeyedTable(spark, tmp_path, "id", 4).overwrite(frame_of(spark, PAIRS, [(n, "a") for n in range(20)]))
+    start = frame_of(spark, PAIRS, [(n, "a") for n in range(20)])
+    KeyedTable(spark, tmp_path, "id", 4).overwrite(start)
     KeyedTable(spark, tmp_path, "id").upsert(frame_of(spark, PAIRS, [(3, "b")]))
     assert rows_of(KeyedTable(spark, tmp_path, "id").read()) == [
         (n, "b" if n == 3 else "a") for n in range(20)
     ]
-    assert [len(list(version.glob("rows/_bucket=*"))) for version in sorted(tmp_path.iterdir())] == [4, 1]
+    versions = sorted(tmp_path.iterdir())
+    assert [len(list(version.glob("rows/_bucket=*"))) for version in versions] == [4, 1]
 
 
 def test_a_stopped_change_leaves_the_earlier_state_and_can_be_repeated(spark, tmp_path):

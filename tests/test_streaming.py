@@ -1,5 +1,7 @@
 """Streams give the batch result for any arrival order and batching, across stops and replays."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,7 +54,10 @@ def test_a_resumed_stream_loses_and_repeats_nothing(spark, odd_dir, tmp_path, na
 
     def deliver_and_run(*parts: slice) -> None:
         for part in parts:
-            pq.write_table(odd_tables.table("ratings", ratings[part]), source / f"{part.start}.parquet")
+            file = source / f"{part.start}.parquet"
+            pq.write_table(odd_tables.table("ratings", ratings[part]), file)
+            # Later files claim to be older, as copies that keep their dates do.
+            os.utime(file, (0, file.stat().st_mtime - part.start * 86_400))
         start(spark, source, odd_dir, output_dir, pace=Pace(files_per_batch=1)).awaitTermination()
 
     deliver_and_run(slice(0, 3), slice(3, 400))
