@@ -16,6 +16,8 @@ from reelrank.schema import PAIR, SPLITS, TABLES, TIME_ORDER
 # The splits that count as the past of each split. Train is its own past.
 HISTORY_OF = {"train": ("train",), "val": ("train",), "test": ("train", "val")}
 
+COPIES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class SplitShares:
@@ -135,8 +137,8 @@ def _number_divided_copies(ratings: DataFrame, cuts: Sequence[Place]) -> DataFra
         values = dict(zip(TIME_ORDER, key))
         others = rows.where(" or ".join(f"{name} <> {value}L" for name, value in values.items()))
         constants = (f"cast({values[name]}L as {kind}) as {name}" for name, kind in columns.items())
-        rebuilt = ratings.sparkSession.range(copies).selectExpr(*constants, "id as _copy")
-        rows = others.unionByName(rebuilt)
+        numbers = ratings.sparkSession.range(copies, numPartitions=copies // COPIES_PER_TASK + 1)
+        rows = others.unionByName(numbers.selectExpr(*constants, "id as _copy"))
     return rows
 
 

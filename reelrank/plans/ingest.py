@@ -34,7 +34,9 @@ def load_example_splits(
 ) -> DataFrame:
     """Read pre-split CSV files by their headers into a typed `examples` table, kept by split."""
     examples = typed_examples(read_delivered_lines(spark, source))
-    return write_table(examples, output_dir, "examples", by="split").select(examples.columns)
+    stored = write_table(examples, output_dir, "examples", by="split")
+    # Spark reads the partition of an empty text back as null.
+    return stored.select(examples.columns).fillna({"split": ""})
 
 
 def infer_example_schema(

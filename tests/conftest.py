@@ -1,17 +1,25 @@
 """The Spark session and the small, awkward tables that most tests share."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
+from reelrank.queries.runner import named_queries
 from reelrank.session import build_session
 from tests import odd_tables, planted_tables
+from tests.support import sample_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        # Small partitions stay apart, so that even a few rows cross task boundaries.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -21,20 +29,44 @@ def spark():
     return session
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keep Spark from merging small partitions, so that few rows still cross task boundaries."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def empty_log_dir(tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("empty"), odd_tables.build() | {"ratings": []})
+
+
 @pytest.fixture(scope="session")
 def planted_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("planted"), planted_tables.build())
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir():
+    return sample_dir("sf0.001")
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Start the queries of a module's selected tests side by side; each alone leaves cores idle."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return named_queries()[name](spark, data_dir).toArrow()
+
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    wanted = [mark.args for item in own_tests for mark in item.iter_markers("query")]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in dict.fromkeys(wanted)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def answer(request, running_queries) -> pa.Table:
+    """The result of the query that the test is marked with."""
+    return running_queries[request.node.get_closest_marker("query").args].result()

@@ -142,7 +142,7 @@ def _example_files() -> list[tuple]:
         ("val", f"{usual}\n1,x,4.5,f,,War,149,\n1,x,4.5,f,,War,149,\n{usual}\n1,2,3,F,x,War,150,1"),
         ("val", "label,device,share,timestamp\n1,tv,1.,300"),
         ("test", "timestamp,age\n300,2147483648\n 5,+7\n"),
-        ("other", f"{usual}\n1,2,3,Z,x,War,1,1"),
+        ("", f"{usual}\n1,2,3,Z,x,War,1,1"),
     ]
     return [(number, *file) for number, file in enumerate(files)]
 

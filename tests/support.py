@@ -1,6 +1,7 @@
 """Helpers that several test modules share."""
 
 import json
+import math
 import os
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reelrank.queries.candidates_sql import HOLDOUT_VIEWS
 from reelrank.runtime import small_frame
 from reelrank.schema import TABLES, ddl
 
@@ -55,6 +57,17 @@ def pairwise_auc(labels, scores) -> float:
     return float((np.sign(margins).mean() + 1) / 2)
 
 
+def ndcg_at_10(lists, position: str, data_dir: str) -> float:
+    """The mean NDCG@10 of pandas `lists` against all test likes, by its definition."""
+    statement = f"with {HOLDOUT_VIEWS} select user_id, count(*) as n from positives group by all"
+    values = []
+    for user in sql_result(data_dir, statement).to_pylist():
+        hits = lists[(lists.user_id == user["user_id"]) & (lists.label == 1)][position]
+        ideal = sum(1 / math.log2(place + 2) for place in range(min(user["n"], 10)))
+        values.append(sum(1 / math.log2(place + 1) for place in hits if place <= 10) / ideal)
+    return float(np.mean(values))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, (frame.selectExpr(*columns) if columns else frame).collect())

@@ -41,7 +41,7 @@ def test_positions_match_a_sort_however_much_refining_they_take(spark, monkeypat
     ]
 
 
-def test_running_totals_carry_across_slices(spark, many_partitions):
+def test_running_totals_carry_across_slices(spark):
     rows = [("hot" if n % 5 else f"cold{n % 2}", n, (n * 7) % 11) for n in range(60)]
     sliced = in_slices(frame_of(spark, "key string, n int, x int", rows), ["n"])
     running = with_running(sliced, ["key"], ["n"], {"total": ("sum", "x"), "low": ("min", "x")})
@@ -114,7 +114,7 @@ def test_snapshots_omit_the_newest_row_and_use_two_like_priors(spark):
     assert rows_of(users.union(movies)) == [pytest.approx(row) for row in expected]
 
 
-def test_copies_spread_over_tasks_count_each_other_in_one_sequence(spark, many_partitions):
+def test_copies_spread_over_tasks_count_each_other_in_one_sequence(spark):
     features = historical_features(frame_of(spark, "ratings", [(1, 2, 5, 9)] * 50))
     counts = rows_of(features, "user_rating_count_before", "movie_rating_count_before")
     assert counts == [(n, n) for n in range(50)]

@@ -5,8 +5,7 @@ from importlib import import_module
 import pytest
 
 from reelrank.queries.runner import named_queries
-from tests import odd_tables
-from tests.support import assert_same_rows, sample_dir, sql_result
+from tests.support import assert_same_rows, sql_result
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -44,29 +43,20 @@ ON_AN_EMPTY_LOG = (
     "stream_genre_preferences",
 )
 
+CASES = [
+    pytest.param(name, tables, marks=pytest.mark.query(name, tables))
+    for tables, names in (
+        ("odd_dir", STATEMENTS),
+        ("small_sample_dir", ON_SAMPLE_TABLES),
+        ("empty_log_dir", ON_AN_EMPTY_LOG),
+    )
+    for name in names
+]
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_result(data_dir, STATEMENTS[name]))
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables(spark, many_partitions, odd_dir, name):
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", ON_SAMPLE_TABLES)
-def test_on_sample_tables(spark, name):
-    check(spark, name, sample_dir("sf0.001"))
-
-
-@pytest.fixture(scope="module")
-def empty_log_dir(tmp_path_factory):
-    return odd_tables.write(tmp_path_factory.mktemp("empty"), odd_tables.build() | {"ratings": []})
-
-
-@pytest.mark.parametrize("name", ON_AN_EMPTY_LOG)
-def test_on_an_empty_log(spark, empty_log_dir, name):
-    check(spark, name, empty_log_dir)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_equals_its_sql(request, answer, name, tables):
+    assert_same_rows(answer, sql_result(request.getfixturevalue(tables), STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", ["evaluate_retrieval", "candidate_funnel", "evaluate_end_to_end"])

@@ -10,6 +10,7 @@ from reelrank.models.movie_index import MovieIndex
 from reelrank.models.towers import Towers
 from reelrank.operators import retrieval
 from reelrank.operators.embeddings import Embeddings
+from reelrank.operators.evaluation import Holdout, scoring_set
 from reelrank.operators.retrieval import exclude_seen, top_candidates
 from reelrank.plans import updates
 from reelrank.plans.candidate_store import serve_candidates
@@ -104,6 +105,14 @@ def test_retrieval_evaluation_leaves_a_report_and_reusable_candidates(spark, odd
     assert report["recall@5"] == pytest.approx(deep.where("k = 5").first().recall)
 
 
+def test_split_depth_and_seen_filter_of_a_scoring_set_can_be_chosen(spark, odd_dir):
+    data, embeddings = Dataset(spark, odd_dir), load_embeddings(spark, odd_dir)
+    holdout = Holdout(data.ratings, "train")
+    labelled, rows = scoring_set(holdout, data.movies, embeddings, depth=20, keep_seen=True)
+    assert rows.count() == 20 * rows.select("user_id").distinct().count()
+    assert labelled.where("label = 1").count() == labelled.where("label = 1 and seen").count() > 0
+
+
 def test_the_index_finds_nine_in_ten_of_the_true_neighbours(spark):
     data_dir = sample_dir("sf0.01")
     found = approximate_topk(spark, data_dir).toArrow()

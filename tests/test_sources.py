@@ -79,9 +79,10 @@ def test_written_csv_splits_return_every_text_unchanged(spark, tmp_path):
 def test_folders_of_files_load_like_the_file_table(spark, odd_dir, tmp_path):
     folders = {}
     for number, split, text in odd_tables.build()["example_files"]:
-        folders[split] = str(tmp_path / split)
-        (tmp_path / split).mkdir(exist_ok=True)
-        (tmp_path / split / f"{number}.csv").write_bytes((text or "").encode())
+        folder = tmp_path / (split or "unnamed")
+        folder.mkdir(exist_ok=True)
+        (folder / f"{number}.csv").write_bytes((text or "").encode())
+        folders[split] = str(folder)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
     try:
         from_files = ingest.load_example_splits(spark, folders, tmp_path / "a")
@@ -89,7 +90,7 @@ def test_folders_of_files_load_like_the_file_table(spark, odd_dir, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(from_files, ingest.load_example_splits(spark, odd_dir, tmp_path / "b"))
     by_name = ingest.load_example_splits(spark, str(tmp_path), tmp_path / "c")
-    assert_same_rows(by_name, from_files.where("split <> 'other'"))
+    assert_same_rows(by_name, from_files.where("split <> ''"))
 
 
 def test_a_report_loaded_again_replaces_only_its_own_rows(spark, tmp_path):
