@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.genres import GENRE_BITS, genre_mask
 from reelrank.functions.labels import IS_LIKE
 from reelrank.functions.vectors import elements
+from reelrank.runtime import as_lookup
 from reelrank.schema import GENRES
 
 
@@ -57,6 +58,6 @@ def with_genre_affinity(pairs: DataFrame, history: DataFrame, movies: DataFrame)
     """Add `user_genre_affinity` to pairs of user and movie."""
     return (
         pairs.join(_masks(movies), "movie_id", "left")
-        .join(liked_genres(history, movies), "user_id", "left")
+        .join(as_lookup(liked_genres(history, movies)), "user_id", "left")
         .select(*pairs.columns, affinity().alias("user_genre_affinity"))
     )

@@ -10,6 +10,7 @@ from reelrank.runtime import concurrently, spread
 from reelrank.sources.example_files import read_delivered_lines, typed_examples
 from reelrank.sources.feeds import accepted_rows, read_delivery, rejected_lines
 from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources.reports import read_reports
 from reelrank.sources.tables import read_table, write_table
 
 
@@ -57,11 +58,11 @@ def validate_example_files(
 
 
 def record_metrics(spark: SparkSession, input_dir: str, table_dir: str) -> DataFrame:
-    """Add the `metric_reports` of `input_dir` to the long table of all runs' metrics.
+    """Add the reports in `input_dir`, a table or JSON files, to one long table of metrics.
 
     A report that was loaded before replaces its earlier rows, also if it now has none.
     """
-    reports = read_table(spark, input_dir, "metric_reports")
+    reports = read_reports(spark, input_dir)
     table = KeyedTable(spark, table_dir, "report_id")
     table.upsert(metric_rows(spread(reports, "report_id")), keys=reports.select("report_id"))
     return table.read()

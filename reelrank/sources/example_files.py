@@ -30,6 +30,8 @@ CSV_DIALECT = {
 # Spark tells `""` from a missing value only if its null marker is something else than empty
 # text. The marker is a Unicode noncharacter and never appears in the files.
 NULL_MARKER = "\uffffnull"
+# Quoted values may hold line breaks, so each file is read by one task and has to stay small.
+ROWS_PER_FILE = 2_000_000
 
 
 def lines_of_file_table(files: DataFrame) -> DataFrame:
@@ -114,7 +116,8 @@ def write_split_files(examples: DataFrame, folder: str) -> None:
     """Write each split as standard quoted CSV with a header, replacing earlier files."""
     columns = (f"{name} as {header}" for name, header in HEADER_NAMES.items())
     writer = examples.selectExpr(*columns, "split").write.partitionBy("split")
-    writer.options(**CSV_DIALECT).csv(split_files_path(folder), mode="overwrite")
+    writer = writer.options(maxRecordsPerFile=ROWS_PER_FILE, **CSV_DIALECT)
+    writer.csv(split_files_path(folder), mode="overwrite")
 
 
 def _scan_split_files(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
