@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.models.loading import load_embeddings
 from reelrank.operators.history import Priors, merge_summaries, snapshot, user_summaries
-from reelrank.operators.retrieval import exclude_seen, top_candidates
+from reelrank.operators.retrieval import top_candidates
 from reelrank.operators.split import complete_ratings
 from reelrank.operators.taste import liked_genres, preferences
 from reelrank.schema import CANDIDATE_DEPTH, PAIR, USER_HISTORY_FEATURES
@@ -68,18 +68,31 @@ def read_genre_preferences(spark: SparkSession, output_dir: str) -> DataFrame:
     return counts.withColumn("preferences", preferences()).drop("genre_total")
 
 
-def _pack(candidates: DataFrame, length: int) -> DataFrame:
-    """One row per user: the `shortlist` to serve, and the `reserve` that refills it."""
-    entries = "sort_array(collect_list(struct(retrieval_rank, movie_id, candidate_score)))"
-    return (
-        candidates.groupBy("user_id")
-        .agg(F.expr(f"{entries} as entries"))
-        .selectExpr(
-            "user_id",
-            f"slice(entries, 1, {length}) as shortlist",
-            f"slice(entries, {length + 1}, size(entries)) as reserve",
-        )
+def _as_stored(lists: DataFrame, length: int) -> DataFrame:
+    """Cut each user's `entries` into the `shortlist` to serve and the `reserve` that refills it."""
+    return lists.selectExpr(
+        "user_id",
+        f"slice(entries, 1, {length}) as shortlist",
+        f"slice(entries, {length + 1}, size(entries)) as reserve",
+    )
+
+
+def _without_rated(stored: DataFrame, rated: DataFrame, length: int) -> DataFrame:
+    """Delete the `rated` pairs from stored lists, without taking the lists apart.
+
+    Only pairs that are in a list are gathered, so no user has more of them than a list is long.
+    """
+    listed = stored.selectExpr("user_id", "concat(shortlist.movie_id, reserve.movie_id) as listed")
+    # Spark underestimates arrays, and would otherwise broadcast far more lists than fit.
+    gone = (
+        rated.join(listed.hint("merge"), "user_id")
+        .where("array_contains(listed, movie_id)")
+        .groupBy("user_id")
+        .agg(F.expr("collect_set(movie_id) as gone"))
     )
+    kept = "filter(concat(shortlist, reserve), e -> array_contains(gone, e.movie_id) is not true)"
+    lists = stored.join(gone, "user_id", "left").selectExpr("user_id", f"{kept} as entries")
+    return _as_stored(lists, length)
 
 
 def stream_unseen_candidates(
@@ -97,18 +110,13 @@ def stream_unseen_candidates(
     """
     table = _table(spark, output_dir, "unseen_candidates")
     if not table.exists:
-        table.overwrite(_pack(top_candidates(load_embeddings(spark, vectors_dir), depth), length))
+        entries = "sort_array(collect_list(struct(retrieval_rank, movie_id, candidate_score)))"
+        by_user = top_candidates(load_embeddings(spark, vectors_dir), depth).groupBy("user_id")
+        table.overwrite(_as_stored(by_user.agg(F.expr(f"{entries} as entries")), length))
 
     def remove_rated(batch: DataFrame, _: int) -> None:
-        raters = batch.select("user_id").distinct()
-
-        def rewrite(stored: DataFrame) -> DataFrame:
-            affected = stored.join(raters, "user_id", "semi")
-            entries = affected.selectExpr("user_id", "inline(concat(shortlist, reserve))")
-            shortened = _pack(exclude_seen(entries, batch), length)
-            return stored.join(raters, "user_id", "anti").union(shortened)
-
-        table.update(raters, rewrite)
+        rated = batch.distinct()
+        table.update(rated, partial(_without_rated, rated=rated, length=length))
 
     arriving = complete_ratings(read_rating_stream(spark, source, pace)).select(*PAIR)
     return start(arriving.writeStream.foreachBatch(remove_rated), output_dir, pace)
