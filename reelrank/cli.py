@@ -48,6 +48,7 @@ JOBS = (
     ranking.prepare_ranking_data,
     ranking.train_ranker,
     ranking.evaluate_ranker,
+    ranking.build_scoring_dataset,
     ranking.evaluate_end_to_end,
     ranking.recommend,
     ranker_release.publish_ranker,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.labels import IS_LIKE
 from reelrank.operators.classification import auc
 from reelrank.operators.embeddings import Embeddings
-from reelrank.operators.labelling import heldout_candidates
+from reelrank.operators.labelling import heldout_candidates, label_candidates
 from reelrank.operators.list_metrics import (
     coverage,
     exposure,
@@ -21,7 +21,7 @@ from reelrank.operators.list_metrics import (
     top_ranked,
 )
 from reelrank.operators.ranking_features import FeatureTables
-from reelrank.operators.retrieval import top_candidates
+from reelrank.operators.retrieval import list_tasks, top_candidates
 from reelrank.operators.split import SplitShares, TimeSplit, check_split_name, labelled_ratings
 from reelrank.runtime import concurrently, pin
 from reelrank.schema import CANDIDATE_DEPTH, PAIR
@@ -80,6 +80,27 @@ def scoring_set(
     return ScoringSet(labelled, features.attach(offered.drop("seen"), "request_time"))
 
 
+def graded_rows(
+    timeline: TimeSplit,
+    split: str,
+    movies: DataFrame,
+    embeddings: Embeddings,
+    depth: int = CANDIDATE_DEPTH,
+) -> DataFrame:
+    """One split's ranking rows in compact form, partitioned by user, without storing them."""
+
+    def label() -> DataFrame:
+        candidates = top_candidates(embeddings, depth, for_users=timeline.target(split))
+        return pin(label_candidates(candidates, timeline, split))
+
+    def summarise() -> FeatureTables:
+        return FeatureTables.of(timeline.history(split), movies, embeddings)
+
+    labelled, features = concurrently(movies.sparkSession, label, summarise)
+    by_user = labelled.repartition(list_tasks(embeddings, depth), "user_id")
+    return features.attach(by_user, "event_time")
+
+
 def retrieval_quality(
     holdout: Holdout, candidates: DataFrame, movies: DataFrame, ks: Sequence[int]
 ) -> DataFrame:

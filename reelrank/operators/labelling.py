@@ -14,13 +14,13 @@ from reelrank.schema import PAIR, SPLITS
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """The distinct pairs of user and movie."""
-    return spread(ratings.select(*PAIR)).distinct()
+    return ratings.select(*PAIR).distinct()
 
 
 def last_ratings(ratings: DataFrame, keys: Sequence[str] = tuple(PAIR)) -> DataFrame:
     """One row per `keys`, with the last `rated_at` and `rating`: a new rating replaces the old."""
     last = F.expr("max(struct(rated_at, rating)) as last")
-    return spread(ratings, *keys).groupBy(*keys).agg(last).selectExpr(*keys, "last.*")
+    return spread(ratings).groupBy(*keys).agg(last).selectExpr(*keys, "last.*")
 
 
 def label_candidates(

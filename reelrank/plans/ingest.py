@@ -64,5 +64,5 @@ def record_metrics(spark: SparkSession, input_dir: str, table_dir: str) -> DataF
     """
     reports = read_reports(spark, input_dir)
     table = KeyedTable(spark, table_dir, "report_id")
-    table.upsert(metric_rows(spread(reports, "report_id")), keys=reports.select("report_id"))
+    table.upsert(metric_rows(spread(reports)), keys=reports.select("report_id"))
     return table.read()

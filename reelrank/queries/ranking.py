@@ -8,43 +8,29 @@ from reelrank.operators import evaluation, labelling
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.evaluation import Holdout
 from reelrank.operators.list_metrics import RANKING_KS, graded_metrics, top_ranked
-from reelrank.operators.ranking_features import FeatureTables, feature_array
 from reelrank.operators.retrieval import list_tasks, top_candidates
 from reelrank.operators.split import TimeSplit, complete_ratings
 from reelrank.plans import ranker_release, ranking
-from reelrank.runtime import concurrently, pin
+from reelrank.runtime import concurrently
 from reelrank.schema import PAIR, SCALAR_FEATURES
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.files import scratch_folder
 
 
 def _ranking_rows(data: Dataset, embeddings: Embeddings, split: str) -> DataFrame:
-    """One split's graded rows in compact form, without storing them."""
     timeline = TimeSplit(complete_ratings(data.ratings))
-
-    def label() -> DataFrame:
-        candidates = top_candidates(embeddings, for_users=timeline.target(split))
-        return pin(labelling.label_candidates(candidates, timeline, split))
-
-    def summarise() -> FeatureTables:
-        return FeatureTables.of(timeline.history(split), data.movies, embeddings)
-
-    labelled, features = concurrently(data.spark, label, summarise)
-    return features.attach(labelled.repartition(list_tasks(embeddings), "user_id"), "event_time")
-
-
-def _scoring_rows(spark: SparkSession, data_dir: str) -> tuple[Holdout, DataFrame]:
-    """The test split, and the compact request-time features of its users' unseen candidates."""
-    data, embeddings = Dataset(spark, data_dir), load_embeddings(spark, data_dir)
-    holdout = Holdout(data.ratings).require_positives()
-    return holdout, evaluation.scoring_set(holdout, data.movies, embeddings).rows
+    return evaluation.graded_rows(timeline, split, data.movies, embeddings)
 
 
 def _reranked(spark: SparkSession, data_dir: str) -> tuple[Holdout, DataFrame]:
-    (holdout, rows), ranker = concurrently(
-        spark, lambda: _scoring_rows(spark, data_dir), lambda: load_ranker(spark, data_dir)
+    """The test split, and its users' unseen candidates as the ranker in service scores them."""
+    data, embeddings = Dataset(spark, data_dir), load_embeddings(spark, data_dir)
+    holdout, ranker = concurrently(
+        spark,
+        lambda: Holdout(data.ratings).require_positives(),
+        lambda: load_ranker(spark, data_dir),
     )
-    return holdout, ranker.score(rows)
+    return holdout, ranker.score(evaluation.scoring_set(holdout, data.movies, embeddings).rows)
 
 
 def embedding_cross_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +65,7 @@ def prepare_ranking_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_scoring_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request-time feature vectors for the unseen candidates of every user with a test like."""
-    _, rows = _scoring_rows(spark, data_dir)
-    return rows.select(*PAIR, "request_time", "label", feature_array().alias("features"))
+    return ranking.build_scoring_dataset(spark, data_dir, data_dir)
 
 
 def graded_metrics_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

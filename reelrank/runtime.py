@@ -66,7 +66,7 @@ def task_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> in
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few megabytes, which Spark reads in one or two tasks, out to all cores.
 
     Call it before costly work per row. Tiny inputs and large ones are returned as they are.
@@ -74,9 +74,7 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     cores = task_count(scan.sparkSession)
     source = scan._jdf.queryExecution().analyzed().collectLeaves().head()
     size = int(str(source.stats().sizeInBytes()))
-    if MEGABYTE < size < 2 * MEGABYTE * cores:
-        return scan.repartition(cores, *(keys or scan.columns))
-    return scan
+    return scan.repartition(cores) if MEGABYTE < size < 2 * MEGABYTE * cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -48,7 +48,7 @@ def read_delivery(spark: SparkSession, source: str, feed: str) -> DataFrame:
         raise ValueError(f"Unknown feed {feed!r}; choose from {', '.join(FEEDS)}.")
     if Folder(spark, source).has("feed_lines.parquet"):
         lines = read_table(spark, source, "feed_lines").where(f"feed = '{feed}'")
-        return spread(lines.drop("feed"), "line_id")
+        return spread(lines.drop("feed"))
     return read_lines(spark, source)
 
 

@@ -17,7 +17,7 @@ def spark():
         "spark.master": "local[*]",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
         # Small partitions stay apart, so that even a few rows cross task boundaries.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -49,7 +49,7 @@ def test_running_totals_carry_across_slices(spark):
     def before(key, n):
         return [x for other, m, x in rows if other == key and m < n]
 
-    assert sliced.where("key = 'hot'").select(SLICE).distinct().count() == 4
+    assert sliced.where("key = 'hot'").select(SLICE).distinct().count() == 8
     assert rows_of(running, "n", "total", "low") == [
         (n, sum(before(key, n)), min(before(key, n), default=None)) for key, n, _ in rows
     ]

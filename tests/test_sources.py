@@ -129,6 +129,7 @@ def test_a_stopped_change_leaves_the_earlier_state_and_can_be_repeated(spark, tm
         KeyedTable(spark, tmp_path, "id").update(
             more, lambda stored: stored.where("raise_error('stop') is null"), ("feed", 1)
         )
+    # A made-up torn manifest, as a writer leaves it that dies halfway.
     (max(tmp_path.iterdir()) / "manifest.json").write_text('{"version": 2, "ho')
     assert rows_of(KeyedTable(spark, tmp_path, "id").read()) == [(1, "a")]
     for number in (1, 1, 0):
