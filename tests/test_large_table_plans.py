@@ -3,6 +3,7 @@
 import pytest
 
 from reelrank import runtime
+from reelrank.models import encoder
 from reelrank.operators.split import TimeSplit, complete_ratings
 from reelrank.queries import history, preparation, preparation_sql, ranking, ranking_sql
 from reelrank.sources.dataset import Dataset
@@ -12,6 +13,7 @@ from tests.support import assert_same_rows, sql_result
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(encoder, "MAX_MAPPED_GENRES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
