@@ -5,11 +5,11 @@ embedding. `tower_layers` holds the rest as rows of `layer`, `tokens` and a `wei
 rows belong to the tokens in order; a matrix row without a token serves all other values. A layer's
 tokens may be spread over any number of table rows.
 
-Whatever grows with the data (ids, genders, occupations) is joined. Only layers whose size the
-architecture fixes are sent to the tasks.
+Whatever grows with the data (ids, genders, occupations) is joined. Only the genres and the layers
+whose size the architecture fixes are sent to the tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,11 +25,12 @@ from reelrank.functions.vectors import dot, match_score, unpacked
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.enrich import movie_genres
 from reelrank.operators.labelling import rated_pairs
-from reelrank.runtime import pin
-from reelrank.schema import GENRES, NO_GENRE, PAIR, PROFILE
+from reelrank.runtime import as_lookup, concurrently, pin
+from reelrank.schema import NO_GENRE, PAIR, PROFILE
 from reelrank.sources.files import Folder, listing_digest
 from reelrank.sources.tables import read_table, table_path
 
+MAX_FIXED_ROWS = 2_000
 MODEL_TABLES = ("user_weights", "movie_weights", "tower_layers")
 TOWER_LAYERS = {
     "user": ("user_unseen", "age_cuts", "age", "gender", "occupation", "user_dense", "user_bias"),
@@ -68,9 +69,10 @@ class Towers:
             "layer", "posexplode(arrays_zip(tokens, weights)) as (place, row)"
         )
         rows = rows.selectExpr("layer", "place", "row.tokens as token", "row.weights as weights")
-        is_genre = "layer = 'genre' and token in ({})".format(", ".join(map(repr, GENRES)))
+        fixed_rows = rows.where("token is null or layer = 'genre'").head(MAX_FIXED_ROWS + 1)
+        if len(fixed_rows) > MAX_FIXED_ROWS:
+            raise ValueError(f"{folder} has over {MAX_FIXED_ROWS} genre and dense rows.")
         matrices, genre_weights = {}, {}
-        fixed_rows = rows.where(f"token is null or {is_genre}").collect()
         for row in sorted(fixed_rows, key=lambda row: row.place):
             if row.token is None:
                 matrices.setdefault(row.layer, []).append(row.weights)
@@ -173,18 +175,24 @@ class Towers:
 
         Each distinct input is embedded once, however many rows share it.
         """
-        sides = (
-            ("user", ["user_id", *PROFILE], self.embed_users),
-            ("movie", ["movie_id", "genres"], self.embed_movies),
+        sides = {"user": ["user_id", *PROFILE], "movie": ["movie_id", "genres"]}
+
+        def vectors(tower: str, embed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            embedded = embed(examples.selectExpr(*sides[tower]).distinct())
+            keys = [f"_{column}" for column in sides[tower]]
+            keyed = embedded.select(*sides[tower], "embedding").toDF(*keys, f"_{tower}")
+            row_bytes = f"octet_length(concat_ws('', {', '.join(keys)})) + {8 * self.width + 96}"
+            return as_lookup(keyed, row_bytes).selectExpr(*keys, *unpacked(f"_{tower}", self.width))
+
+        lookups = concurrently(
+            examples.sparkSession,
+            lambda: vectors("user", self.embed_users),
+            lambda: vectors("movie", self.embed_movies),
         )
         scored = examples
-        for tower, inputs, embed in sides:
-            embedded = embed(examples.selectExpr(*inputs).distinct())
-            vectors = embedded.withColumnRenamed("embedding", f"_{tower}").selectExpr(
-                *(f"{column} as _{column}" for column in inputs), *unpacked(f"_{tower}", self.width)
-            )
+        for lookup, inputs in zip(lookups, sides.values()):
             same_inputs = " and ".join(f"{column} <=> _{column}" for column in inputs)
-            scored = scored.join(vectors, F.expr(same_inputs), how)
+            scored = scored.join(lookup, F.expr(same_inputs), how)
         scored = scored.withColumn("_dot", dot("_user", "_movie", self.width))
         return scored.select(*examples.columns, match_score("_dot").alias(name))
 

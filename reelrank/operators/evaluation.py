@@ -22,7 +22,13 @@ from reelrank.operators.list_metrics import (
 )
 from reelrank.operators.ranking_features import FeatureTables
 from reelrank.operators.retrieval import list_tasks, top_candidates
-from reelrank.operators.split import SplitShares, TimeSplit, check_split_name, labelled_ratings
+from reelrank.operators.split import (
+    SplitShares,
+    TimeSplit,
+    check_split_name,
+    labelled_ratings,
+    request_times,
+)
 from reelrank.runtime import concurrently, pin
 from reelrank.schema import CANDIDATE_DEPTH, PAIR
 
@@ -52,7 +58,7 @@ class Holdout:
         return top_candidates(embeddings, depth, for_users=self.likes)
 
     def labelled(self, embeddings: Embeddings, depth: int = CANDIDATE_DEPTH) -> DataFrame:
-        """The same lists with `label`, `request_time` and whether the pair was `seen` before."""
+        """The same lists with their `label`, and whether the pair was `seen` before."""
         return heldout_candidates(self.candidates(embeddings, depth), self.timeline, self.split)
 
 
@@ -71,13 +77,16 @@ def scoring_set(
     keep_seen: bool = False,
 ) -> ScoringSet:
     """Retrieve, drop seen movies and add compact request-time features, which know no label."""
-    labelled, features = concurrently(
+    times = request_times(holdout.timeline, [holdout.split]).select("user_id", "request_time")
+    labelled, features, requests = concurrently(
         movies.sparkSession,
         lambda: pin(holdout.labelled(embeddings, depth)),
         lambda: FeatureTables.of(holdout.history, movies, embeddings),
+        lambda: pin(times),
     )
     offered = labelled if keep_seen else labelled.where("not seen")
-    return ScoringSet(labelled, features.attach(offered.drop("seen"), "request_time"))
+    rows = features.with_user_columns(requests).attach(offered.drop("seen"), "request_time")
+    return ScoringSet(labelled, rows)
 
 
 def graded_rows(

@@ -57,7 +57,7 @@ def label_candidates(
 
 
 def heldout_candidates(candidates: DataFrame, timeline: TimeSplit, split: str) -> DataFrame:
-    """Add `request_time`, a `label` of 1 for a like in `split`, and `seen` for earlier pairs."""
+    """Add a `label` of 1 for a like in `split`, and `seen` for pairs in that split's history."""
     liked = timeline.target(split).where(IS_LIKE).selectExpr(*PAIR, "1d as label", "false as seen")
     past = timeline.history(split).selectExpr(*PAIR, "0d as label", "true as seen")
     facts = (
@@ -65,12 +65,7 @@ def heldout_candidates(candidates: DataFrame, timeline: TimeSplit, split: str) -
         .groupBy(*PAIR)
         .agg(F.expr("max(label) as label"), F.expr("bool_or(seen) as seen"))
     )
-    requests = request_times(timeline, [split]).select("user_id", "request_time")
-    return (
-        candidates.join(facts, PAIR, "left")
-        .join(requests, "user_id", "left")
-        .fillna({"label": 0.0, "seen": False})
-    )
+    return candidates.join(facts, PAIR, "left").fillna({"label": 0.0, "seen": False})
 
 
 def label_summary(labelled: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ the last step widens it, to `flat_features` for storage or to one `feature_array
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -79,8 +79,12 @@ class FeatureTables:
             embeddings.census,
         )
 
+    def with_user_columns(self, per_user: DataFrame) -> "FeatureTables":
+        """Let further columns ride along with the users', which spares the candidates a join."""
+        return replace(self, users=self.users.join(per_user, "user_id", "left"))
+
     def attach(self, candidates: DataFrame, time: str) -> DataFrame:
-        """Add the compact features to candidates, with hour and weekday from the column `time`."""
+        """Add the compact features to candidates, with hour and weekday from the SQL `time`."""
         users = broadcast_if_small(self.users, self.census.users, USER_ROW_BYTES)
         movies = broadcast_if_small(self.movies, self.census.movies, MOVIE_ROW_BYTES)
         of_the_pair = {
@@ -90,7 +94,7 @@ class FeatureTables:
             "user_genre_affinity": affinity(),
         }
         rows = candidates.join(users, "user_id", "left").join(movies, "movie_id", "left")
-        columns = (*_other_columns(candidates), *COMPACT_FEATURES)
+        columns = (*_other_columns(rows.drop("genre_counts", "genre_total")), *COMPACT_FEATURES)
         return rows.withColumns(of_the_pair).selectExpr(*columns)
 
 

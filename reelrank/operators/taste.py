@@ -56,8 +56,9 @@ def genre_preferences(history: DataFrame, movies: DataFrame) -> DataFrame:
 
 def with_genre_affinity(pairs: DataFrame, history: DataFrame, movies: DataFrame) -> DataFrame:
     """Add `user_genre_affinity` to pairs of user and movie."""
+    tastes = as_lookup(liked_genres(history, movies), "8 * size(genre_counts) + 64")
     return (
         pairs.join(_masks(movies), "movie_id", "left")
-        .join(as_lookup(liked_genres(history, movies)), "user_id", "left")
+        .join(tastes, "user_id", "left")
         .select(*pairs.columns, affinity().alias("user_genre_affinity"))
     )

@@ -49,16 +49,15 @@ def broadcast_if_small(frame: DataFrame, rows: int, row_bytes: int) -> DataFrame
     return F.broadcast(frame) if fits_broadcast(rows, row_bytes) else frame
 
 
-def as_lookup(frame: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join onto rows with hot keys: pin it, and broadcast it if small.
+def as_lookup(frame: DataFrame, row_bytes: str) -> DataFrame:
+    """Prepare a computed table for a join onto hot keys: pin it, and broadcast it if small.
 
-    Spark cannot split a hot key against the direct output of an aggregation, but it can against a
-    pinned table.
+    `row_bytes` is SQL for the size of a row. Spark can neither tell such a table's size in advance
+    nor split a hot key against the direct output of an aggregation, as it can against a pinned one.
     """
     pinned = pin(frame)
-    rows, longest = pinned.selectExpr("count(*)", "max(octet_length(to_json(struct(*))))").first()
-    # No value takes more than eight times its JSON length in memory.
-    return broadcast_if_small(pinned, rows, 8 * (longest or 0))
+    (size,) = pinned.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return broadcast_if_small(pinned, 1, size)
 
 
 def task_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> int:

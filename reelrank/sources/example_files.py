@@ -60,12 +60,13 @@ def lines_of_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFra
         )
         .where("line <> ''")
     )
-    headers = as_lookup(
+    headers = (
         lines.groupBy("split", "file_id")
         .agg(F.expr("min(struct(block, line_no, line)) as top"))
         .selectExpr("*", "split(top.line, ',') as header")
     )
-    body = lines.join(headers, ["split", "file_id"])
+    row_bytes = "octet_length(file_id) + 2 * octet_length(top.line) + 16 * size(header) + 128"
+    body = lines.join(as_lookup(headers, row_bytes), ["split", "file_id"])
     return _with_fields(body.where("block <> top.block or line_no <> top.line_no"))
 
 

@@ -152,6 +152,15 @@ def test_exported_vectors_retrieve_like_the_towers(spark, odd_dir, tmp_path):
     assert load_embeddings(spark, tmp_path).census == direct.census
 
 
+def test_a_model_keeps_genres_that_the_catalog_does_not_have(spark, tmp_path):
+    tables = odd_tables.build()
+    others = [row for row in tables["tower_layers"] if row[0] != "genre"]
+    tables["tower_layers"] = [*others, ("genre", ["Anime"], [[1.0] * 12, [0.0] * 12])]
+    movies = frame_of(spark, "movie_id bigint, genres string", [(1, "Anime|War"), (2, None)])
+    embedded = Towers.load(spark, odd_tables.write(tmp_path, tables)).embed_movies(movies)
+    assert rows_of(embedded, "movie_id", "pooled_genres") == [(1, [0.5] * 12), (2, [0.0] * 12)]
+
+
 def test_a_model_without_a_tower_cannot_be_exported(spark, odd_dir, tmp_path):
     tables = odd_tables.build()
     tables["tower_layers"] = [row for row in tables["tower_layers"] if row[0] != "movie_dense"]
