@@ -13,11 +13,15 @@ DATE_FORMATS = {
 }
 
 
+def is_integer(text: str, kind: str = "bigint") -> str:
+    """SQL for whether `text` is an optional sign and ASCII digits within the range of `kind`."""
+    return f"({text} rlike r'{INTEGER_PATTERN}' and try_cast({text} as {kind}) is not null)"
+
+
 def typed_field(text: str, kind: str) -> Column:
     """Read the SQL expression `text` as a `string`, `int` or `bigint`; empty text is null.
 
-    An integer is an optional sign and ASCII digits within the type's range. Unlike a plain cast,
-    this refuses surrounding spaces.
+    A number must pass `is_integer`, which unlike a plain cast refuses surrounding spaces.
     """
     if kind == "string":
         return F.expr(f"if({text} = '', null, {text})")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.parsing import typed_field
+from reelrank.functions.parsing import is_integer
 from reelrank.runtime import spread
 from reelrank.schema import TABLES
 from reelrank.sources.files import Folder
@@ -52,36 +52,40 @@ def read_delivery(spark: SparkSession, source: str, feed: str) -> DataFrame:
     return read_lines(spark, source)
 
 
-def _parse(lines: DataFrame, feed: str) -> DataFrame:
-    """Add the typed columns, and the first `reason` for rejecting the line, if any."""
+def _field(feed: str, name: str) -> str:
+    return f"get(fields, {list(TABLES[feed]).index(name)})"
+
+
+def _checked(lines: DataFrame, feed: str) -> DataFrame:
+    """Add the line's `fields`, and the first `reason` for rejecting it, if any."""
     columns, layout = TABLES[feed], FEEDS[feed]
-    text = r"regexp_replace(decode(raw_line, 'ISO-8859-1'), r'\r\z', '')"
-    field = {name: f"get(fields, {position})" for position, name in enumerate(columns)}
     faults = {
         "empty_line": "fields is null or fields = array('')",
         "wrong_field_count": f"size(fields) <> {len(columns)}",
-        **{f"missing_{name}": f"{field[name]} = ''" for name in layout.required},
-        **{
-            f"invalid_{name}": f"{field[name]} <> '' and {name} is null"
-            for name, kind in columns.items()
-            if kind != "string"
-        },
     }
+    for name in layout.required:
+        faults[f"missing_{name}"] = f"{_field(feed, name)} = ''"
+    for name, kind in columns.items():
+        if kind != "string":
+            text = _field(feed, name)
+            faults[f"invalid_{name}"] = f"{text} <> '' and not {is_integer(text, kind)}"
     reasons = " ".join(f"when {test} then '{reason}'" for reason, test in faults.items())
+    trimmed = "substring(raw_line, 1, length(raw_line) - int(substring(raw_line, -1) = x'0D'))"
+    fields = F.split(F.expr(f"decode({trimmed}, 'ISO-8859-1')"), layout.separator_pattern)
     # Exploding a one-element array keeps later filters from repeating the split for every field.
-    fields = F.explode_outer(F.array(F.split(F.expr(text), layout.separator_pattern)))
-    return (
-        lines.withColumn("fields", fields)
-        .withColumns({name: typed_field(field[name], kind) for name, kind in columns.items()})
-        .selectExpr("*", f"case {reasons} end as reason")
-    )
+    split = lines.withColumn("fields", F.explode_outer(F.array(fields)))
+    return split.selectExpr("*", f"case {reasons} end as reason")
 
 
 def accepted_rows(lines: DataFrame, feed: str) -> DataFrame:
     """`line_id` and the typed columns of every well-formed line. An empty field is null."""
-    return _parse(lines, feed).where("reason is null").selectExpr("line_id", *TABLES[feed])
+    typed = (
+        f"try_cast(nullif({_field(feed, name)}, '') as {kind}) as {name}"
+        for name, kind in TABLES[feed].items()
+    )
+    return _checked(lines, feed).where("reason is null").selectExpr("line_id", *typed)
 
 
 def rejected_lines(lines: DataFrame, feed: str) -> DataFrame:
     """All other lines, byte for byte, each with the `reason` for setting it aside."""
-    return _parse(lines, feed).where("reason is not null").select("line_id", "raw_line", "reason")
+    return _checked(lines, feed).where("reason is not null").select("line_id", "raw_line", "reason")
