@@ -7,7 +7,6 @@ order then tells where it stops.
 """
 
 import math
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -108,23 +107,19 @@ def _capacities(rows: int, shards: int, slack: float) -> np.ndarray:
 def _walk(ring: Ring, arc_rows: np.ndarray, capacities: np.ndarray) -> np.ndarray:
     """Runs of consecutive ranks that stop at one shard: first rank, shard and first slot.
 
-    In each turn the waiting rows of every arc go to the next node with room. A shard that cannot
-    take them all admits the same share from each arc, and is full from then on.
+    In each turn the waiting rows of every arc go to the next node with room. Small arcs are let in
+    first, so it is the rows around a hot key that walk on, and each shard cuts at most one arc.
     """
     waiting, next_rank = arc_rows.copy(), np.cumsum(arc_rows) - arc_rows
     loads, runs = np.zeros_like(capacities), []
     while len(arcs := np.flatnonzero(waiting)):
+        arcs = arcs[np.argsort(waiting[arcs], kind="stable")]
         open_nodes = np.flatnonzero((loads < capacities)[ring.owners])
         targets = ring.owners[open_nodes[np.searchsorted(open_nodes, arcs) % len(open_nodes)]]
-        order = np.argsort(targets, kind="stable")
-        reached, starts = np.unique(targets[order], return_index=True)
-        for shard, arriving in zip(reached, np.split(arcs[order], starts[1:])):
-            asked = list(accumulate(waiting[arriving].tolist()))
-            room = min(int(capacities[shard] - loads[shard]), asked[-1])
-            admitted = np.diff([0, *(total * room // asked[-1] for total in asked)])
-            for arc, count in zip(arriving[admitted > 0], admitted[admitted > 0]):
+        for arc, shard in zip(arcs, targets):
+            if admitted := min(waiting[arc], capacities[shard] - loads[shard]):
                 runs.append((next_rank[arc], shard, loads[shard]))
-                loads[shard] += count
-            next_rank[arriving] += admitted
-            waiting[arriving] -= admitted
+                loads[shard] += admitted
+                next_rank[arc] += admitted
+                waiting[arc] -= admitted
     return np.array(sorted(runs), np.int64).reshape(-1, 3)
