@@ -8,7 +8,7 @@ from reelrank.operators.reports import metric_rows
 from reelrank.operators.validation import find_anomalies, infer_schema
 from reelrank.runtime import concurrently, spread
 from reelrank.sources.example_files import read_delivered_lines, typed_examples
-from reelrank.sources.feeds import accepted_rows, read_delivery, rejected_lines
+from reelrank.sources.feeds import ParsedLines, read_delivery
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.reports import read_reports
 from reelrank.sources.tables import read_table, write_table
@@ -21,11 +21,11 @@ def ingest_feed(spark: SparkSession, feed: str, source: str, output_dir: str) ->
     lines go to `<feed>_rejected` with a reason, so the two tables account for every line. A rerun
     replaces both.
     """
-    lines = read_delivery(spark, source, feed)
+    lines = ParsedLines.of(read_delivery(spark, source, feed), feed).pinned()
     typed, _ = concurrently(
         spark,
-        lambda: write_table(accepted_rows(lines, feed).drop("line_id"), output_dir, feed),
-        lambda: write_table(rejected_lines(lines, feed), output_dir, f"{feed}_rejected"),
+        lambda: write_table(lines.accepted.drop("line_id"), output_dir, feed),
+        lambda: write_table(lines.rejected, output_dir, f"{feed}_rejected"),
     )
     return typed
 

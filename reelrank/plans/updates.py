@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.models.loading import load_towers
 from reelrank.operators.history import Priors, merge_summaries, movie_summaries, snapshot
@@ -11,7 +10,7 @@ from reelrank.operators.split import complete_ratings
 from reelrank.runtime import pin
 from reelrank.schema import MOVIE_HISTORY_FEATURES, PROFILE
 from reelrank.sources.dataset import Dataset
-from reelrank.sources.feeds import accepted_rows, read_delivery
+from reelrank.sources.feeds import ParsedLines, last_per_id, read_delivery
 from reelrank.sources.files import content_digest
 from reelrank.sources.keyed_table import KeyedTable
 
@@ -32,7 +31,7 @@ def merge_rating_delivery(
     halfway leaves the earlier state in force.
     """
     lines = read_delivery(spark, source, "ratings")
-    delivered = movie_summaries(complete_ratings(accepted_rows(lines, "ratings")))
+    delivered = movie_summaries(complete_ratings(ParsedLines.of(lines, "ratings").accepted))
     delivered = delivered.selectExpr("*", "row_count as delivered_rows")
     table = KeyedTable(spark, state_dir, "movie_id")
     mark = (delivery_id or content_digest(lines.select("raw_line")), 0)
@@ -64,11 +63,8 @@ def upsert_user_embeddings(
     """
     table = KeyedTable(spark, table_dir, "user_id")
     profile = f"struct({', '.join(PROFILE)})"
-    delivered = (
-        accepted_rows(read_delivery(spark, source, "users"), "users")
-        .groupBy("user_id")
-        .agg(F.expr(f"max_by({profile}, line_id) as new"))
-    )
+    accepted = ParsedLines.of(read_delivery(spark, source, "users"), "users").accepted
+    delivered = last_per_id(accepted, "users").selectExpr("user_id", f"{profile} as new")
     changes = pin(
         delivered.join(table.read().selectExpr("user_id", f"{profile} as old"), "user_id", "left")
         .where("not new <=> old")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.split import leakage_report
-from reelrank.plans import ingest, ranker_release
+from reelrank.plans import delivery, ingest, ranker_release
+from reelrank.schema import GENRE_FLAGS
 from reelrank.sources.example_files import read_delivered_lines, typed_examples
-from reelrank.sources.feeds import FEEDS, read_delivery, rejected_lines
+from reelrank.sources.feeds import ParsedLines, read_feeds
 from reelrank.sources.files import scratch_folder
 
 
@@ -28,12 +29,24 @@ def ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the three feeds lose, with the reason, for whoever sends them."""
     ratings, users, movies = (
-        rejected_lines(read_delivery(spark, data_dir, feed), feed).withColumn("feed", F.lit(feed))
-        for feed in FEEDS
+        ParsedLines.of(lines, feed).rejected.withColumn("feed", F.lit(feed))
+        for feed, lines in read_feeds(spark, data_dir).items()
     )
     return ratings.union(users).union(movies).select("feed", "line_id", "reason")
 
 
+def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the three source tables after all feeds were applied, and how it changed."""
+    tables_dir = scratch_folder(spark)
+    delivery.start_dataset(spark, data_dir, tables_dir)
+    ratings, users, movies = delivery.apply_delivery(spark, tables_dir, data_dir)
+    movies = movies.withColumn("genre_flags", F.array(*GENRE_FLAGS)).drop(*GENRE_FLAGS)
+    rows = ratings.selectExpr("'ratings' as table_name", "change_kind", "* except (change_kind)")
+    for name, table in (("users", users), ("movies", movies)):
+        rows = rows.unionByName(table.withColumn("table_name", F.lit(name)), True)
+    return rows
+
+
 def load_example_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered example files as one typed table, with the split that they came in."""
     return ingest.load_example_splits(spark, data_dir, scratch_folder(spark))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `reelrank.queries.deliveries`."""
 
-from reelrank.schema import EXAMPLE_COLUMNS, TABLES
+from reelrank.schema import EXAMPLE_COLUMNS, GENRE_FLAGS, TABLES
 
 
 def _typed(text: str, kind: str) -> str:
@@ -41,6 +41,31 @@ REJECTED_FEED_LINES = " union all ".join(
     f"select feed, line_id, reason from ({lines}) where reason is not null" for lines in _PARSED
 )
 
+
+def _merged(table: str, lines: str) -> str:
+    """The rows of `users` or `movies` after each id's last accepted line."""
+    key, *_ = names = list(TABLES[table])
+    filled = ", ".join(f"coalesce({n}, 0) as {n}" if n in GENRE_FLAGS else n for n in names)
+    return f"""
+    with delivered as (
+        select {filled} from ({lines}) where reason is null
+        qualify line_id = max(line_id) over (partition by {key})),
+    changed as (from delivered except from {table})
+    select '{table}' as table_name,
+           if({key} in (select {key} from {table}), 'updated', 'inserted') as change_kind, *
+    from changed
+    union all
+    select '{table}', 'unchanged', * from {table} anti join changed using ({key})"""
+
+
+APPLY_DELIVERY = f"""
+select 'ratings' as table_name, 'unchanged' as change_kind, * from ratings
+union all select 'ratings', 'inserted', * from ({INGEST_RATINGS})
+union all by name select * from ({_merged("users", _PARSED[1])})
+union all by name
+select * exclude ({", ".join(GENRE_FLAGS)}), [{", ".join(GENRE_FLAGS)}] as genre_flags
+from ({_merged("movies", _PARSED[2])})"""
+
 _LINES = """
 files as (
     select split, file_id,

@@ -1,10 +1,14 @@
 """How jobs use the cluster: checkpoints, task counts, broadcasts and overlapping actions."""
 
+import atexit
 import math
+import re
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,12 +19,14 @@ from pyspark.sql.types import StructType
 
 MEGABYTE = 1 << 20
 BROADCAST_BYTES = 64 * MEGABYTE
+MAX_SIZED_FILES = 256
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as `spark.checkpoint.dir` names it.
 
-    Only a session on one machine may leave the setting out; it gets a temporary folder.
+    Only a session on one machine may leave the setting out; it gets a temporary folder, which is
+    removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -28,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="reelrank-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -65,15 +72,40 @@ def task_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> in
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds `path`, and the path in that system's terms."""
+    entry = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return entry.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), entry
+
+
+def file_bytes(frame: DataFrame) -> float:
+    """The size of the files that `frame` reads; infinite if they are many, or none."""
+    files = frame.inputFiles()
+    if not 0 < len(files) <= MAX_SIZED_FILES:
+        return math.inf
+    located = (hadoop_path(frame.sparkSession, unquote(file)) for file in files)
+    return sum(system.getFileStatus(entry).getLen() for system, entry in located)
+
+
+def is_broadcast_by_spark(table: DataFrame) -> bool:
+    """Whether the files of `table` are within the session's limit for automatic broadcasts."""
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting).groups()
+    return file_bytes(table) <= int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few megabytes, which Spark reads in one or two tasks, out to all cores.
 
     Call it before costly work per row. Tiny inputs and large ones are returned as they are.
     """
     cores = task_count(scan.sparkSession)
-    source = scan._jdf.queryExecution().analyzed().collectLeaves().head()
-    size = int(str(source.stats().sizeInBytes()))
-    return scan.repartition(cores) if MEGABYTE < size < 2 * MEGABYTE * cores else scan
+    return scan.repartition(cores) if MEGABYTE < file_bytes(scan) < 2 * MEGABYTE * cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -4,28 +4,41 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.sources.feeds import FEEDS, accepted_rows, read_lines
+from reelrank.runtime import pin
+from reelrank.schema import TABLES
+from reelrank.sources.feeds import FEEDS, ParsedLines, last_per_id, read_lines
 from reelrank.sources.files import Folder, listing_digest
-from reelrank.sources.tables import read_table, table_path
+from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources.tables import read_table
+
+
+def stored_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
+    """The source table `name` in the form that deliveries are applied to."""
+    return KeyedTable(spark, f"{folder}/stored_{name}", FEEDS[name].key)
 
 
 class Dataset:
-    """A folder with `ratings`, `users` and `movies`, each as a table or as its raw file."""
+    """A folder with `ratings`, `users` and `movies`: as Parquet, stored tables or raw files.
+
+    Where a raw file repeats a user or a movie, its last line counts.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = Folder(spark, folder)
 
-    def _raw_file(self, name: str) -> str | None:
-        file_name = FEEDS[name].file_name
-        if self._folder.has(file_name) and not self._folder.has(f"{name}.parquet"):
-            return f"{self._folder.path}/{file_name}"
-        return None
+    def _entry(self, name: str) -> str:
+        forms = (f"stored_{name}", f"{name}.parquet", FEEDS[name].file_name)
+        return next(filter(self._folder.has, forms), f"{name}.parquet")
 
     def _read(self, name: str) -> DataFrame:
-        if raw_file := self._raw_file(name):
-            return accepted_rows(read_lines(self.spark, raw_file), name).drop("line_id")
-        return read_table(self.spark, self._folder.path, name)
+        entry, folder = self._entry(name), self._folder.path
+        if entry == f"{name}.parquet":
+            return read_table(self.spark, folder, name)
+        if entry == f"stored_{name}":
+            return stored_table(self.spark, folder, name).read().select(*TABLES[name])
+        accepted = ParsedLines.of(read_lines(self.spark, f"{folder}/{entry}"), name).accepted
+        return accepted.drop("line_id") if name == "ratings" else pin(last_per_id(accepted, name))
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -44,5 +57,5 @@ class Dataset:
 
     def digest(self) -> str:
         """A text that changes when a file of any of the three tables does."""
-        paths = (self._raw_file(name) or table_path(self._folder.path, name) for name in FEEDS)
+        paths = (f"{self._folder.path}/{self._entry(name)}" for name in FEEDS)
         return listing_digest(self.spark, *paths)

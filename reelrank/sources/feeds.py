@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import is_integer
-from reelrank.runtime import spread
+from reelrank.runtime import pin, spread
 from reelrank.schema import TABLES
 from reelrank.sources.files import Folder
 from reelrank.sources.tables import read_table
@@ -20,6 +20,11 @@ class FeedFormat:
     separator_pattern: str
     required: tuple[str, ...]
 
+    @property
+    def key(self) -> str:
+        """The id that leads each line."""
+        return self.required[0]
+
 
 # The customary file name, the field separator and the mandatory fields of each feed.
 FEEDS = {
@@ -52,6 +57,19 @@ def read_delivery(spark: SparkSession, source: str, feed: str) -> DataFrame:
     return read_lines(spark, source)
 
 
+def read_feeds(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The lines of each feed in a folder with a `feed_lines` table or with any of the raw files."""
+    folder = Folder(spark, source)
+    if folder.has("feed_lines.parquet"):
+        return {feed: read_delivery(spark, source, feed) for feed in FEEDS}
+    files = {feed: layout.file_name for feed, layout in FEEDS.items()}
+    present = {feed: name for feed, name in files.items() if folder.has(name)}
+    feeds = {feed: read_lines(spark, f"{source}/{name}") for feed, name in present.items()}
+    if not feeds:
+        raise FileNotFoundError(f"No delivery in {source}.")
+    return feeds
+
+
 def _field(feed: str, name: str) -> str:
     return f"get(fields, {list(TABLES[feed]).index(name)})"
 
@@ -77,15 +95,38 @@ def _checked(lines: DataFrame, feed: str) -> DataFrame:
     return split.selectExpr("*", f"case {reasons} end as reason")
 
 
-def accepted_rows(lines: DataFrame, feed: str) -> DataFrame:
-    """`line_id` and the typed columns of every well-formed line. An empty field is null."""
-    typed = (
-        f"try_cast(nullif({_field(feed, name)}, '') as {kind}) as {name}"
-        for name, kind in TABLES[feed].items()
-    )
-    return _checked(lines, feed).where("reason is null").selectExpr("line_id", *typed)
-
-
-def rejected_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """All other lines, byte for byte, each with the `reason` for setting it aside."""
-    return _checked(lines, feed).where("reason is not null").select("line_id", "raw_line", "reason")
+@dataclass(frozen=True)
+class ParsedLines:
+    """A feed's lines, each with either its typed columns or its bytes and a `reason`."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame, feed: str) -> "ParsedLines":
+        """Check and type `lines`. An empty field is null."""
+        typed = (
+            f"try_cast(nullif({_field(feed, name)}, '') as {kind}) as {name}"
+            for name, kind in TABLES[feed].items()
+        )
+        kept_bytes = "if(reason is null, null, raw_line) as raw_line"
+        return cls(_checked(lines, feed).selectExpr("line_id", *typed, kept_bytes, "reason"))
+
+    def pinned(self) -> "ParsedLines":
+        """The same, parsed once for readers of both kinds of line."""
+        return ParsedLines(pin(self.rows))
+
+    @property
+    def accepted(self) -> DataFrame:
+        """`line_id` and the typed columns of every well-formed line."""
+        return self.rows.where("reason is null").drop("raw_line", "reason")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """All other lines, byte for byte, each with the `reason` for setting it aside."""
+        return self.rows.where("reason is not null").select("line_id", "raw_line", "reason")
+
+
+def last_per_id(accepted: DataFrame, feed: str) -> DataFrame:
+    """One row per user or movie of `accepted` lines: the last line replaces all earlier ones."""
+    last = F.max_by(F.struct(*accepted.drop("line_id").columns), "line_id")
+    return accepted.groupBy(FEEDS[feed].key).agg(last.alias("last")).select("last.*")

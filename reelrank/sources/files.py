@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.runtime import shared_folder
+from reelrank.runtime import hadoop_path, shared_folder
 
 
 class Folder:
@@ -15,10 +15,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path_type = self._hadoop.fs.Path
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._entry().getFileSystem(self._settings)
+        self._system, _ = hadoop_path(spark, self.path)
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
 
     def _entry(self, name: str = ""):
         return self._path_type(f"{self.path}/{name}")
@@ -29,10 +27,19 @@ class Folder:
 
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside, in code-point order."""
-        if not self.has():
-            return []
-        entries = self._system.listStatus(self._entry())
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return self._names(folders=True)
+
+    def files(self) -> list[str]:
+        """The names of the files directly inside, in code-point order."""
+        return self._names(folders=False)
+
+    def _names(self, folders: bool) -> list[str]:
+        entries = self._system.listStatus(self._entry()) if self.has() else []
+        return sorted(e.getPath().getName() for e in entries if e.isDirectory() == folders)
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._entry()).getLength()
 
     def write_json(self, name: str, document: Any) -> None:
         """Store `document` under `name`, replacing an earlier one."""
@@ -55,16 +62,6 @@ class Folder:
         finally:
             stream.close()
 
-    def copy_in(self, source: str, name: str) -> None:
-        """Copy the file or folder `source` to the new entry `name`."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name} exists already.")
-        origin = self._path_type(source)
-        self._hadoop.fs.FileUtil.copy(
-            origin.getFileSystem(self._settings), origin,
-            self._system, self._entry(name), False, self._settings,
-        )
-
 
 class OwnFolder(Folder):
     """A uniquely named folder that this run creates, and so the only kind that it may remove."""

@@ -1,37 +1,41 @@
 """A Parquet table whose rows can be replaced by key, all or nothing."""
 
+import hashlib
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.runtime import task_count
 from reelrank.sources.files import Folder, OwnFolder
 
 MANIFEST = "manifest.json"
+MAX_LAYERS = 12
 
 Mark = tuple[str, int]
 """Names a change: where it comes from, and its number in that source's rising sequence."""
 
 
 class KeyedTable:
-    """Rows in hash buckets of `key`, for one writer and any number of readers.
+    """Layers of rows, for one writer and any number of readers.
 
-    A change writes only the buckets that it touches, into a new version folder, and then a
-    manifest that says where every bucket now lies. Until the manifest is complete readers get the
-    earlier state. The manifest also keeps the change's mark, so a repeated change is skipped.
+    A change writes a new layer with only the keys that it replaces and their new rows, and then a
+    manifest that lists the layers. Until the manifest is complete readers get the earlier state.
+    They take each key's rows from the newest layer that names it. Once there are many layers, the
+    newest are merged; a large one is rewritten only after as much has been written above it.
+    A change's mark is committed with it, so a repeated change is skipped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, key: str):
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._key = key
         self._written: list[OwnFolder] = []
-        empty = {"version": 0, "buckets": buckets or task_count(spark), "homes": {}, "marks": {}}
         names = reversed(self._folder.subfolders())
         manifests = (self._folder.read_json(f"{name}/{MANIFEST}") for name in names)
-        self._manifest = next(filter(None, manifests), empty)
+        self._manifest = next(filter(None, manifests), {"version": 0, "layers": []})
 
     @property
     def exists(self) -> bool:
@@ -40,29 +44,34 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All current rows."""
-        return self._read_buckets(self._manifest["homes"])
+        self._require_table()
+        return self._rows_of(self._manifest["layers"])
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Start afresh from `rows`, forgetting all earlier rows and marks."""
-        self._commit(rows, kept_homes={}, marks={})
+        version = self._new_version()
+        self._write(rows, version, "rows")
+        self._commit(version, [], mark=mark, schema=rows.schema.json(), origin=version.name)
+
+    def append(self, rows: DataFrame, mark: Mark) -> None:
+        """Add `rows` beside the stored ones, once only per `mark`."""
+        if self._is_due(mark):
+            version = self._new_version()
+            self._write(rows, version, "rows")
+            self._add_layer(version, mark)
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace all stored rows of `keys`, by default the keys of `rows`, with `rows`."""
         if not self.exists:
             return self.overwrite(rows)
-        changes = rows if keys is None else keys
-
-        def replace(stored: DataFrame) -> DataFrame:
-            return stored.join(changes.select(self._key), self._key, "anti").unionByName(rows)
-
-        self.update(changes, replace)
+        self.update(rows if keys is None else keys, lambda stored: rows)
 
     def fold(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], mark: Mark
     ) -> None:
         """Store `combine(stored rows, rows)`, or just `rows` at first; once only per `mark`."""
         if not self.exists:
-            return self._commit(rows, kept_homes={}, marks=dict([mark]))
+            return self.overwrite(rows, mark)
         self.update(rows, lambda stored: combine(stored, rows), mark)
 
     def update(
@@ -71,58 +80,99 @@ class KeyedTable:
         rewrite: Callable[[DataFrame], DataFrame],
         mark: Mark | None = None,
     ) -> None:
-        """Pass the rows of every bucket that has a key in `changes` through `rewrite`."""
-        marks = dict(self._manifest["marks"])
-        if mark is not None:
-            source, number = mark
-            if marks.get(source, -1) >= number:
-                return
-            marks[source] = number
+        """Pass the stored rows of the keys in `changes` through `rewrite`."""
+        if not self._is_due(mark):
+            return
         changes.persist()
         try:
-            buckets = self._with_bucket(changes).select("_bucket").distinct()
-            touched = {str(bucket) for (bucket,) in buckets.collect()}
-            if touched:
-                homes = self._manifest["homes"]
-                kept = {bucket: home for bucket, home in homes.items() if bucket not in touched}
-                self._commit(rewrite(self._read_buckets(touched)), kept, marks)
+            if changes.count():
+                version = self._new_version()
+                self._write(changes.select(self._key).distinct(), version, "keys")
+                keys = self._keys_of(version.name)
+                stored = self.read().join(keys, self._same_key(), "semi")
+                self._write(rewrite(stored), version, "rows")
+                self._add_layer(version, mark)
         finally:
             changes.unpersist()
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        bucket = f"int(pmod(xxhash64({self._key}), {self._manifest['buckets']}))"
-        return rows.selectExpr("*", f"{bucket} as _bucket")
-
-    def _read_buckets(self, buckets: Collection[str]) -> DataFrame:
+    def _require_table(self) -> None:
         if not self.exists:
             raise FileNotFoundError(f"No table has been committed in {self._folder.path}.")
-        paths = [
-            f"{self._folder.path}/{home}/rows/_bucket={bucket}"
-            for bucket, home in self._manifest["homes"].items()
-            if bucket in buckets
-        ]
-        schema = StructType.fromJson(json.loads(self._manifest["schema"]))
-        if not paths:
-            return self._spark.createDataFrame([], schema)
-        return self._spark.read.schema(schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, kept_homes: dict[str, str], marks: dict[str, int]) -> None:
+    def _schema(self) -> StructType:
+        return StructType.fromJson(json.loads(self._manifest["schema"]))
+
+    def _same_key(self):
+        return F.col(self._key).eqNullSafe(F.col("_key"))
+
+    def _keys_of(self, name: str) -> DataFrame:
+        reader = self._spark.read.schema(StructType([self._schema()[self._key]]))
+        return reader.parquet(f"{self._folder.path}/{name}/keys").toDF("_key")
+
+    def _replacements(self, layers: Sequence[dict]) -> DataFrame | None:
+        """Each `_key` that one of `layers` replaces, with that layer's `_height`."""
+        named = [
+            self._keys_of(layer["name"]).withColumn("_height", F.lit(height))
+            for height, layer in enumerate(layers)
+            if layer["replaces"]
+        ]
+        return reduce(DataFrame.union, named) if named else None
+
+    def _rows_of(self, layers: Sequence[dict]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema())
+        parts = (reader.parquet(f"{self._folder.path}/{layer['name']}/rows") for layer in layers)
+        numbered = (part.withColumn("_layer", F.lit(height)) for height, part in enumerate(parts))
+        rows = reduce(DataFrame.union, numbered)
+        if replaced := self._replacements(layers):
+            rows = rows.join(replaced, self._same_key() & F.expr("_layer < _height"), "anti")
+        return rows.drop("_layer")
+
+    def _mark_file(self, source: str) -> str:
+        return f"marks/{self._manifest['origin']}/{hashlib.sha256(source.encode()).hexdigest()}"
+
+    def _is_due(self, mark: Mark | None) -> bool:
+        """The manifest has the latest mark; that of every earlier source has a file of its own."""
+        self._require_table()
+        if mark is None:
+            return True
+        known = (self._manifest["mark"], self._folder.read_json(self._mark_file(mark[0])))
+        return all(source != mark[0] or number < mark[1] for source, number in filter(None, known))
+
+    def _new_version(self) -> OwnFolder:
+        return OwnFolder(self._spark, self._folder.path, f"v{self._manifest['version'] + 1:010d}")
+
+    def _write(self, rows: DataFrame, version: OwnFolder, name: str) -> None:
+        """Write in as many tasks and files as the size of `rows` calls for."""
+        rows.hint("rebalance").write.parquet(f"{version.path}/{name}")
+
+    def _add_layer(self, version: OwnFolder, mark: Mark | None) -> None:
+        latest = self._manifest["mark"]
+        if mark and latest and mark[0] != latest[0]:
+            self._folder.write_json(self._mark_file(latest[0]), latest)
+        self._commit(version, self._manifest["layers"], mark=mark or latest)
+        if len(self._manifest["layers"]) > MAX_LAYERS:
+            self._merge_layers()
+
+    def _merge_layers(self) -> None:
+        """Merge all from the lowest layer that those above it outweigh, and at least two."""
+        layers = self._manifest["layers"]
+        sizes = [layer["bytes"] for layer in layers]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        lowest = min(next(outweighed, len(layers)), len(layers) - 2)
+        version = self._new_version()
+        self._write(self._rows_of(layers[lowest:]), version, "rows")
+        if lowest and (replaced := self._replacements(layers[lowest:])):
+            self._write(replaced.select("_key").distinct().toDF(self._key), version, "keys")
+        self._commit(version, layers[:lowest])
+
+    def _commit(self, version: OwnFolder, below: list[dict], **entries) -> None:
         earlier = self._manifest
-        number = earlier["version"] + 1
-        version = OwnFolder(self._spark, self._folder.path, f"v{number:010d}")
-        bucketed = self._with_bucket(rows).repartitionById(earlier["buckets"], "_bucket")
-        bucketed.write.parquet(f"{version.path}/rows", partitionBy="_bucket")
-        written = Folder(self._spark, f"{version.path}/rows").subfolders()
-        manifest = {
-            "version": number,
-            "buckets": earlier["buckets"],
-            "schema": rows.schema.json(),
-            "homes": kept_homes | {name.partition("=")[2]: version.name for name in written},
-            "marks": marks,
-        }
+        layer = {"name": version.name, "bytes": version.size(), "replaces": version.has("keys")}
+        entries |= {"version": earlier["version"] + 1, "layers": [*below, layer]}
+        manifest = earlier | entries
         version.write_json(MANIFEST, manifest)
         self._manifest = manifest
-        self._remove_superseded({*manifest["homes"].values(), *earlier["homes"].values()})
+        self._remove_superseded({kept["name"] for kept in earlier["layers"]})
         self._written.append(version)
 
     def _remove_superseded(self, in_use: set[str]) -> None:

@@ -19,6 +19,8 @@ from reelrank.schema import TABLES, ddl
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at `sf0.001`, `sf0.01` or `sf0.1`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

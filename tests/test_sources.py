@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -11,6 +12,7 @@ from reelrank.plans import ingest
 from reelrank.plans.retrieval_data import prepare_retrieval_data
 from reelrank.runtime import shared_folder
 from reelrank.schema import EXAMPLE_COLUMNS, ddl
+from reelrank.sources import keyed_table
 from reelrank.sources.example_files import read_split_files, write_split_files
 from reelrank.sources.files import Folder, content_digest, scratch_folder
 from reelrank.sources.keyed_table import KeyedTable
@@ -108,15 +110,37 @@ def test_a_report_loaded_again_replaces_only_its_own_rows(spark, tmp_path):
     ]
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    start = frame_of(spark, PAIRS, [(n, "a") for n in range(20)])
-    KeyedTable(spark, tmp_path, "id", 4).overwrite(start)
-    KeyedTable(spark, tmp_path, "id").upsert(frame_of(spark, PAIRS, [(3, "b")]))
-    assert rows_of(KeyedTable(spark, tmp_path, "id").read()) == [
-        (n, "b" if n == 3 else "a") for n in range(20)
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
+    KeyedTable(spark, tmp_path, "id").overwrite(spark.range(200_000).selectExpr("id", "'a' value"))
+    KeyedTable(spark, tmp_path, "id").upsert(spark.range(20).selectExpr("id * 7 id", "'b' value"))
+    assert rows_of(KeyedTable(spark, tmp_path, "id").read().groupBy("value").count()) == [
+        ("a", 199_980),
+        ("b", 20),
     ]
-    versions = sorted(tmp_path.iterdir())
-    assert [len(list(version.glob("rows/_bucket=*"))) for version in versions] == [4, 1]
+    assert pq.read_table(max(tmp_path.iterdir()) / "rows").num_rows == 20
+
+
+def test_merging_layers_changes_no_row_and_spares_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
+    table, expected = KeyedTable(spark, tmp_path, "id"), dict.fromkeys([None, *range(9000)], "a")
+    table.overwrite(frame_of(spark, PAIRS, expected.items()))
+    (base,) = tmp_path.iterdir()
+    everything = dict.fromkeys(range(10, 20_000), "e")
+    for change in ({1: "b", 2: None}, {None: "c", 1: None}, {2: "d"}, everything, {3: None}):
+        rows = [row for row in change.items() if row[1]]
+        table.upsert(frame_of(spark, PAIRS, rows), frame_of(spark, PAIRS, change.items()))
+        expected = {key: value for key, value in (expected | change).items() if value}
+        assert Counter(map(tuple, table.read().collect())) == Counter(expected.items())
+        layers = read_json(max(tmp_path.iterdir()), "manifest.json")["layers"]
+        assert len(layers) <= 2 and (layers[0]["name"] == base.name) == (len(expected) < 10_000)
+
+
+def test_every_delivery_counts_once_without_the_manifest_growing(spark, tmp_path):
+    KeyedTable(spark, tmp_path, "id").overwrite(frame_of(spark, PAIRS, []))
+    for name in "abcab":
+        KeyedTable(spark, tmp_path, "id").append(frame_of(spark, PAIRS, [(1, name)]), (name, 0))
+    assert rows_of(KeyedTable(spark, tmp_path, "id").read()) == [(1, "a"), (1, "b"), (1, "c")]
+    assert read_json(max(tmp_path.iterdir()), "manifest.json")["mark"] == ["c", 0]
 
 
 def test_a_stopped_change_leaves_the_earlier_state_and_can_be_repeated(spark, tmp_path):
@@ -137,12 +161,13 @@ def test_a_stopped_change_leaves_the_earlier_state_and_can_be_repeated(spark, tm
     assert rows_of(KeyedTable(spark, tmp_path, "id").read()) == [(1, "a"), (1, "b")]
 
 
-def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path):
-    KeyedTable(spark, tmp_path, "id", 1).overwrite(frame_of(spark, PAIRS, [(1, "earlier run")]))
+def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 1)
+    KeyedTable(spark, tmp_path, "id").overwrite(frame_of(spark, PAIRS, [(1, "earlier run")]))
     table = KeyedTable(spark, tmp_path, "id")
     for value in "abcd":
         table.upsert(frame_of(spark, PAIRS, [(1, value)]))
-    assert [int(version.name[1:11]) for version in sorted(tmp_path.iterdir())] == [1, 4, 5]
+    assert [int(version.name[1:11]) for version in sorted(tmp_path.iterdir())] == [1, 7, 8, 9]
     table.upsert(frame_of(spark, PAIRS, []), keys=frame_of(spark, "id bigint", [(1,)]))
     assert table.read().count() == 0
 
