@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from datetime import datetime, timezone
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from reelrank.sources.files import Folder
+from reelrank.runtime import concurrently
+from reelrank.sources.files import Folder, OwnFolder
 
 MANIFEST = "manifest.json"
 MODEL = "model"
@@ -23,7 +25,8 @@ class Version(NamedTuple):
 class Releases:
     """Versions that passed their gate, one subfolder each; the last in name order is in service.
 
-    The manifest is written last, so an interrupted publication is never taken for a version.
+    The manifest is written last, so an interrupted publication is never taken for a version, and
+    can be repeated: each attempt copies the model into a folder of its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,7 +34,9 @@ class Releases:
 
     def _version(self, name: str) -> Version | None:
         manifest = self._folder.read_json(f"{name}/{MANIFEST}")
-        return Version(name, f"{self._folder.path}/{name}/{MODEL}", manifest) if manifest else None
+        if not manifest:
+            return None
+        return Version(name, f"{self._folder.path}/{name}/{manifest.get(MODEL, MODEL)}", manifest)
 
     def latest(self, **wanted) -> Version | None:
         """The last version whose manifest has all the `wanted` entries, if there is one."""
@@ -44,11 +49,31 @@ class Releases:
         """Copy a model and its reports into a new version, named after the time by default."""
         now = datetime.now(timezone.utc)
         name = name or f"{now:%Y%m%d%H%M%S%f}"
-        if self._folder.has(name):
+        if self._version(name):
             raise FileExistsError(f"Version {name} exists already in {self._folder.path}.")
-        self._folder.copy_in(model_dir, f"{name}/{MODEL}")
+        copy = OwnFolder(self._folder.spark, f"{self._folder.path}/{name}", MODEL)
+        _copy_model(Folder(self._folder.spark, model_dir), copy)
         for file_name, report in reports.items():
             self._folder.write_json(f"{name}/{file_name}", report)
         manifest = {"version": name, "published_at": now.isoformat(), "reports": list(reports)}
-        self._folder.write_json(f"{name}/{MANIFEST}", manifest | details)
+        self._folder.write_json(f"{name}/{MANIFEST}", manifest | details | {MODEL: copy.name})
         return self._version(name)
+
+
+def _copy_model(source: Folder, target: Folder) -> None:
+    """Copy a model's JSON documents, and let the executors copy its tables, which can be large."""
+    spark = source.spark
+
+    def copy_part(name: str) -> None:
+        origin, destination = f"{source.path}/{name}", f"{target.path}/{name}"
+        if name.endswith(".parquet"):
+            spark.read.parquet(origin).write.parquet(destination)
+        else:
+            _copy_model(Folder(spark, origin), Folder(spark, destination))
+
+    files = source.files()
+    parts = [*source.subfolders(), *(name for name in files if name.endswith(".parquet"))]
+    concurrently(spark, *(partial(copy_part, name) for name in parts))
+    for name in files:
+        if name.endswith(".json"):
+            target.write_json(name, source.read_json(name))
