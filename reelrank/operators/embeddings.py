@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from reelrank.functions.vectors import checked_vector, crossed, dot, match_score, unpacked
+from reelrank.operators.skew import join_lookup
 from reelrank.schema import PAIR, VECTOR_WIDTH, numbered_columns
 from reelrank.sources.files import digest_of
 
@@ -42,7 +43,8 @@ class Embeddings:
     def _join(self, pairs: DataFrame, how: str) -> DataFrame:
         users = self.users.selectExpr("user_id", *unpacked("user_vector", self.width))
         movies = self.movies.selectExpr("movie_id", *unpacked("movie_vector", self.width))
-        joined = pairs.join(users, "user_id", how).join(movies, "movie_id", how)
+        joined = join_lookup(pairs, users, "user_id", how)
+        joined = join_lookup(joined, movies, "movie_id", how, like=pairs)
         return joined.withColumn("dot", dot("user_vector", "movie_vector", self.width))
 
     def with_dot(self, pairs: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Feature tables for users and movies, and their joins onto ratings.
-
-The joins carry no hints: Spark broadcasts a side whose files are small enough, and otherwise
-shuffles and splits the partitions of hot keys.
-"""
+"""Feature tables for users and movies, and their joins onto ratings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +8,7 @@ from reelrank.functions.genres import genre_flag_list, genre_text, genre_tokens
 from reelrank.functions.labels import binary_label
 from reelrank.functions.numeric import age_band
 from reelrank.functions.parsing import year_of
+from reelrank.operators.skew import join_lookup
 from reelrank.schema import EXAMPLE_COLUMNS, NO_GENRE, PROFILE
 
 
@@ -49,12 +46,6 @@ def user_features(users: DataFrame) -> DataFrame:
     return users.withColumn("age_bucket", age_band())
 
 
-def with_descriptions(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add the user's profile and the movie's title and genres; null for unknown ids."""
-    titles = movies.select("movie_id", "title", genre_text().alias("genres"))
-    return pairs.join(users, "user_id", "left").join(titles, "movie_id", "left")
-
-
 def enrich_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating with its profile, movie features, binary label and time context."""
     catalog = movie_features(movies).select("movie_id", "title", "release_year", "genres")
@@ -64,22 +55,25 @@ def enrich_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> D
         "day_of_week": day_of_week("rated_at"),
     }
     return (
-        ratings.join(users, "user_id", "left")
-        .join(catalog, "movie_id", "left")
+        ratings.transform(join_lookup, users, "user_id")
+        .transform(join_lookup, catalog, "movie_id", like=ratings)
         .select(*ratings.columns, *PROFILE, "zip_code", "title", "release_year", "genres")
         .withColumns(context)
     )
 
 
-def build_examples(labelled: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def build_examples(
+    labelled: DataFrame, users: DataFrame, movies: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Turn likes and dislikes, in a table or a stream, into examples; a `split` column stays.
 
-    An unknown user has a null profile, and an unknown movie the genre `unknown`.
+    An unknown user has a null profile, and an unknown movie the genre `unknown`. A stream is taken
+    to have the hot users and movies of the table `like`.
     """
     kept = ["split"] if "split" in labelled.columns else []
     return (
-        labelled.join(users.select("user_id", *PROFILE), "user_id", "left")
-        .join(movie_genres(movies), "movie_id", "left")
+        labelled.transform(join_lookup, users.select("user_id", *PROFILE), "user_id", like=like)
+        .transform(join_lookup, movie_genres(movies), "movie_id", like=like or labelled)
         .fillna({"genres": NO_GENRE})
         .withColumn("label", binary_label())
         .selectExpr(*kept, *EXAMPLE_COLUMNS)

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.labels import IS_LABELLED, IS_LIKE
-from reelrank.operators.ordering import first_per_group, in_slices, with_running
+from reelrank.operators.ordering import SLICE, first_per_group, in_slices, with_running
+from reelrank.operators.skew import hot_keys
+from reelrank.runtime import concurrently
 from reelrank.schema import MOVIE_HISTORY_FEATURES, TABLES, TIME_ORDER, USER_HISTORY_FEATURES
 
 # What each rating adds to an entity's totals.
@@ -73,24 +75,39 @@ def _seconds_between(earlier: str, later: str) -> str:
 
 
 def historical_features(history: DataFrame) -> DataFrame:
-    """Give every rating its user's and its movie's statistics over the rows before it."""
-    # Numbering sorted rows tells copies apart, and in the same way if a task has to run again.
-    numbered = history.sortWithinPartitions(*TIME_ORDER).withColumn(
-        "_copy", F.monotonically_increasing_id()
+    """Give every rating its user's and its movie's statistics over the rows before it.
+
+    The log is shuffled once by user and once by movie. Only the rows of hot users and movies are
+    first cut into slices of time, each of which starts from the totals of the earlier ones.
+    """
+    hot_users, hot_movies, priors = concurrently(
+        history.sparkSession,
+        lambda: hot_keys(history, "user_id"),
+        lambda: hot_keys(history, "movie_id"),
+        lambda: Priors.of(history),
     )
-    order = [*TIME_ORDER, "_copy"]
-    rows = in_slices(numbered, order)
-    priors = Priors.of(history)
+    is_hot = {"user": F.col("user_id").isin(hot_users), "movie": F.col("movie_id").isin(hot_movies)}
+    any_hot = is_hot["user"] | is_hot["movie"]
+    # Numbering sorted rows tells copies apart, and in the same way if a task has to run again.
+    numbered = history.where(any_hot).sortWithinPartitions(*TIME_ORDER)
+    numbered = numbered.withColumn("_copy", F.monotonically_increasing_id())
+    sliced = in_slices(numbered, [*TIME_ORDER, "_copy"]).drop("_copy")
+    rows = history.where(~any_hot).withColumn(SLICE, F.lit(0)).unionByName(sliced)
+    rows = rows.withColumnRenamed(SLICE, "_period")
+
+    order, features = [*TIME_ORDER, "_period"], {}
     gap = _seconds_between("_previous_time", "rated_at")
-    features, result = {}, rows
-    for entity in ("user", "movie"):
+    for entity, hot in is_hot.items():
         earlier = {name: f"_{entity}_{name}" for name in TOTALS}
         running = {earlier[name]: ("sum", value) for name, value in TOTALS.items()}
         if entity == "user":
             running["_previous_time"] = ("max", "rated_at")
-        result = with_running(result, [f"{entity}_id"], order, running, totals_from=rows)
+        rows = rows.withColumn(SLICE, F.when(hot, F.col("_period")).otherwise(0))
+        rows = with_running(rows, [f"{entity}_id"], order, running, totals_from=sliced.where(hot))
         features |= _features(entity, earlier, gap, priors)
-    return result.withColumns(features).selectExpr(*TABLES["ratings"], *features)
+        # Copies must come in the same order for their movie as they did for their user.
+        order = [*order, earlier["row_count"]]
+    return rows.withColumns(features).selectExpr(*TABLES["ratings"], *features)
 
 
 def _totals() -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.genres import GENRE_BITS, genre_mask
 from reelrank.functions.labels import IS_LIKE
 from reelrank.functions.vectors import elements
+from reelrank.operators.skew import join_lookup
 from reelrank.runtime import as_lookup
 from reelrank.schema import GENRES
 
@@ -14,15 +15,15 @@ def _masks(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", genre_mask().alias("genre_mask"))
 
 
-def liked_genres(history: DataFrame, movies: DataFrame) -> DataFrame:
+def liked_genres(history: DataFrame, movies: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Per user with a like: `like_count`, `genre_counts` in flag order and their `genre_total`.
 
-    `history` may be a stream. A movie without flags, or not in `movies`, adds to no genre.
+    `history` may be a stream, with hot movies as in the table `like`. A movie without flags, or not
+    in `movies`, adds to no genre.
     """
     counts = [f"coalesce(sum({bit}), 0)" for bit in GENRE_BITS]
     return (
-        history.where(IS_LIKE)
-        .join(_masks(movies), "movie_id", "left")
+        join_lookup(history.where(IS_LIKE), _masks(movies), "movie_id", like=like)
         .groupBy("user_id")
         .agg(
             F.expr("count(*) as like_count"),

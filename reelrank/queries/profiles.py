@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.models.loading import load_embeddings
 from reelrank.operators import profiling
 from reelrank.operators.enrich import build_examples
+from reelrank.operators.skew import join_lookup
 from reelrank.operators.split import labelled_ratings
 from reelrank.plans.retrieval_data import split_examples
 from reelrank.sources.dataset import Dataset
@@ -59,4 +60,4 @@ def approximate_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimated distinct counts and deciles of the log's columns and of its users' ages."""
     data = Dataset(spark, data_dir)
     ages = data.users.select("user_id", "age")
-    return profiling.approximate_profile(data.ratings.join(ages, "user_id", "left"))
+    return profiling.approximate_profile(join_lookup(data.ratings, ages, "user_id"))

@@ -15,7 +15,7 @@ from reelrank.schema import EXAMPLE_COLUMNS, PAIR, ddl
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.tables import table_path
-from reelrank.streaming.ratings import Pace, read_rating_stream, start
+from reelrank.streaming.ratings import Pace, read_arrived_ratings, read_rating_stream, start
 
 EXAMPLES = "streamed_examples"
 
@@ -26,7 +26,9 @@ def stream_examples(
     """Append each arriving like and dislike once, with profile and genres from `input_dir`."""
     data = Dataset(spark, input_dir)
     arriving = labelled_ratings(read_rating_stream(spark, source, pace))
-    writer = build_examples(arriving, data.users, data.movies).writeStream.format("parquet")
+    arrived = read_arrived_ratings(spark, source)
+    examples = build_examples(arriving, data.users, data.movies, like=arrived)
+    writer = examples.writeStream.format("parquet")
     return start(writer.option("path", table_path(output_dir, EXAMPLES)), output_dir, pace)
 
 
@@ -36,7 +38,7 @@ def read_streamed_examples(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _daily_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/daily_quality", "rating_day", buckets=1)
+    return KeyedTable(spark, f"{output_dir}/daily_quality", "rating_day")
 
 
 def _daily_totals(labelled: DataFrame, embeddings: Embeddings) -> DataFrame:

@@ -11,14 +11,10 @@ from reelrank.operators.history import Priors, merge_summaries, snapshot, user_s
 from reelrank.operators.retrieval import top_candidates
 from reelrank.operators.split import complete_ratings
 from reelrank.operators.taste import liked_genres, preferences
-from reelrank.runtime import broadcast_if_small
 from reelrank.schema import CANDIDATE_DEPTH, PAIR, USER_HISTORY_FEATURES
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.keyed_table import KeyedTable
-from reelrank.streaming.ratings import Pace, read_rating_stream, start
-
-# Of each movie only the id and a mask of its genres are joined.
-GENRE_ROW_BYTES = 32
+from reelrank.streaming.ratings import Pace, read_arrived_ratings, read_rating_stream, start
 
 
 def _table(spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
@@ -61,7 +57,7 @@ def stream_genre_preferences(
     """Keep each user's likes per genre current, with the catalog of `input_dir`."""
     arriving = complete_ratings(read_rating_stream(spark, source, pace))
     movies = Dataset(spark, input_dir).movies
-    counts = liked_genres(arriving, broadcast_if_small(movies, movies.count(), GENRE_ROW_BYTES))
+    counts = liked_genres(arriving, movies, read_arrived_ratings(spark, source))
     table = _table(spark, output_dir, "liked_genres")
     writer = counts.writeStream.outputMode("update")
     return start(writer.foreachBatch(lambda users, _: table.upsert(users)), output_dir, pace)
