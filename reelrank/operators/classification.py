@@ -57,31 +57,55 @@ def auc(
 def approximate_auc(
     rows: DataFrame, keys: Sequence[str], tolerance: float = 0.005, bins: int = 4096
 ) -> DataFrame:
-    """`auc_estimate` per group from a histogram of `bins` score bins, in one pass.
+    """`auc_estimate` for each of a few groups, from a histogram of `bins` score bins.
 
-    Only pairs within one bin are guessed, so the histogram itself bounds the error. If scores
-    crowd together so much that the bound exceeds `tolerance`, the exact value is returned.
+    Only pairs within one bin are guessed, so the histogram itself bounds the error. While that
+    bound exceeds `tolerance`, another pass cuts the crowded bins finer: those with over `tolerance`
+    of both classes. There are at most 1 / `tolerance` of them, and they share `bins` new ones.
     """
-    histogram = rows.groupBy(*keys, F.expr(f"floor(score * {bins}) as bin")).agg(
-        F.expr("count_if(label > 0) as hits"),
-        F.expr("count_if(label <= 0) as misses"),
-        F.expr("min(score) < max(score) as mixed"),
-    )
-    below = f"sum(misses) over (partition by {', '.join(keys)} order by bin) - misses / 2 as below"
+
+    def count(scores: DataFrame, *bin_keys: str) -> DataFrame:
+        return scores.groupBy(*keys, *map(F.expr, bin_keys)).agg(
+            F.expr("count_if(label > 0) as hits"),
+            F.expr("count_if(label <= 0) as misses"),
+            F.expr("min(score) as low"),
+            F.expr("max(score) as high"),
+        )[[*keys, "hits", "misses", "low", "high"]]
+
+    group = f"partition by {', '.join(keys)}"
+    histogram = count(rows, f"floor(score * {bins})")
+    while True:
+        shares = (
+            f"try_divide({n}, sum({n}) over ({group})) as {n}_share" for n in ("hits", "misses")
+        )
+        summary = pin(histogram.selectExpr("*", *shares))
+        guessed = f"sum(if(low < high, hits_share * misses_share, 0)) over ({group}) / 2 as guessed"
+        is_crowded = f"low < high and least(hits_share, misses_share, guessed) > {tolerance}"
+        judged = summary.selectExpr("*", guessed).fillna(0, ["hits_share", "misses_share"])
+        crowded = judged.where(is_crowded)
+        if crowded.isEmpty():
+            break
+        parts = f"greatest({bins} div count(*) over ({group}), 2) as parts"
+        spans = crowded.selectExpr(f"struct({', '.join(keys)}) as owner", "low", "high", parts)
+        inside = F.expr(f"struct({', '.join(keys)}) = owner and score between low and high")
+        finer = count(
+            rows.select(*keys, "label", "score").join(F.broadcast(spans), inside),
+            "low as span",
+            "floor((score - low) / (high - low) * (parts - 1))",
+        )
+        histogram = judged.where(f"not ({is_crowded})").select(finer.columns).union(finer)
+
+    below = f"sum(misses) over ({group} order by low) - misses / 2 as below"
     pairs = "double(sum(hits)) * sum(misses)"
-    estimates = pin(
-        histogram.selectExpr("*", below)
+    return (
+        summary.selectExpr("*", below)
         .groupBy(*keys)
         .agg(
             F.expr("sum(hits) as positives"),
             F.expr("sum(misses) as negatives"),
-            F.expr(f"try_divide(sum(hits * below), {pairs}) as auc"),
-            F.expr(f"try_divide(sum(if(mixed, hits / 2 * misses, 0)), {pairs}) as error_bound"),
+            F.expr(f"try_divide(sum(hits * below), {pairs}) as auc_estimate"),
         )
     )
-    if not estimates.where(f"error_bound > {tolerance}").isEmpty():
-        estimates = auc(rows, keys)
-    return estimates.selectExpr(*keys, "positives", "negatives", "auc as auc_estimate")
 
 
 def outcome_flags(threshold: float = DECISION_THRESHOLD) -> dict[str, str]:
