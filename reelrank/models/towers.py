@@ -5,8 +5,8 @@ embedding. `tower_layers` holds the rest as rows of `layer`, `tokens` and a `wei
 rows belong to the tokens in order; a matrix row without a token serves all other values. A layer's
 tokens may be spread over any number of table rows.
 
-Whatever grows with the data (ids, genders, occupations) is joined. Only the genres and the layers
-whose size the architecture fixes are sent to the tasks.
+Whatever grows with the data (ids, genders, occupations, genres) is joined. Only the layers whose
+size the architecture fixes are sent to the tasks.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,9 @@ from reelrank.schema import NO_GENRE, PAIR, PROFILE
 from reelrank.sources.files import Folder, listing_digest
 from reelrank.sources.tables import read_table, table_path
 
-MAX_FIXED_ROWS = 2_000
+# Every task gets the dense layers, so no tower may have more inputs than this.
+MAX_INPUT_WIDTH = 4_096
+MAX_FIXED_ROWS = 2 * MAX_INPUT_WIDTH + 64
 MODEL_TABLES = ("user_weights", "movie_weights", "tower_layers")
 TOWER_LAYERS = {
     "user": ("user_unseen", "age_cuts", "age", "gender", "occupation", "user_dense", "user_bias"),
@@ -58,7 +59,6 @@ class Towers:
     folder: str
     lookups: dict[str, DataFrame]
     layers: dict[str, np.ndarray]
-    genre_weights: dict[str, list[float]]
 
     @classmethod
     def load(
@@ -69,19 +69,16 @@ class Towers:
             "layer", "posexplode(arrays_zip(tokens, weights)) as (place, row)"
         )
         rows = rows.selectExpr("layer", "place", "row.tokens as token", "row.weights as weights")
-        fixed_rows = rows.where("token is null or layer = 'genre'").head(MAX_FIXED_ROWS + 1)
+        fixed_rows = rows.where("token is null").head(MAX_FIXED_ROWS + 1)
         if len(fixed_rows) > MAX_FIXED_ROWS:
-            raise ValueError(f"{folder} has over {MAX_FIXED_ROWS} genre and dense rows.")
-        matrices, genre_weights = {}, {}
+            raise ValueError(f"{folder} has over {MAX_FIXED_ROWS} rows without a token.")
+        matrices = {}
         for row in sorted(fixed_rows, key=lambda row: row.place):
-            if row.token is None:
-                matrices.setdefault(row.layer, []).append(row.weights)
-            else:
-                genre_weights[row.token] = row.weights
+            matrices.setdefault(row.layer, []).append(row.weights)
 
         lookups = {
             name: rows.where(f"layer = '{name}'").selectExpr(f"token as {name}", "weights")
-            for name in ("gender", "occupation")
+            for name in ("gender", "occupation", "genre")
         }
         files = Folder(spark, folder)
         for tower in towers:
@@ -92,7 +89,7 @@ class Towers:
                 raise ValueError(f"The {tower} tower in {folder} lacks {', '.join(missing)}.")
             lookups[f"{tower}_id"] = read_table(spark, folder, f"{tower}_weights")
         layers = {name: np.array(matrix, dtype=np.float64) for name, matrix in matrices.items()}
-        return cls(folder, lookups, layers, genre_weights)
+        return cls(folder, lookups, layers)
 
     @property
     def width(self) -> int:
@@ -128,30 +125,24 @@ class Towers:
         return inputs.mapInArrow(embed, _with_arrays(users, "embedding"))
 
     def embed_movies(self, movies: DataFrame) -> DataFrame:
-        """Add `pooled_genres` and `embedding` to rows of `movie_id` and `genres`."""
-        layers, kept = self.layers, movies.columns
-        names = list(self.genre_weights)
-        genre_rows = np.vstack([*self.genre_weights.values(), layers["genre"]])
+        """Add `pooled_genres` and `embedding` to distinct rows of `movie_id` and `genres`."""
+        layers, kept = self.layers, [*movies.columns, "pooled_genres"]
 
         def embed(batches):
             for batch in batches:
-                genres = batch["_genres"]
-                rows = pc.index_in(genres.flatten(), pa.array(names, pa.string())).fill_null(-1)
-                counts = np.zeros((len(batch), len(genre_rows)))
-                np.add.at(counts, (genres.value_parent_indices().to_numpy(), rows.to_numpy()), 1)
-                pooled = counts @ genre_rows / counts.sum(axis=1, keepdims=True)
+                pooled = to_matrix(batch["pooled_genres"], layers["genre"].shape[1])
                 pieces = [_or_default(batch["_movie_id"], layers["movie_unseen"]), pooled]
-                yield (
-                    batch.select(kept)
-                    .append_column("pooled_genres", to_lists(pooled))
-                    .append_column("embedding", _output(layers, "movie", pieces))
-                )
-
-        inputs = (
-            self._with_weights(movies, "movie_id")
-            .withColumn("_genres", genre_tokens())
-            .withColumn("_genres", F.expr("if(size(_genres) > 0, _genres, array(''))"))
+                vectors = _output(layers, "movie", pieces)
+                yield batch.select(kept).append_column("embedding", vectors)
+
+        other = enumerate(layers["genre"][0])
+        means = ", ".join(f"avg(nvl(double(_genre[{at}]), {value}d))" for at, value in other)
+        pooled = (
+            self._with_weights(movies.withColumn("genre", F.explode_outer(genre_tokens())), "genre")
+            .groupBy(*movies.columns)
+            .agg(F.expr(f"array({means}) as pooled_genres"))
         )
+        inputs = self._with_weights(pooled, "movie_id")
         return inputs.mapInArrow(embed, _with_arrays(movies, "pooled_genres", "embedding"))
 
     def embeddings(self, users: DataFrame, movies: DataFrame) -> Embeddings:
