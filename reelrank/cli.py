@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.plans import (
+    delivery,
     ingest,
     ranker_release,
     ranking,
     retrieval,
     retrieval_data,
     retrieval_training,
+    tuning,
     updates,
 )
 from reelrank.queries.runner import query
@@ -37,11 +39,14 @@ JOBS = (
     retrieval_data.encode_examples,
     retrieval_training.profile_examples,
     retrieval_training.fit_two_tower,
+    tuning.tune_two_tower,
     retrieval_training.compare_to_baseline,
     retrieval_training.gate_retrieval_model,
     retrieval_training.release_retrieval_model,
     retrieval.export_embeddings,
     retrieval.generate_candidates,
+    retrieval.retrieve_for_profiles,
+    retrieval.score_pairs,
     retrieval.build_movie_index,
     retrieval.search_movie_index,
     retrieval.evaluate_retrieval,
@@ -55,6 +60,8 @@ JOBS = (
     ranker_release.promote_rankers,
     ranker_release.release_ranker,
     ranker_release.train_both_stages,
+    delivery.start_dataset,
+    delivery.apply_delivery,
     updates.start_movie_state,
     updates.merge_rating_delivery,
     updates.start_user_embeddings,

@@ -8,9 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.models.movie_index import MovieIndex
 from reelrank.models.ranker import Ranker
 from reelrank.models.towers import Towers
 from reelrank.operators.embeddings import Embeddings
+from reelrank.operators.retrieval import Retriever, top_candidates
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.files import Folder
 from reelrank.sources.releases import Releases
@@ -52,10 +54,15 @@ def load_embeddings(spark: SparkSession, location: str, data: Dataset | None = N
     if isinstance(model, Embeddings):
         return model
     if data is None:
-        raise ValueError(f"{location} holds towers but no vectors; export its embeddings first.")
+        raise ValueError(f"{location} holds towers but no vectors; export them, or give profiles.")
     return model.embeddings(data.users, data.movies)
 
 
+def load_retriever(spark: SparkSession, index_dir: str | None) -> Retriever:
+    """The movie index in `index_dir`, which ranks by cosine; without one, exact dot products."""
+    return MovieIndex.load(spark, index_dir) if index_dir else top_candidates
+
+
 def _model_dir(spark: SparkSession, location: str, table: str) -> str:
     if Folder(spark, location).has(f"{table}.parquet"):
         return location

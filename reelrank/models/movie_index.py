@@ -1,11 +1,14 @@
 """An inverted-file index for approximate cosine search (Jegou, Douze and Schmid, 2011).
 
-Movies are grouped into cells around centroids. A user is compared with the centroids, and then only
-with the movies of the nearest cells. How many cells that takes is measured when the index is built.
+Movies are grouped into cells around centroids. From each cell's mean and spread, a search estimates
+for every user how many of their best movies the cell holds, and visits the richest cells until the
+wanted share is expected. A user with clear tastes so needs few cells, and a vague one many.
 """
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,30 +17,21 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.batches import best_columns, to_lists, to_matrix, unit_rows
 from reelrank.functions.vectors import match_score
+from reelrank.operators import retrieval
 from reelrank.operators.embeddings import Embeddings
-from reelrank.operators.retrieval import (
-    COSINE_DECIMALS,
-    MATCHES,
-    MOVIES_PER_TILE,
-    SIMILARITIES_PER_BLOCK,
-    list_tasks,
-    match_rows,
-    search_tiles,
-    top_candidates,
-)
+from reelrank.operators.retrieval import COSINE_DECIMALS, MATCHES, SIMILARITIES_PER_BLOCK, Search
 from reelrank.runtime import fits_broadcast, pin
-from reelrank.sources.files import Folder
+from reelrank.schema import TABLES
+from reelrank.sources.files import Folder, content_digest
 from reelrank.sources.tables import read_table, write_table
 
 STATE_FILE = "movie_index.json"
-# Bounds the centroids, which every task holds.
-MAX_CELLS = 4096
 LLOYD_STEPS = 3
-CALIBRATION_USERS = 256
-USERS_PER_TILE = 20_000
+BISECTIONS = 16
 
 
-def _pieces(batches, rows: int = 1024):
+def _pieces(batches, values_per_row: int) -> Iterator[pa.RecordBatch]:
+    rows = max(SIMILARITIES_PER_BLOCK // values_per_row, 32)
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
@@ -47,7 +41,7 @@ def _assign(movies: DataFrame, centroids: np.ndarray) -> DataFrame:
     """Add each movie's `direction`, its vector at length 1, and its nearest `cell`."""
 
     def assign(batches):
-        for batch in _pieces(batches):
+        for batch in _pieces(batches, len(centroids)):
             units = unit_rows(to_matrix(batch["movie_vector"], centroids.shape[1]))
             cells = pa.array((units @ centroids.T).argmax(axis=1), pa.int32())
             yield batch.append_column("direction", to_lists(units)).append_column("cell", cells)
@@ -55,52 +49,94 @@ def _assign(movies: DataFrame, centroids: np.ndarray) -> DataFrame:
     return movies.mapInArrow(assign, f"{movies.schema.toDDL()}, direction array<double>, cell int")
 
 
-def _fit_centroids(embeddings: Embeddings, cell_count: int) -> np.ndarray:
-    """Spherical k-means over all movies, starting from movies that a hash picks."""
-    movies, width = embeddings.movies, embeddings.width
-    seeds = movies.orderBy(F.xxhash64("movie_id")).limit(cell_count).collect()
-    centroids = unit_rows(np.array([row.movie_vector for row in seeds] or [[0.0] * width]))
-    total = "array({}) as total".format(", ".join(f"sum(direction[{i}])" for i in range(width)))
-    for _ in range(LLOYD_STEPS):
-        for row in _assign(movies, centroids).groupBy("cell").agg(F.expr(total)).collect():
-            centroids[row.cell] = row.total
-        centroids = unit_rows(centroids)
-    return centroids
+def _cell_means(assigned: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's size and mean direction. An empty cell keeps its centroid."""
+    sizes, means = np.zeros(len(centroids), np.int64), centroids.copy()
+    mean = F.array(*(F.avg(F.col("direction")[i]) for i in range(centroids.shape[1])))
+    for cell, size, values in assigned.groupBy("cell").agg(F.count("*"), mean).collect():
+        sizes[cell], means[cell] = size, values
+    return sizes, means
 
 
-def _movies_met(users: np.ndarray, centroids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Per user and cell, how many movies lie in the cells that are nearer to that user."""
-    nearest = np.argsort(-(users @ centroids.T), axis=1, kind="stable")
-    met = np.empty_like(nearest)
-    np.put_along_axis(met, nearest, sizes[nearest].cumsum(axis=1) - sizes[nearest], axis=1)
-    return met
+def _shape(assigned: DataFrame, means: np.ndarray) -> np.ndarray:
+    """The covariance of all movies around their cells' means, scaled to a trace of 1."""
+    width = means.shape[1]
+
+    def scatter(batches):
+        total = np.zeros((width, width))
+        for batch in batches:
+            offsets = to_matrix(batch["direction"], width) - means[batch["cell"].to_numpy()]
+            total += offsets.T @ offsets
+        yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
+
+    shape = np.zeros((width, width))
+    parts = assigned.mapInArrow(scatter, "entry long, value double")
+    for entry, value in parts.groupBy("entry").sum("value").collect():
+        shape.flat[entry] = value
+    return shape / max(shape.trace(), 1e-12)
+
+
+def _normal_share(below: np.ndarray) -> np.ndarray:
+    """The standard normal distribution function, to within 0.0002 (Page, 1977)."""
+    return (1 + np.tanh(math.sqrt(2 / math.pi) * below * (1 + 0.044715 * below * below))) / 2
+
+
+class Cells(NamedTuple):
+    """What every task knows of an index. There are as many cells as the root of its movies."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+    shape: np.ndarray
+
+    def plan(self, users: np.ndarray, depth: int, recall: float) -> np.ndarray:
+        """Whether each of the unit vectors `users` visits each cell.
+
+        A user's cosines in a cell are taken to be normal. Bisection finds the bar that `depth`
+        movies are then expected to reach, and with it the share of each cell that does.
+        """
+        spread = np.maximum(1 - (self.means**2).sum(axis=1), 0)
+        variance = np.outer(((users @ self.shape) * users).sum(axis=1), spread)
+        centres, deviations = users @ self.means.T, np.sqrt(np.maximum(variance, 1e-8))
+        bar = np.zeros((len(users), 1))
+        for step in range(BISECTIONS):
+            shares = _normal_share(promise := (centres - bar) / deviations)
+            bar += np.where(shares @ self.sizes > depth, 1, -1)[:, None] * 0.5**step
+
+        order = np.argsort(-promise, axis=1, kind="stable")
+        sizes = self.sizes[order]
+        expected = np.take_along_axis(shares, order, axis=1) * sizes
+        unfound = expected[:, ::-1].cumsum(axis=1)[:, ::-1]
+        wanted = (unfound >= (1 - recall) * unfound[:, :1]) | (sizes.cumsum(axis=1) - sizes < depth)
+        visits = np.empty_like(wanted)
+        np.put_along_axis(visits, order, wanted & (sizes > 0), axis=1)
+        return visits
 
 
 @dataclass(frozen=True)
 class MovieIndex:
-    """The movies with their `cell`, and each cell's centroid and size.
-
-    A search visits the nearest cells until it has met `reach` movies.
-    """
+    """The `movies` with their `cell`; a search aims to find `recall` of each user's exact list."""
 
     movies: DataFrame
-    centroids: list[list[float]]
-    cell_sizes: list[int]
-    reach: int
+    cells: Cells
+    recall: float
+    vectors_digest: str
 
     @staticmethod
-    def build(embeddings: Embeddings, folder: str, depth: int = 100, recall: float = 0.95) -> None:
-        """Store an index whose reach finds `recall` of the exact top `depth` of trial users."""
-        movie_count = embeddings.census.movies
-        centroids = _fit_centroids(embeddings, min(max(math.isqrt(movie_count), 1), MAX_CELLS))
-        assigned = _assign(embeddings.movies, centroids).drop("direction")
-        stored = write_table(assigned, folder, "movie_index")
-        sizes = dict(stored.groupBy("cell").count().collect())
-        cell_sizes = [sizes.get(cell, 0) for cell in range(len(centroids))]
-        index = MovieIndex(stored, centroids.tolist(), cell_sizes, movie_count)
-        index = replace(index, reach=index._reach_for(embeddings, depth, recall))
-        state = {name: value for name, value in vars(index).items() if name != "movies"}
-        Folder(stored.sparkSession, folder).write_json(STATE_FILE, state)
+    def build(embeddings: Embeddings, folder: str, recall: float = 0.95) -> None:
+        """Store an index of all movies, by spherical k-means from movies that a hash picks."""
+        if not 0 < recall <= 1:
+            raise ValueError("The recall must be above 0 and at most 1.")
+        movies, store = embeddings.movies, Folder(embeddings.movies.sparkSession, folder)
+        seeds = movies.orderBy(F.xxhash64("movie_id")).limit(math.isqrt(embeddings.census.movies))
+        means = np.array([vector for _, vector in seeds.collect()] or [[0.0] * embeddings.width])
+        for _ in range(LLOYD_STEPS + 1):
+            assigned = _assign(movies, unit_rows(means))
+            sizes, means = _cell_means(assigned, unit_rows(means))
+        cells = [part.tolist() for part in Cells(sizes, means, _shape(assigned, means))]
+        store.write_json(STATE_FILE, None)
+        write_table(assigned.drop("direction"), folder, "movie_index")
+        state = {"cells": cells, "recall": recall, "vectors_digest": content_digest(movies)}
+        store.write_json(STATE_FILE, state)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "MovieIndex":
@@ -108,21 +144,31 @@ class MovieIndex:
         state = Folder(spark, folder).read_json(STATE_FILE)
         if state is None:
             raise FileNotFoundError(f"No movie index in {folder}.")
-        return cls(read_table(spark, folder, "movie_index"), **state)
+        cells = Cells(*map(np.array, state.pop("cells")))
+        return cls(read_table(spark, folder, "movie_index"), cells, **state)
+
+    def __call__(self, embeddings: Embeddings, depth: int, for_users=None) -> DataFrame:
+        """The result of `search` as candidates, so that an index can replace `top_candidates`."""
+        return self.search(embeddings, depth, for_users).select(*TABLES["candidates"])
 
-    def search(self, embeddings: Embeddings, depth: int = 100) -> DataFrame:
-        """About the best `depth` movies for each user of `embeddings`, with their true cosines.
+    def search(
+        self, embeddings: Embeddings, depth: int = 100, for_users: DataFrame | None = None
+    ) -> DataFrame:
+        """About the best `depth` movies for the users of `embeddings`, with their true cosines.
 
-        An index that fits a broadcast goes to the users; otherwise the users go to its cells.
+        An index that fits a broadcast goes to the users; otherwise the users go to its cells. Both
+        ways visit the same cells and keep the best by rounded cosine, ties to the smaller id.
         """
-        reach = max(self.reach, depth)
-        tasks = list_tasks(embeddings, reach)
-        users = embeddings.users.repartition(tasks, "user_id")
-        if fits_broadcast(sum(self.cell_sizes), 8 * (embeddings.width + 1)):
-            found = self._search_in_place(users, reach, min(depth, sum(self.cell_sizes)))
+        if content_digest(embeddings.movies) != self.vectors_digest:
+            raise ValueError("The index was built from other movie vectors; build it again.")
+        tasks = retrieval.list_tasks(embeddings, depth)
+        users = retrieval.searching_users(embeddings, depth, for_users)
+        users = users.repartition(tasks, "user_id")
+        if fits_broadcast(embeddings.census.movies, 8 * (embeddings.width + 2)):
+            found = self._search_in_place(users, min(depth, embeddings.census.movies))
         else:
-            tiles = self._tiles(users, reach, embeddings.census.users)
-            found = search_tiles(*tiles, embeddings.width, depth, cosine=True, tasks=tasks)
+            search = Search(embeddings.width, depth, cosine=True, rounded=True)
+            found = retrieval.search_tiles(*self._tiles(pin(users), depth), search, tasks)
         return found.select(
             "user_id",
             "retrieval_rank",
@@ -131,65 +177,49 @@ class MovieIndex:
             match_score("similarity").alias("candidate_score"),
         )
 
-    def _visits(self, users: DataFrame, reach: int) -> DataFrame:
-        """A row per user and `cell` to visit, with the number of movies `met` in nearer cells."""
-        centroids, sizes = np.array(self.centroids), np.array(self.cell_sizes)
-
-        def plan(batches):
-            for batch in _pieces(batches):
-                vectors = to_matrix(batch["user_vector"], centroids.shape[1])
-                met = _movies_met(unit_rows(vectors), centroids, sizes)
-                visitors, cells = np.nonzero((met < reach) & (sizes > 0))
-                visits = batch.take(visitors).append_column("cell", pa.array(cells, pa.int32()))
-                yield visits.append_column("met", pa.array(met[visitors, cells]))
-
-        return users.mapInArrow(plan, f"{users.schema.toDDL()}, cell int, met bigint")
-
-    def _reach_for(self, embeddings: Embeddings, depth: int, recall: float) -> int:
-        trial = pin(embeddings.users.orderBy(F.xxhash64("user_id")).limit(CALIBRATION_USERS))
-        (needed,) = (
-            top_candidates(embeddings, depth, for_users=trial, cosine=True)
-            .join(self.movies.select("movie_id", "cell"), "movie_id")
-            .join(self._visits(trial, self.reach).drop("user_vector"), ["user_id", "cell"])
-            .selectExpr(f"percentile_disc({recall}d) within group (order by met)")
-            .first()
-        )
-        return int(needed or 0) + 1
-
-    def _search_in_place(self, users: DataFrame, reach: int, depth: int) -> DataFrame:
-        centroids, sizes = np.array(self.centroids), np.array(self.cell_sizes)
-        width, starts = centroids.shape[1], sizes.cumsum() - sizes
-        movies = self.movies.toArrow().sort_by([("cell", "ascending"), ("movie_id", "ascending")])
+    def _search_in_place(self, users: DataFrame, depth: int) -> DataFrame:
+        cells, recall, width = self.cells, self.recall, self.cells.means.shape[1]
+        movies = self.movies.toArrow().sort_by("movie_id")
+        members = np.split(np.argsort(movies["cell"].to_numpy()), cells.sizes.cumsum()[:-1])
         held = users.sparkSession.sparkContext.broadcast(
             (movies["movie_id"].to_numpy(), unit_rows(to_matrix(movies["movie_vector"], width)))
         )
 
         def search(batches):
             movie_ids, directions = held.value
-            for batch in _pieces(batches, max(SIMILARITIES_PER_BLOCK // reach, 64)):
+            for batch in _pieces(batches, len(movie_ids)) if depth else ():
                 vectors = unit_rows(to_matrix(batch["user_vector"], width))
-                met = _movies_met(vectors, centroids, sizes)
-                cosines = np.full((len(batch), reach + sizes.max()), -np.inf)
-                ids = np.zeros(cosines.shape, np.int64)
-                for cell in np.flatnonzero((met < reach).any(axis=0)):
-                    visitors, own = np.flatnonzero(met[:, cell] < reach), np.arange(sizes[cell])
-                    places = (visitors[:, None], met[visitors, cell, None] + own)
-                    cosines[places] = vectors[visitors] @ directions[starts[cell] + own].T
-                    ids[places] = movie_ids[starts[cell] + own]
-                best = (np.arange(len(batch))[:, None], best_columns(cosines, max(depth, 1)))
-                order = np.lexsort((ids[best], -cosines[best].round(COSINE_DECIMALS)))[:, :depth]
-                ranked = (np.take_along_axis(part[best], order, axis=1) for part in (ids, cosines))
-                yield match_rows(batch["user_id"].to_numpy(), *ranked)
+                visits = cells.plan(vectors, depth, recall)
+                ends = (visits * cells.sizes).cumsum(axis=1)
+                cosines = np.full((len(batch), ends.max()), -2.0)
+                met = np.zeros(cosines.shape, np.int64)
+                for cell in np.flatnonzero(visits.any(axis=0)):
+                    visitors, own = np.flatnonzero(visits[:, cell]), members[cell]
+                    columns = ends[visitors, cell, None] + np.arange(-len(own), 0)
+                    places = (visitors[:, None], columns)
+                    cosines[places], met[places] = vectors[visitors] @ directions[own].T, own
+                merit = np.int64(np.rint(cosines * 10**COSINE_DECIMALS)) * len(movie_ids) - met
+                best = (np.arange(len(batch))[:, None], best_columns(merit, depth))
+                user_ids = batch["user_id"].to_numpy()
+                yield retrieval.match_rows(user_ids, movie_ids[met[best]], cosines[best])
 
         return users.mapInArrow(search, MATCHES)
 
-    def _tiles(self, users: DataFrame, reach: int, user_count: int) -> tuple[DataFrame, DataFrame]:
+    def _tiles(self, users: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
         """Both sides by `tile`. A crowded or much visited cell is cut into several."""
-        user_blocks = max(math.ceil(user_count / USERS_PER_TILE), 1)
-        blocks = (str(math.ceil(size / MOVIES_PER_TILE)) for size in self.cell_sizes)
-        movie_blocks = f"get(array({', '.join(blocks)}), cell)"
-        tile = "struct(cell, int(user_block), int(movie_block)) as tile"
-        visits = self._visits(users, reach).selectExpr(
+        cells, recall = self.cells, self.recall
+
+        def plan(batches):
+            for batch in _pieces(batches, len(cells.sizes)):
+                vectors = unit_rows(to_matrix(batch["user_vector"], cells.means.shape[1]))
+                visitors, visited = np.nonzero(cells.plan(vectors, depth, recall))
+                yield batch.take(visitors).append_column("cell", pa.array(visited, pa.int32()))
+
+        user_blocks = max(math.ceil(users.count() / retrieval.USERS_PER_TILE), 1)
+        blocks = [math.ceil(size / retrieval.MOVIES_PER_TILE) for size in cells.sizes]
+        movie_blocks = f"get(array({', '.join(map(str, blocks))}), cell)"
+        tile = f"(user_block * {max(blocks)} + movie_block) * {len(blocks)} + cell as tile"
+        visits = users.mapInArrow(plan, f"{users.schema.toDDL()}, cell int").selectExpr(
             "*",
             f"pmod(xxhash64(user_id), {user_blocks}) as user_block",
             f"explode(sequence(0, {movie_blocks} - 1)) as movie_block",

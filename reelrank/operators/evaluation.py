@@ -1,7 +1,6 @@
 """Held-out evaluation of retrieval alone, of the ranker alone, and of both in sequence."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from reelrank.operators.list_metrics import (
     top_ranked,
 )
 from reelrank.operators.ranking_features import FeatureTables
-from reelrank.operators.retrieval import list_tasks, top_candidates
+from reelrank.operators.retrieval import Retriever, list_partitions, top_candidates
 from reelrank.operators.split import (
     SplitShares,
     TimeSplit,
@@ -57,36 +56,33 @@ class Holdout:
         """The retrieved lists of the evaluated users."""
         return top_candidates(embeddings, depth, for_users=self.likes)
 
-    def labelled(self, embeddings: Embeddings, depth: int = CANDIDATE_DEPTH) -> DataFrame:
-        """The same lists with their `label`, and whether the pair was `seen` before."""
-        return heldout_candidates(self.candidates(embeddings, depth), self.timeline, self.split)
-
-
-class ScoringSet(NamedTuple):
-    """A holdout's `labelled` candidates, and the feature `rows` of those offered to the ranker."""
-
-    labelled: DataFrame
-    rows: DataFrame
+    def labelled(
+        self,
+        embeddings: Embeddings,
+        depth: int = CANDIDATE_DEPTH,
+        retrieve: Retriever = top_candidates,
+    ) -> DataFrame:
+        """Such lists with their `label`, and whether the pair was `seen` before."""
+        lists = retrieve(embeddings, depth, self.likes)
+        return heldout_candidates(lists, self.timeline, self.split)
+
+    def features(self, movies: DataFrame, embeddings: Embeddings) -> FeatureTables:
+        """What the history says of each user and movie, and each user's `request_time`."""
+        times = request_times(self.timeline, [self.split]).select("user_id", "request_time")
+        features, requests = concurrently(
+            movies.sparkSession,
+            lambda: FeatureTables.of(self.history, movies, embeddings),
+            lambda: pin(times),
+        )
+        return features.with_user_columns(requests)
 
 
-def scoring_set(
-    holdout: Holdout,
-    movies: DataFrame,
-    embeddings: Embeddings,
-    depth: int = CANDIDATE_DEPTH,
-    keep_seen: bool = False,
-) -> ScoringSet:
-    """Retrieve, drop seen movies and add compact request-time features, which know no label."""
-    times = request_times(holdout.timeline, [holdout.split]).select("user_id", "request_time")
-    labelled, features, requests = concurrently(
-        movies.sparkSession,
-        lambda: pin(holdout.labelled(embeddings, depth)),
-        lambda: FeatureTables.of(holdout.history, movies, embeddings),
-        lambda: pin(times),
-    )
+def scoring_rows(
+    labelled: DataFrame, features: FeatureTables, keep_seen: bool = False
+) -> DataFrame:
+    """Drop a holdout's seen movies and add compact request-time features, which know no label."""
     offered = labelled if keep_seen else labelled.where("not seen")
-    rows = features.with_user_columns(requests).attach(offered.drop("seen"), "request_time")
-    return ScoringSet(labelled, rows)
+    return features.attach(offered.drop("seen"), "request_time")
 
 
 def graded_rows(
@@ -97,17 +93,10 @@ def graded_rows(
     depth: int = CANDIDATE_DEPTH,
 ) -> DataFrame:
     """One split's ranking rows in compact form, partitioned by user, without storing them."""
-
-    def label() -> DataFrame:
-        candidates = top_candidates(embeddings, depth, for_users=timeline.target(split))
-        return pin(label_candidates(candidates, timeline, split))
-
-    def summarise() -> FeatureTables:
-        return FeatureTables.of(timeline.history(split), movies, embeddings)
-
-    labelled, features = concurrently(movies.sparkSession, label, summarise)
-    by_user = labelled.repartition(list_tasks(embeddings, depth), "user_id")
-    return features.attach(by_user, "event_time")
+    features = FeatureTables.of(timeline.history(split), movies, embeddings)
+    candidates = top_candidates(embeddings, depth, for_users=timeline.target(split))
+    labelled = label_candidates(candidates, timeline, split, list_partitions(embeddings, depth))
+    return features.attach(labelled, "event_time")
 
 
 def retrieval_quality(

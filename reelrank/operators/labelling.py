@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.labels import IS_LIKE, label_source, relevance_grade, sample_weight
 from reelrank.operators.ordering import in_slices, with_running
 from reelrank.operators.split import TimeSplit, request_times
-from reelrank.runtime import pin, spread
+from reelrank.runtime import pin, shuffle_partitions, spread
 from reelrank.schema import PAIR, SPLITS
 
 
@@ -23,8 +23,20 @@ def last_ratings(ratings: DataFrame, keys: Sequence[str] = tuple(PAIR)) -> DataF
     return spread(ratings).groupBy(*keys).agg(last).selectExpr(*keys, "last.*")
 
 
+def with_pair_facts(candidates: DataFrame, facts: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Left-join `facts`, one row of plain numbers per pair, and leave the result split by user.
+
+    A join would shuffle by pair, and all that follows needs whole lists. So both sides are shuffled
+    by user, once, and merged there. No user has more facts than there are movies.
+    """
+    both = candidates.unionByName(facts, allowMissingColumns=True)
+    by_user = both.repartition(tasks or shuffle_partitions(both.sparkSession), "user_id")
+    merged = (F.max(name).alias(name) for name in both.drop(*PAIR).columns)
+    return by_user.groupBy(*PAIR).agg(*merged).where("retrieval_rank is not null")
+
+
 def label_candidates(
-    candidates: DataFrame, timeline: TimeSplit, split: str | None = None
+    candidates: DataFrame, timeline: TimeSplit, split: str | None = None, tasks: int | None = None
 ) -> DataFrame:
     """Grade and weight the candidates of each user who rates in `split`, by default in any.
 
@@ -32,6 +44,13 @@ def label_candidates(
     Rated movies that were not retrieved are not added.
     """
     ratings, splits = (timeline.target(split), [split]) if split else (timeline.rows, SPLITS)
+    last = (f"max(if(split = '{s}', struct(rated_at, rating), null)) as {s}" for s in splits)
+    flat = (f"{s}.{column} as {s}_{column}" for s in splits for column in ("rated_at", "rating"))
+    facts = spread(ratings).groupBy(*PAIR).agg(*map(F.expr, last)).selectExpr(*PAIR, *flat)
+
+    def in_split(column: str) -> Column:
+        return F.coalesce(*(F.expr(f"if(split = '{s}', {s}_{column}, null)") for s in splits))
+
     # One row per user, joined from the outside: Spark cannot tell how far retrieval multiplies its
     # input, and in an inner join might take the candidates for the side to broadcast.
     requests = (
@@ -40,15 +59,16 @@ def label_candidates(
         .agg(F.expr("collect_list(struct(split, request_time)) as requests"))
     )
     return (
-        candidates.join(requests, "user_id", "left")
+        with_pair_facts(candidates, facts, tasks)
+        .join(requests, "user_id", "left")
         .selectExpr("*", "inline_outer(requests)")
         .where("split is not null")
-        .join(last_ratings(ratings, ["split", *PAIR]), ["split", *PAIR], "left")
+        .withColumn("rating", in_split("rating"))
         .select(
             "split",
             *candidates.columns,
             "rating",
-            F.expr("coalesce(rated_at, request_time) as event_time"),
+            F.coalesce(in_split("rated_at"), "request_time").alias("event_time"),
             relevance_grade().alias("label"),
             label_source().alias("label_source"),
             sample_weight().alias("sample_weight"),
@@ -65,7 +85,7 @@ def heldout_candidates(candidates: DataFrame, timeline: TimeSplit, split: str) -
         .groupBy(*PAIR)
         .agg(F.expr("max(label) as label"), F.expr("bool_or(seen) as seen"))
     )
-    return candidates.join(facts, PAIR, "left").fillna({"label": 0.0, "seen": False})
+    return with_pair_facts(candidates, facts).fillna({"label": 0.0, "seen": False})
 
 
 def label_summary(labelled: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.batches import to_matrix
 from reelrank.functions.clock import day_of_week, hour_of_day
-from reelrank.functions.genres import GENRE_BITS, genre_mask
+from reelrank.functions.genres import GENRE_BITS, genre_mask, genre_text
 from reelrank.functions.numeric import finite_or_zero
 from reelrank.functions.vectors import crossed, elements
-from reelrank.operators.embeddings import Census, Embeddings
+from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.enrich import with_release_year
 from reelrank.operators.history import Priors, movie_summaries, snapshot, user_summaries
 from reelrank.operators.taste import affinity, liked_genres
@@ -45,7 +45,8 @@ class FeatureTables:
 
     users: DataFrame
     movies: DataFrame
-    census: Census
+    user_bytes: int
+    movie_bytes: int
 
     @classmethod
     def of(cls, history: DataFrame, movies: DataFrame, embeddings: Embeddings) -> "FeatureTables":
@@ -76,17 +77,32 @@ class FeatureTables:
             snapshot(movie_rows, "movie", priors).selectExpr(
                 "movie_id", *MOVIE_HISTORY_FEATURES, "release_year", "genre_mask", "movie_vector"
             ),
-            embeddings.census,
+            embeddings.census.users * USER_ROW_BYTES,
+            embeddings.census.movies * MOVIE_ROW_BYTES,
         )
 
     def with_user_columns(self, per_user: DataFrame) -> "FeatureTables":
         """Let further columns ride along with the users', which spares the candidates a join."""
         return replace(self, users=self.users.join(per_user, "user_id", "left"))
 
+    def described(self, users: DataFrame, movies: DataFrame) -> "FeatureTables":
+        """Let the profile, title and genres ride along too; they are null for unknown ids."""
+
+        def text_bytes(table: DataFrame) -> int:
+            return table.select(F.sum(F.octet_length(F.concat_ws("", "*")))).first()[0] or 0
+
+        titles = movies.select("movie_id", "title", genre_text().alias("genres"))
+        return FeatureTables(
+            self.users.join(users, "user_id", "left"),
+            self.movies.join(titles, "movie_id", "left"),
+            self.user_bytes + text_bytes(users),
+            self.movie_bytes + text_bytes(titles),
+        )
+
     def attach(self, candidates: DataFrame, time: str) -> DataFrame:
         """Add the compact features to candidates, with hour and weekday from the SQL `time`."""
-        users = broadcast_if_small(self.users, self.census.users, USER_ROW_BYTES)
-        movies = broadcast_if_small(self.movies, self.census.movies, MOVIE_ROW_BYTES)
+        users = broadcast_if_small(self.users, 1, self.user_bytes)
+        movies = broadcast_if_small(self.movies, 1, self.movie_bytes)
         of_the_pair = {
             "hour_of_day": F.zeroifnull(hour_of_day(time)),
             "day_of_week": F.zeroifnull(day_of_week(time)),

@@ -1,12 +1,14 @@
 """Each user's best movies by vector similarity, exactly.
 
 Similarities exist only as matrix blocks inside tasks; just the winners become rows. A catalog
-that fits a broadcast goes to every task. A larger one is cut into blocks that meet blocks of users
-in a shuffle, and the lists from all blocks are merged.
+that fits a broadcast goes to every task. A larger one is cut into blocks that meet equally large
+blocks of users in a shuffle, and the lists from all blocks are merged.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from reelrank.functions.batches import best_columns, to_matrix, unit_rows
 from reelrank.functions.vectors import match_score
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.ordering import first_per_group
-from reelrank.runtime import fits_broadcast, task_count
+from reelrank.runtime import fits_broadcast, pin, shuffle_partitions, task_count
 from reelrank.schema import CANDIDATE_DEPTH, PAIR
 
 # Cosines are ranked at this precision, so that vectors of one direction tie whatever their length.
@@ -24,21 +26,32 @@ COSINE_DECIMALS = 9
 
 SIMILARITIES_PER_BLOCK = 1 << 19
 CANDIDATES_PER_TASK = 2_000_000
-USERS_PER_TILE = 2_000
+USERS_PER_TILE = 100_000
 MOVIES_PER_TILE = 100_000
 
 MATCHES = "user_id bigint, movie_id bigint, similarity double, retrieval_rank int"
 
+Retriever = Callable[[Embeddings, int, DataFrame | None], DataFrame]
+"""A source of candidates, given vectors, depth and users: `top_candidates`, or a movie index."""
 
-def _catalog(movies: pa.Table, width: int, cosine: bool) -> tuple[np.ndarray, ...]:
+
+class Search(NamedTuple):
+    """Lists of `depth` among vectors of `width`, by `cosine` or dot product, maybe `rounded`."""
+
+    width: int
+    depth: int
+    cosine: bool
+    rounded: bool
+
+
+def _catalog(movie_ids, vectors, search: Search) -> tuple[np.ndarray, ...]:
     """Rising movie ids, their vectors, and the places of repeated vectors and their originals."""
-    movies = movies.sort_by("movie_id")
-    vectors = to_matrix(movies["movie_vector"], width)
-    first_place = {}
-    firsts = np.array([first_place.setdefault(v.tobytes(), n) for n, v in enumerate(vectors)], int)
-    twins = np.flatnonzero(firsts != np.arange(len(firsts)))
-    compared = unit_rows(vectors) if cosine else vectors
-    return movies["movie_id"].to_numpy(), compared, twins, firsts[twins]
+    order = np.argsort(movie_ids := movie_ids.to_numpy(), kind="stable")
+    vectors = to_matrix(vectors, search.width)[order]
+    _, first, kind = np.unique(vectors.view(f"V{8 * search.width}")[:, 0], True, True)
+    twins = np.flatnonzero(first[kind] != np.arange(len(kind)))
+    compared = unit_rows(vectors) if search.cosine else vectors
+    return movie_ids[order], compared, twins, first[kind[twins]]
 
 
 def match_rows(
@@ -56,71 +69,92 @@ def match_rows(
     )
 
 
-def _best_matches(users, catalog, depth: int, cosine: bool) -> Iterator[pa.RecordBatch]:
+def _best_matches(user_ids, vectors, catalog, search: Search) -> Iterator[pa.RecordBatch]:
     movie_ids, movie_vectors, twins, originals = catalog
     if not len(movie_ids):
         return
-    user_ids = users["user_id"].to_numpy()
-    user_vectors = to_matrix(users["user_vector"], movie_vectors.shape[1])
-    if cosine:
+    user_ids, user_vectors = user_ids.to_numpy(), to_matrix(vectors, search.width)
+    if search.cosine:
         user_vectors = unit_rows(user_vectors)
     step = max(SIMILARITIES_PER_BLOCK // len(movie_ids), 16)
     for start in range(0, len(user_ids), step):
         similarity = user_vectors[start : start + step] @ movie_vectors.T
         # Matrix kernels may sum equal columns in different orders, but equal vectors must tie.
         similarity[:, twins] = similarity[:, originals]
-        best = best_columns(similarity.round(COSINE_DECIMALS) if cosine else similarity, depth)
+        compared = similarity.round(COSINE_DECIMALS) if search.rounded else similarity
+        best = best_columns(compared, search.depth)
         kept = np.take_along_axis(similarity, best, axis=1)
         yield match_rows(user_ids[start : start + step], movie_ids[best], kept)
 
 
-def _search_broadcast(users, movies, width: int, depth: int, cosine: bool, tasks: int) -> DataFrame:
-    catalog = users.sparkSession.sparkContext.broadcast(_catalog(movies.toArrow(), width, cosine))
+def _search_broadcast(users: DataFrame, movies: DataFrame, search: Search, tasks: int) -> DataFrame:
+    catalog = users.sparkSession.sparkContext.broadcast(_catalog(*movies.toArrow().columns, search))
 
-    def search(batches):
+    def match(batches):
         for batch in batches:
-            yield from _best_matches(batch, catalog.value, depth, cosine)
+            yield from _best_matches(batch["user_id"], batch["user_vector"], catalog.value, search)
 
-    return users.repartition(tasks, "user_id").mapInArrow(search, MATCHES)
+    return users.repartition(tasks, "user_id").mapInArrow(match, MATCHES)
 
 
-def search_tiles(
-    users: DataFrame, movies: DataFrame, width: int, depth: int, cosine: bool, tasks: int
-) -> DataFrame:
-    """Each user's `depth` best movies among those with which they share a `tile`.
+def _runs(batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut sorted batches wherever the tile or the side changes, and name each piece by both."""
+    for batch in batches:
+        names = np.array([batch["tile"], batch["side"]])
+        cuts = np.flatnonzero((names[:, 1:] != names[:, :-1]).any(axis=0)) + 1
+        for start, end in pairwise([0, *cuts, len(batch)]):
+            yield tuple(names[:, start]), batch[start:end]
 
-    Both sides have a row per tile that they belong to; the caller keeps tiles small enough for a
-    task and lets no pair meet twice.
-    """
 
-    def search(tile_users: pa.Table, tile_movies: pa.Table) -> pa.Table:
-        found = list(_best_matches(tile_users, _catalog(tile_movies, width, cosine), depth, cosine))
-        return pa.Table.from_batches(found) if found else pa.table({})
+def search_tiles(users: DataFrame, movies: DataFrame, search: Search, tasks: int) -> DataFrame:
+    """Each user's best movies among those with which they share a numbered `tile`.
+
+    Both sides have a row per tile that they belong to; the caller keeps a tile's movies few enough
+    for a task and lets no pair meet twice. The users stream past them.
+    """
 
-    user_tiles, movie_tiles = (
-        side.repartition(tasks, "tile").groupBy("tile") for side in (users, movies)
+    def match(batches):
+        loaded = None
+        for (tile, is_user), pieces in groupby(_runs(batches), lambda run: run[0]):
+            if not is_user:
+                own = pa.Table.from_batches(piece for _, piece in pieces)
+                loaded, catalog = tile, _catalog(own["id"], own["vector"], search)
+            elif tile == loaded:
+                for _, piece in pieces:
+                    yield from _best_matches(piece["id"], piece["vector"], catalog, search)
+
+    partial_lists = (
+        movies.selectExpr("tile", "0L as side", "movie_id as id", "movie_vector as vector")
+        .union(users.selectExpr("tile", "1L", "user_id", "user_vector"))
+        .repartition(tasks, "tile")
+        .sortWithinPartitions("tile", "side")
+        .mapInArrow(match, MATCHES)
     )
-    partial_lists = user_tiles.cogroup(movie_tiles).applyInArrow(search, MATCHES)
-    closeness = f"rint(similarity * 1e{COSINE_DECIMALS})" if cosine else "similarity"
+    closeness = f"rint(similarity * 1e{COSINE_DECIMALS})" if search.rounded else "similarity"
     return first_per_group(
         partial_lists.drop("retrieval_rank"),
         ["user_id"],
         f"{closeness} desc, movie_id",
-        depth,
+        search.depth,
         "retrieval_rank",
     )
 
 
-def _tile_grid(users, movies, user_count: int, movie_count: int) -> tuple[DataFrame, DataFrame]:
-    """Hash users into rows and movies into columns of a grid; each pair shares exactly one tile."""
-    rows = max(math.ceil(user_count / USERS_PER_TILE), 1)
+def tile_grid(users: DataFrame, movies: DataFrame, movie_count: int) -> tuple:
+    """Hash users into rows and movies into columns of a grid; each pair shares exactly one tile.
+
+    Returns both sides and the number of tiles. Tiles are square, which moves the fewest vectors,
+    unless there are too few to fill the cluster.
+    """
     columns = max(math.ceil(movie_count / MOVIES_PER_TILE), 1)
+    rows = math.ceil(max(users.count() / USERS_PER_TILE, task_count(users.sparkSession) / columns))
     first = f"pmod(xxhash64(user_id), {rows}) * {columns}"
     user_tiles = f"sequence({first}, {first} + {columns - 1})"
     movie_tiles = f"sequence(pmod(xxhash64(movie_id), {columns}), {rows * columns - 1}, {columns})"
     return (
         users.selectExpr("*", f"explode({user_tiles}) as tile"),
         movies.selectExpr("*", f"explode({movie_tiles}) as tile"),
+        rows * columns,
     )
 
 
@@ -130,29 +164,39 @@ def list_tasks(embeddings: Embeddings, depth: int = CANDIDATE_DEPTH) -> int:
     return task_count(embeddings.users.sparkSession, rows, CANDIDATES_PER_TASK)
 
 
+def list_partitions(embeddings: Embeddings, depth: int = CANDIDATE_DEPTH) -> int:
+    """The same for lists that go on into joins, which reshuffle fewer than the session's number."""
+    return max(list_tasks(embeddings, depth), shuffle_partitions(embeddings.users.sparkSession))
+
+
+def searching_users(embeddings: Embeddings, depth: int, for_users: DataFrame | None) -> DataFrame:
+    """The user vectors to find lists of `depth` for: all, or those that occur in `for_users`."""
+    if depth < 1:
+        raise ValueError(f"The list depth must be at least 1, not {depth}.")
+    if for_users is None:
+        return embeddings.users
+    return embeddings.users.join(for_users.select("user_id").distinct(), "user_id", "semi")
+
+
 def top_candidates(
     embeddings: Embeddings,
     depth: int = CANDIDATE_DEPTH,
     for_users: DataFrame | None = None,
     cosine: bool = False,
+    rounded: bool = False,
 ) -> DataFrame:
     """The `depth` best movies per user by dot product or cosine; ties go to the smaller id.
 
-    With `for_users`, only users that occur there are searched for.
+    With `for_users`, only users that occur there are searched for. Dot products can be ranked
+    `rounded` as cosines always are, so that noise in computed vectors cannot break a tie.
     """
-    if depth < 1:
-        raise ValueError(f"The list depth must be at least 1, not {depth}.")
-    users, movies, width = embeddings.users, embeddings.movies, embeddings.width
-    if for_users is not None:
-        users = users.join(for_users.select("user_id").distinct(), "user_id", "semi")
-    user_count, movie_count = embeddings.census.users, embeddings.census.movies
-    tasks = list_tasks(embeddings, depth)
-    if fits_broadcast(movie_count, 8 * (width + 1)):
-        matches = _search_broadcast(users, movies, width, depth, cosine, tasks)
+    users, movies = searching_users(embeddings, depth, for_users), embeddings.movies
+    search = Search(embeddings.width, depth, cosine, rounded or cosine)
+    if fits_broadcast(embeddings.census.movies, 8 * (search.width + 1)):
+        matches = _search_broadcast(users, movies, search, list_tasks(embeddings, depth))
     else:
-        tasks *= math.ceil(movie_count / MOVIES_PER_TILE)
-        tiled = _tile_grid(users, movies.repartition(tasks, "movie_id"), user_count, movie_count)
-        matches = search_tiles(*tiled, width, depth, cosine, tasks)
+        *sides, tiles = tile_grid(pin(users), movies, embeddings.census.movies)
+        matches = search_tiles(*sides, search, 2 * tiles)
     score = match_score("similarity").alias("candidate_score")
     return matches.select(*PAIR, score, "retrieval_rank")
 

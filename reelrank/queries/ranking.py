@@ -1,36 +1,34 @@
 """The ranker's training rows, the ranker in service, and training a new one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.functions.labels import relevance_grade
 from reelrank.models.loading import load_embeddings, load_ranker
 from reelrank.operators import evaluation, labelling
-from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.evaluation import Holdout
 from reelrank.operators.list_metrics import RANKING_KS, graded_metrics, top_ranked
 from reelrank.operators.retrieval import list_tasks, top_candidates
 from reelrank.operators.split import TimeSplit, complete_ratings
-from reelrank.plans import ranker_release, ranking
+from reelrank.plans import ranker_release, ranking, retrieval
 from reelrank.runtime import concurrently
-from reelrank.schema import PAIR, SCALAR_FEATURES
+from reelrank.schema import CANDIDATE_DEPTH, PAIR, PROFILE, SCALAR_FEATURES, TABLES
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.files import scratch_folder
-
-
-def _ranking_rows(data: Dataset, embeddings: Embeddings, split: str) -> DataFrame:
-    timeline = TimeSplit(complete_ratings(data.ratings))
-    return evaluation.graded_rows(timeline, split, data.movies, embeddings)
+from reelrank.sources.tables import read_table
 
 
 def _reranked(spark: SparkSession, data_dir: str) -> tuple[Holdout, DataFrame]:
     """The test split, and its users' unseen candidates as the ranker in service scores them."""
     data, embeddings = Dataset(spark, data_dir), load_embeddings(spark, data_dir)
-    holdout, ranker = concurrently(
+    holdout = Holdout(data.ratings).require_positives()
+    labelled, features, ranker = concurrently(
         spark,
-        lambda: Holdout(data.ratings).require_positives(),
+        lambda: holdout.labelled(embeddings),
+        lambda: holdout.features(data.movies, embeddings),
         lambda: load_ranker(spark, data_dir),
     )
-    return holdout, ranker.score(evaluation.scoring_set(holdout, data.movies, embeddings).rows)
+    return holdout, ranker.score(evaluation.scoring_rows(labelled, features))
 
 
 def embedding_cross_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +74,17 @@ def graded_metrics_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC, graded NDCG and graded recall of the ranker in service on the test rows."""
-    rows = _ranking_rows(Dataset(spark, data_dir), load_embeddings(spark, data_dir), "test")
-    return ranking.report_ranker_quality(rows, load_ranker(spark, data_dir), scratch_folder(spark))
+    """AUC, graded NDCG and graded recall of the ranker in service on the stored test rows."""
+    folder = scratch_folder(spark)
+    ranking.prepare_ranking_data(spark, data_dir, data_dir, folder, splits=["test"])
+    return ranking.evaluate_ranker(spark, folder, data_dir, folder)
 
 
 def ranker_truncation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation NDCG after each tree of the ranker in service."""
-    embeddings = load_embeddings(spark, data_dir)
-    rows = _ranking_rows(Dataset(spark, data_dir), embeddings, "val")
+    data, embeddings = Dataset(spark, data_dir), load_embeddings(spark, data_dir)
+    timeline = TimeSplit(complete_ratings(data.ratings))
+    rows = evaluation.graded_rows(timeline, "val", data.movies, embeddings)
     return load_ranker(spark, data_dir).truncation_curve(rows, list_tasks(embeddings))
 
 
@@ -106,6 +106,21 @@ def evaluate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.evaluate_end_to_end(spark, data_dir, data_dir, data_dir, scratch_folder(spark))
 
 
+def rerank_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored, described rows of an end-to-end evaluation that retrieves from a new index."""
+    folder = scratch_folder(spark)
+    retrieval.build_movie_index(spark, data_dir, folder)
+    job = ranking.evaluate_end_to_end(spark, data_dir, data_dir, data_dir, folder, index_dir=folder)
+    quality = {row.k: row for row in job.collect()}
+    scored = read_table(spark, folder, "scored_candidates")
+    return top_ranked(scored, "ranker_score", CANDIDATE_DEPTH, "final_rank").select(
+        *(*TABLES["candidates"], "label", "ranker_score", "final_rank"),
+        *("title", "genres", *PROFILE, "zip_code"),
+        F.lit(quality[10].ndcg).alias("ndcg_at_10"),
+        F.lit(quality[100].recall).alias("recall_at_100"),
+    )
+
+
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten final recommendations."""
     return ranking.recommend(spark, data_dir, data_dir, data_dir, scratch_folder(spark))
@@ -113,7 +128,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     folder = scratch_folder(spark)
-    ranking.prepare_ranking_data(spark, data_dir, data_dir, folder, compact=True)
+    ranking.prepare_ranking_data(spark, data_dir, data_dir, folder)
     return folder, ranking.train_ranker(spark, folder, folder)
 
 

@@ -65,6 +65,17 @@ from (select distinct user_id, movie_id from ratings)
 join ({_user_tower(_RATERS)}) u using (user_id)
 join ({_tower("movie", _pooled_genres("ratings"))}) m using (movie_id)"""
 
+_LAST_PROFILES = f"""(
+    from ({ACCEPTED_USER_LINES}) qualify line_id = max(line_id) over (partition by user_id))"""
+
+RETRIEVE_FOR_PROFILES = f"""
+select user_id, movie_id, 1 / (1 + exp(-5 * dot)) as candidate_score,
+       row_number() over (partition by user_id order by round(dot, 9) desc, movie_id)::int
+           as retrieval_rank
+from (select user_id, movie_id, list_dot_product(u.embedding, m.embedding) as dot
+      from ({_user_tower(_LAST_PROFILES)}) u, ({MOVIE_EMBEDDINGS}) m)
+qualify retrieval_rank <= 1000"""
+
 _NUMBERED = ", ".join(f"embedding[{place + 1}] as vector_{place:02d}" for place in range(32))
 
 EXPORT_EMBEDDINGS = f"""
@@ -80,9 +91,7 @@ with user_vectors as materialized ({USER_EMBEDDINGS}),
 select * from ({EVALUATE_RETRIEVAL})"""
 
 UPSERT_USER_EMBEDDINGS = f"""
-with delivered as (
-    select * from ({ACCEPTED_USER_LINES})
-    qualify line_id = max(line_id) over (partition by user_id)),
+with delivered as {_LAST_PROFILES},
 profiles as (
     select d.user_id, d.age, d.gender, d.occupation,
            case when u.user_id is null then 'inserted'

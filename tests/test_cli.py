@@ -23,6 +23,7 @@ def test_options_become_typed_arguments_and_settings():
             "depth": 1000,
             "ks": [5, 7],
             "keep_seen": True,
+            "index_dir": None,
             "shares": SplitShares(0.7, 0.1),
         },
     )

@@ -1,13 +1,31 @@
 """The plans that large tables get: the same results, with nothing broadcast or sent to one task."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank import runtime
 from reelrank.models import encoder
+from reelrank.models.loading import load_embeddings
+from reelrank.operators.evaluation import graded_rows
+from reelrank.operators.history import historical_features
+from reelrank.operators.ordering import in_slices
+from reelrank.operators.skew import hot_keys, join_lookup
 from reelrank.operators.split import TimeSplit, complete_ratings
-from reelrank.queries import history, preparation, preparation_sql, ranking, ranking_sql
+from reelrank.queries import (
+    history,
+    preparation,
+    preparation_sql,
+    ranking,
+    ranking_sql,
+    scores,
+    scores_sql,
+    streams,
+    streams_sql,
+)
 from reelrank.sources.dataset import Dataset
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, rows_of, sql_result
 
 
 @pytest.fixture
@@ -60,3 +78,67 @@ def test_reading_a_split_is_a_range_scan_without_a_shuffle(spark, small_sample_d
 
 def test_a_users_latest_rows_are_picked_before_the_shuffle(spark, odd_dir, plan_of):
     assert "row_number(), 2, Partial" in plan_of(history.user_snapshot(spark, odd_dir))
+
+
+@pytest.fixture
+def log_with_a_guest(spark):
+    """User 0 has a third of the rows, half of which are copies of one."""
+    return spark.range(6000, numPartitions=12).selectExpr(
+        "if(id % 3 = 0, 0, id % 499 + 1) as user_id",
+        "if(id % 6 = 0, -1, id % 97) as movie_id",
+        "5 as rating",
+        "if(id % 6 = 0, 3000, id) as rated_at",
+    )
+
+
+def test_a_guest_is_spread_over_tasks_without_adaptive_execution(spark, log_with_a_guest):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ratings = plain.createDataFrame(log_with_a_guest.toArrow()).repartition(24)
+    joined = join_lookup(ratings, plain.range(400).selectExpr("id user_id", "id age"), "user_id")
+    assert hot_keys(ratings, "user_id") == [0]
+    assert rows_of(joined, "user_id", "age") == rows_of(
+        ratings, "user_id", "if(user_id < 400, user_id, null)"
+    )
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert tasks[tasks.user_id == 0].task.value_counts().max() < 2000 / 3
+
+
+def test_only_the_rows_of_hot_keys_are_sliced(log_with_a_guest, monkeypatch):
+    sliced = []
+
+    def watched(rows, order):
+        sliced.extend(rows_of(rows, "user_id"))
+        return in_slices(rows, order)
+
+    monkeypatch.setattr("reelrank.operators.history.in_slices", watched)
+    guest = historical_features(log_with_a_guest).where("user_id = 0")
+    assert rows_of(guest, "user_rating_count_before") == [(n,) for n in range(2000)]
+    assert sliced == [(0,)] * 2000
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (preparation.enrich_ratings, preparation_sql.ENRICH_RATINGS),
+        (scores.roc_auc, scores_sql.ROC_AUC),
+        (streams.stream_labelled_examples, streams_sql.STREAM_LABELLED_EXAMPLES),
+        (streams.stream_genre_preferences, streams_sql.STREAM_GENRE_PREFERENCES),
+    ],
+    ids=["enriched", "scored", "streamed", "stateful"],
+)
+def test_salted_joins_change_no_result(spark, nothing_is_small, odd_dir, query, statement):
+    assert_same_rows(query(spark, odd_dir), sql_result(odd_dir, statement))
+
+
+def test_candidates_are_shuffled_once_if_only_the_catalog_is_small(
+    spark, nothing_is_small, odd_dir, monkeypatch, capsys
+):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", runtime.MEGABYTE)
+    monkeypatch.setattr("reelrank.operators.ranking_features.USER_ROW_BYTES", runtime.MEGABYTE)
+    data, embeddings = Dataset(spark, odd_dir), load_embeddings(spark, odd_dir)
+    rows = graded_rows(TimeSplit(complete_ratings(data.ratings)), "val", data.movies, embeddings)
+    rows.explain()
+    above_retrieval, _ = capsys.readouterr().out.split("MapInArrow")
+    assert re.findall(r"Exchange (\w+\(\w+)", above_retrieval) == ["hashpartitioning(user_id"]

@@ -1,28 +1,31 @@
 """Exact and approximate retrieval, the candidate store, and the jobs around saved towers."""
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
 from reelrank import runtime
-from reelrank.models import movie_index
+from reelrank.functions.batches import to_matrix, unit_rows
 from reelrank.models.loading import load_embeddings
 from reelrank.models.movie_index import MovieIndex
 from reelrank.models.towers import Towers
 from reelrank.operators import retrieval
 from reelrank.operators.embeddings import Embeddings
-from reelrank.operators.evaluation import Holdout, scoring_set
+from reelrank.operators.evaluation import Holdout, scoring_rows
 from reelrank.operators.retrieval import exclude_seen, top_candidates
-from reelrank.plans import updates
+from reelrank.plans import ranking, updates
 from reelrank.plans.candidate_store import serve_candidates
-from reelrank.plans.retrieval import evaluate_retrieval, export_embeddings
-from reelrank.queries import candidates_sql
+from reelrank.plans.retrieval import evaluate_retrieval, export_embeddings, score_pairs
+from reelrank.queries import candidates_sql, towers_sql
 from reelrank.queries.candidates import approximate_topk
+from reelrank.queries.ranking import rerank_from_index
 from reelrank.sources.dataset import Dataset
 from tests import odd_tables
 from tests.support import (
     assert_same_rows,
     file_states,
     frame_of,
+    ndcg_at_10,
     read_json,
     rows_of,
     sample_dir,
@@ -108,7 +111,8 @@ def test_retrieval_evaluation_leaves_a_report_and_reusable_candidates(spark, odd
 def test_split_depth_and_seen_filter_of_a_scoring_set_can_be_chosen(spark, odd_dir):
     data, embeddings = Dataset(spark, odd_dir), load_embeddings(spark, odd_dir)
     holdout = Holdout(data.ratings, "train")
-    labelled, rows = scoring_set(holdout, data.movies, embeddings, depth=20, keep_seen=True)
+    labelled = holdout.labelled(embeddings, depth=20)
+    rows = scoring_rows(labelled, holdout.features(data.movies, embeddings), keep_seen=True)
     assert rows.count() == 20 * rows.select("user_id").distinct().count()
     assert labelled.where("label = 1").count() == labelled.where("label = 1 and seen").count() > 0
 
@@ -132,17 +136,78 @@ def test_the_index_finds_nine_in_ten_of_the_true_neighbours(spark):
 
 def test_an_index_with_full_recall_is_exact_on_both_paths(spark, odd_dir, tmp_path, monkeypatch):
     embeddings = load_embeddings(spark, odd_dir)
-    MovieIndex.build(embeddings, tmp_path, depth=200, recall=1.0)
+    MovieIndex.build(embeddings, tmp_path, recall=1.0)
     index = MovieIndex.load(spark, tmp_path)
     expected = sql_result(odd_dir, candidates_sql.TOPK_COSINE)
     assert_same_rows(index.search(embeddings, 200).select(expected.column_names), expected)
 
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(movie_index, "USERS_PER_TILE", 4)
-    monkeypatch.setattr(movie_index, "MOVIES_PER_TILE", 5)
+    monkeypatch.setattr(retrieval, "USERS_PER_TILE", 4)
+    monkeypatch.setattr(retrieval, "MOVIES_PER_TILE", 5)
     assert_same_rows(index.search(embeddings, 200).select(expected.column_names), expected)
 
 
+def test_both_paths_of_an_index_agree_when_it_skips_cells(spark, tmp_path, monkeypatch):
+    embeddings = load_embeddings(spark, sample_dir("sf0.01"))
+    MovieIndex.build(embeddings, tmp_path)
+    index = MovieIndex.load(spark, tmp_path)
+    users = unit_rows(to_matrix(embeddings.users.toArrow()["user_vector"], 32))
+    met = index.cells.plan(users, 100, index.recall) @ index.cells.sizes
+    assert met.min() >= 100 and met.mean() < embeddings.census.movies / 2 and np.ptp(met) > 100
+
+    in_place = index.search(embeddings).toArrow()
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    assert_same_rows(index.search(embeddings), in_place)
+    with pytest.raises(ValueError, match="other movie vectors"):
+        index.search(vectors_of(spark, [], [(1, [1.0] * 32)]))
+
+
+def test_both_stages_run_through_an_index(spark, small_sample_dir):
+    rows = rerank_from_index(spark, small_sample_dir).toArrow()
+    (found,) = sql_result(
+        small_sample_dir,
+        f"""with {candidates_sql.HOLDOUT_VIEWS}, exact as (
+                from ({candidates_sql.TOPK_COSINE})
+                semi join positives using (user_id) anti join seen using (user_id, movie_id))
+            select count(r.label) / count(*) as recall,
+                   max(abs(r.candidate_score - exact.candidate_score)) as score_error,
+                   (select count(*) from found join seen using (user_id, movie_id)) as seen_rows,
+                   (select count(*) from found r left join movies m using (movie_id)
+                    left join users u using (user_id)
+                    where (r.title, r.zip_code) is distinct from (m.title, u.zip_code)) as misnamed
+            from exact left join found r using (user_id, movie_id)""",
+        found=rows,
+    ).to_pylist()
+    assert found.pop("recall") >= 0.9 and max(found.values()) < 1e-12
+    lists = rows.to_pandas()
+    assert lists.ndcg_at_10[0] == pytest.approx(ndcg_at_10(lists, "final_rank", small_sample_dir))
+
+
+def test_ranking_rows_and_retrieval_evaluation_take_an_index(spark, odd_dir, tmp_path):
+    MovieIndex.build(load_embeddings(spark, odd_dir), tmp_path, recall=1.0)
+    nearest = sql_result(odd_dir, first(candidates_sql.TOPK_COSINE, 5))
+    serve_candidates(spark, tmp_path, load_embeddings(spark, odd_dir), 5)
+    job = (spark, odd_dir, odd_dir, tmp_path)
+    ranking.prepare_ranking_data(*job, depth=5, splits=["val"], index_dir=tmp_path)
+    assert_same_rows(sql_result(tmp_path, "from candidates"), nearest)
+    evaluate_retrieval(*job, ks=[5], index_dir=tmp_path)
+    others = "from candidates anti join nearest using (user_id, movie_id)"
+    assert not sql_result(tmp_path, others, nearest=nearest)
+
+
+def test_given_pairs_are_scored_from_saved_towers(spark, odd_dir, tmp_path):
+    scores = score_pairs(spark, odd_dir, f"{odd_dir}/ratings.parquet", odd_dir, tmp_path)
+    assert_same_rows(scores, sql_result(odd_dir, towers_sql.SCORE_PAIRS))
+
+
+def test_the_catalog_is_copied_once_per_block_of_the_users_that_search(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "USERS_PER_TILE", 100)
+    monkeypatch.setattr(retrieval, "MOVIES_PER_TILE", 100)
+    users, movies = spark.range(300).toDF("user_id"), spark.range(500).toDF("movie_id")
+    users, movies, tiles = retrieval.tile_grid(users, movies, 500)
+    assert (users.count(), movies.count(), tiles) == (5 * 300, 3 * 500, 15)
+
+
 def test_exported_vectors_retrieve_like_the_towers(spark, odd_dir, tmp_path):
     users, movies = export_embeddings(spark, odd_dir, odd_dir, tmp_path)
     assert users.columns[:2] == ["user_id", "user_vector_00"]
@@ -156,6 +221,7 @@ def test_a_model_keeps_genres_that_the_catalog_does_not_have(spark, tmp_path):
     tables = odd_tables.build()
     others = [row for row in tables["tower_layers"] if row[0] != "genre"]
     tables["tower_layers"] = [*others, ("genre", ["Anime"], [[1.0] * 12, [0.0] * 12])]
+    tables["tower_layers"] += [("genre", [f"niche {n}"], [[2.0] * 12]) for n in range(5000)]
     movies = frame_of(spark, "movie_id bigint, genres string", [(1, "Anime|War"), (2, None)])
     embedded = Towers.load(spark, odd_tables.write(tmp_path, tables)).embed_movies(movies)
     assert rows_of(embedded, "movie_id", "pooled_genres") == [(1, [0.5] * 12), (2, [0.0] * 12)]
