@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.models.encoder import Encoder, approximate_age_boundaries
 from reelrank.operators.enrich import build_examples
 from reelrank.operators.split import SplitShares, TimeSplit, labelled_ratings
-from reelrank.runtime import spread
+from reelrank.runtime import pin, spread
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.example_files import read_split_files, write_split_files
 from reelrank.sources.files import Folder
@@ -83,6 +83,7 @@ def encode_examples(
     if encoder_dir:
         encoder = Encoder.load(spark, encoder_dir)
     else:
+        examples = pin(examples)
         encoder = Encoder.fit(examples.where("split = 'train'"), output_dir)
     encoded = encoder.encode(examples)
     return write_table(encoded, output_dir, "encoded_examples", by="split").select(encoded.columns)
