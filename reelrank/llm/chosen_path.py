@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.batches import whole_groups
 from reelrank.llm.components import merge_labels
-from reelrank.llm.frames import screen
-from reelrank.runtime import broadcast_if_small, pin
+from reelrank.llm.frames import screen, store
+from reelrank.runtime import broadcast_if_small
 
 TOKENS = 64
 # A bucket is not split further once its mean similarity reaches this share of the threshold.
@@ -120,16 +120,17 @@ def _split(sets: DataFrame, runs: range, settings: JoinSettings) -> Iterator[Dat
     parents = sets.select("*", F.explode(starts).alias("path"))
     while True:
         children = parents.select("node", F.explode(_child_paths(settings)).alias("path"))
-        members = pin(children.join(pin(children.groupBy("path").count().where("count > 1")), "path"))
+        sizes = store(children.groupBy("path").count().where("count > 1"))
+        members = store(children.join(sizes, "path"))
         large = members.where(F.col("count") > settings.bucket_size)
         if large.isEmpty():
             yield members
             return
-        paths = pin(large.groupBy("node").agg(F.collect_list("path").alias("paths")))
-        crowded = pin(screen(sets, paths, "node").join(paths, "node"))
+        paths = store(large.groupBy("node").agg(F.collect_list("path").alias("paths")))
+        crowded = store(screen(sets, paths, "node").join(paths, "node"))
         sets = crowded.drop("paths")
         parents = crowded.select("node", "tokens", F.explode("paths").alias("path"))
-        loose = pin(
+        loose = store(
             parents.groupBy("path")
             .agg(_mean_similarity().alias("similarity"))
             .where(F.col("similarity") < DENSE_SHARE * settings.threshold)

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.runtime import pin
+from reelrank.llm.frames import store
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -29,9 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges.where("node != other").selectExpr(
             "greatest(node, other) as node", "least(node, other) as other"
         )
-        parents = pin(edges.groupBy("node").agg(F.min("other").alias("root")))
+        parents = store(edges.groupBy("node").agg(F.min("other").alias("root")))
         above = parents.toDF("other", "above")
-        linked = pin(edges.distinct().join(above, "other", "left").join(parents, "node"))
+        linked = store(edges.distinct().join(above, "other", "left").join(parents, "node"))
         if linked.where("other != root or above is not null").isEmpty():
             return parents
         edges = linked.selectExpr(

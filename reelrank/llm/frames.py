@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.sources.files import scratch_folder
 from reelrank.sources.tables import write_table
 
-SCREEN_WORDS = 1 << 21
+SCREEN_WORDS = 1 << 18
 
 
 def store(frame: DataFrame) -> DataFrame:

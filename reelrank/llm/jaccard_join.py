@@ -6,12 +6,12 @@ travel together in blocks, and a task compares two blocks as a matrix, so even a
 copies is spread over the cluster and never becomes a table of pairs unless that is asked for.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -21,7 +21,6 @@ from reelrank.llm.columns import row_key
 from reelrank.llm.components import connected_components, merge_labels
 from reelrank.llm.frames import free_name, one_per_key, screen, store
 from reelrank.llm.shingles import jaccard_matrix, sample_tokens, shingle_set
-from reelrank.runtime import pin
 
 SHINGLES_PER_BLOCK = 1_000_000
 SET_COLUMNS = {"digest": "binary", "size": "long", "tokens": "array<long>", "sketch": "binary"}
@@ -56,7 +55,7 @@ class JaccardJoin:
         )
         self._rows, self._sets = rows.select("key", "digest"), sets.drop("tokens", "sketch")
         groups = likely_groups(sets.select("node", "size", "tokens", "sketch"), settings)
-        self._candidates = pin(_in_blocks(groups, self._sets, settings))
+        self._candidates = store(_in_blocks(groups, self._sets, settings))
 
     def classes(self) -> DataFrame:
         """Per input row: `doc_id`, `class_id`, `n_links` and `copy_of`.
@@ -66,20 +65,19 @@ class JaccardJoin:
         rows with the same shingles, which stands for them in `pairs`.
         """
         sets = self._classified_sets()
-        firsts = pin(sets.groupBy("root").agg(F.min("key.doc_id").alias("class_id")))
+        firsts = store(sets.groupBy("root").agg(F.min("key.doc_id").alias("class_id")))
         named = sets.join(firsts, "root").withColumn("copy_of", F.col("key.doc_id")).drop("key")
-        return self._rows.join(named, "digest").select("key.doc_id", "class_id", "n_links", "copy_of")
+        rows = self._rows.join(named, "digest")
+        return rows.select("key.doc_id", "class_id", "n_links", "copy_of")
 
     def pairs(self) -> DataFrame:
         """Each link between two sets once: the lower `doc_id`, the `other_id` and their `jaccard`.
 
         A group of near copies has links in the square of its size; `classes` only counts them.
         """
-        link = partial(_list_links, self._settings)
         ids = self._sets.select("node", "key.doc_id")
         return (
-            self._tiles()
-            .applyInArrow(lambda tile: link(tile), "node long, other long, jaccard double")
+            self._compare(_list_links, "node long, other long, jaccard double")
             .join(ids.toDF("node", "one"), "node")
             .join(ids.toDF("other", "two"), "other")
             .select(F.array_sort(F.array("one", "two")).alias("ids"), "jaccard")
@@ -93,8 +91,9 @@ class JaccardJoin:
         keyed = one_per_key(self._documents.withColumn(key, row_key()), key)
         return keyed.join(firsts.select(key), key, "left_semi").drop(key)
 
-    def _tiles(self) -> GroupedData:
-        """The candidates' texts, grouped by the two blocks that a task compares."""
+    def _compare(self, report: Callable, columns: str) -> DataFrame:
+        """What `report` makes of the candidates' texts in each tile of two blocks."""
+        settings = self._settings
         texts = one_per_key(screen(self._texts, self._candidates, "key"), "key")
         return (
             texts.join(self._candidates, "key")
@@ -108,14 +107,14 @@ class JaccardJoin:
                 F.greatest("block", "partner").alias("high"),
             )
             .groupBy("low", "high")
+            .applyInArrow(lambda tile: report(settings, tile), columns)
         )
 
     def _classified_sets(self) -> DataFrame:
         """Each set's `digest` and first `key`, with its `n_links` and its class's `root`."""
-        count = partial(_count_links, self._settings)
-        found = pin(self._tiles().applyInArrow(lambda t: count(t), "node long, other long, n long"))
+        found = store(self._compare(_count_links, "node long, other long, n long"))
         links = found.groupBy("node").agg(F.sum("n").alias("n"))
-        return pin(
+        return store(
             self._sets.join(links, "node", "left")
             .join(connected_components(found), "node", "left")
             .selectExpr("digest", "key", "nvl(root, node) root", "nvl(n, 0) + copies - 1 n_links")
@@ -146,20 +145,22 @@ def _in_blocks(groups: DataFrame, sets: DataFrame, settings: JoinSettings) -> Da
     home is cut into several blocks. As two sets can only meet where their own two blocks do, each
     pair is compared once, however many runs have found it.
     """
-    members = pin(
+    members = store(
         groups.selectExpr("xxhash64(nodes) as group", "nodes[0] as home", "explode(nodes) as node")
     )
-    homed = pin(members.groupBy("node").agg(F.min("home").alias("home")).join(sets, "node"))
+    homed = store(members.groupBy("node").agg(F.min("home").alias("home")).join(sets, "node"))
     load = F.greatest(F.count("*") / settings.bucket_size, F.sum("size") / SHINGLES_PER_BLOCK)
-    homes = pin(homed.groupBy("home").agg(F.ceil(load).alias("blocks")))
-    placed = pin(homed.join(homes, "home"))
+    homes = store(homed.groupBy("home").agg(F.ceil(load).alias("blocks")))
+    placed = store(homed.join(homes, "home"))
 
-    nearby = F.collect_set(F.struct("home", "blocks")).over(Window.partitionBy("group"))
+    nearby = F.sort_array(F.collect_set(F.struct("home", "blocks")))
     blocks_of_home = "h -> transform(sequence(0, h.blocks - 1), part -> xxhash64(h.home, part))"
     return (
         members.drop("home")
         .join(placed, "node")
-        .select("node", F.sort_array(nearby).alias("nearby"))
+        .groupBy("group")
+        .agg(F.collect_list("node").alias("nodes"), nearby.alias("nearby"))
+        .select(F.explode("nodes").alias("node"), "nearby")
         .groupBy("node")
         .agg(F.array_distinct(F.flatten(F.collect_set("nearby"))).alias("nearby"))
         .join(placed, "node")
