@@ -1,156 +1,166 @@
 """Harmonic packing of documents into training sequences (Lee and Lee, 1985).
 
 A piece is in class k if k pieces of its length fit into a sequence but k + 1 do not. A sequence of
-class k holds any k pieces of that class, so filling it takes only counting, and workers need to
-know nothing of each other. The shortest pieces share a last class, whose sequences are filled one
-after the other.
+class k holds any k pieces of that class, so a task needs only one open sequence per class and
+nothing from other tasks: texts are tokenized and packed where they are read, without a shuffle.
+The shortest pieces share a last class, whose sequences are filled one after the other.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import accumulate, batched, groupby
 from pathlib import Path
+from typing import Any, NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelrank.llm.columns import text_or_empty
-from reelrank.llm.frames import store
 from reelrank.llm.tokenizing import BatchEncoder, require_byte_level
 
 CLASSES = 24
-PIECES_PER_BATCH = 1024
-PIECE_COLUMNS = {"start": "long", "length": "long", "doc_tokens": "long", "ids": "binary"}
+ID_BYTES = 4
+SEQUENCES_PER_BATCH = 512
 
 
-def cut_documents(
-    documents: DataFrame,
-    tokenizer_file: str,
-    end_id: int,
-    capacity: int = 2048,
-    max_padding: float = 0.04,
+@dataclass(frozen=True)
+class PackingSettings:
+    """Sequences hold up to `capacity` tokens, and every document ends with `end_id`.
+
+    A document is cut once more rather than leave over `max_padding` of its place empty. From 0.5
+    on, only documents longer than a sequence are cut.
+    """
+
+    end_id: int
+    capacity: int = 2048
+    max_padding: float = 0.04
+
+    def __post_init__(self):
+        if self.capacity < 1 or not 0 <= self.max_padding <= 1:
+            raise ValueError("The capacity must be at least 1, and the padding between 0 and 1.")
+
+
+class Piece(NamedTuple):
+    """`length` of a document's `doc_tokens` ids, from `start` on."""
+
+    doc_id: Any
+    start: int
+    length: int
+    doc_tokens: int
+    ids: bytes
+
+
+def pack_documents(
+    documents: DataFrame, tokenizer_file: str, settings: PackingSettings
 ) -> DataFrame:
-    """Tokenize each whole `text`, append `end_id`, and cut the ids as `piece_lengths` says.
+    """Tokenize each whole `text` and pack the ids, each exactly once, into sequences.
 
-    Returns per piece `doc_id`, `start`, `length`, the document's `doc_tokens`, and the `ids` as
-    little-endian 32-bit integers. `tokenizer_file` is a byte-level BPE in the JSON format of the
-    `tokenizers` library; only the submitting machine reads it.
+    A row has a `sequence_id`, its unpadded `ids` as little-endian 32-bit integers, and its `pieces`
+    with their `offset`, gapless from 0. The packing depends on which rows share a partition but not
+    on their order, so a task that has to run again gives the same sequences. `tokenizer_file` is a
+    byte-level BPE in the format of the `tokenizers` library; only the submitting machine reads it.
 
-    A null or empty text is `end_id` alone. A long text fills as many sequences as it needs.
-    Repeated rows and rows without an id are each cut like any other. Other columns are ignored.
+    A null or empty text is the end id alone. A long text fills as many sequences as it needs.
+    Repeated rows and rows without an id are each packed like any other. Other columns are ignored.
     An empty table gives an empty result.
     """
-    if capacity < 1 or not 0 <= max_padding <= 1:
-        raise ValueError("The capacity must be at least 1, and the padding between 0 and 1.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     require_byte_level(definition)
     shared = documents.sparkSession.sparkContext.broadcast(definition)
-    texts = documents.select("doc_id", text_or_empty().alias("text"))
-    added = (F.lit(None).cast(kind).alias(name) for name, kind in PIECE_COLUMNS.items())
-    cut = partial(_cut_batches, shared, end_id, capacity, max_padding)
-    return texts.mapInArrow(cut, texts.select("doc_id", *added).schema)
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
+    piece = f"doc_id: {doc_id}, start: long, length: long, doc_tokens: long, offset: long"
+    columns = StructType.fromDDL(f"sequence_id long, ids binary, pieces array<struct<{piece}>>")
+    return (
+        documents.select("doc_id", text_or_empty().alias("text"))
+        .sortWithinPartitions("doc_id", "text")
+        .withColumn("partition", F.spark_partition_id())
+        .mapInArrow(partial(_pack_batches, shared, settings, to_arrow_schema(columns)), columns)
+    )
+
+
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """A row per piece of `sequences`, with its own `ids` and its `sequence_id`."""
+    own = f"substring(ids, int({ID_BYTES} * offset + 1), int({ID_BYTES} * length)) as ids"
+    pieces = sequences.select(F.inline("pieces"), "sequence_id", "ids")
+    return pieces.selectExpr("* except (ids)", own)
 
 
-def piece_lengths(tokens: int, capacity: int, max_padding: float) -> list[int]:
-    """How to cut a document so that no piece leaves over `max_padding` of its place empty.
+def piece_lengths(tokens: int, settings: PackingSettings) -> list[int]:
+    """How to cut a document of that many tokens.
 
     Full sequences come first. A rest too short for its class gives up a piece that exactly suits
-    the next class, and what remains is looked at again. From 0.5 on, a rest is never cut.
+    the next class, and what remains is looked at again.
     """
+    capacity = settings.capacity
     full, rest = divmod(tokens, capacity)
     lengths = [capacity] * full
     while rest:
         fitting = capacity // rest
-        snug = capacity - fitting * rest <= max_padding * capacity
+        snug = capacity - fitting * rest <= settings.max_padding * capacity
         lengths.append(rest if snug or fitting >= CLASSES else capacity // (fitting + 1))
         rest -= lengths[-1]
     return lengths
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, lane_pieces: int = 1024) -> DataFrame:
-    """Add to `pieces` (`doc_id`, `start`, `length`) their `sequence_id` and `offset` in it.
+def harmonic_bins(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
+    """The contents of each sequence, as soon as it is full.
 
-    Each class is dealt by hash into lanes of about `lane_pieces`, however common it is, and each
-    lane is packed by itself; only its last sequence may lack pieces. Offsets are gapless from 0.
-    Sequence ids are not consecutive, and depend on the rows but not on their partitioning.
-
-    Lengths must lie between 1 and `capacity`. Repeated pieces each get a place. Columns named like
-    the new ones are replaced, others kept. An empty table gives an empty result.
+    The few still open at the end are merged, longest pieces first, so that even a small partition
+    wastes little.
     """
-    kept = (f"`{name}`" for name in pieces.drop("sequence_id", "offset").columns)
-    fitting = f"if(length between 1 and {capacity}, least({capacity} div length, {CLASSES}), 0)"
-    classed = store(pieces).select(
-        F.struct(*kept).alias("piece"), "length", F.expr(fitting).cast("int").alias("class")
-    )
-    counts = dict(classed.groupBy("class").count().collect())
-    if 0 in counts:
-        raise ValueError(f"{counts[0]} pieces have no length between 1 and {capacity}.")
-    lanes = [counts.get(number, 0) // lane_pieces + 1 for number in range(CLASSES + 1)]
-    draw = F.xxhash64("piece.doc_id", "piece.start")
-    lane = F.pmod(draw, F.lit(lanes)[F.col("class")]) * CLASSES + F.col("class") - 1
-
-    order = ("piece.doc_id", "piece.start", "length")
-    in_lane, in_sequence = (
-        Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        for keys in (["lane"], ["lane", "number"])
-    )
-    # A short piece that begins within a stride is sure to end within the sequence.
-    stride = capacity - max(capacity // CLASSES - 1, 0)
-    number = f"if(class < {CLASSES}, earlier_pieces div class, earlier_tokens div {stride})"
-    return (
-        classed.withColumn("lane", lane)
-        .withColumn("earlier_pieces", F.row_number().over(in_lane) - 1)
-        .withColumn("earlier_tokens", F.sum("length").over(in_lane) - F.col("length"))
-        .withColumn("number", F.expr(number))
-        .select(
-            "piece.*",
-            (F.col("number") * (max(lanes) * CLASSES) + F.col("lane")).alias("sequence_id"),
-            (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"),
-        )
-    )
-
-
-def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """A row per sequence: its `ids`, padded to `capacity`, and its pieces' `doc_ids` and `lengths`.
-
-    The lengths tell a trainer where attention must stop.
-    """
-    held = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    joined = F.aggregate("held.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.rpad(joined, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(held.alias("held"))
-        .select(
-            "sequence_id",
-            padded.alias("ids"),
-            F.col("held.doc_id").alias("doc_ids"),
-            F.col("held.length").alias("lengths"),
-        )
-    )
-
-
-def _cut_batches(
+    filling, tokens = defaultdict(list), defaultdict(int)
+    for piece in pieces:
+        kind = min(capacity // piece.length, CLASSES)
+        # Below the last class this holds exactly when the sequence has `kind` pieces.
+        if tokens[kind] + piece.length > capacity:
+            yield filling.pop(kind)
+            tokens[kind] = 0
+        filling[kind].append(piece)
+        tokens[kind] += piece.length
+
+    leftovers = (piece for unfinished in filling.values() for piece in unfinished)
+    merged, room = [], []
+    for piece in sorted(leftovers, key=lambda piece: -piece.length):
+        at = next((at for at, left in enumerate(room) if left >= piece.length), len(room))
+        if at == len(room):
+            merged.append([])
+            room.append(capacity)
+        merged[at].append(piece)
+        room[at] -= piece.length
+    yield from merged
+
+
+def _pack_batches(
     definition: Broadcast,
-    end_id: int,
-    capacity: int,
-    max_padding: float,
+    settings: PackingSettings,
+    columns: pa.Schema,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder, ending = BatchEncoder(definition.value), end_id.to_bytes(4, "little")
-
-    def pieces(texts: pa.Array) -> Iterator[tuple]:
-        for row, ids in enumerate(encoder.encode(texts)):
-            content, tokens, start = ids.tobytes() + ending, len(ids) + 1, 0
-            for length in piece_lengths(tokens, capacity, max_padding):
-                yield row, start, length, tokens, content[4 * start : 4 * (start + length)]
-                start += length
-
-    for batch in batches:
-        for some in batched(pieces(batch["text"]), PIECES_PER_BATCH):
-            rows, *columns = zip(*some)
-            named = dict(zip(PIECE_COLUMNS, map(pa.array, columns)))
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(np.array(rows))} | named)
+    encoder, ending = BatchEncoder(definition.value), settings.end_id.to_bytes(ID_BYTES, "little")
+
+    def cut(own_batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
+        for batch in own_batches:
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                content, lengths = ids.tobytes() + ending, piece_lengths(len(ids) + 1, settings)
+                for start, length in zip(accumulate(lengths, initial=0), lengths):
+                    own = content[ID_BYTES * start : ID_BYTES * (start + length)]
+                    yield Piece(doc_id, start, length, len(ids) + 1, own)
+
+    def row(sequence_id: int, held: list[Piece]) -> dict:
+        offsets = accumulate((piece.length for piece in held), initial=0)
+        return {
+            "sequence_id": sequence_id,
+            "ids": b"".join(piece.ids for piece in held),
+            "pieces": [(*piece[:-1], offset) for piece, offset in zip(held, offsets)],
+        }
+
+    for partition, own_batches in groupby(batches, lambda batch: batch["partition"][0].as_py()):
+        numbered = enumerate(harmonic_bins(cut(own_batches), settings.capacity), partition << 32)
+        for some in batched(numbered, SEQUENCES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist([row(*sequence) for sequence in some], columns)

@@ -14,7 +14,7 @@ from reelrank.llm.jaccard_join import JaccardJoin
 from reelrank.llm.language import fit_language_model
 from reelrank.llm.line_dedup import remove_repeated_lines
 from reelrank.llm.mixing import mix_sources
-from reelrank.llm.packing import cut_documents, pack_pieces
+from reelrank.llm.packing import PackingSettings, pack_documents, pieces_of
 from reelrank.llm.quality import BASIC_RULES, apply_quality_rules
 from reelrank.llm.secret_scan import GENERIC_RULES, scan_secrets
 from reelrank.llm.sharding import assign_shards
@@ -26,7 +26,7 @@ MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
 SHARDS = 8
 BOILERPLATE_DOCUMENTS = 10
 FOLDS = 5
-END_ID = 1
+PACKING = PackingSettings(end_id=1)
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -96,9 +96,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
-    pieces = cut_documents(read_table(spark, data_dir, "documents"), tokenizer_file(), END_ID)
-    return pack_pieces(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens")
+    sequences = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(), PACKING)
+    return pieces_of(sequences).selectExpr(
+        *("doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens"),
+        *("sequence_id", "offset"),
     )
 
 

@@ -2,8 +2,7 @@
 
 import json
 import random
-from collections import Counter, defaultdict
-from itertools import accumulate
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -15,17 +14,19 @@ from tokenizers import Tokenizer
 
 from reelrank.llm.packing import (
     CLASSES,
-    assemble_sequences,
-    cut_documents,
-    pack_pieces,
+    PackingSettings,
+    Piece,
+    harmonic_bins,
+    pack_documents,
     piece_lengths,
+    pieces_of,
 )
 from reelrank.llm.queries import tokenizer_file
 from reelrank.llm.tokenizing import BatchEncoder, require_byte_level
-from tests.llm.corpus import ODD_TEXTS, prose, texts_of, with_clashes
+from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, texts_of, with_clashes
 from tests.support import frame_of, rows_of
 
-PIECES = "doc_id bigint, start bigint, length bigint"
+SETTINGS = PackingSettings(end_id=1)
 FRAGMENTS = [*" \n\t\r.,'as1é×\u00a0\u2028\x85\x1c漢🎬"]
 FRAGMENTS += ["  ", "'ll", "word", "<|endoftext|>", "<|end"]
 
@@ -56,53 +57,53 @@ def test_a_tokenizer_that_looks_across_words_is_refused():
 
 def test_every_id_can_be_read_back_from_the_sequences(spark, tokenizer):
     rows = [(n, prose(n, n * 13 % 400)) for n in range(200)] + ODD_TEXTS
-    packed = pack_pieces(cut_documents(with_clashes(texts_of(spark, rows)), tokenizer_file(), 1))
-    sequences = {row.sequence_id: row for row in assemble_sequences(packed, 70_000).collect()}
-    found = Counter()
-    for piece in packed.collect():
-        held = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :]
-        for place, token in enumerate(held[: piece.length].tolist(), piece.start):
+    packed = pack_documents(with_clashes(texts_of(spark, rows)), tokenizer_file(), SETTINGS)
+    sequences, filled, found = dict(rows_of(packed, "sequence_id", "ids")), Counter(), Counter()
+    for piece in pieces_of(packed).orderBy("offset").collect():
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+        held = np.frombuffer(sequences[piece.sequence_id], "<u4", piece.length, 4 * piece.offset)
+        assert held.tobytes() == piece.ids
+        for place, token in enumerate(held.tolist(), piece.start):
             found[piece.doc_id, piece.doc_tokens, place, token] += 1
     expected = Counter()
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected.update((doc_id, len(ids), place, token) for place, token in enumerate(ids))
     assert found == expected
+    assert filled == {number: len(ids) // 4 for number, ids in sequences.items()}
+    assert max(filled.values()) == 2048 and filled.total() > 0.97 * 2048 * len(filled)
 
-    ids = np.array([np.frombuffer(sequence.ids, "<u4") for sequence in sequences.values()])
-    assert ids.shape[1] == 2048 and (ids != 70_000).sum() == expected.total()
-
-
-def test_sequences_hold_a_fixed_count_of_one_class_and_little_padding(spark):
-    draw, rows = random.Random(0), []
-    for doc_id in range(6000):
-        lengths = piece_lengths(700 if doc_id % 3 == 0 else draw.randrange(1, 3000), 2048, 0.04)
-        rows += [(doc_id, *piece) for piece in zip(accumulate(lengths, initial=0), lengths)]
-    packed = pack_pieces(with_clashes(frame_of(spark, PIECES, rows)))
-    places = rows_of(packed, "sequence_id", "offset", "length", "doc_id")
-    sequences = defaultdict(list)
-    for sequence_id, offset, length, _ in places:
-        assert offset == sum(sequences[sequence_id]) and offset + length <= 2048
-        sequences[sequence_id].append(length)
-    unfinished = 0
-    for lengths in sequences.values():
-        (kind,) = {min(2048 // length, CLASSES) for length in lengths}
-        unfinished += len(lengths) < kind
-    assert unfinished <= CLASSES + len(rows) // 1024
-    assert sum(length for *_, length in rows) > 0.98 * 2048 * len(sequences)
 
-    again = pack_pieces(frame_of(spark, PIECES, rows[::-1]).repartition(5))
-    assert rows_of(again, "sequence_id", "offset", "length", "doc_id") == places
+def test_the_order_within_a_partition_changes_nothing(spark):
+    rows = [(n // 2, prose(n, 5 * n)) for n in range(60)]
+    one, other = (
+        pack_documents(frame_of(spark, TEXTS, order).coalesce(1), tokenizer_file(), SETTINGS)
+        for order in (rows, rows[::-1])
+    )
+    assert one.collect() == other.collect()
+
+
+def test_sequences_hold_a_fixed_count_of_one_class_and_little_padding():
+    draw = random.Random(0)
+    sizes = [700 if n % 3 == 0 else draw.randrange(1, 3000) for n in range(6000)]
+    pieces = (Piece(0, 0, n, 0, b"") for size in sizes for n in piece_lengths(size, SETTINGS))
+    sequences = [[piece.length for piece in held] for held in harmonic_bins(pieces, 2048)]
+    for lengths in sequences[:-CLASSES]:
+        (kind,) = {min(2048 // length, CLASSES) for length in lengths}
+        assert len(lengths) == kind or kind == CLASSES
+    assert max(map(sum, sequences)) == 2048
+    assert sum(map(sum, sequences)) == sum(sizes) > 0.98 * 2048 * len(sequences)
 
 
 @given(st.integers(1, 9000), st.integers(1, 3000))
 def test_cuts_cover_a_document_and_can_be_turned_off(tokens, capacity):
-    lengths = piece_lengths(tokens, capacity, 0.04)
+    lengths = piece_lengths(tokens, PackingSettings(1, capacity))
     assert sum(lengths) == tokens and 1 <= min(lengths) and max(lengths) <= capacity
-    assert len(piece_lengths(tokens, capacity, 0.5)) == -(-tokens // capacity)
+    assert len(piece_lengths(tokens, PackingSettings(1, capacity, 0.5))) == -(-tokens // capacity)
 
 
-def test_an_empty_table_stays_empty_and_unfit_pieces_are_refused(spark):
-    assert pack_pieces(cut_documents(texts_of(spark, []), tokenizer_file(), 1)).collect() == []
-    with pytest.raises(ValueError, match="3 pieces"):
-        pack_pieces(frame_of(spark, PIECES, [(1, 0, 0), (2, 0, None), (3, 0, 2049), (4, 0, 1)]))
+def test_an_empty_table_stays_empty(spark):
+    assert pack_documents(texts_of(spark, []), tokenizer_file(), SETTINGS).collect() == []
+    with pytest.raises(ValueError, match="capacity"):
+        PackingSettings(1, capacity=0)
