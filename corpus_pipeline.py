@@ -2,8 +2,12 @@
 
 Each stage takes `(spark, docs, sf_dir)` and returns a DataFrame, which is written as Parquet and
 read again for the next stage. All but the last keep the columns of the documents table.
+
+Usage: spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +16,13 @@ from reelrank.llm.jaccard_join import JaccardJoin
 from reelrank.llm.language import UNDETERMINED, fit_language_model
 from reelrank.llm.line_dedup import remove_repeated_lines
 from reelrank.llm.mixing import mix_sources
-from reelrank.llm.packing import cut_documents, pack_pieces
-from reelrank.llm.queries import BOILERPLATE_DOCUMENTS, END_ID, MIX, tokenizer_file
+from reelrank.llm.packing import pack_documents, pieces_of
+from reelrank.llm.queries import BOILERPLATE_DOCUMENTS, MIX, PACKING, tokenizer_file
+from reelrank.session import build_session
 from reelrank.sources.files import scratch_folder
 from reelrank.sources.tables import read_table, write_table
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SCORE = 0.65
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document, with its sequence and offset."""
-    return pack_pieces(cut_documents(docs, tokenizer_file(), END_ID))
+    return pieces_of(pack_documents(docs, tokenizer_file(), PACKING))
 
 
 STAGES = [
@@ -76,3 +81,9 @@ def _recounted(edited: DataFrame, docs: DataFrame) -> DataFrame:
     """`edited` in the columns of `docs`, with `n_chars` counted anew."""
     counted = edited.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return counted.select(*(f"`{name}`" for name in docs.columns))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session("corpus pipeline"), *sys.argv[1:])
