@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.frames import free_name, one_per_key
+from reelrank.llm.frames import free_name, one_per_key, store
 from reelrank.operators.ordering import first_per_group
-from reelrank.runtime import broadcast_if_small, fits_broadcast, pin, small_frame
+from reelrank.runtime import broadcast_if_small, fits_broadcast, small_frame
 
 UNDETERMINED = "und"
 # ISO 639-1 codes of related languages that share a script.
@@ -107,15 +107,15 @@ def fit_language_model(
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
         F.struct("lang", F.xxhash64("text").alias("draw")).alias("pick"), "text"
     )
-    picks = usable.select("pick").distinct()
-    picks = pin(first_per_group(picks, ["pick.lang"], "pick.draw", texts_per_side, "turn"))
-    languages = picks.select("pick.lang").distinct()
-    _require_broadcast(machines=languages.count() - 1)
-    groups = _by_family((row.lang for row in languages.collect()), families)
+    distinct = store(usable.select("pick").distinct())
+    sizes = store(distinct.groupBy("pick.lang").count())
+    _require_broadcast(machines=sizes.count() - 1)
+    groups = _by_family((row.lang for row in sizes.collect()), families)
 
     contests = [groups, *([[language] for language in group] for group in groups)]
     machines = [sides for contest in contests for sides in combinations(contest, 2)]
     _require_broadcast(len(machines))
+    picks = _lowest_draws(distinct, sizes, texts_per_side)
     picks = broadcast_if_small(picks, sum(map(len, groups)) * texts_per_side, 64)
     sample = one_per_key(usable.join(picks, "pick"), "pick").select("pick.*", "turn", "text")
     weights = _train_machines(sample, machines, texts_per_side)
@@ -124,6 +124,18 @@ def fit_language_model(
     return LanguageModel(groups, between, within)
 
 
+def _lowest_draws(distinct: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """Each language's `count` picks with the lowest hashes, numbered by `turn`.
+
+    Hashes are uniform, so a language's size tells below which they lie, with a wide margin. Only
+    those are ranked, and no task meets more of a large language than of a small one.
+    """
+    share = F.col("pick.draw") / 2.0**64 + 0.5
+    sized = distinct.join(F.broadcast(sizes), F.col("pick.lang") == F.col("lang"))
+    likely = sized.where(share * F.col("count") <= 2 * count + 100)
+    return first_per_group(likely, ["lang"], "pick.draw", count, "turn").select("pick", "turn")
+
+
 def _require_broadcast(machines: int) -> None:
     if not fits_broadcast(machines, 4 * FEATURES):
         raise ValueError(f"{machines} machines are too many; group the languages into families.")
@@ -198,7 +210,7 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _train_machine(examples: pa.Table) -> pa.Table:
     rows = examples.sort_by([("lang", "ascending"), ("turn", "ascending")]).to_pylist()
     signed = [
-        (np.frombuffer(indices, np.uint16).astype(np.intp), row["sign"] * np.frombuffer(values, "f"))
+        (np.intp(np.frombuffer(indices, np.uint16)), row["sign"] * np.frombuffer(values, "f4"))
         for row in rows
         for indices, values in zip(row["indices"], row["values"])
     ]
