@@ -1,9 +1,9 @@
 """Finding the keys that are too common for one task, and joining on them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.runtime import concurrently, is_broadcast_by_spark, shuffle_partitions
+from reelrank.runtime import is_broadcast_by_spark, shuffle_partitions
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -12,8 +12,8 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     There can be at most twice as many as there are partitions.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
-    commonest = rows.groupBy(key).count().orderBy(F.desc("count")).limit(most)
-    total, counted = concurrently(rows.sparkSession, rows.count, commonest.collect)
+    counted = rows.rollup(key).count().orderBy(F.desc("count")).head(most + 1)
+    total = max((count for _, count in counted), default=0)
     return [value for value, count in counted if count * most > total and value is not None]
 
 
@@ -29,7 +29,7 @@ def join_lookup(
     counted = rows if like is None else like
     if counted.isStreaming or is_broadcast_by_spark(lookup) or not (hot := hot_keys(counted, key)):
         return rows.join(lookup, key, how)
-    salts: Column = F.when(F.col(key).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(F.col(key).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
     # The partition's number also parts exact copies, and is the same if a task has to run again.
     salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))

@@ -50,14 +50,14 @@ class KeyedTable:
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Start afresh from `rows`, forgetting all earlier rows and marks."""
         version = self._new_version()
-        self._write(rows, version, "rows")
+        rows.write.parquet(f"{version.path}/rows")
         self._commit(version, [], mark=mark, schema=rows.schema.json(), origin=version.name)
 
     def append(self, rows: DataFrame, mark: Mark) -> None:
         """Add `rows` beside the stored ones, once only per `mark`."""
         if self._is_due(mark):
             version = self._new_version()
-            self._write(rows, version, "rows")
+            rows.write.parquet(f"{version.path}/rows")
             self._add_layer(version, mark)
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
@@ -142,7 +142,7 @@ class KeyedTable:
         return OwnFolder(self._spark, self._folder.path, f"v{self._manifest['version'] + 1:010d}")
 
     def _write(self, rows: DataFrame, version: OwnFolder, name: str) -> None:
-        """Write in as many tasks and files as the size of `rows` calls for."""
+        """Write in as many tasks and files as `rows` call for, however large their sources are."""
         rows.hint("rebalance").write.parquet(f"{version.path}/{name}")
 
     def _add_layer(self, version: OwnFolder, mark: Mark | None) -> None:
