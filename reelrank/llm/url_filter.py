@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.columns import ascii_lower
-from reelrank.runtime import pin
+from reelrank.llm.frames import store
 
 ALLOW, BLOCK = "allow", "block"
 ADDRESS = "://([^/?#]*)([^?#]*)"
@@ -52,7 +52,7 @@ def match_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
         "path": F.regexp_extract(url, ADDRESS, 2),
     }
     names, verdicts = [], []
-    for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)):
+    for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         names.append(F.when(fits, rule.host + rule.path))
         verdicts.append(F.when(fits, rule.verdict))
@@ -107,15 +107,15 @@ def propagate(
 
     Every seed starts with 1, so scores do not shrink as the graph grows. In each hop a host passes
     `damping` times what it has just received to its neighbours, in equal shares. Sums are reduced
-    before their shuffle, and both sides of each join are pinned so that Spark can split a hub.
+    before their shuffle, and both sides of each join are stored so that Spark can split a hub.
     """
     forward = F.struct(F.lit(ALLOW).alias("verdict"), "host", "target")
     backward = F.expr(f"named_struct('verdict', '{BLOCK}', 'host', target, 'target', host)")
-    steps, node = pin(links.select(F.inline(F.array(forward, backward)))), ["verdict", "host"]
-    shares = pin(steps.groupBy(*node).agg((damping / F.count("*")).alias("share")))
+    steps, node = store(links.select(F.inline(F.array(forward, backward)))), ["verdict", "host"]
+    shares = store(steps.groupBy(*node).agg((damping / F.count("*")).alias("share")))
 
     def arrive(wave: DataFrame) -> DataFrame:
-        return pin(wave.join(shares, node, "left"))
+        return store(wave.join(shares, node, "left"))
 
     waves = [arrive(seeds.select(*node).distinct().withColumn("mass", F.lit(1.0)))]
     for _ in range(hops):
@@ -150,9 +150,9 @@ def filter_urls(
     """
     matched = match_rules(pages.select("page_id", "url"), rules)
     seeds = seed_hosts(matched) if seeds is None else seeds
-    seeds = pin(seeds.groupBy("host").agg(F.max("verdict").alias("verdict")))
+    seeds = store(seeds.groupBy("host").agg(F.max("verdict").alias("verdict")))
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
-    hosts = pin(
+    hosts = store(
         propagate(host_links(pages), seeds, hops=hops)
         .join(seeds, "host", "left")
         .withColumn("standing", F.coalesce("verdict", F.when(suspect, BLOCK)))
