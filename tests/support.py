@@ -70,6 +70,17 @@ def ndcg_at_10(lists, position: str, data_dir: str) -> float:
     return float(np.mean(values))
 
 
+def mean_graded_ndcg(rows, score: str) -> float:
+    """The mean NDCG@10 of pandas `rows` by `score`, with each row's grade as its gain."""
+
+    def dcg(labels) -> float:
+        return (labels[:10] / np.log2(np.arange(len(labels[:10])) + 2)).sum()
+
+    ordered = rows.sort_values([score, "movie_id"], ascending=[False, True])
+    lists = (own.to_numpy() for _, own in ordered.groupby("user_id").label)
+    return np.mean([dcg(labels) / (dcg(-np.sort(-labels)) or 1) for labels in lists])
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, (frame.selectExpr(*columns) if columns else frame).collect())

@@ -8,14 +8,19 @@ from reelrank import runtime
 from reelrank.functions.batches import to_matrix, unit_rows
 from reelrank.models.loading import load_embeddings
 from reelrank.models.movie_index import MovieIndex
-from reelrank.models.towers import Towers
+from reelrank.models.towers import MODEL_TABLES, Towers
 from reelrank.operators import retrieval
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.evaluation import Holdout, scoring_rows
 from reelrank.operators.retrieval import exclude_seen, top_candidates
 from reelrank.plans import ranking, updates
 from reelrank.plans.candidate_store import serve_candidates
-from reelrank.plans.retrieval import evaluate_retrieval, export_embeddings, score_pairs
+from reelrank.plans.retrieval import (
+    evaluate_retrieval,
+    export_embeddings,
+    generate_candidates,
+    score_pairs,
+)
 from reelrank.queries import candidates_sql, towers_sql
 from reelrank.queries.candidates import approximate_topk
 from reelrank.queries.ranking import rerank_from_index
@@ -216,6 +221,11 @@ def test_exported_vectors_retrieve_like_the_towers(spark, odd_dir, tmp_path):
     direct = Towers.load(spark, odd_dir).embeddings(data.users, data.movies)
     assert load_embeddings(spark, tmp_path).census == direct.census
 
+    tables = {name: rows for name, rows in odd_tables.build().items() if name in MODEL_TABLES}
+    towers_dir = odd_tables.write(tmp_path / "towers", tables)
+    lists = generate_candidates(spark, towers_dir, tmp_path / "lists", 3, input_dir=odd_dir)
+    assert_same_rows(lists, top_candidates(direct, 3))
+
 
 def test_a_model_keeps_genres_that_the_catalog_does_not_have(spark, tmp_path):
     tables = odd_tables.build()

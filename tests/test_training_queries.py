@@ -5,7 +5,7 @@ import math
 import pytest
 
 from reelrank.queries import preparation_sql, ranking_sql, scores_sql
-from tests.support import assert_same_rows, ndcg_at_10, pairwise_auc, sql_result
+from tests.support import assert_same_rows, mean_graded_ndcg, ndcg_at_10, pairwise_auc, sql_result
 
 EXAMPLE = ["user_id", "movie_id", "rated_at", "label"]
 
@@ -72,6 +72,7 @@ def test_a_new_ranker_orders_the_test_rows_better_than_retrieval(answer, planted
     rows = answer.to_pandas()
     before, after = (pairwise_auc(rows.label, rows[s]) for s in ("candidate_score", "ranker_score"))
     assert after > before + 0.15
+    assert mean_graded_ndcg(rows, "ranker_score") > mean_graded_ndcg(rows, "candidate_score")
 
 
 @trained("ranker_training_history")
