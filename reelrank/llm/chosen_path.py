@@ -5,6 +5,8 @@ splits it, again and again, on which token its members have at a randomly chosen
 the threshold stay together with that probability, so each split is made 1 / threshold times on
 average. A bucket that is small, or so alike that splitting would not help, is compared by brute
 force. Runs are repeated until the chance of missing a pair is small enough.
+
+Buckets are split by shuffles only until they fit a task, which then goes on splitting by itself.
 """
 
 import math
@@ -26,8 +28,11 @@ from reelrank.runtime import broadcast_if_small
 TOKENS = 64
 # A bucket is not split further once its mean similarity reaches this share of the threshold.
 DENSE_SHARE = 0.75
-# The first runs are planned for this many splits; more runs follow if buckets needed more.
-EXPECTED_DEPTH = 4
+# A task takes a bucket of up to this many sets, and splits it up to this many times more.
+TASK_SETS = 4096
+TASK_DEPTH = 2
+# The first runs are planned for this many shuffles; more runs follow if buckets needed more.
+EXPECTED_DEPTH = 2
 ROWS_PER_STEP = 20_000
 
 
@@ -37,7 +42,7 @@ class JoinSettings:
 
     Sets of `shingle_words` words are similar from a Jaccard index of `threshold` on. A pair exactly
     at the threshold is found with a probability of at least `recall`, a closer one more surely.
-    A task compares at most about `bucket_size` sets with as many others at a time.
+    Buckets of up to `bucket_size` sets are compared by brute force.
     """
 
     threshold: float = 0.8
@@ -80,15 +85,15 @@ def likely_groups(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Sorted lists of `nodes`, such that two similar sets are very likely to share one.
 
     `sets` is a stored table of `node`, `size`, the sampled `tokens` and a `sketch` of one byte per
-    token. A list is at most about two buckets long, and a node can be in many.
+    token. A list is at most about twice `TASK_SETS` long, and a node can be in many.
     """
     buckets, done, depth = [], 0, EXPECTED_DEPTH
-    while done < (needed := settings.runs(depth)):
+    while done < (needed := settings.runs(depth + TASK_DEPTH)):
         levels = list(_split(sets, range(done, needed), settings))
         buckets += levels
         done, depth = needed, max(depth, len(levels))
 
-    blocks = F.ceil(F.col("count") / settings.bucket_size)
+    blocks = F.ceil(F.col("count") / TASK_SETS)
     members = reduce(DataFrame.unionByName, buckets).join(sets.drop("tokens"), "node")
     paired = members.select(
         "*",
@@ -100,7 +105,7 @@ def likely_groups(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         paired.select(tile.alias("tile"), tile_side(), "node", "size", "sketch")
         .repartition("tile")
         .sortWithinPartitions("tile", "size")
-        .mapInArrow(partial(_brute_force, settings), "nodes array<long>")
+        .mapInArrow(partial(_search_tiles, settings), "nodes array<long>")
         .distinct()
     )
 
@@ -122,12 +127,12 @@ def _split(sets: DataFrame, runs: range, settings: JoinSettings) -> Iterator[Dat
         children = parents.select("node", F.explode(_child_paths(settings)).alias("path"))
         sizes = store(children.groupBy("path").count().where("count > 1"))
         members = store(children.join(sizes, "path"))
-        large = members.where(F.col("count") > settings.bucket_size)
+        large = members.where(F.col("count") > TASK_SETS)
         if large.isEmpty():
             yield members
             return
-        paths = store(large.groupBy("node").agg(F.collect_list("path").alias("paths")))
-        crowded = store(screen(sets, paths, "node").join(paths, "node"))
+        paths = large.groupBy("node").agg(F.collect_list("path").alias("paths"))
+        crowded = store(screen(sets, large, "node").join(paths, "node"))
         sets = crowded.drop("paths")
         parents = crowded.select("node", "tokens", F.explode("paths").alias("path"))
         loose = store(
@@ -166,10 +171,10 @@ def _mean_similarity() -> Column:
     return F.expr(f"aggregate(array({', '.join(squares)}), 0D, (a, b) -> a + b) / {TOKENS}")
 
 
-def _brute_force(
+def _search_tiles(
     settings: JoinSettings, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Compare the sketches within each tile, and list the sets that likely pairs connect."""
+    """Split and compare the sketches of each tile, and list the sets that likely pairs connect."""
     for tiles in whole_groups(batches, "tile", ROWS_PER_STEP):
         labels, nodes = _connect(tiles, settings), tiles["node"].to_numpy()
         sizes = np.bincount(labels)
@@ -179,23 +184,49 @@ def _brute_force(
         yield pa.record_batch({"nodes": pa.ListArray.from_arrays(offsets, members)})
 
 
+def _leaves(
+    rows: np.ndarray, sketches: np.ndarray, depth: int, random, settings: JoinSettings
+) -> Iterator[np.ndarray]:
+    """The buckets that `rows` end in if split up to `depth` times, on their sketches' bytes."""
+    if len(rows) <= settings.bucket_size or not depth:
+        yield rows
+    elif np.mean((2 * (sketches[rows] & 1).mean(0) - 1) ** 2) >= DENSE_SHARE * settings.threshold:
+        yield rows
+    else:
+        for place in random.integers(TOKENS, size=int(random.random() + 1 / settings.threshold)):
+            tokens = sketches[rows, place]
+            for shared in np.flatnonzero(np.bincount(tokens) > 1):
+                yield from _leaves(rows[tokens == shared], sketches, depth - 1, random, settings)
+
+
 def _connect(tiles: pa.Table, settings: JoinSettings) -> np.ndarray:
     """Component labels for rows that are sorted by tile and size.
 
-    All tiles are worked at once: each row meets the next, the one after, and so on while that is
-    in its tile and not too large to be similar. Rows already connected need no comparing.
+    All final buckets are laid end to end and worked at once: each row meets the next, the one
+    after, and so on while that is in its bucket and not too large to be similar. Rows already
+    connected need no comparing.
     """
     tile, side, size = (tiles[name].to_numpy() for name in ("tile", "side", "size"))
     sketches = np.frombuffer(b"".join(tiles["sketch"].to_numpy()), np.uint8).reshape(-1, TOKENS)
-    labels, left, needed = np.arange(len(tile)), np.arange(len(tile)), settings.min_agreement()
+    buckets = []
+    for own in np.split(np.arange(len(tile)), np.flatnonzero(tile[1:] != tile[:-1]) + 1):
+        if len(own) <= settings.bucket_size:
+            buckets.append(own)
+        else:
+            random = np.random.default_rng(abs(int(tile[own[0]])))
+            buckets += _leaves(own, sketches, TASK_DEPTH, random, settings)
+    lengths = np.array([len(bucket) for bucket in buckets], np.intp)
+    rows, ends = np.concatenate([lengths[:0], *buckets]), lengths.cumsum().repeat(lengths)
+
+    labels, places, needed = np.arange(len(tile)), np.arange(len(rows)), settings.min_agreement()
     for gap in count(1):
-        left = left[left < len(tile) - gap]
-        right = left + gap
-        left = left[(tile[left] == tile[right]) & (size[left] / size[right] >= settings.threshold)]
-        if not len(left):
+        places = places[places + gap < ends[places]]
+        places = places[size[rows[places]] / size[rows[places + gap]] >= settings.threshold]
+        if not len(places):
             return labels
-        right = left + gap
-        due = left[(labels[left] != labels[right]) & (side[left] + side[right] == 0)]
-        alike = due[(sketches[due] == sketches[due + gap]).sum(axis=1, dtype=np.uint8) >= needed]
-        if len(alike):
-            labels = merge_labels(labels, alike, alike + gap)
+        left, right = rows[places], rows[places + gap]
+        due = (labels[left] != labels[right]) & (side[left] + side[right] == 0)
+        left, right = left[due], right[due]
+        alike = (sketches[left] == sketches[right]).sum(axis=1, dtype=np.uint8) >= needed
+        if alike.any():
+            labels = merge_labels(labels, left[alike], right[alike])

@@ -54,6 +54,7 @@ def by_all_pairs(rows) -> tuple[list[tuple], list[tuple]]:
 @pytest.mark.parametrize("bucket_size", [512, 24])
 def test_classes_counts_and_pairs_equal_those_of_all_pairs(spark, monkeypatch, bucket_size):
     monkeypatch.setattr(chosen_path, "EXPECTED_DEPTH", 1)
+    monkeypatch.setattr(chosen_path, "TASK_SETS", 4 * bucket_size)
     join = JaccardJoin(texts_of(spark, corpus()), JoinSettings(bucket_size=bucket_size))
     classes, pairs = by_all_pairs(corpus())
     assert sum(score == 0.8 for *_, score in pairs) >= 30
