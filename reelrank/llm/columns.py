@@ -39,6 +39,6 @@ def row_key() -> Column:
 
     The key is never null, so it finds the way back to a row that has no id or shares its id.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_hash")
-    )
+    fields = {"unnamed": "doc_id is null", "doc_id": "doc_id", "text_hash": "xxhash64(text)"}
+    # Stored fields are nullable. Unless these are too, a join casts the key and shuffles again.
+    return F.struct(*(F.expr(f"if(true, {value}, null) {name}") for name, value in fields.items()))
