@@ -1,12 +1,23 @@
 """DataFrame steps that several corpus operators share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.sources.files import scratch_folder
 from reelrank.sources.tables import write_table
 
 SCREEN_WORDS = 1 << 18
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let texts reach Python in small batches, unless the session has chosen a size itself.
+
+    By default a batch of texts takes tens of megabytes outside the heap, in the JVM and again in
+    the worker, and their allocators are slow to give that back.
+    """
+    setting, size = BATCH_BYTES
+    spark.conf.set(setting, spark.conf.get(setting, size))
 
 
 def store(frame: DataFrame) -> DataFrame:

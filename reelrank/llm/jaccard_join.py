@@ -19,7 +19,7 @@ from reelrank.functions.batches import to_lists
 from reelrank.llm.chosen_path import TOKENS, JoinSettings, likely_groups, tile_side
 from reelrank.llm.columns import row_key
 from reelrank.llm.components import connected_components, merge_labels
-from reelrank.llm.frames import free_name, one_per_key, screen, store
+from reelrank.llm.frames import bound_batches, free_name, one_per_key, screen, store
 from reelrank.llm.shingles import jaccard_matrix, sample_tokens, shingle_set
 
 SHINGLES_PER_BLOCK = 1_000_000
@@ -39,6 +39,7 @@ class JaccardJoin:
     """
 
     def __init__(self, documents: DataFrame, settings: JoinSettings = JoinSettings()):
+        bound_batches(documents.sparkSession)
         self._documents, self._settings = documents, settings
         self._texts = documents.select(row_key().alias("key"), "text")
         added = (F.lit(None).cast(kind).alias(name) for name, kind in SET_COLUMNS.items())

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.frames import free_name, one_per_key, store
+from reelrank.llm.frames import bound_batches, free_name, one_per_key, store
 from reelrank.operators.ordering import first_per_group
 from reelrank.runtime import broadcast_if_small, fits_broadcast, small_frame
 
@@ -79,6 +79,7 @@ class LanguageModel:
         to the first name. Columns named like the new ones are replaced, others kept. An empty
         table gives an empty result.
         """
+        bound_batches(documents.sparkSession)
         shared = documents.sparkSession.sparkContext.broadcast(vars(self))
 
         @F.arrow_udf("lang_pred string, score double")

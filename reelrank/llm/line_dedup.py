@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.columns import let, row_key, text_or_empty
-from reelrank.llm.frames import free_name, store
+from reelrank.llm.frames import bound_batches, free_name, store
 from reelrank.runtime import BROADCAST_BYTES
 
 # With these, about one in seventy unique lines is suspected in vain.
@@ -52,6 +52,7 @@ def remove_repeated_lines(
     """
     if min_documents < 2:
         raise ValueError("A repeated line is in at least two documents.")
+    bound_batches(documents.sparkSession)
     texts = documents.select(row_key().alias("key"), text_or_empty().alias("text"))
     seen_twice = twice_seen_filter(texts, min_length, max_filter_bytes)
     suspects = store(suspected_lines(texts, seen_twice, min_length))

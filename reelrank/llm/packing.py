@@ -22,11 +22,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelrank.llm.columns import text_or_empty
+from reelrank.llm.frames import bound_batches
 from reelrank.llm.tokenizing import BatchEncoder, require_byte_level
 
 CLASSES = 24
 ID_BYTES = 4
-SEQUENCES_PER_BATCH = 512
+SEQUENCES_PER_BATCH = 128
+# The more text is tokenized at once, the more of its words are repeats.
+BYTES_PER_ENCODING = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,7 @@ def pack_documents(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     require_byte_level(definition)
+    bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     doc_id = documents.schema["doc_id"].dataType.simpleString()
     piece = f"doc_id: {doc_id}, start: long, length: long, doc_tokens: long, offset: long"
@@ -136,6 +140,17 @@ def harmonic_bins(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece
     yield from merged
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= BYTES_PER_ENCODING:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _pack_batches(
     definition: Broadcast,
     settings: PackingSettings,
@@ -145,8 +160,8 @@ def _pack_batches(
     encoder, ending = BatchEncoder(definition.value), settings.end_id.to_bytes(ID_BYTES, "little")
 
     def cut(own_batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in own_batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+        for rows in _gathered(own_batches):
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].chunks)):
                 content, lengths = ids.tobytes() + ending, piece_lengths(len(ids) + 1, settings)
                 for start, length in zip(accumulate(lengths, initial=0), lengths):
                     own = content[ID_BYTES * start : ID_BYTES * (start + length)]
@@ -164,3 +179,6 @@ def _pack_batches(
         numbered = enumerate(harmonic_bins(cut(own_batches), settings.capacity), partition << 32)
         for some in batched(numbered, SEQUENCES_PER_BATCH):
             yield pa.RecordBatch.from_pylist([row(*sequence) for sequence in some], columns)
+    # The worker lives on, and its allocators would otherwise keep what this task has freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -5,14 +5,16 @@ row. A batch has about a tenth as many distinct words as words.
 """
 
 import json
-from collections.abc import Iterator
+import os
+from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 64
 WORD_ENDS = b" \n.,"
 
 
@@ -38,23 +40,29 @@ class BatchEncoder:
     """Gives the same ids as `Tokenizer.encode(text, add_special_tokens=False)`, but sooner."""
 
     def __init__(self, definition: str):
+        # A task has one core, so the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each of the non-null `texts`."""
-        words, first_words = _split_words(texts)
-        ids, starts = self._encode_words(words.dictionary)
-        counts, codes = np.diff(starts), words.indices.to_numpy()
-        for first, end in pairwise(first_words.tolist()):
-            own = codes[first:end]
-            lengths = counts.take(own)
-            places = np.repeat(starts.take(own) - (np.cumsum(lengths) - lengths), lengths)
-            yield ids.take(places + np.arange(len(places)))
+    def encode(self, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+        """The ids of each text of one or more `columns` without nulls."""
+        coded, bounds = zip(*map(_split_words, columns))
+        coded = pc.dictionary_encode(pa.chunked_array(coded), memory_pool=pa.system_memory_pool())
+        distinct = coded.chunk(0).dictionary if len(coded) else pa.array([], pa.string())
+        ids, starts = self._encode_words(distinct)
+        counts, chunks = np.diff(starts), (chunk.indices for chunk in coded.chunks if len(chunk))
+        for first_words in bounds:
+            codes = next(chunks).to_numpy() if first_words[-1] else first_words[:0]
+            for first, end in pairwise(first_words.tolist()):
+                own = codes[first:end]
+                lengths = counts.take(own)
+                places = np.repeat(starts.take(own) - (np.cumsum(lengths) - lengths), lengths)
+                yield ids.take(places + np.arange(len(places)))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of `words` in a row, and where each word's begin and the last one's end.
@@ -65,9 +73,11 @@ class BatchEncoder:
         apart = ~_word_breaks(content)[offsets]
         apart[::WORDS_PER_CALL] = True
         runs = (run.as_py() for run in _strings(content, offsets[apart]))
-        encoded = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False) for run in runs)
+        encode = self._tokenizer.encode_batch_fast
+        encoded = (encode([run], add_special_tokens=False) for run in runs)
         ids = np.fromiter(chain.from_iterable(only.ids for (only,) in encoded), "<u4")
-        return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right")
+        ends = np.cumsum(self._token_bytes[ids], dtype=np.int32)
+        return ids, np.searchsorted(ends, offsets, side="right")
 
 
 def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,10 +108,10 @@ def _word_breaks(content: np.ndarray) -> np.ndarray:
     return breaks
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all `texts`, with leading white space, and the offsets of each text's words."""
     content, offsets = _buffers(texts)
     breaks = _word_breaks(content)
     breaks[offsets] = True
     starts = np.flatnonzero(breaks).astype(np.int32)
-    return _strings(content, starts).dictionary_encode(), np.searchsorted(starts, offsets)
+    return _strings(content, starts), np.searchsorted(starts, offsets)

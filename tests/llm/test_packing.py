@@ -45,8 +45,8 @@ def encoder():
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text()))
 def test_encoding_distinct_words_gives_the_tokenizers_ids(tokenizer, encoder, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    sliced = pa.array(["skipped", *texts])[1:]
-    assert [ids.tolist() for ids in encoder.encode(sliced)] == expected
+    column = pa.array(["skipped", *texts])
+    assert [ids.tolist() for ids in encoder.encode([column[1:3], column[3:]])] == expected
 
 
 def test_a_tokenizer_that_looks_across_words_is_refused():
