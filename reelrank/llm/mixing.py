@@ -114,7 +114,8 @@ def mix_sources(
     `weights` maps source names to weights, others getting none, or is a list that is dealt out
     again and again to the sources in code-point order. No source is read more than `max_epochs`
     times; what it cannot supply is shared among the others by weight. Each source gives exactly
-    its target, rounded to a word, and the plan depends only on the rows and `seed`.
+    its target, rounded to a word, and the plan depends only on the rows and `seed`. A source of any
+    size is spread over the cluster; only the list of sources, a row for each, meets in one task.
 
     A null source is a source of its own, and the last. Null and empty texts have no words and are
     never taken. A long text runs over as many blocks as it needs. Repeated rows and rows without
