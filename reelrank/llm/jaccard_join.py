@@ -23,6 +23,7 @@ from reelrank.llm.frames import bound_batches, free_name, one_per_key, screen, s
 from reelrank.llm.shingles import jaccard_matrix, sample_tokens, shingle_set
 
 SHINGLES_PER_BLOCK = 1_000_000
+MIN_BLOCK_SETS = 96
 SET_COLUMNS = {"digest": "binary", "size": "long", "tokens": "array<long>", "sketch": "binary"}
 
 
@@ -150,7 +151,9 @@ def _in_blocks(groups: DataFrame, sets: DataFrame, settings: JoinSettings) -> Da
         groups.selectExpr("xxhash64(nodes) as group", "nodes[0] as home", "explode(nodes) as node")
     )
     homed = store(members.groupBy("node").agg(F.min("home").alias("home")).join(sets, "node"))
-    load = F.greatest(F.count("*") / settings.bucket_size, F.sum("size") / SHINGLES_PER_BLOCK)
+    # Blocks grow with the root of their home, so that one of middling size also makes many tiles.
+    block_sets = f"least(greatest(2 * sqrt(count(*)), {MIN_BLOCK_SETS}), {settings.bucket_size})"
+    load = F.expr(f"greatest(count(*) / {block_sets}, sum(size) / {SHINGLES_PER_BLOCK})")
     homes = store(homed.groupBy("home").agg(F.ceil(load).alias("blocks")))
     placed = store(homed.join(homes, "home"))
 
@@ -191,7 +194,8 @@ def _list_links(settings: JoinSettings, tile: pa.Table) -> pa.Table:
 
 
 def _count_links(settings: JoinSettings, tile: pa.Table) -> pa.Table:
-    """Per linked `node` of a tile: one `other` of its component there, and `n` linked rows."""
+    """Per linked `node` of a tile: the lowest `other` of its component, and `n` linked rows."""
+    tile = tile.sort_by("node")
     left, right, _ = _links(settings, tile)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     ends, partners = np.concatenate((left, right)), np.concatenate((right, left))
