@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.columns import let, row_key, text_or_empty
 from reelrank.llm.frames import bound_batches, free_name, store
+from reelrank.llm.salting import HotKeys
 from reelrank.runtime import BROADCAST_BYTES
 
 # With these, about one in seventy unique lines is suspected in vain.
@@ -182,5 +183,5 @@ def _confirmed_drops(suspects: DataFrame, min_documents: int, keep_first: bool)
     numbers = F.col("numbers")
     if keep_first:
         numbers = F.expr("if(key = first, slice(numbers, 2, size(numbers)), numbers)")
-    confirmed = suspects.join(repeats, "digest")
+    confirmed = HotKeys.of(repeats, "digest", count="documents").join(suspects, repeats)
     return confirmed.groupBy("key").agg(F.flatten(F.collect_set(numbers)).alias("dropped"))

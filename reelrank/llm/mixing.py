@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.columns import SPACE, WORD, let, row_key, text_or_empty, words_of
 from reelrank.llm.frames import one_per_key, store
+from reelrank.llm.salting import HotKeys
 from reelrank.operators.ordering import in_slices, with_running
 from reelrank.runtime import broadcast_if_small, pin, task_count
 
@@ -32,23 +33,22 @@ class Mixture:
     `sources` has a row per source, with its `weight`, `source_size` and `target`. `layout` places
     each document in its source. `spans` says that `length` words of a document, from its word
     `start` on, lie at `offset` in the block that fills `slot` of `shard` in the given `epoch`.
+    `large_sources` are those whose rows are dealt over many tasks in a join.
     """
 
     corpus: DataFrame
     sources: DataFrame
     layout: DataFrame
     spans: DataFrame
+    large_sources: HotKeys
 
     def usage(self) -> DataFrame:
         """Per input row: `doc_id`, `size`, `source_size`, `target`, `taken` words and `source`."""
         place = ["key", "source_index", "first_word"]
         taken = self.spans.groupBy(*place).agg(F.sum("length").alias("taken"))
-        return (
-            self.layout.join(taken, place, "left")
-            .join(self.sources, "source_index")
-            .selectExpr(
-                "key.doc_id", "size", "source_size", "target", "nvl(taken, 0) as taken", "source"
-            )
+        used = self.large_sources.join(self.layout.join(taken, place, "left"), self.sources)
+        return used.selectExpr(
+            "key.doc_id", "size", "source_size", "target", "nvl(taken, 0) as taken", "source"
         )
 
     def documents(self) -> DataFrame:
@@ -94,7 +94,7 @@ class Mixture:
             whole = F.array(F.col("spans")[0].withField("text", F.col("row.text")))
             parts = F.when(F.col("taken") == F.col("size"), whole).otherwise(parts)
         return (
-            uses.join(self.sources.select("source_index", "source"), "source_index")
+            self.large_sources.join(uses, self.sources.select("source_index", "source"))
             .join(one_per_key(rows, "key"), "key")
             .select("row", "source", "key.doc_id", parts.alias("parts"))
         )
@@ -129,12 +129,13 @@ def mix_sources(
     sized = store(documents.select(row_key().alias("key"), "source", size.alias("size")))
     sources = pin(_with_draws(_targets(sized, weights, budget, max_epochs), block_words))
     count, slots = sources.selectExpr("count(*)", "nvl(sum(draws), 0)").first()
+    layout = pin(_lay_out(sized, sources, count, seed))
+    large = HotKeys.of(sources, "source_index", count="n_documents")
     sources = broadcast_if_small(sources, count, SOURCE_ROW_BYTES)
 
-    layout = pin(_lay_out(sized, sources, seed))
     shard_counts = _draw_shard_counts(sources, count, slots, shard_blocks, seed)
-    schedule = _choose_blocks(shard_counts, sources, block_words, seed)
-    return Mixture(documents, sources, layout, _spans(layout, schedule, block_words))
+    schedule = _choose_blocks(shard_counts, sources, large, block_words, seed)
+    return Mixture(documents, sources, layout, _spans(layout, schedule, block_words), large)
 
 
 def permuted(index: Column, count: Column, key: Column) -> Column:
@@ -175,7 +176,7 @@ def _targets(sized: DataFrame, weights: Weights, budget: float, max_epochs: int)
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     return (
         sized.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(F.sum("size").alias("source_size"), F.count("*").alias("n_documents"))
         .withColumn("source_index", F.row_number().over(by_name) - 1)
         .withColumns({"weight": _weight(weights), "ceiling": F.col("source_size") * max_epochs})
         .withColumn("level", F.expr(level))
@@ -198,10 +199,13 @@ def _with_draws(sources: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+def _lay_out(sized: DataFrame, sources: DataFrame, count: int, seed: int) -> DataFrame:
     """Put each source's documents in a pseudorandom order and find their `first_word` in it."""
-    names = sources.select(F.col("source").alias("name"), "source_index")
-    rows = sized.join(names, F.col("source").eqNullSafe(F.col("name"))).select(
+    # Inside a struct, the null source is a join key like any other.
+    name = F.struct("source").alias("name")
+    large = HotKeys.of(sources.select(name, "n_documents"), "name", count="n_documents")
+    names = broadcast_if_small(sources.select(name, "source_index"), count, SOURCE_ROW_BYTES)
+    rows = large.join(sized.select("key", "size", name), names).select(
         "key", "size", "source_index", F.xxhash64(F.lit(seed), "key").alias("turn")
     )
     sliced = in_slices(rows, ["source_index", "turn", "key"])
@@ -237,7 +241,7 @@ def _draw_shard_counts(
 
 
 def _choose_blocks(
-    shard_counts: DataFrame, sources: DataFrame, block_words: int, seed: int
+    shard_counts: DataFrame, sources: DataFrame, large: HotKeys, block_words: int, seed: int
 ) -> DataFrame:
     """Give each slot a `block` of its source, and the most `words` that it may take from it.
 
@@ -247,9 +251,9 @@ def _choose_blocks(
     turn, full = F.col("turn"), F.expr(f"source_size div {block_words}")
     shuffled = permuted(turn, full, F.xxhash64(F.lit(seed), "source", "epoch"))
     wanted = F.col("goal") - F.col("epoch") * F.col("source_size") - turn * block_words
+    slots = shard_counts.selectExpr("*", "posexplode(slots) (nth, slot)").drop("slots")
     return (
-        shard_counts.selectExpr("source_index", "shard", "earlier", "posexplode(slots) (nth, slot)")
-        .join(sources, "source_index")
+        large.join(slots, sources)
         .selectExpr("*", "(earlier + nth) div blocks as epoch", "(earlier + nth) % blocks as turn")
         .select(
             "source_index",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.columns import text_or_empty
 from reelrank.llm.frames import screen, store
+from reelrank.llm.salting import HotKeys
 from reelrank.runtime import small_frame
 from reelrank.sources.files import Folder
 
@@ -107,27 +108,28 @@ def scan_secrets(
         text_or_empty().alias("text"),
     )
     addresses = store(blobs.drop("text"))
-    pending = store(_pending(addresses, read_ledger(spark, ledger_dir), rules))
-    unseen = screen(blobs, pending, "holder").join(pending, ["holder", "blob"])
+    contents = store(_contents(addresses, read_ledger(spark, ledger_dir), rules))
+    pending = contents.where(F.size("rule_versions") > 0)
+    unseen = HotKeys.of(pending, "holder", "blob").join(screen(blobs, pending, "holder"), pending)
     _scan(unseen, rules).write.parquet(ledger_dir, mode="append")
 
     findings = store(_current_findings(read_ledger(spark, ledger_dir), rules))
-    return addresses.join(findings, "blob", "left").select(
+    located = HotKeys.of(contents, "blob").join(addresses, findings, "left")
+    return located.select(
         "location", "blob", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings")
     )
 
 
-def _pending(addresses: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The blobs that some rules have not seen, each with one `holder` to read it from."""
+def _contents(addresses: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per blob: its `count` of rows, one `holder` to read it from, and the rules still due."""
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
     wanted = F.lit([rule.version for rule in rules])
     missing = F.coalesce(F.array_except(wanted, "seen"), wanted)
     return (
         addresses.groupBy("blob")
-        .agg(F.min("holder").alias("holder"))
+        .agg(F.min("holder").alias("holder"), F.count("*").alias("count"))
         .join(seen, "blob", "left")
-        .select("blob", "holder", missing.alias("rule_versions"))
-        .where(F.size("rule_versions") > 0)
+        .select("blob", "holder", "count", missing.alias("rule_versions"))
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.columns import ascii_lower
 from reelrank.llm.frames import store
+from reelrank.llm.salting import HotKeys
 
 ALLOW, BLOCK = "allow", "block"
 ADDRESS = "://([^/?#]*)([^?#]*)"
@@ -107,19 +108,21 @@ def propagate(
 
     Every seed starts with 1, so scores do not shrink as the graph grows. In each hop a host passes
     `damping` times what it has just received to its neighbours, in equal shares. Sums are reduced
-    before their shuffle, and both sides of each join are stored so that Spark can split a hub.
+    before their shuffle, and the edges of a hub are dealt over many tasks.
     """
     forward = F.struct(F.lit(ALLOW).alias("verdict"), "host", "target")
     backward = F.expr(f"named_struct('verdict', '{BLOCK}', 'host', target, 'target', host)")
     steps, node = store(links.select(F.inline(F.array(forward, backward)))), ["verdict", "host"]
-    shares = store(steps.groupBy(*node).agg((damping / F.count("*")).alias("share")))
+    degrees = store(steps.groupBy(*node).count())
+    shares = degrees.select(*node, (damping / F.col("count")).alias("share"))
+    hubs = HotKeys.of(degrees, *node)
 
     def arrive(wave: DataFrame) -> DataFrame:
         return store(wave.join(shares, node, "left"))
 
     waves = [arrive(seeds.select(*node).distinct().withColumn("mass", F.lit(1.0)))]
     for _ in range(hops):
-        sent = steps.join(waves[-1], node).groupBy("verdict", F.col("target").alias("host"))
+        sent = hubs.join(steps, waves[-1]).groupBy("verdict", F.col("target").alias("host"))
         waves.append(arrive(sent.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))
 
     def total(verdict: str) -> Column:
@@ -158,7 +161,8 @@ def filter_urls(
         .withColumn("standing", F.coalesce("verdict", F.when(suspect, BLOCK)))
         .drop("verdict")
     )
-    return matched.join(hosts, "host", "left").select(
+    large_hosts = HotKeys.of(matched.groupBy("host").count(), "host")
+    return large_hosts.join(matched, hosts, "left").select(
         "page_id",
         "host",
         "path",

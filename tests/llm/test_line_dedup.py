@@ -42,7 +42,7 @@ def by_counting(rows, min_documents: int, min_length: int, keep_first: bool) ->
     ("settings", "filter_bytes"),
     [((2, 1, True), 1 << 20), ((5, 1, False), 1 << 20), ((3, 3, False), 1), ((4, 2, True), 1)],
 )
-def test_dropped_lines_equal_plain_counting(spark, settings, filter_bytes):
+def test_dropped_lines_equal_plain_counting(spark, salted, settings, filter_bytes):
     documents = with_clashes(texts_of(spark, corpus()))
     cleaned = remove_repeated_lines(documents, *settings, filter_bytes)
     assert cleaned.columns == [*documents.columns, "n_dropped"]

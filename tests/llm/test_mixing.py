@@ -66,10 +66,12 @@ def test_blocks_and_documents_hold_the_same_words_as_the_account(mixture):
     assert len(set(full_shards)) > 1 and all(abs(n - 100 * share) < 20 for n in full_shards)
 
 
-def test_the_mix_does_not_depend_on_partitioning(spark, mixture):
+def test_the_mix_depends_on_neither_partitioning_nor_salting(spark, mixture, salted):
     documents = frame_of(spark, SOURCED, ROWS[::-1]).repartition(5)
     again = mix_sources(documents, (5, 2, 1), 1.5, block_words=16, shard_blocks=100)
+    assert again.large_sources.parts and not mixture.large_sources.parts
     assert rows_of(again.usage()) == rows_of(mixture.usage())
+    assert rows_of(again.documents()) == rows_of(mixture.documents())
 
 
 def test_odd_rows_named_weights_and_clashing_columns(spark):

@@ -53,7 +53,7 @@ def test_edges_come_from_anchors_and_parent_domains(spark):
     ]
 
 
-def test_scores_equal_powers_of_the_link_matrix(spark):
+def test_scores_equal_powers_of_the_link_matrix(spark, salted):
     draw, size = random.Random(0), 40
     edges = {(draw.randrange(size), draw.choice([0, draw.randrange(size)])) for _ in range(150)}
     matrix = np.zeros((size, size))
@@ -71,7 +71,7 @@ def test_scores_equal_powers_of_the_link_matrix(spark):
     np.testing.assert_allclose(found.T, [scores(matrix, [1, 2]), scores(matrix.T, [0])], atol=1e-8)
 
 
-def test_a_host_that_promotes_spam_is_blocked_unless_it_is_vouched_for(spark):
+def test_a_host_that_promotes_spam_is_blocked_unless_it_is_vouched_for(spark, salted):
     pages = {
         ("http://library.org/", anchors("review.net")): "allow",
         ("http://review.net/", anchors("cheap-pills.net")): "allow",
