@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.batches import whole_groups
 from reelrank.llm.components import merge_labels
 from reelrank.llm.frames import screen, store
+from reelrank.llm.salting import HotKeys
 from reelrank.runtime import broadcast_if_small
 
 TOKENS = 64
@@ -126,7 +127,8 @@ def _split(sets: DataFrame, runs: range, settings: JoinSettings) -> Iterator[Dat
     while True:
         children = parents.select("node", F.explode(_child_paths(settings)).alias("path"))
         sizes = store(children.groupBy("path").count().where("count > 1"))
-        members = store(children.join(sizes, "path"))
+        hot_paths = HotKeys.of(sizes, "path")
+        members = store(hot_paths.join(children, sizes))
         large = members.where(F.col("count") > TASK_SETS)
         if large.isEmpty():
             yield members
@@ -141,11 +143,11 @@ def _split(sets: DataFrame, runs: range, settings: JoinSettings) -> Iterator[Dat
             .where(F.col("similarity") < DENSE_SHARE * settings.threshold)
         )
         remaining = loose.count()
-        loose = broadcast_if_small(loose, remaining, 16)
-        yield members.join(loose, "path", "left_anti")
+        loose = broadcast_if_small(loose, remaining, 24)
+        yield hot_paths.join(members, loose, "left_anti")
         if not remaining:
             return
-        parents = parents.join(loose, "path", "left_semi")
+        parents = hot_paths.join(parents, loose, "left_semi")
 
 
 def _child_paths(settings: JoinSettings) -> Column:

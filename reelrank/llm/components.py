@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.frames import store
+from reelrank.llm.salting import HotKeys
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves get no row. In each turn a node adopts its lowest neighbour as parent, moves
     up to that one's parent, and hands its other edges to the parents (Liu and Tarjan, 2019). Even
-    a chain so collapses in few turns. No node's neighbours are ever gathered in one place.
+    a chain so collapses in few turns. The edges into a large root are dealt over many tasks.
     """
     while True:
         edges = edges.where("node != other").selectExpr(
@@ -31,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         parents = store(edges.groupBy("node").agg(F.min("other").alias("root")))
         above = parents.toDF("other", "above")
-        linked = store(edges.distinct().join(above, "other", "left").join(parents, "node"))
+        hubs = HotKeys.of(edges.groupBy("other").count(), "other")
+        linked = store(hubs.join(edges.distinct(), above, "left").join(parents, "node"))
         if linked.where("other != root or above is not null").isEmpty():
             return parents
         edges = linked.selectExpr(

@@ -20,6 +20,7 @@ from reelrank.llm.chosen_path import TOKENS, JoinSettings, likely_groups, tile_s
 from reelrank.llm.columns import row_key
 from reelrank.llm.components import connected_components, merge_labels
 from reelrank.llm.frames import bound_batches, free_name, one_per_key, screen, store
+from reelrank.llm.salting import HotKeys
 from reelrank.llm.shingles import jaccard_matrix, sample_tokens, shingle_set
 
 SHINGLES_PER_BLOCK = 1_000_000
@@ -67,9 +68,11 @@ class JaccardJoin:
         rows with the same shingles, which stands for them in `pairs`.
         """
         sets = self._classified_sets()
-        firsts = store(sets.groupBy("root").agg(F.min("key.doc_id").alias("class_id")))
-        named = sets.join(firsts, "root").withColumn("copy_of", F.col("key.doc_id")).drop("key")
-        rows = self._rows.join(named, "digest")
+        lowest = F.min("key.doc_id").alias("class_id")
+        firsts = store(sets.groupBy("root").agg(lowest, F.count("*").alias("count")))
+        named = HotKeys.of(firsts, "root").join(sets, firsts)
+        named = named.selectExpr("digest", "class_id", "n_links", "key.doc_id as copy_of")
+        rows = HotKeys.of(self._sets, "digest", count="copies").join(self._rows, named)
         return rows.select("key.doc_id", "class_id", "n_links", "copy_of")
 
     def pairs(self) -> DataFrame:
@@ -154,8 +157,9 @@ def _in_blocks(groups: DataFrame, sets: DataFrame, settings: JoinSettings) -> Da
     # Blocks grow with the root of their home, so that one of middling size also makes many tiles.
     block_sets = f"least(greatest(2 * sqrt(count(*)), {MIN_BLOCK_SETS}), {settings.bucket_size})"
     load = F.expr(f"greatest(count(*) / {block_sets}, sum(size) / {SHINGLES_PER_BLOCK})")
-    homes = store(homed.groupBy("home").agg(F.ceil(load).alias("blocks")))
-    placed = store(homed.join(homes, "home"))
+    sizes = (F.ceil(load).alias("blocks"), F.count("*").alias("count"))
+    homes = store(homed.groupBy("home").agg(*sizes))
+    placed = store(HotKeys.of(homes, "home").join(homed, homes.drop("count")))
 
     nearby = F.sort_array(F.collect_set(F.struct("home", "blocks")))
     blocks_of_home = "h -> transform(sequence(0, h.blocks - 1), part -> xxhash64(h.home, part))"

@@ -52,7 +52,7 @@ def by_all_pairs(rows) -> tuple[list[tuple], list[tuple]]:
 
 
 @pytest.mark.parametrize("bucket_size", [512, 24])
-def test_classes_counts_and_pairs_equal_those_of_all_pairs(spark, monkeypatch, bucket_size):
+def test_classes_counts_and_pairs_equal_those_of_all_pairs(spark, monkeypatch, salted, bucket_size):
     monkeypatch.setattr(chosen_path, "EXPECTED_DEPTH", 1)
     monkeypatch.setattr(chosen_path, "TASK_SETS", 4 * bucket_size)
     join = JaccardJoin(texts_of(spark, corpus()), JoinSettings(bucket_size=bucket_size))
@@ -88,7 +88,7 @@ def test_more_recall_and_deeper_splits_take_more_runs():
         JoinSettings(recall=1)
 
 
-def test_components_of_long_chains_and_a_hub(spark):
+def test_components_of_long_chains_and_a_hub(spark, salted):
     shuffled = random.Random(0).sample(range(200), 200)
     edges = [*zip(shuffled, shuffled[1:]), *((n, n + 1) for n in range(1000, 1200))]
     edges += [(2999, n) for n in range(2000, 2200)] + [(7, 7), (5000, 5000)]
