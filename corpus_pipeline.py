@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and returns a DataFrame, which is written as Parquet and
-read again for the next stage. All but the last keep the columns of the documents table.
+read again for the next stage. All but the last keep the columns of the documents table, extra ones
+too, whatever their names. Every stage reads long texts whole and leaves an empty table empty.
 
 Usage: spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -26,8 +27,16 @@ MIN_LANGUAGE_SCORE = 0.65
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in a language of the corpus; label those without one."""
-    judged = fit_language_model(docs).predict(docs.select(F.struct("*").alias("row"), "text"))
+    """Keep the documents that are clearly in a language of the corpus; label those without one.
+
+    Texts that are null, empty or without a letter go, and so do those tied between two languages.
+    Repeated rows share their fate. Nulls in other columns stay. If no row has a language to learn
+    from, all texts with a letter stay.
+    """
+    model = fit_language_model(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = model.predict(docs.select(F.struct("*").alias("row"), "text"))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     # A filter would be pushed below the projection, and each text then classified twice.
@@ -35,24 +44,40 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a widely shared line only where it first occurs; documents of nothing else go."""
+    """Keep a widely shared line only where it first occurs; documents of nothing else go.
+
+    Null, empty and blank texts go too. The first occurrence is in the lowest id, null ids last, and
+    all repeats of that row keep it. Nulls in other columns stay, but `n_chars` is counted anew.
+    """
     rows = docs.select(F.struct("*").dropFields("text").alias("row"), "doc_id", "text")
     cleaned = remove_repeated_lines(rows, BOILERPLATE_DOCUMENTS).select("row.*", "text")
     return _recounted(cleaned.where(F.col("text").rlike(WORD)), docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of exact and near copies."""
+    """Keep the document with the lowest id of each class of exact and near copies.
+
+    Null, empty and blank texts form one class, as do the repeats of a row. Null ids come last, and
+    the text's hash decides between equal ids. Nulls in other columns stay.
+    """
     return JaccardJoin(docs).deduplicated()
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out the sources to their weights; a document has a row for each epoch."""
+    """Repeat and thin out the sources to their weights; a document has a row for each epoch.
+
+    Texts without a word are never taken. A null source is a source of its own. Repeated rows and
+    rows without an id are documents like any other. `n_chars` is counted anew.
+    """
     return _recounted(mix_sources(docs, **MIX).documents(), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with its sequence and offset."""
+    """The token ids of every piece of every document, with its sequence and offset.
+
+    A null or empty text is the end token alone. Repeated rows and rows without an id are packed
+    like any other. Columns besides `doc_id` and `text` are ignored.
+    """
     return pieces_of(pack_documents(docs, tokenizer_file(), PACKING))
 
 
