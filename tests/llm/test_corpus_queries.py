@@ -4,11 +4,12 @@ import zlib
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelrank.llm import queries, queries_sql
 from reelrank.sources.tables import read_table, write_table
-from tests.llm.corpus import ODD_TEXTS, with_clashes
+from tests.llm.corpus import ODD_TEXTS, WORDS, with_clashes
 from tests.support import assert_same_rows, frame_of, rows_of, sample_dir, sql_result
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -91,3 +92,44 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, documents, tmp_path):
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     write_table(frame_of(spark, DOCUMENTS, []), tmp_path, "documents")
     assert rows_of(corpus_pipeline.run(spark, tmp_path)) == []
+
+
+def odd_documents(spark, folder):
+    """The odd texts, of which only the longest has a language and a source."""
+    rows = [(n, text, *(("en", "web") if n == -6 else (None, None)), None) for n, text in ODD_TEXTS]
+    return write_table(with_clashes(frame_of(spark, DOCUMENTS, rows)), folder, "documents")
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.identify_languages, [None, -7, -7, -7, -6, -5, -4]),
+        (corpus_pipeline.remove_boilerplate, [None, -7, -7, -7, -6, -5, -4]),
+        (corpus_pipeline.remove_near_duplicates, [None, -7, -7, -6, -5, -4, -3]),
+    ],
+)
+def test_each_filtering_stage_takes_odd_rows(spark, tmp_path, stage, kept):
+    docs = odd_documents(spark, tmp_path)
+    result = write_table(stage(spark, docs, tmp_path), tmp_path, "result")
+    assert result.dtypes == docs.dtypes
+    assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == kept
+    assert set(rows_of(result, "doc_id", "text")) <= set(ODD_TEXTS)
+    assert set(rows_of(result, "key", "row", "score", "`with.dot`")) == {("mine",) * 4}
+
+
+def test_mixing_and_packing_take_odd_rows(spark, tmp_path):
+    docs = odd_documents(spark, tmp_path)
+    mixed = corpus_pipeline.mix(spark, docs, tmp_path)
+    assert mixed.dtypes == docs.dtypes
+    sizes = [len(WORDS.findall(text)) for (text,) in rows_of(mixed, "text")]
+    total = sum(len(WORDS.findall(text or "")) for _, text in ODD_TEXTS)
+    assert min(sizes) > 0 and sum(sizes) == pytest.approx(1.5 * total, abs=2)
+    firsts = corpus_pipeline.pack(spark, docs, tmp_path).where("start = 0")
+    tokens = rows_of(firsts, "doc_id", "doc_tokens")
+    assert len(tokens) == len(ODD_TEXTS) and {(-1, 1), (-2, 1), (None, 1)} <= set(tokens)
+
+
+def test_a_corpus_without_any_label_keeps_its_texts_with_letters(spark, tmp_path):
+    docs = odd_documents(spark, tmp_path).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_languages(spark, docs, tmp_path)
+    assert rows_of(kept, "doc_id", "lang") == [(n, None) for n in (None, -7, -7, -7, -6, -5, -4)]
