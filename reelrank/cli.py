@@ -52,6 +52,7 @@ JOBS = (
     retrieval.evaluate_retrieval,
     ranking.prepare_ranking_data,
     ranking.train_ranker,
+    ranking.continue_ranker_training,
     ranking.evaluate_ranker,
     ranking.build_scoring_dataset,
     ranking.evaluate_end_to_end,
@@ -103,8 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name)
             elif is_dataclass(parameter.default):
                 group = command.add_argument_group(parameter.name)
-                for field in fields(parameter.default):
-                    _add_option(group, field.name, field.type, field.default)
+                for field in fields(settings := parameter.default):
+                    _add_option(group, field.name, field.type, getattr(settings, field.name))
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser

@@ -88,14 +88,22 @@ def heldout_candidates(candidates: DataFrame, timeline: TimeSplit, split: str) -
     return with_pair_facts(candidates, facts).fillna({"label": 0.0, "seen": False})
 
 
-def label_summary(labelled: DataFrame) -> DataFrame:
-    """Per split: rows, users, the sum of the grades and the rows that have a rating."""
-    return labelled.groupBy("split").agg(
+def label_totals() -> list[Column]:
+    """Of one split's whole lists: rows, users, the sum of the grades and the rows with a rating.
+
+    Each list has one first row, so all four are plain sums and can be observed during a write.
+    """
+    return [
         F.expr("count(*) as row_count"),
-        F.expr("count(distinct user_id) as user_count"),
+        F.expr("count_if(retrieval_rank = 1) as user_count"),
         F.expr("sum(label) as graded_label_sum"),
         F.expr("count(rating) as observed_rows"),
-    )
+    ]
+
+
+def label_summary(labelled: DataFrame) -> DataFrame:
+    """The `label_totals` of each split that has rows."""
+    return labelled.groupBy("split").agg(*label_totals())
 
 
 def query_groups(labelled: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.functions.batches import best_columns, to_matrix, unit_rows
 from reelrank.functions.vectors import match_score
@@ -201,6 +202,14 @@ def top_candidates(
     return matches.select(*PAIR, score, "retrieval_rank")
 
 
+def without_other_users(lists: DataFrame, embeddings: Embeddings, users: DataFrame) -> DataFrame:
+    """Spare a later join the `lists` of all but `users`, provided that this takes no shuffle."""
+    if not fits_broadcast(embeddings.census.users, 16):
+        return lists
+    wanted = searching_users(embeddings, 1, users).select("user_id")
+    return lists.join(F.broadcast(wanted), "user_id", "semi")
+
+
 def truncate(candidates: DataFrame, depth: int) -> DataFrame:
     """The candidates ranked `depth` or better."""
     return candidates.where(f"retrieval_rank <= {depth}")

@@ -12,7 +12,7 @@ from reelrank.operators.retrieval import list_tasks, top_candidates
 from reelrank.operators.split import TimeSplit, complete_ratings
 from reelrank.plans import ranker_release, ranking, retrieval
 from reelrank.runtime import concurrently
-from reelrank.schema import CANDIDATE_DEPTH, PAIR, PROFILE, SCALAR_FEATURES, TABLES
+from reelrank.schema import CANDIDATE_DEPTH, PAIR, PROFILE, SCALAR_FEATURES, SPLITS, TABLES
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.files import scratch_folder
 from reelrank.sources.tables import read_table
@@ -126,22 +126,30 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.recommend(spark, data_dir, data_dir, data_dir, scratch_folder(spark))
 
 
-def _train(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+def _stored_rows(spark: SparkSession, data_dir: str, *splits: str) -> str:
     folder = scratch_folder(spark)
-    ranking.prepare_ranking_data(spark, data_dir, data_dir, folder)
-    return folder, ranking.train_ranker(spark, folder, folder)
+    ranking.prepare_ranking_data(spark, data_dir, data_dir, folder, splits=splits)
+    return folder
 
 
 def train_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows, scored by a newly trained, saved and reloaded ranker."""
-    folder, _ = _train(spark, data_dir)
+    folder = _stored_rows(spark, data_dir, *SPLITS)
+    ranking.train_ranker(spark, folder, folder)
     scored = load_ranker(spark, folder).score(ranking.read_ranking_rows(spark, folder, "test"))
     return scored.select(*PAIR, "label", "candidate_score", "ranker_score")
 
 
 def ranker_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and validation NDCG after each tree of a new training, and which length is kept."""
-    return _train(spark, data_dir)[1]
+    folder = _stored_rows(spark, data_dir, "train", "val")
+    return ranking.train_ranker(spark, folder, folder)
+
+
+def continue_ranker_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trees of the ranker in service and those boosted on top, with the NDCGs after each."""
+    folder = _stored_rows(spark, data_dir, "train", "val")
+    return ranking.continue_ranker_training(spark, folder, folder, start_dir=data_dir)
 
 
 def release_ranker(spark: SparkSession, data_dir: str) -> DataFrame:

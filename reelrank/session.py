@@ -12,6 +12,8 @@ SETTINGS = {
     # The JVM never compiles longer methods, so Spark is faster splitting such a stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Trust the order within the buckets of ranking rows, rather than sort them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

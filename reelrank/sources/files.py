@@ -21,6 +21,10 @@ class Folder:
     def _entry(self, name: str = ""):
         return self._path_type(f"{self.path}/{name}")
 
+    def url(self) -> str:
+        """The folder's full address, which depends on no working directory."""
+        return self._system.makeQualified(self._entry()).toString()
+
     def has(self, name: str = "") -> bool:
         """Whether the entry `name`, or without one the folder itself, exists."""
         return self._system.exists(self._entry(name))

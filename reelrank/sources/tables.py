@@ -26,6 +26,10 @@ def write_table(
     `plain` names columns with too many values to be worth the time of dictionary encoding.
     """
     path = table_path(folder, name)
-    options = {f"parquet.enable.dictionary#{column}": "false" for column in plain}
-    frame.write.options(**options).parquet(path, mode="overwrite", partitionBy=by)
+    frame.write.options(**parquet_options(plain)).parquet(path, mode="overwrite", partitionBy=by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def parquet_options(plain: Sequence[str]) -> dict[str, str]:
+    """The writer's options that leave the `plain` columns without a dictionary."""
+    return {f"parquet.enable.dictionary#{column}": "false" for column in plain}

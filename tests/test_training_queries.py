@@ -23,7 +23,9 @@ def assert_has_rows(answer, columns: list[str], data_dir: str, source: str) -> N
 def test_both_stages_give_good_final_lists(answer, planted_dir):
     lists = answer.to_pandas()
     assert set(lists.groupby(["stage", "user_id"]).size()) == {10}
-    assert ndcg_at_10(lists[lists.stage == "reranked"], "list_rank", planted_dir) > 0.4
+    stages = (lists[lists.stage == stage] for stage in ("reranked", "retrieval"))
+    reranked, retrieved = (ndcg_at_10(own, "list_rank", planted_dir) for own in stages)
+    assert reranked > max(retrieved, 0.4)
 
 
 @trained("release_ranker")
@@ -83,3 +85,28 @@ def test_boosting_ends_fifty_trees_after_a_peak(answer):
     assert history.index[history.is_best].tolist() == peaks[:1]
     assert history.train_ndcg_at_10[peaks[0]] > history.train_ndcg_at_10[0]
     assert history.val_ndcg_at_10[peaks[0]] > history.val_ndcg_at_10[0]
+
+
+@pytest.mark.query("continue_ranker_training", "small_sample_dir")
+def test_the_ranker_in_service_gains_best_first_trees_until_fifty_after_their_peak(answer):
+    trees = answer.sort_by("tree_no").to_pandas().set_index("tree_no")
+    new = trees[trees.is_new]
+    peak = min(new[f"val_ndcg_at_{k}"].idxmax() for k in (10, 20))
+    assert new.index.tolist() == list(range(121, min(peak + 50, 500) + 1))
+    assert trees.index[trees.is_best].tolist() == [trees.val_ndcg_at_10.idxmax()]
+    assert new.train_ndcg_at_10.iloc[-1] > trees.train_ndcg_at_10[120]
+    for tree in new.itertuples():
+        for parent, children in enumerate(zip(tree.left_child, tree.right_child)):
+            for child in (child for child in children if child > 0):
+                assert (tree.split_gain[parent + 1 : child] >= tree.split_gain[child]).all()
+
+
+@trained("tune_two_tower")
+def test_the_best_of_two_rates_and_two_widths_is_chosen(answer):
+    rows = answer.to_pandas().sort_values(EXAMPLE)
+    trials = rows.groupby(["vector_width", "learning_rate"])
+    merits = {trial: pairwise_auc(own.label, own.score) for trial, own in trials}
+    assert list(merits) == [(32, 0.001), (32, 0.003), (64, 0.001), (64, 0.003)]
+    assert trials.val_auc.max().to_dict() == pytest.approx(merits)
+    assert [trial for trial, own in trials if own.chosen.any()] == [max(merits, key=merits.get)]
+    assert len({tuple(own.score) for _, own in trials}) == 4
