@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.plans import (
     delivery,
     ingest,
+    previews,
     ranker_release,
     ranking,
     retrieval,
@@ -57,6 +58,8 @@ JOBS = (
     ranking.build_scoring_dataset,
     ranking.evaluate_end_to_end,
     ranking.recommend,
+    previews.preview_tower_switch,
+    previews.compare_label_rules,
     ranker_release.publish_ranker,
     ranker_release.promote_rankers,
     ranker_release.release_ranker,

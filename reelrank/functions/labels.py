@@ -1,23 +1,47 @@
 """What a star rating means to each model."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Three stars are neutral: more is a like, fewer a dislike.
-NEUTRAL_RATING = 3
-IS_LIKE = f"rating > {NEUTRAL_RATING}"
-IS_LABELLED = f"rating <> {NEUTRAL_RATING}"
-
 TOP_GRADE = 3
+# A rating this low is a rejection under any rules.
+IS_REJECTION = "rating <= 2"
+
+
+@dataclass(frozen=True)
+class LabelRules:
+    """Which ratings are likes, which say nothing, and how much a candidate counts in training.
+
+    A rating from `like_threshold` on is a like. Retrieval and evaluation drop the `neutral_rating`
+    and take all others for dislikes. A ranking row weighs `observed_weight` if the user rated the
+    movie, else `unobserved_weight`. The ranker's grades do not depend on these rules.
+    """
+
+    like_threshold: int = 4
+    neutral_rating: int = 3
+    observed_weight: float = 1.0
+    unobserved_weight: float = 0.3
+
+    def __post_init__(self):
+        if self.neutral_rating >= self.like_threshold:
+            raise ValueError("The neutral rating must lie below the like threshold.")
+        if not (self.observed_weight >= 0 and self.unobserved_weight >= 0):
+            raise ValueError("Sample weights must be at least 0.")
+
+    def is_like(self, rating: str = "rating") -> str:
+        """SQL for whether `rating` is a like."""
+        return f"{rating} >= {self.like_threshold}"
 
-# How much a candidate counts in training, by whether the user rated it.
-RATED_WEIGHT = 1.0
-UNRATED_WEIGHT = 0.3
+    def is_labelled(self) -> str:
+        """SQL for whether `rating` is a like or a dislike."""
+        return f"rating <> {self.neutral_rating}"
 
 
-def binary_label() -> Column:
+def binary_label(rules: LabelRules = LabelRules()) -> Column:
     """1 for a like, 0 for a dislike, null for a neutral or missing `rating`."""
-    return F.expr(f"if({IS_LABELLED}, int({IS_LIKE}), null)")
+    return F.expr(f"if({rules.is_labelled()}, int({rules.is_like()}), null)")
 
 
 def relevance_grade() -> Column:
@@ -36,6 +60,6 @@ def label_source() -> Column:
     )
 
 
-def sample_weight() -> Column:
+def sample_weight(rules: LabelRules = LabelRules()) -> Column:
     """A missing `rating` is weaker evidence than a given one, so its row weighs less."""
-    return F.expr(f"if(rating is null, {UNRATED_WEIGHT}d, {RATED_WEIGHT}d)")
+    return F.expr(f"if(rating is null, {rules.unobserved_weight}d, {rules.observed_weight}d)")

@@ -153,13 +153,19 @@ class Towers:
             self.width,
         )
 
-    def score_pairs(self, pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-        """The `score` of each distinct pair, also with ids that `users` or `movies` lack."""
+    def embeddings_for(self, pairs: DataFrame, users: DataFrame, movies: DataFrame) -> Embeddings:
+        """The vectors of all ids in `pairs`, also of those that `users` or `movies` lack."""
         user_ids, movie_ids = (pairs.select(key).distinct() for key in PAIR)
         profiles = user_ids.join(users.select("user_id", *PROFILE), "user_id", "left")
         genres = movie_ids.join(movie_genres(movies), "movie_id", "left").fillna(NO_GENRE)
-        vectors = Embeddings(self.embed_users(profiles), self.embed_movies(genres), self.width)
-        return vectors.score(rated_pairs(pairs))
+        return Embeddings(self.embed_users(profiles), self.embed_movies(genres), self.width)
+
+    def score_pairs(
+        self, pairs: DataFrame, users: DataFrame, movies: DataFrame, with_vectors: bool = False
+    ) -> DataFrame:
+        """The `score` of each distinct pair of any ids, and if asked both of its vectors."""
+        vectors = self.embeddings_for(pairs, users, movies)
+        return (vectors.score_with_vectors if with_vectors else vectors.score)(rated_pairs(pairs))
 
     def score(self, examples: DataFrame, name: str = "score", how: str = "left") -> DataFrame:
         """Add the score to rows that carry both towers' inputs; none is ever dropped.

@@ -4,6 +4,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import checked_vector, crossed, dot, match_score, unpacked
 from reelrank.operators.skew import join_lookup
@@ -55,6 +56,15 @@ class Embeddings:
         """Add each pair's score. Without both vectors it is dropped, or null if `how` is `left`."""
         return self._join(pairs, how).select(*pairs.columns, match_score("dot").alias(name))
 
+    def score_with_vectors(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that have both vectors, with `score`, `user_vector` and `movie_vector`."""
+        arrays = (
+            F.array(*numbered_columns(name, self.width)).cast("array<double>").alias(name)
+            for name in ("user_vector", "movie_vector")
+        )
+        score = match_score("dot").alias("score")
+        return self._join(pairs, "inner").select(*pairs.columns, score, *arrays)
+
     def cross_features(self, pairs: DataFrame) -> DataFrame:
         """The score, both vectors, their product and their absolute difference, per pair."""
         names = ("user_vector", "movie_vector", "vector_product", "vector_abs_diff")

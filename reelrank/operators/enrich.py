@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.clock import day_of_week, hour_of_day
 from reelrank.functions.genres import genre_flag_list, genre_text, genre_tokens
-from reelrank.functions.labels import binary_label
+from reelrank.functions.labels import LabelRules, binary_label
 from reelrank.functions.numeric import age_band
 from reelrank.functions.parsing import year_of
 from reelrank.operators.skew import join_lookup
@@ -63,7 +63,11 @@ def enrich_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> D
 
 
 def build_examples(
-    labelled: DataFrame, users: DataFrame, movies: DataFrame, like: DataFrame | None = None
+    labelled: DataFrame,
+    users: DataFrame,
+    movies: DataFrame,
+    like: DataFrame | None = None,
+    rules: LabelRules = LabelRules(),
 ) -> DataFrame:
     """Turn likes and dislikes, in a table or a stream, into examples; a `split` column stays.
 
@@ -75,6 +79,6 @@ def build_examples(
         labelled.transform(join_lookup, users.select("user_id", *PROFILE), "user_id", like=like)
         .transform(join_lookup, movie_genres(movies), "movie_id", like=like or labelled)
         .fillna({"genres": NO_GENRE})
-        .withColumn("label", binary_label())
+        .withColumn("label", binary_label(rules))
         .selectExpr(*kept, *EXAMPLE_COLUMNS)
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.labels import IS_LIKE
+from reelrank.functions.labels import LabelRules
 from reelrank.operators.classification import auc
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.labelling import heldout_candidates, label_candidates
@@ -36,13 +36,17 @@ class Holdout:
     """One split of the likes and dislikes as ground truth, and the history that precedes it."""
 
     def __init__(
-        self, ratings: DataFrame, split: str = "test", shares: SplitShares = SplitShares()
+        self,
+        ratings: DataFrame,
+        split: str = "test",
+        shares: SplitShares = SplitShares(),
+        rules: LabelRules = LabelRules(),
     ):
         check_split_name(split)
         self.split = split
-        self.timeline = TimeSplit(labelled_ratings(ratings), shares)
+        self.timeline = TimeSplit(labelled_ratings(ratings, rules), shares, rules)
         self.history = self.timeline.history(split)
-        self.likes = self.timeline.target(split).where(IS_LIKE)
+        self.likes = self.timeline.target(split).where(rules.is_like())
         self.positives = self.likes.select(*PAIR).distinct()
         self.users = positive_counts(self.positives)
 
@@ -71,7 +75,7 @@ class Holdout:
         times = request_times(self.timeline, [self.split]).select("user_id", "request_time")
         features, requests = concurrently(
             movies.sparkSession,
-            lambda: FeatureTables.of(self.history, movies, embeddings),
+            lambda: FeatureTables.of(self.history, movies, embeddings, self.timeline.rules),
             lambda: pin(times),
         )
         return features.with_user_columns(requests)
@@ -93,7 +97,7 @@ def graded_rows(
     depth: int = CANDIDATE_DEPTH,
 ) -> DataFrame:
     """One split's ranking rows in compact form, partitioned by user, without storing them."""
-    features = FeatureTables.of(timeline.history(split), movies, embeddings)
+    features = FeatureTables.of(timeline.history(split), movies, embeddings, timeline.rules)
     candidates = top_candidates(embeddings, depth, for_users=timeline.target(split))
     labelled = label_candidates(candidates, timeline, split, list_partitions(embeddings, depth))
     return features.attach(labelled, "event_time")

@@ -9,15 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.labels import IS_LABELLED, IS_LIKE
+from reelrank.functions.labels import IS_REJECTION, LabelRules
 from reelrank.operators.ordering import SLICE, first_per_group, in_slices, with_running
 from reelrank.operators.skew import hot_keys
 from reelrank.runtime import concurrently
 from reelrank.schema import MOVIE_HISTORY_FEATURES, TABLES, TIME_ORDER, USER_HISTORY_FEATURES
 
-# What each rating adds to an entity's totals.
-TOTALS = {"row_count": "1", "rating_sum": "rating", "like_count": f"int({IS_LIKE})"}
-
 
 class Priors(NamedTuple):
     """Stand-ins for the statistics of an entity without earlier rows.
@@ -31,18 +28,18 @@ class Priors(NamedTuple):
     like_rate_labelled: float | None = None
 
     @classmethod
-    def of(cls, history: DataFrame) -> "Priors":
+    def of(cls, history: DataFrame, rules: LabelRules = LabelRules()) -> "Priors":
         """The priors of a history; a mean or rate over no rows is 0."""
-        found = global_priors(history).first()
+        found = global_priors(history, rules).first()
         return cls(*(found[name] or 0.0 for name in cls._fields))
 
 
-def global_priors(history: DataFrame) -> DataFrame:
-    """One row: the mean rating, and likes as a share of all rows and of the non-neutral ones."""
+def global_priors(history: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
+    """One row: the mean rating, and likes as a share of all rows and of likes and rejections."""
     return history.selectExpr(
         "count(*) as row_count",
-        f"count_if({IS_LIKE}) as like_count",
-        f"count_if({IS_LABELLED}) as labelled_count",
+        f"count_if({rules.is_like()}) as like_count",
+        f"count_if({rules.is_like()} or {IS_REJECTION}) as labelled_count",
         "avg(rating) as mean_rating",
     ).selectExpr(
         "*",
@@ -74,7 +71,7 @@ def _seconds_between(earlier: str, later: str) -> str:
     return f"coalesce(try_subtract({later}, {earlier}), double({later}) - {earlier})"
 
 
-def historical_features(history: DataFrame) -> DataFrame:
+def historical_features(history: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
     """Give every rating its user's and its movie's statistics over the rows before it.
 
     The log is shuffled once by user and once by movie. Only the rows of hot users and movies are
@@ -84,7 +81,7 @@ def historical_features(history: DataFrame) -> DataFrame:
         history.sparkSession,
         lambda: hot_keys(history, "user_id"),
         lambda: hot_keys(history, "movie_id"),
-        lambda: Priors.of(history),
+        lambda: Priors.of(history, rules),
     )
     is_hot = {"user": F.col("user_id").isin(hot_users), "movie": F.col("movie_id").isin(hot_movies)}
     any_hot = is_hot["user"] | is_hot["movie"]
@@ -95,11 +92,11 @@ def historical_features(history: DataFrame) -> DataFrame:
     rows = history.where(~any_hot).withColumn(SLICE, F.lit(0)).unionByName(sliced)
     rows = rows.withColumnRenamed(SLICE, "_period")
 
-    order, features = [*TIME_ORDER, "_period"], {}
+    order, features, addends = [*TIME_ORDER, "_period"], {}, _addends(rules)
     gap = _seconds_between("_previous_time", "rated_at")
     for entity, hot in is_hot.items():
-        earlier = {name: f"_{entity}_{name}" for name in TOTALS}
-        running = {earlier[name]: ("sum", value) for name, value in TOTALS.items()}
+        earlier = {name: f"_{entity}_{name}" for name in addends}
+        running = {earlier[name]: ("sum", value) for name, value in addends.items()}
         if entity == "user":
             running["_previous_time"] = ("max", "rated_at")
         rows = rows.withColumn(SLICE, F.when(hot, F.col("_period")).otherwise(0))
@@ -110,17 +107,22 @@ def historical_features(history: DataFrame) -> DataFrame:
     return rows.withColumns(features).selectExpr(*TABLES["ratings"], *features)
 
 
-def _totals() -> list[Column]:
-    return [F.expr(f"sum({value}) as {name}") for name, value in TOTALS.items()]
+def _addends(rules: LabelRules) -> dict[str, str]:
+    """SQL for what each rating adds to an entity's totals."""
+    return {"row_count": "1", "rating_sum": "rating", "like_count": f"int({rules.is_like()})"}
+
+
+def _totals(rules: LabelRules) -> list[Column]:
+    return [F.expr(f"sum({value}) as {name}") for name, value in _addends(rules).items()]
 
 
-def movie_summaries(history: DataFrame) -> DataFrame:
+def movie_summaries(history: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
     """Each movie's totals and its `last` row."""
     last = F.expr("max(struct(rated_at, user_id, rating)) as last")
-    return history.groupBy("movie_id").agg(*_totals(), last)
+    return history.groupBy("movie_id").agg(*_totals(rules), last)
 
 
-def user_summaries(history: DataFrame) -> DataFrame:
+def user_summaries(history: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
     """Each user's totals, their `last` row and the `previous_time` before it.
 
     Each task passes on only its totals and its two latest rows per user.
@@ -134,7 +136,7 @@ def user_summaries(history: DataFrame) -> DataFrame:
             F.expr("max(if(recency = 2, rated_at, null)) as previous_time"),
         )
     )
-    return history.groupBy("user_id").agg(*_totals()).join(latest, "user_id")
+    return history.groupBy("user_id").agg(*_totals(rules)).join(latest, "user_id")
 
 
 def merge_summaries(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -148,7 +150,9 @@ def merge_summaries(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return one.unionByName(other).groupBy(key).agg(*aggregates)
 
 
-def snapshot(summaries: DataFrame, entity: str, priors: Priors) -> DataFrame:
+def snapshot(
+    summaries: DataFrame, entity: str, priors: Priors, rules: LabelRules = LabelRules()
+) -> DataFrame:
     """Add the history features of a `user` or `movie` to its summary.
 
     Rows whose summary is null, as an outer join leaves them, are entities without history.
@@ -156,7 +160,7 @@ def snapshot(summaries: DataFrame, entity: str, priors: Priors) -> DataFrame:
     earlier = {
         "row_count": "(row_count - 1)",
         "rating_sum": "(rating_sum - last.rating)",
-        "like_count": f"(like_count - int(last.{IS_LIKE}))",
+        "like_count": f"(like_count - int({rules.is_like('last.rating')}))",
     }
     gap = _seconds_between("previous_time", "last.rated_at")
     return summaries.withColumns(_features(entity, earlier, gap, priors))

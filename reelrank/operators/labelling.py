@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.labels import IS_LIKE, label_source, relevance_grade, sample_weight
+from reelrank.functions.labels import label_source, relevance_grade, sample_weight
 from reelrank.operators.ordering import in_slices, with_running
 from reelrank.operators.split import TimeSplit, request_times
 from reelrank.runtime import pin, shuffle_partitions, spread
@@ -71,14 +71,15 @@ def label_candidates(
             F.coalesce(in_split("rated_at"), "request_time").alias("event_time"),
             relevance_grade().alias("label"),
             label_source().alias("label_source"),
-            sample_weight().alias("sample_weight"),
+            sample_weight(timeline.rules).alias("sample_weight"),
         )
     )
 
 
 def heldout_candidates(candidates: DataFrame, timeline: TimeSplit, split: str) -> DataFrame:
     """Add a `label` of 1 for a like in `split`, and `seen` for pairs in that split's history."""
-    liked = timeline.target(split).where(IS_LIKE).selectExpr(*PAIR, "1d as label", "false as seen")
+    likes = timeline.target(split).where(timeline.rules.is_like())
+    liked = likes.selectExpr(*PAIR, "1d as label", "false as seen")
     past = timeline.history(split).selectExpr(*PAIR, "0d as label", "true as seen")
     facts = (
         liked.union(past)

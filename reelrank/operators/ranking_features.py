@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.batches import to_matrix
 from reelrank.functions.clock import day_of_week, hour_of_day
 from reelrank.functions.genres import GENRE_BITS, genre_mask, genre_text
+from reelrank.functions.labels import LabelRules
 from reelrank.functions.numeric import finite_or_zero
 from reelrank.functions.vectors import crossed, elements
 from reelrank.operators.embeddings import Embeddings
@@ -49,32 +50,38 @@ class FeatureTables:
     movie_bytes: int
 
     @classmethod
-    def of(cls, history: DataFrame, movies: DataFrame, embeddings: Embeddings) -> "FeatureTables":
-        """Reduce `history` to one pinned row per entity."""
+    def of(
+        cls,
+        history: DataFrame,
+        movies: DataFrame,
+        embeddings: Embeddings,
+        rules: LabelRules = LabelRules(),
+    ) -> "FeatureTables":
+        """Reduce `history` to one pinned row per entity, with likes as `rules` define them."""
         if embeddings.width != VECTOR_WIDTH:
             raise ValueError(f"Ranking needs vectors of width {VECTOR_WIDTH}.")
 
         def user_side() -> DataFrame:
-            tastes = liked_genres(history, movies).drop("like_count")
-            summarised = embeddings.users.join(user_summaries(history), "user_id", "left")
+            tastes = liked_genres(history, movies, rules=rules).drop("like_count")
+            summarised = embeddings.users.join(user_summaries(history, rules), "user_id", "left")
             return pin(summarised.join(tastes, "user_id", "left"))
 
         def movie_side() -> DataFrame:
             catalog = with_release_year(movies).select(
                 "movie_id", "release_year", genre_mask().alias("genre_mask")
             )
-            summarised = embeddings.movies.join(movie_summaries(history), "movie_id", "left")
+            summarised = embeddings.movies.join(movie_summaries(history, rules), "movie_id", "left")
             # All other features are finite by construction; these lack for uncatalogued movies.
             return pin(sanitize(summarised.join(catalog, "movie_id", "left"), catalog.columns[1:]))
 
         user_rows, movie_rows, priors = concurrently(
-            history.sparkSession, user_side, movie_side, lambda: Priors.of(history)
+            history.sparkSession, user_side, movie_side, lambda: Priors.of(history, rules)
         )
         return cls(
-            snapshot(user_rows, "user", priors).selectExpr(
+            snapshot(user_rows, "user", priors, rules).selectExpr(
                 "user_id", *USER_HISTORY_FEATURES, "genre_counts", "genre_total", "user_vector"
             ),
-            snapshot(movie_rows, "movie", priors).selectExpr(
+            snapshot(movie_rows, "movie", priors, rules).selectExpr(
                 "movie_id", *MOVIE_HISTORY_FEATURES, "release_year", "genre_mask", "movie_vector"
             ),
             embeddings.census.users * USER_ROW_BYTES,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.clock import DAY
-from reelrank.functions.labels import IS_LABELLED, IS_LIKE
+from reelrank.functions.labels import LabelRules
 from reelrank.operators.ordering import Place, SortedRows
 from reelrank.runtime import concurrently
 from reelrank.schema import PAIR, SPLITS, TABLES, TIME_ORDER
@@ -37,9 +37,9 @@ def complete_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(" and ".join(f"{column} is not null" for column in TIME_ORDER))
 
 
-def labelled_ratings(ratings: DataFrame) -> DataFrame:
+def labelled_ratings(ratings: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
     """The complete rows that are likes or dislikes. Retrieval and evaluation use these."""
-    return complete_ratings(ratings).where(IS_LABELLED)
+    return complete_ratings(ratings).where(rules.is_labelled())
 
 
 def check_split_name(split: str) -> None:
@@ -57,9 +57,16 @@ class TimeSplit:
 
     Only the two rows at the cuts are looked up. Every other row finds its split by comparing
     itself with them, so splitting needs no shuffle and reading one split is a time-range scan.
+    `rules` say what the ratings mean to whatever is built from the splits.
     """
 
-    def __init__(self, ratings: DataFrame, shares: SplitShares = SplitShares()):
+    def __init__(
+        self,
+        ratings: DataFrame,
+        shares: SplitShares = SplitShares(),
+        rules: LabelRules = LabelRules(),
+    ):
+        self.rules = rules
         order = SortedRows(ratings, TIME_ORDER, unit=DAY)
         train_rows = int(order.count * shares.train_share)
         val_rows = int(order.count * shares.val_share)
@@ -96,7 +103,7 @@ class TimeSplit:
             F.expr("count(*) as row_count"),
             F.expr("min(rated_at) as first_time"),
             F.expr("max(rated_at) as last_time"),
-            F.expr(f"avg(int({IS_LIKE})) as like_rate"),
+            F.expr(f"avg(int({self.rules.is_like()})) as like_rate"),
         )
         share = "row_count / sum(row_count) over () as row_share"
         return totals.selectExpr("split", "row_count", share, *totals.columns[2:])
@@ -142,7 +149,9 @@ def _number_divided_copies(ratings: DataFrame, cuts: Sequence[Place]) -> DataFra
     return rows
 
 
-def population_overlap(ratings: DataFrame, shares: SplitShares = SplitShares()) -> DataFrame:
+def population_overlap(
+    ratings: DataFrame, shares: SplitShares = SplitShares(), rules: LabelRules = LabelRules()
+) -> DataFrame:
     """Count labelled ratings by their split for ranking and their split for evaluation.
 
     The two differ near the cuts, because only evaluation drops neutral ratings before cutting.
@@ -150,23 +159,24 @@ def population_overlap(ratings: DataFrame, shares: SplitShares = SplitShares())
     ranking, evaluation = concurrently(
         ratings.sparkSession,
         lambda: TimeSplit(complete_ratings(ratings), shares).cuts,
-        lambda: TimeSplit(labelled_ratings(ratings), shares).cuts,
+        lambda: TimeSplit(labelled_ratings(ratings, rules), shares).cuts,
     )
     return (
         _number_divided_copies(complete_ratings(ratings), ranking + evaluation)
-        .where(IS_LABELLED)
+        .where(rules.is_labelled())
         .groupBy(
             _split_name(ranking).alias("ranking_split"),
             _split_name(evaluation).alias("evaluation_split"),
         )
-        .agg(F.expr("count(*) as row_count"), F.expr(f"count_if({IS_LIKE}) as like_count"))
+        .agg(F.expr("count(*) as row_count"), F.expr(f"count_if({rules.is_like()}) as like_count"))
     )
 
 
 def heldout_positives(timeline: TimeSplit) -> DataFrame:
     """The liked pairs of val and test, marked if the pair occurs in that split's history."""
+    is_like = timeline.rules.is_like()
     facts = ", ".join(
-        f"""struct('{split}' as split, bool_or(split = '{split}' and {IS_LIKE}) as liked,
+        f"""struct('{split}' as split, bool_or(split = '{split}' and {is_like}) as liked,
                    bool_or({_in_history_of(split)}) as seen_in_history)"""
         for split in ("val", "test")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.genres import GENRE_BITS, genre_mask
-from reelrank.functions.labels import IS_LIKE
+from reelrank.functions.labels import LabelRules
 from reelrank.functions.vectors import elements
 from reelrank.operators.skew import join_lookup
 from reelrank.runtime import as_lookup
@@ -15,7 +15,12 @@ def _masks(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", genre_mask().alias("genre_mask"))
 
 
-def liked_genres(history: DataFrame, movies: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def liked_genres(
+    history: DataFrame,
+    movies: DataFrame,
+    like: DataFrame | None = None,
+    rules: LabelRules = LabelRules(),
+) -> DataFrame:
     """Per user with a like: `like_count`, `genre_counts` in flag order and their `genre_total`.
 
     `history` may be a stream, with hot movies as in the table `like`. A movie without flags, or not
@@ -23,7 +28,7 @@ def liked_genres(history: DataFrame, movies: DataFrame, like: DataFrame | None =
     """
     counts = [f"coalesce(sum({bit}), 0)" for bit in GENRE_BITS]
     return (
-        join_lookup(history.where(IS_LIKE), _masks(movies), "movie_id", like=like)
+        join_lookup(history.where(rules.is_like()), _masks(movies), "movie_id", like=like)
         .groupBy("user_id")
         .agg(
             F.expr("count(*) as like_count"),

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.functions.labels import LabelRules
 from reelrank.models.encoder import Encoder, approximate_age_boundaries
 from reelrank.operators.enrich import build_examples
 from reelrank.operators.split import SplitShares, TimeSplit, labelled_ratings
@@ -35,7 +36,11 @@ def read_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_retrieval_data(
-    spark: SparkSession, input_dir: str, output_dir: str, shares: SplitShares = SplitShares()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    shares: SplitShares = SplitShares(),
+    rules: LabelRules = LabelRules(),
 ) -> DataFrame:
     """Label and enrich the likes and dislikes, split them by time and write each split as CSV.
 
@@ -43,9 +48,10 @@ def prepare_retrieval_data(
     rows, share, time range and like rate.
     """
     data = Dataset(spark, input_dir)
-    timeline = TimeSplit(labelled_ratings(data.ratings), shares)
+    timeline = TimeSplit(labelled_ratings(data.ratings, rules), shares, rules)
     summary = timeline.verify()
-    write_split_files(build_examples(spread(timeline.rows), data.users, data.movies), output_dir)
+    examples = build_examples(spread(timeline.rows), data.users, data.movies, rules=rules)
+    write_split_files(examples, output_dir)
     Folder(spark, output_dir).write_json("split_summary.json", summary)
     log.info("Prepared examples: %s", summary)
     return read_split_files(spark, output_dir)

@@ -4,47 +4,52 @@ from reelrank.queries.deliveries_sql import INGEST_RATINGS
 from reelrank.queries.preparation_sql import COMPLETE_RATINGS, MOVIE_FEATURES
 from reelrank.schema import GENRES
 
-# Needs a `past`: ratings, each with the `split` whose history it belongs to.
-HISTORY_VIEWS = f"""
-priors as (
-    select split, avg(rating) as mean_rating, avg((rating >= 4)::int) as first_rate,
-           avg((rating >= 4)::int) filter (rating <> 3) as unseen_rate
-    from past group by split),
-running as materialized (
-    select split, place, user_id, movie_id, rating, rated_at,
-           coalesce(avg(rating) over u, mean_rating) as user_avg_rating_before,
-           count(*) over u as user_rating_count_before,
-           coalesce(avg((rating >= 4)::int) over u, first_rate) as user_like_rate_before,
-           coalesce(ln(1 + rated_at - max(rated_at) over u), 0) as user_activity_gap_log,
-           coalesce(avg(rating) over m, mean_rating) as movie_avg_rating_before,
-           count(*) over m as movie_rating_count_before,
-           coalesce(avg((rating >= 4)::int) over m, first_rate) as movie_like_rate_before,
-           ln(1 + count(*) over m) as movie_popularity_before
-    from (select *, row_number() over (order by rated_at, user_id, movie_id, rating) as place
-          from past) join priors using (split)
-    window u as (partition by split, user_id order by place
-                 rows between unbounded preceding and 1 preceding),
-           m as (partition by split, movie_id order by place
-                 rows between unbounded preceding and 1 preceding)),
-user_last as (
-    select split, columns('^user_') from running
-    qualify place = max(place) over (partition by split, user_id)),
-movie_last as (
-    select split, columns('^movie_') from running
-    qualify place = max(place) over (partition by split, movie_id)),
-catalog as materialized ({MOVIE_FEATURES}),
-genre_likes as (
-    select split, user_id, genre_no, count(*) filter (genre_flags[genre_no] = 1) as like_count,
-           coalesce(like_count / nullif(sum(like_count) over (partition by split, user_id), 0), 0)
-               as preference
-    from (select *, unnest(range(1, 20)) as genre_no
-          from past left join catalog using (movie_id) where rating >= 4)
-    group by split, user_id, genre_no),
-tastes as (
-    select split, user_id, list(like_count order by genre_no) as genre_counts,
-           list(preference order by genre_no) as preferences
-    from genre_likes group by all)"""
 
+def history_views(like_threshold: int) -> str:
+    """Features from a view `past`: ratings, each with the `split` whose history it belongs to."""
+    return f"""
+    judged as (select *, rating >= {like_threshold} as liked from past),
+    priors as (
+        select split, avg(rating) as mean_rating, avg(liked::int) as first_rate,
+               avg(liked::int) filter (liked or rating <= 2) as unseen_rate
+        from judged group by split),
+    running as materialized (
+        select split, place, user_id, movie_id, rating, rated_at,
+               coalesce(avg(rating) over u, mean_rating) as user_avg_rating_before,
+               count(*) over u as user_rating_count_before,
+               coalesce(avg(liked::int) over u, first_rate) as user_like_rate_before,
+               coalesce(ln(1 + rated_at - max(rated_at) over u), 0) as user_activity_gap_log,
+               coalesce(avg(rating) over m, mean_rating) as movie_avg_rating_before,
+               count(*) over m as movie_rating_count_before,
+               coalesce(avg(liked::int) over m, first_rate) as movie_like_rate_before,
+               ln(1 + count(*) over m) as movie_popularity_before
+        from (select *, row_number() over (order by rated_at, user_id, movie_id, rating) as place
+              from judged) join priors using (split)
+        window u as (partition by split, user_id order by place
+                     rows between unbounded preceding and 1 preceding),
+               m as (partition by split, movie_id order by place
+                     rows between unbounded preceding and 1 preceding)),
+    user_last as (
+        select split, columns('^user_') from running
+        qualify place = max(place) over (partition by split, user_id)),
+    movie_last as (
+        select split, columns('^movie_') from running
+        qualify place = max(place) over (partition by split, movie_id)),
+    catalog as materialized ({MOVIE_FEATURES}),
+    genre_likes as (
+        select split, user_id, genre_no, count(*) filter (genre_flags[genre_no] = 1) as like_count,
+               coalesce(like_count / nullif(sum(like_count) over (partition by split, user_id), 0),
+                        0) as preference
+        from (select *, unnest(range(1, 20)) as genre_no
+              from judged left join catalog using (movie_id) where liked)
+        group by split, user_id, genre_no),
+    tastes as (
+        select split, user_id, list(like_count order by genre_no) as genre_counts,
+               list(preference order by genre_no) as preferences
+        from genre_likes group by all)"""
+
+
+HISTORY_VIEWS = history_views(4)
 WHOLE_HISTORY_VIEWS = f"past as (select 'all' as split, * from {COMPLETE_RATINGS}), {HISTORY_VIEWS}"
 
 

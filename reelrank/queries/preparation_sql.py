@@ -16,8 +16,13 @@ def _split_name(order: str = "rated_at, user_id, movie_id, rating") -> str:
                     when {place} <= 8 * {total} // 10 + {total} // 10 then 'val' else 'test' end"""
 
 
-CHRONOLOGICAL_SPLIT = f"select *, {_split_name()} as split from {COMPLETE_RATINGS}"
-LABELLED_SPLIT = f"select *, {_split_name()} as split from {LABELLED_RATINGS}"
+def time_split(ratings: str) -> str:
+    """The rows of `ratings` with their `split`."""
+    return f"select *, {_split_name()} as split from {ratings}"
+
+
+CHRONOLOGICAL_SPLIT = time_split(COMPLETE_RATINGS)
+LABELLED_SPLIT = time_split(LABELLED_RATINGS)
 
 # Which splits form the history of each split.
 HISTORY_SPLITS = """

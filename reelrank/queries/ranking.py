@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.labels import relevance_grade
+from reelrank.functions.labels import LabelRules, relevance_grade
 from reelrank.models.loading import load_embeddings, load_ranker
 from reelrank.operators import evaluation, labelling
 from reelrank.operators.evaluation import Holdout
 from reelrank.operators.list_metrics import RANKING_KS, graded_metrics, top_ranked
 from reelrank.operators.retrieval import list_tasks, top_candidates
 from reelrank.operators.split import TimeSplit, complete_ratings
-from reelrank.plans import ranker_release, ranking, retrieval
+from reelrank.plans import previews, ranker_release, ranking, retrieval
 from reelrank.runtime import concurrently
 from reelrank.schema import CANDIDATE_DEPTH, PAIR, PROFILE, SCALAR_FEATURES, SPLITS, TABLES
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.files import scratch_folder
 from reelrank.sources.tables import read_table
 
+RULE_SETS = {"default": LabelRules(), "strict": LabelRules(5, 4, 2.0, 0.1)}
+
 
 def _reranked(spark: SparkSession, data_dir: str) -> tuple[Holdout, DataFrame]:
     """The test split, and its users' unseen candidates as the ranker in service scores them."""
@@ -126,6 +128,19 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.recommend(spark, data_dir, data_dir, data_dir, scratch_folder(spark))
 
 
+def preview_tower_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every user's top ten would change if the saved towers replaced the stored vectors."""
+    return previews.preview_tower_switch(spark, *[data_dir] * 4, scratch_folder(spark))
+
+
+def compare_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stages' training data under the usual rules, and if only five stars were a like."""
+    report = previews.compare_label_rules(
+        spark, data_dir, data_dir, RULE_SETS, scratch_folder(spark)
+    )
+    return report.drop(*vars(LabelRules()))
+
+
 def _stored_rows(spark: SparkSession, data_dir: str, *splits: str) -> str:
     folder = scratch_folder(spark)
     ranking.prepare_ranking_data(spark, data_dir, data_dir, folder, splits=splits)

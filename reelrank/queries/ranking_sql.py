@@ -1,20 +1,27 @@
 """DuckDB SQL for the results of `reelrank.queries.ranking` that need no training."""
 
-from reelrank.queries.candidates_sql import (
-    DOT,
-    GENERATE_CANDIDATES,
-    HOLDOUT_VIEWS,
-    UNSEEN_CANDIDATES,
-)
+from reelrank.queries.candidates_sql import DOT, GENERATE_CANDIDATES, HOLDOUT_VIEWS
 from reelrank.queries.history_sql import (
     AFFINITY,
     HISTORY_VIEWS,
     MOVIE_HISTORY,
     USER_HISTORY,
     WHOLE_HISTORY_VIEWS,
+    history_views,
+)
+from reelrank.queries.preparation_sql import (
+    CHRONOLOGICAL_SPLIT,
+    COMPLETE_RATINGS,
+    REQUEST_VIEWS,
+    time_split,
 )
-from reelrank.queries.preparation_sql import CHRONOLOGICAL_SPLIT, COMPLETE_RATINGS, REQUEST_VIEWS
 from reelrank.queries.scores_sql import auc_by
+from reelrank.queries.towers_sql import (
+    MOVIE_EMBEDDINGS,
+    USER_EMBEDDINGS,
+    tower_candidates,
+    tower_scores,
+)
 from reelrank.schema import SCALAR_FEATURES
 
 _GRADE = "case when rating >= 5 then 3 when rating = 4 then 2 when rating = 3 then 1 else 0 end"
@@ -218,13 +225,56 @@ from ({_against_positives("retrieval_rank")}) a
 join ({_against_positives("final_rank")}) b using (user_id, k)
 group by k"""
 
-_SERVING_PAIRS = f"""
-select *, 'all' as split, 0 as label,
-       coalesce(latest, (select max(rated_at) from past)) as event_time
-from ({UNSEEN_CANDIDATES})
-left join (select user_id, max(rated_at) as latest from past group by user_id) using (user_id)"""
 
-RECOMMEND_ALL_USERS = f"""
-with recursive {WHOLE_HISTORY_VIEWS}, {_featured(_SERVING_PAIRS)}, {_WALK_VIEWS}
-select user_id, final_rank, movie_id, title, ranker_score, retrieval_rank
-from reranked left join movies using (movie_id) where final_rank <= 10"""
+def _recommendations(candidates: str) -> str:
+    offered = f"""
+    select *, 'all' as split, 0 as label,
+           coalesce(latest, (select max(rated_at) from past)) as event_time
+    from (from ({candidates}) anti join past using (user_id, movie_id))
+    left join (select user_id, max(rated_at) as latest from past group by all) using (user_id)"""
+    return f"""
+    with recursive {WHOLE_HISTORY_VIEWS}, {_featured(offered)}, {_WALK_VIEWS}
+    select user_id, final_rank, movie_id, title, ranker_score, retrieval_rank
+    from reranked left join movies using (movie_id) where final_rank <= 10"""
+
+
+RECOMMEND_ALL_USERS = _recommendations(GENERATE_CANDIDATES)
+
+PREVIEW_TOWER_SWITCH = f"""
+with in_service as materialized ({RECOMMEND_ALL_USERS}),
+switched as materialized (
+    with user_vectors as materialized ({USER_EMBEDDINGS}),
+         movie_vectors as materialized (select movie_id, embedding from ({MOVIE_EMBEDDINGS}))
+    from ({_recommendations(tower_candidates("users"))})),
+changes as materialized (
+    select user_id, movie_id,
+           case when o.final_rank is null then 'added' when n.final_rank is null then 'dropped'
+                else 'kept' end as change_kind,
+           o.final_rank as old_rank, n.final_rank as new_rank,
+           o.ranker_score as old_ranker_score, n.ranker_score as new_ranker_score
+    from in_service o full join switched n using (user_id, movie_id))
+select changes.*, score as tower_score, user_vector, movie_vector
+from changes join ({tower_scores("changes")}) using (user_id, movie_id)"""
+
+
+def _under_rules(name: str, like: int, neutral: int, observed: float, unobserved: float) -> str:
+    return f"""
+    with {_LABEL_VIEWS}, {history_views(like)}, {_featured("from labelled")},
+    examples as ({time_split(f"{COMPLETE_RATINGS} where rating <> {neutral}")})
+    select '{name}' as rule_set, split,
+           (select count(*) from examples e where e.split = s.split) as example_count,
+           (select count(*) from examples e where e.split = s.split and e.rating >= {like})
+               as like_count,
+           count(user_id) as ranking_rows,
+           ({observed} * count(rating) + {unobserved} * (ranking_rows - count(rating)))::double
+               as weight_sum,
+           avg(user_like_rate_before) as mean_user_like_rate,
+           avg(movie_like_rate_before) as mean_movie_like_rate,
+           avg(user_genre_affinity) as mean_genre_affinity
+    from (select unnest(['train', 'val', 'test']) as split) s left join featured using (split)
+    group by split"""
+
+
+COMPARE_LABEL_RULES = f"""
+from ({_under_rules("default", 4, 3, 1, 0.3)})
+union all from ({_under_rules("strict", 5, 4, 2, 0.1)})"""

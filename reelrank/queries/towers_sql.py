@@ -57,24 +57,35 @@ with pooled as ({_pooled_genres("movies")})
 select movie_id, side as pooled_genres, embedding
 from pooled join ({_tower("movie", "from pooled")}) using (movie_id)"""
 
-_RATERS = "(select distinct user_id from ratings) left join users using (user_id)"
 
-SCORE_PAIRS = f"""
-select user_id, movie_id, 1 / (1 + exp(-5 * list_dot_product(u.embedding, m.embedding))) as score
-from (select distinct user_id, movie_id from ratings)
-join ({_user_tower(_RATERS)}) u using (user_id)
-join ({_tower("movie", _pooled_genres("ratings"))}) m using (movie_id)"""
+def tower_scores(pairs: str) -> str:
+    """The `score` and both vectors of each distinct pair in `pairs`."""
+    profiles = f"(select distinct user_id from {pairs}) left join users using (user_id)"
+    return f"""
+    select user_id, movie_id, u.embedding as user_vector, m.embedding as movie_vector,
+           1 / (1 + exp(-5 * list_dot_product(user_vector, movie_vector))) as score
+    from (select distinct user_id, movie_id from {pairs})
+    join ({_user_tower(profiles)}) u using (user_id)
+    join ({_tower("movie", _pooled_genres(pairs))}) m using (movie_id)"""
+
+
+def tower_candidates(profiles: str) -> str:
+    """The thousand best movies for each of `profiles`."""
+    return f"""
+    select user_id, movie_id, 1 / (1 + exp(-5 * dot)) as candidate_score,
+           row_number() over (partition by user_id order by round(dot, 9) desc, movie_id)::int
+               as retrieval_rank
+    from (select user_id, movie_id, list_dot_product(u.embedding, m.embedding) as dot
+          from ({_user_tower(profiles)}) u, ({MOVIE_EMBEDDINGS}) m)
+    qualify retrieval_rank <= 1000"""
+
+
+SCORE_PAIRS = f"select user_id, movie_id, score from ({tower_scores('ratings')})"
 
 _LAST_PROFILES = f"""(
     from ({ACCEPTED_USER_LINES}) qualify line_id = max(line_id) over (partition by user_id))"""
 
-RETRIEVE_FOR_PROFILES = f"""
-select user_id, movie_id, 1 / (1 + exp(-5 * dot)) as candidate_score,
-       row_number() over (partition by user_id order by round(dot, 9) desc, movie_id)::int
-           as retrieval_rank
-from (select user_id, movie_id, list_dot_product(u.embedding, m.embedding) as dot
-      from ({_user_tower(_LAST_PROFILES)}) u, ({MOVIE_EMBEDDINGS}) m)
-qualify retrieval_rank <= 1000"""
+RETRIEVE_FOR_PROFILES = tower_candidates(_LAST_PROFILES)
 
 _NUMBERED = ", ".join(f"embedding[{place + 1}] as vector_{place:02d}" for place in range(32))
 
