@@ -37,6 +37,7 @@ JOBS = (
     retrieval_data.prepare_retrieval_data,
     retrieval_data.estimate_age_boundaries,
     retrieval_data.fit_encoder,
+    retrieval_data.fit_encoding_pipeline,
     retrieval_data.encode_examples,
     retrieval_training.profile_examples,
     retrieval_training.fit_two_tower,

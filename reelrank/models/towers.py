@@ -24,7 +24,8 @@ from reelrank.functions.vectors import dot, match_score, unpacked
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.enrich import movie_genres
 from reelrank.operators.labelling import rated_pairs
-from reelrank.runtime import as_lookup, concurrently, pin
+from reelrank.operators.skew import join_lookup
+from reelrank.runtime import concurrently, pin, pin_sized
 from reelrank.schema import NO_GENRE, PAIR, PROFILE
 from reelrank.sources.files import Folder, listing_digest
 from reelrank.sources.tables import read_table, table_path
@@ -170,26 +171,28 @@ class Towers:
     def score(self, examples: DataFrame, name: str = "score", how: str = "left") -> DataFrame:
         """Add the score to rows that carry both towers' inputs; none is ever dropped.
 
-        Each distinct input is embedded once, however many rows share it.
+        Each distinct input is embedded once, however many rows share it. The rows of a very active
+        user or a very popular movie are dealt over all tasks.
         """
         sides = {"user": ["user_id", *PROFILE], "movie": ["movie_id", "genres"]}
+        # Inside a struct, null is a value like any other.
+        keys = {tower: F.struct(*sides[tower]).alias(f"_{tower}_inputs") for tower in sides}
 
-        def vectors(tower: str, embed: Callable[[DataFrame], DataFrame]) -> DataFrame:
-            embedded = embed(examples.selectExpr(*sides[tower]).distinct())
-            keys = [f"_{column}" for column in sides[tower]]
-            keyed = embedded.select(*sides[tower], "embedding").toDF(*keys, f"_{tower}")
-            row_bytes = f"octet_length(concat_ws('', {', '.join(keys)})) + {8 * self.width + 96}"
-            return as_lookup(keyed, row_bytes).selectExpr(*keys, *unpacked(f"_{tower}", self.width))
+        def vectors(tower: str, embed: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+            inputs = sides[tower]
+            embedded = embed(examples.select(*inputs).distinct()).select(*inputs, "embedding")
+            row_bytes = f"octet_length(concat_ws('', {', '.join(inputs)})) + {8 * self.width + 96}"
+            lookup, size = pin_sized(embedded.toDF(*inputs, f"_{tower}"), row_bytes)
+            return lookup.select(keys[tower], *map(F.expr, unpacked(f"_{tower}", self.width))), size
 
         lookups = concurrently(
             examples.sparkSession,
             lambda: vectors("user", self.embed_users),
             lambda: vectors("movie", self.embed_movies),
         )
-        scored = examples
-        for lookup, inputs in zip(lookups, sides.values()):
-            same_inputs = " and ".join(f"{column} <=> _{column}" for column in inputs)
-            scored = scored.join(lookup, F.expr(same_inputs), how)
+        scored = keyed = examples.select("*", *keys.values())
+        for lookup, size in lookups:
+            scored = join_lookup(scored, lookup, lookup.columns[0], how, like=keyed, size=size)
         scored = scored.withColumn("_dot", dot("_user", "_movie", self.width))
         return scored.select(*examples.columns, match_score("_dot").alias(name))
 

@@ -1,9 +1,11 @@
 """Finding the keys that are too common for one task, and joining on them."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.runtime import is_broadcast_by_spark, shuffle_partitions
+from reelrank.runtime import fits_broadcast, is_broadcast_by_spark, shuffle_partitions
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -18,19 +20,27 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    like: DataFrame | None = None,
+    size: float = math.inf,
 ) -> DataFrame:
     """Join `rows` to a `lookup` with one row per `key`, without sending a hot key to one task.
 
-    Unless Spark will broadcast the lookup anyway, the rows of each hot key are dealt over all
-    partitions and its lookup row is copied to each. That needs no adaptive execution. A stream
-    cannot be counted, so its hot keys are taken to be those of the table `like`.
+    The lookup is broadcast if its files or its counted `size` in bytes allow that. Otherwise the
+    rows of each hot key, null included, are dealt over all partitions and its lookup row is copied
+    to each. That needs no adaptive execution. Keys are counted in the table `like` if it is given,
+    which it must be for a stream.
     """
-    counted = rows if like is None else like
-    if counted.isStreaming or is_broadcast_by_spark(lookup) or not (hot := hot_keys(counted, key)):
+    if fits_broadcast(1, size):
+        return rows.join(F.broadcast(lookup), key, how)
+    keys = (rows if like is None else like).select(F.xxhash64(key).alias(key))
+    if keys.isStreaming or is_broadcast_by_spark(lookup) or not (hot := hot_keys(keys, key)):
         return rows.join(lookup, key, how)
-    salts = F.when(F.col(key).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(F.xxhash64(key).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
     # The partition's number also parts exact copies, and is the same if a task has to run again.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+    salt = F.pmod(F.xxhash64("*", F.spark_partition_id()), salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")

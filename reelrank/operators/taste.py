@@ -7,7 +7,7 @@ from reelrank.functions.genres import GENRE_BITS, genre_mask
 from reelrank.functions.labels import LabelRules
 from reelrank.functions.vectors import elements
 from reelrank.operators.skew import join_lookup
-from reelrank.runtime import as_lookup
+from reelrank.runtime import pin_sized
 from reelrank.schema import GENRES
 
 
@@ -62,9 +62,9 @@ def genre_preferences(history: DataFrame, movies: DataFrame) -> DataFrame:
 
 def with_genre_affinity(pairs: DataFrame, history: DataFrame, movies: DataFrame) -> DataFrame:
     """Add `user_genre_affinity` to pairs of user and movie."""
-    tastes = as_lookup(liked_genres(history, movies), "8 * size(genre_counts) + 64")
+    tastes, size = pin_sized(liked_genres(history, movies), "8 * size(genre_counts) + 64")
     return (
-        pairs.join(_masks(movies), "movie_id", "left")
-        .join(tastes, "user_id", "left")
+        join_lookup(pairs, _masks(movies), "movie_id")
+        .transform(join_lookup, tastes, "user_id", like=pairs, size=size)
         .select(*pairs.columns, affinity().alias("user_genre_affinity"))
     )

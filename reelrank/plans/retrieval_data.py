@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.labels import LabelRules
-from reelrank.models.encoder import Encoder, approximate_age_boundaries
+from reelrank.models.encoder import Encoder, approximate_age_boundaries, encoding_pipeline
 from reelrank.operators.enrich import build_examples
 from reelrank.operators.split import SplitShares, TimeSplit, labelled_ratings
 from reelrank.runtime import pin, spread
@@ -72,6 +72,15 @@ def fit_encoder(
     return Encoder.fit(train, output_dir, boundaries).vocabularies
 
 
+def fit_encoding_pipeline(spark: SparkSession, examples_dir: str, pipeline_dir: str) -> None:
+    """Fit the encoding on the train examples, and save it as a `PipelineModel` in a new folder.
+
+    Other Spark applications can load it and add their own stages; jobs here take it as an encoder.
+    """
+    train = pin(read_examples(spark, examples_dir).where("split = 'train'"))
+    encoding_pipeline().fit(train).save(str(pipeline_dir))
+
+
 def estimate_age_boundaries(spark: SparkSession, examples_dir: str, output_dir: str) -> DataFrame:
     """Store five ages that cut the train examples into six buckets of about equal size."""
     train = read_examples(spark, examples_dir).where("split = 'train'")

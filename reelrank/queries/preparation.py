@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.models import encoder
 from reelrank.operators import enrich, split
 from reelrank.operators.split import TimeSplit, complete_ratings, labelled_ratings
-from reelrank.plans import retrieval_data
+from reelrank.plans import ingest, retrieval_data
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.files import scratch_folder
 
@@ -68,6 +68,14 @@ def encode_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval_data.encode_examples(spark, data_dir, scratch_folder(spark))
 
 
+def encode_delivered_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered example files in the codes of the log, by a saved and reloaded pipeline."""
+    folder = scratch_folder(spark)
+    retrieval_data.fit_encoding_pipeline(spark, data_dir, f"{folder}/pipeline")
+    ingest.load_example_splits(spark, data_dir, folder)
+    return retrieval_data.encode_examples(spark, folder, folder, f"{folder}/pipeline")
+
+
 def out_of_vocabulary_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of val and test the train vocabularies do not know."""
     return encoder.out_of_vocabulary_rates(retrieval_data.split_examples(Dataset(spark, data_dir)))

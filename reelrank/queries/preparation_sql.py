@@ -3,6 +3,7 @@
 Names that end in `_VIEWS` hold common table expressions that other statements build on.
 """
 
+from reelrank.queries.deliveries_sql import LOAD_EXAMPLE_SPLITS
 from reelrank.schema import GENRE_FLAGS, GENRES
 
 COMPLETE_RATINGS = "(select * from ratings where rating is not null and rated_at is not null)"
@@ -123,26 +124,33 @@ def _code(feature: str, value: str) -> str:
     return f"coalesce((select token_id {known} and token = {value}), (select count(*) {known}))"
 
 
-ENCODE_EXAMPLES = f"""
-with {_VOCABULARY_VIEWS},
-ages as (
-    select age, sum(count(*)) over (order by age) as up_to, sum(count(*)) over () as total
-    from examples where split = 'train' and age is not null group by age),
-boundaries as (
-    select min(age) as boundary from ages join range(1, 6) t(j) on 6 * up_to >= j * total
-    group by j),
-genre_lists as (
-    select genres, list({_code("genres", "piece")} order by place) as genre_codes
-    from (select genres, unnest(pieces) as piece, generate_subscripts(pieces, 1) as place
-          from (select distinct genres, string_split(genres, '|') as pieces from examples))
-    group by genres)
-select split, user_id, movie_id, {_code("user_id", "user_id::varchar")} as user_code,
-       {_code("movie_id", "movie_id::varchar")} as movie_code,
-       case when age is null or not exists (from boundaries) then 6
-            else (select count(*) from boundaries where boundary <= age) end as age_bucket,
-       {_code("gender", "gender")} as gender_code,
-       {_code("occupation", "occupation")} as occupation_code, genre_codes, label
-from examples join genre_lists using (genres)"""
+def _encoded(rows: str) -> str:
+    return f"""
+    with {_VOCABULARY_VIEWS},
+    given as (select * replace (coalesce(genres, '') as genres) from {rows}),
+    ages as (
+        select age, sum(count(*)) over (order by age) as up_to, sum(count(*)) over () as total
+        from examples where split = 'train' and age is not null group by age),
+    boundaries as (
+        select min(age) as boundary from ages join range(1, 6) t(j) on 6 * up_to >= j * total
+        group by j),
+    genre_lists as (
+        select genres, list({_code("genres", "piece")} order by place) as genre_codes
+        from (select genres, unnest(pieces) as piece, generate_subscripts(pieces, 1) as place
+              from (select distinct genres, regexp_split_to_array(trim(genres, '|'), '[|]+') pieces
+                    from given))
+        group by genres)
+    select split, user_id, movie_id, {_code("user_id", "user_id::varchar")} as user_code,
+           {_code("movie_id", "movie_id::varchar")} as movie_code,
+           case when age is null or not exists (from boundaries) then 6
+                else (select count(*) from boundaries where boundary <= age) end as age_bucket,
+           {_code("gender", "gender")} as gender_code,
+           {_code("occupation", "occupation")} as occupation_code, genre_codes, label
+    from given join genre_lists using (genres)"""
+
+
+ENCODE_EXAMPLES = _encoded("examples")
+ENCODE_DELIVERED_EXAMPLES = _encoded(f"({LOAD_EXAMPLE_SPLITS})")
 
 OUT_OF_VOCABULARY_RATES = f"""
 with {_VOCABULARY_VIEWS}

@@ -56,14 +56,15 @@ def broadcast_if_small(frame: DataFrame, rows: int, row_bytes: int) -> DataFrame
     return F.broadcast(frame) if fits_broadcast(rows, row_bytes) else frame
 
 
-def as_lookup(frame: DataFrame, row_bytes: str) -> DataFrame:
-    """Prepare a computed table for a join onto hot keys: pin it, and broadcast it if small.
-
-    `row_bytes` is SQL for the size of a row. Spark can neither tell such a table's size in advance
-    nor split a hot key against the direct output of an aggregation, as it can against a pinned one.
-    """
+def pin_sized(frame: DataFrame, row_bytes: str) -> tuple[DataFrame, int]:
+    """Pin a computed table, whose size Spark cannot tell, and add up the SQL `row_bytes`."""
     pinned = pin(frame)
-    (size,) = pinned.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return pinned, pinned.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def as_lookup(frame: DataFrame, row_bytes: str) -> DataFrame:
+    """Prepare a computed table for a join: pin it, and broadcast it if its `row_bytes` are few."""
+    pinned, size = pin_sized(frame, row_bytes)
     return broadcast_if_small(pinned, 1, size)
 
 

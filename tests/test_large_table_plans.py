@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank import runtime
-from reelrank.models import encoder
-from reelrank.models.loading import load_embeddings
+from reelrank.models import vocabulary
+from reelrank.models.encoder import Encoder
+from reelrank.models.loading import load_embeddings, load_towers
 from reelrank.operators.evaluation import graded_rows
 from reelrank.operators.history import historical_features
 from reelrank.operators.ordering import in_slices
@@ -31,7 +32,7 @@ from tests.support import assert_same_rows, rows_of, sql_result
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(encoder, "MAX_MAPPED_GENRES", 0)
+    monkeypatch.setattr(vocabulary, "MAX_MAPPED_TOKENS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -91,18 +92,68 @@ def log_with_a_guest(spark):
     )
 
 
-def test_a_guest_is_spread_over_tasks_without_adaptive_execution(spark, log_with_a_guest):
-    plain = spark.newSession()
-    plain.conf.set("spark.sql.adaptive.enabled", "false")
-    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.fixture
+def plain(spark):
+    """A session that neither broadcasts nor adapts by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def examples_of_a_guest(plain, log_with_a_guest):
+    """The guest has no profile."""
+    examples = log_with_a_guest.selectExpr(
+        "*",
+        "int(nullif(user_id, 0) % 70) as age",
+        "if(user_id > 0, 'F', null) as gender",
+        "if(user_id > 0, 'writer', null) as occupation",
+        "'Drama|War' as genres",
+    )
+    return plain.createDataFrame(examples.toArrow()).repartition(24)
+
+
+def most_guest_rows_in_a_task(rows) -> int:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toPandas()
+    return tasks[tasks.user_id == 0].task.value_counts().max()
+
+
+def test_a_guest_is_spread_over_tasks_without_adaptive_execution(plain, log_with_a_guest):
     ratings = plain.createDataFrame(log_with_a_guest.toArrow()).repartition(24)
     joined = join_lookup(ratings, plain.range(400).selectExpr("id user_id", "id age"), "user_id")
     assert hot_keys(ratings, "user_id") == [0]
     assert rows_of(joined, "user_id", "age") == rows_of(
         ratings, "user_id", "if(user_id < 400, user_id, null)"
     )
-    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()
-    assert tasks[tasks.user_id == 0].task.value_counts().max() < 2000 / 3
+    assert most_guest_rows_in_a_task(joined) < 2000 / 3
+
+
+def test_encoding_spreads_a_guest_that_training_never_saw(
+    examples_of_a_guest, tmp_path, monkeypatch, plan_of
+):
+    encoder = Encoder.fit(examples_of_a_guest.where("user_id > 0"), tmp_path)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    for feature in ("user_id", "gender"):
+        coded = encoder.pipeline([feature]).transform(examples_of_a_guest)
+        assert "Broadcast" not in plan_of(coded) and most_guest_rows_in_a_task(coded) < 2000 / 2
+
+
+def test_tower_scoring_spreads_a_guest_in_both_joins(
+    plain, examples_of_a_guest, odd_dir, monkeypatch, plan_of
+):
+    def watched(*arguments, **options):
+        joins.append(join_lookup(*arguments, **options))
+        return joins[-1]
+
+    towers, joins = load_towers(plain, odd_dir), []
+    broadcast = towers.score(examples_of_a_guest)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr("reelrank.models.towers.join_lookup", watched)
+    salted = towers.score(examples_of_a_guest)
+    assert_same_rows(salted, broadcast)
+    assert "Broadcast" not in plan_of(salted) and len(joins) == 2
+    assert max(map(most_guest_rows_in_a_task, joins)) < 2000 / 2
 
 
 def test_only_the_rows_of_hot_keys_are_sliced(log_with_a_guest, monkeypatch):
