@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.labels import LabelRules
 from reelrank.operators.classification import auc
+from reelrank.operators.distinct import distinct_counts
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.labelling import heldout_candidates, label_candidates
 from reelrank.operators.list_metrics import (
@@ -161,15 +162,15 @@ def candidate_funnel(
     """Count what survives retrieval and the seen filter, in one row; no ranker can recall more."""
     offered = "true" if keep_seen else "not seen"
     truth = holdout.users.selectExpr("struct(count(*) as users, sum(positive_count) as positives)")
+    ids = {f"candidate_{side}s": f"if({offered}, {side}_id, null)" for side in ("user", "movie")}
+    counted = {
+        "retrieved_rows": "true",
+        "candidate_rows": offered,
+        "kept_positives": f"label = 1 and {offered}",
+        "retrieved_positives": "label = 1",
+    }
     return (
-        labelled.selectExpr(
-            "count(*) as retrieved_rows",
-            f"count_if({offered}) as candidate_rows",
-            f"count(distinct if({offered}, user_id, null)) as candidate_users",
-            f"count(distinct if({offered}, movie_id, null)) as candidate_movies",
-            f"count_if(label = 1 and {offered}) as kept_positives",
-            "count_if(label = 1) as retrieved_positives",
-        )
+        distinct_counts(labelled, ids, counted)
         .withColumn("truth", truth.scalar())
         .withColumn("catalog_size", movies.selectExpr("count(*)").scalar())
         .selectExpr(
