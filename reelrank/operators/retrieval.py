@@ -2,7 +2,8 @@
 
 Similarities exist only as matrix blocks inside tasks; just the winners become rows. A catalog
 that fits a broadcast goes to every task. A larger one is cut into blocks that meet equally large
-blocks of users in a shuffle, and the lists from all blocks are merged.
+blocks of users in a shuffle, and the lists from all blocks are merged. Either way a task skips the
+movies that bounds on length and angle rule out for a user.
 """
 
 import math
@@ -12,11 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.batches import best_columns, to_matrix, unit_rows
+from reelrank.functions.batches import to_matrix, unit_rows
 from reelrank.functions.vectors import match_score
+from reelrank.operators.catalog_blocks import best_matches, catalog_blocks
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.ordering import first_per_group
 from reelrank.runtime import fits_broadcast, pin, shuffle_partitions, task_count
@@ -36,6 +38,17 @@ Retriever = Callable[[Embeddings, int, DataFrame | None], DataFrame]
 """A source of candidates, given vectors, depth and users: `top_candidates`, or a movie index."""
 
 
+class SearchEffort:
+    """Counts, while a search runs, all pairs of user and movie and those that it `compared`."""
+
+    def __init__(self, spark: SparkSession):
+        self.pairs, self.compared = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def skipped_share(self) -> float | None:
+        """The share of pairs that bounds ruled out; None if there were no pairs."""
+        return 1 - self.compared.value / self.pairs.value if self.pairs.value else None
+
+
 class Search(NamedTuple):
     """Lists of `depth` among vectors of `width`, by `cosine` or dot product, maybe `rounded`."""
 
@@ -43,16 +56,16 @@ class Search(NamedTuple):
     depth: int
     cosine: bool
     rounded: bool
+    effort: SearchEffort | None = None
 
 
-def _catalog(movie_ids, vectors, search: Search) -> tuple[np.ndarray, ...]:
-    """Rising movie ids, their vectors, and the places of repeated vectors and their originals."""
-    order = np.argsort(movie_ids := movie_ids.to_numpy(), kind="stable")
-    vectors = to_matrix(vectors, search.width)[order]
-    _, first, kind = np.unique(vectors.view(f"V{8 * search.width}")[:, 0], True, True)
-    twins = np.flatnonzero(first[kind] != np.arange(len(kind)))
-    compared = unit_rows(vectors) if search.cosine else vectors
-    return movie_ids[order], compared, twins, first[kind[twins]]
+def _compared(vectors, search: Search) -> np.ndarray:
+    matrix = to_matrix(vectors, search.width)
+    return unit_rows(matrix) if search.cosine else matrix
+
+
+def _catalog(movie_ids, vectors, search: Search) -> dict:
+    return catalog_blocks(movie_ids.to_numpy(), _compared(vectors, search), search.depth)
 
 
 def match_rows(
@@ -70,22 +83,20 @@ def match_rows(
     )
 
 
-def _best_matches(user_ids, vectors, catalog, search: Search) -> Iterator[pa.RecordBatch]:
-    movie_ids, movie_vectors, twins, originals = catalog
-    if not len(movie_ids):
+def _best_matches(user_ids, vectors, catalog: dict, search: Search) -> Iterator[pa.RecordBatch]:
+    def ranked(similarity: np.ndarray) -> np.ndarray:
+        return similarity.round(COSINE_DECIMALS) if search.rounded else similarity
+
+    if not catalog["blocks"]:
         return
-    user_ids, user_vectors = user_ids.to_numpy(), to_matrix(vectors, search.width)
-    if search.cosine:
-        user_vectors = unit_rows(user_vectors)
-    step = max(SIMILARITIES_PER_BLOCK // len(movie_ids), 16)
-    for start in range(0, len(user_ids), step):
-        similarity = user_vectors[start : start + step] @ movie_vectors.T
-        # Matrix kernels may sum equal columns in different orders, but equal vectors must tie.
-        similarity[:, twins] = similarity[:, originals]
-        compared = similarity.round(COSINE_DECIMALS) if search.rounded else similarity
-        best = best_columns(compared, search.depth)
-        kept = np.take_along_axis(similarity, best, axis=1)
-        yield match_rows(user_ids[start : start + step], movie_ids[best], kept)
+    user_ids, users = user_ids.to_numpy(), _compared(vectors, search)
+    step = max(SIMILARITIES_PER_BLOCK // max(len(places) for places, *_ in catalog["blocks"]), 16)
+    for some in (slice(start, start + step) for start in range(0, len(users), step)):
+        movie_ids, similarity, compared = best_matches(users[some], catalog, search.depth, ranked)
+        if search.effort:
+            search.effort.pairs.add(len(movie_ids) * len(catalog["ids"]))
+            search.effort.compared.add(compared)
+        yield match_rows(user_ids[some], movie_ids, similarity)
 
 
 def _search_broadcast(users: DataFrame, movies: DataFrame, search: Search, tasks: int) -> DataFrame:
@@ -185,14 +196,16 @@ def top_candidates(
     for_users: DataFrame | None = None,
     cosine: bool = False,
     rounded: bool = False,
+    effort: SearchEffort | None = None,
 ) -> DataFrame:
     """The `depth` best movies per user by dot product or cosine; ties go to the smaller id.
 
     With `for_users`, only users that occur there are searched for. Dot products can be ranked
-    `rounded` as cosines always are, so that noise in computed vectors cannot break a tie.
+    `rounded` as cosines always are, so that noise in computed vectors cannot break a tie. The
+    pairs that could be skipped are counted in `effort`.
     """
     users, movies = searching_users(embeddings, depth, for_users), embeddings.movies
-    search = Search(embeddings.width, depth, cosine, rounded or cosine)
+    search = Search(embeddings.width, depth, cosine, rounded or cosine, effort)
     if fits_broadcast(embeddings.census.movies, 8 * (search.width + 1)):
         matches = _search_broadcast(users, movies, search, list_tasks(embeddings, depth))
     else:

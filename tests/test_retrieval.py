@@ -9,7 +9,7 @@ from reelrank.functions.batches import to_matrix, unit_rows
 from reelrank.models.loading import load_embeddings
 from reelrank.models.movie_index import MovieIndex
 from reelrank.models.towers import MODEL_TABLES, Towers
-from reelrank.operators import retrieval
+from reelrank.operators import catalog_blocks, retrieval
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.evaluation import Holdout, scoring_rows
 from reelrank.operators.retrieval import exclude_seen, top_candidates
@@ -50,6 +50,8 @@ def first(statement: str, depth: int) -> str:
 @pytest.mark.parametrize("tiled", [False, True])
 @pytest.mark.parametrize("cosine", [False, True])
 def test_short_lists_equal_brute_force_on_both_paths(spark, odd_dir, monkeypatch, tiled, cosine):
+    monkeypatch.setattr(catalog_blocks, "SMALL_BLOCK", 1)
+    monkeypatch.setattr(catalog_blocks, "LISTS_PER_BLOCK", 2)
     if tiled:
         monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(retrieval, "USERS_PER_TILE", 2)
@@ -59,6 +61,43 @@ def test_short_lists_equal_brute_force_on_both_paths(spark, odd_dir, monkeypatch
     assert_same_rows(lists, sql_result(odd_dir, first(statement, 7)))
 
 
+def in_clusters(random, count: int) -> np.ndarray:
+    """Vectors around 24 directions, of very different lengths. Their products are exact."""
+    directions = np.random.default_rng(0).normal(size=(24, 32))[random.integers(24, size=count)]
+    lengths = random.lognormal(0, 0.5, (count, 1))
+    return np.round(4 * lengths * (directions + random.normal(0, 0.2, (count, 32)))) / 16
+
+
+@pytest.mark.parametrize("depth", [1, 9, 300, 5000])
+@pytest.mark.parametrize("spread", ["clustered", "tied", "opposed"])
+def test_skipping_blocks_loses_no_movie_and_no_tie(monkeypatch, depth, spread):
+    random = np.random.default_rng(depth)
+    users, movies = (in_clusters(random, count) for count in (40, 3000))
+    if spread == "tied":
+        users, movies = np.sign(users[:, :7]), np.sign(movies[:, :7])
+    if spread == "opposed":
+        users, movies = -np.abs(users), np.abs(movies)
+    users[0], movies[:3], movies[-1000:] = 0, 0, movies[3]
+    ids = random.permutation(3000) + 2**62
+    monkeypatch.setattr(catalog_blocks, "SMALL_BLOCK", 40)
+    catalog = catalog_blocks.catalog_blocks(ids, movies, depth)
+    found, similarity, _ = catalog_blocks.best_matches(users, catalog, depth, np.positive)
+    for own_ids, own_values, products in zip(found, similarity, users @ movies.T):
+        best = np.lexsort((ids, -products))[:depth]
+        assert (own_ids == ids[best]).all() and (own_values == products[best]).all()
+
+
+def test_most_of_a_clustered_catalog_is_skipped_and_the_share_recorded(spark, tmp_path):
+    random = np.random.default_rng(5)
+    users, movies = (in_clusters(random, count) for count in (50, 20_000))
+    embeddings = vectors_of(spark, enumerate(users.tolist()), enumerate(movies.tolist()))
+    lists = serve_candidates(spark, tmp_path, embeddings, 20).candidates
+    best = np.argsort(-users @ movies.T, kind="stable")[:, :20]
+    found = rows_of(lists, "user_id", "retrieval_rank", "movie_id")
+    assert [movie for *_, movie in found] == best.ravel().tolist()
+    assert read_json(tmp_path, "candidates.json")["skipped_share"] > 0.7
+
+
 def test_a_zero_vector_gets_the_smallest_ids_and_seen_movies_leave_gaps(spark):
     embeddings = vectors_of(spark, [(1, [0.0] * 32)], [(n, [n / 8] * 32) for n in (40, 30, 20, 10)])
     history = frame_of(spark, "ratings", [(1, 20, 5, 1), (1, 20, 1, 2)])
