@@ -66,11 +66,11 @@ def _append_ratings(table: KeyedTable, accepted: DataFrame, delivery_id: str) ->
 
 def _replace_rows(name: str, table: KeyedTable, accepted: DataFrame, delivery_id: str) -> None:
     key, values = FEEDS[name].key, f"struct({', '.join(TABLES[name])})"
-    delivered = last_per_id(accepted, name)
+    delivered = pin(last_per_id(accepted, name))
     if name == "movies":
         delivered = delivered.fillna(0, list(GENRE_FLAGS))
     changes = pin(
-        delivered.join(table.read().selectExpr(key, f"{values} as old"), key, "left")
+        delivered.join(table.lookup(delivered).selectExpr(key, f"{values} as old"), key, "left")
         .where(f"not {values} <=> old")
         .withColumn("change_kind", F.expr("if(old is null, 'inserted', 'updated')"))
         .drop("old")

@@ -64,9 +64,10 @@ def upsert_user_embeddings(
     table = KeyedTable(spark, table_dir, "user_id")
     profile = f"struct({', '.join(PROFILE)})"
     accepted = ParsedLines.of(read_delivery(spark, source, "users"), "users").accepted
-    delivered = last_per_id(accepted, "users").selectExpr("user_id", f"{profile} as new")
+    delivered = pin(last_per_id(accepted, "users").selectExpr("user_id", f"{profile} as new"))
+    stored = table.lookup(delivered).selectExpr("user_id", f"{profile} as old")
     changes = pin(
-        delivered.join(table.read().selectExpr("user_id", f"{profile} as old"), "user_id", "left")
+        delivered.join(stored, "user_id", "left")
         .where("not new <=> old")
         .selectExpr("user_id", "new.*", "if(old is null, 'inserted', 'updated') as change_kind")
     )

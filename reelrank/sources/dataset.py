@@ -1,5 +1,6 @@
 """The three source tables that every job starts from."""
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,15 @@ from reelrank.runtime import pin
 from reelrank.schema import TABLES
 from reelrank.sources.feeds import FEEDS, ParsedLines, last_per_id, read_lines
 from reelrank.sources.files import Folder, listing_digest
-from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources.keyed_table import BUCKET_BYTES, KeyedTable
 from reelrank.sources.tables import read_table
 
 
 def stored_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
     """The source table `name` in the form that deliveries are applied to."""
-    return KeyedTable(spark, f"{folder}/stored_{name}", FEEDS[name].key)
+    # The log only grows and is never looked up by key, so it stays in the order of arrival.
+    bucket_bytes = math.inf if name == "ratings" else BUCKET_BYTES
+    return KeyedTable(spark, f"{folder}/stored_{name}", FEEDS[name].key, bucket_bytes)
 
 
 class Dataset:

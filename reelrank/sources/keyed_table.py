@@ -2,10 +2,11 @@
 
 import hashlib
 import json
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,10 @@ from reelrank.sources.files import Folder, OwnFolder
 
 MANIFEST = "manifest.json"
 MAX_LAYERS = 12
+BUCKET = "_bucket"
+BUCKET_BYTES = 32 << 20
+# A power of two, as is every layer's number of buckets, so a key's bucket here gives all others.
+MAX_BUCKETS = 1 << 14
 
 Mark = tuple[str, int]
 """Names a change: where it comes from, and its number in that source's rising sequence."""
@@ -26,12 +31,18 @@ class KeyedTable:
     They take each key's rows from the newest layer that names it. Once there are many layers, the
     newest are merged; a large one is rewritten only after as much has been written above it.
     A change's mark is committed with it, so a repeated change is skipped.
+
+    A layer of over `bucket_bytes` is partitioned by the hash of the key. Looking keys up, as every
+    change does, then reads only the partitions that can hold them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str, bucket_bytes: float = BUCKET_BYTES
+    ):
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._key = key
+        self._bucket_bytes = bucket_bytes
         self._written: list[OwnFolder] = []
         names = reversed(self._folder.subfolders())
         manifests = (self._folder.read_json(f"{name}/{MANIFEST}") for name in names)
@@ -47,6 +58,11 @@ class KeyedTable:
         self._require_table()
         return self._rows_of(self._manifest["layers"])
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in `keys`, which is read twice."""
+        self._require_table()
+        return self._rows_with(keys, self._buckets_of(keys))
+
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Start afresh from `rows`, forgetting all earlier rows and marks."""
         version = self._new_version()
@@ -85,11 +101,10 @@ class KeyedTable:
             return
         changes.persist()
         try:
-            if changes.count():
+            if buckets := self._buckets_of(changes):
                 version = self._new_version()
                 self._write(changes.select(self._key).distinct(), version, "keys")
-                keys = self._keys_of(version.name)
-                stored = self.read().join(keys, self._same_key(), "semi")
+                stored = self._rows_with(self._part({"name": version.name}, "keys"), buckets)
                 self._write(rewrite(stored), version, "rows")
                 self._add_layer(version, mark)
         finally:
@@ -105,28 +120,45 @@ class KeyedTable:
     def _same_key(self):
         return F.col(self._key).eqNullSafe(F.col("_key"))
 
-    def _keys_of(self, name: str) -> DataFrame:
-        reader = self._spark.read.schema(StructType([self._schema()[self._key]]))
-        return reader.parquet(f"{self._folder.path}/{name}/keys").toDF("_key")
-
-    def _replacements(self, layers: Sequence[dict]) -> DataFrame | None:
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(count)).cast("int")
+
+    def _buckets_of(self, keys: DataFrame) -> list[int]:
+        """Which of `MAX_BUCKETS` the keys fall into, once they have the stored type."""
+        typed = keys.select(F.col(self._key).cast(self._schema()[self._key].dataType))
+        return [row[0] for row in typed.select(self._bucket(MAX_BUCKETS)).distinct().collect()]
+
+    def _part(self, layer: dict, part: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """A layer's `rows` or `keys`: all, or at least those in `buckets`."""
+        columns = self._schema() if part == "rows" else StructType([self._schema()[self._key]])
+        path, count = f"{self._folder.path}/{layer['name']}/{part}", layer.get("buckets", 1)
+        if count == 1 or buckets is None:
+            return self._spark.read.schema(columns).parquet(path).drop(BUCKET)
+        rows = self._spark.read.schema(columns.add(BUCKET, "integer")).parquet(path)
+        wanted = ", ".join(["-1", *{str(bucket % count) for bucket in buckets}])
+        return rows.where(f"{BUCKET} in ({wanted})").drop(BUCKET)
+
+    def _replacements(self, layers: Sequence[dict], buckets=None) -> DataFrame | None:
         """Each `_key` that one of `layers` replaces, with that layer's `_height`."""
         named = [
-            self._keys_of(layer["name"]).withColumn("_height", F.lit(height))
+            self._part(layer, "keys", buckets).toDF("_key").withColumn("_height", F.lit(height))
             for height, layer in enumerate(layers)
             if layer["replaces"]
         ]
         return reduce(DataFrame.union, named) if named else None
 
-    def _rows_of(self, layers: Sequence[dict]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema())
-        parts = (reader.parquet(f"{self._folder.path}/{layer['name']}/rows") for layer in layers)
+    def _rows_of(self, layers: Sequence[dict], buckets=None) -> DataFrame:
+        parts = (self._part(layer, "rows", buckets) for layer in layers)
         numbered = (part.withColumn("_layer", F.lit(height)) for height, part in enumerate(parts))
         rows = reduce(DataFrame.union, numbered)
-        if replaced := self._replacements(layers):
+        if replaced := self._replacements(layers, buckets):
             rows = rows.join(replaced, self._same_key() & F.expr("_layer < _height"), "anti")
         return rows.drop("_layer")
 
+    def _rows_with(self, keys: DataFrame, buckets: Collection[int]) -> DataFrame:
+        nearby = self._rows_of(self._manifest["layers"], buckets)
+        return nearby.join(keys.select(F.col(self._key).alias("_key")), self._same_key(), "semi")
+
     def _mark_file(self, source: str) -> str:
         return f"marks/{self._manifest['origin']}/{hashlib.sha256(source.encode()).hexdigest()}"
 
@@ -165,9 +197,23 @@ class KeyedTable:
             self._write(replaced.select("_key").distinct().toDF(self._key), version, "keys")
         self._commit(version, layers[:lowest])
 
+    def _in_buckets(self, draft: OwnFolder, count: int) -> OwnFolder:
+        """Replace a layer that has turned out large by a partitioned copy."""
+        version = self._new_version()
+        for part in draft.subfolders():
+            rows = self._spark.read.parquet(f"{draft.path}/{part}")
+            dealt = rows.withColumn(BUCKET, self._bucket(count)).repartitionById(count, BUCKET)
+            dealt.write.parquet(f"{version.path}/{part}", partitionBy=BUCKET)
+        draft.remove()
+        return version
+
     def _commit(self, version: OwnFolder, below: list[dict], **entries) -> None:
         earlier = self._manifest
-        layer = {"name": version.name, "bytes": version.size(), "replaces": version.has("keys")}
+        layer = {"bytes": version.size(), "replaces": version.has("keys"), "buckets": 1}
+        if (needed := layer["bytes"] / self._bucket_bytes) > 1:
+            layer["buckets"] = min(2 ** math.ceil(math.log2(needed)), MAX_BUCKETS)
+            version = self._in_buckets(version, layer["buckets"])
+        layer["name"] = version.name
         entries |= {"version": earlier["version"] + 1, "layers": [*below, layer]}
         manifest = earlier | entries
         version.write_json(MANIFEST, manifest)

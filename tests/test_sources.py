@@ -120,9 +120,35 @@ def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
     assert pq.read_table(max(tmp_path.iterdir()) / "rows").num_rows == 20
 
 
-def test_merging_layers_changes_no_row_and_spares_a_large_base(spark, tmp_path, monkeypatch):
+def test_an_update_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "id", bucket_bytes=4000)
+    table.overwrite(spark.range(40_000, numPartitions=1).selectExpr("id", "'old' as value"))
+    keys = list(range(0, 40_000, 2000))
+    files = list(tmp_path.glob("*/rows/_bucket=*/*.parquet"))
+    untouched = [f for f in files if set(keys).isdisjoint(pq.read_table(f)["id"].to_pylist())]
+    assert len(files) == 64 and len(untouched) >= 44
+    contents = [file.read_bytes() for file in untouched]
+    for file in untouched:
+        file.write_text("Made-up damage, which fails any read.")
+
+    changes = frame_of(spark, "id bigint", zip(keys))
+    for _ in range(2):
+        table.update(changes, lambda stored: stored.selectExpr("id", "value || '!' as value"))
+    found = table.lookup(frame_of(spark, "id int", zip(keys)))
+    assert rows_of(found) == [(key, "old!!") for key in keys]
+    assert table.lookup(changes.limit(0)).count() == 0
+    for file, content in zip(untouched, contents):
+        file.write_bytes(content)
+    assert rows_of(table.read().groupBy("value").count()) == [("old", 39_980), ("old!!", 20)]
+
+
+@pytest.mark.parametrize("bucket_bytes", [keyed_table.BUCKET_BYTES, 30_000])
+def test_merging_layers_changes_no_row_and_spares_a_large_base(
+    spark, tmp_path, monkeypatch, bucket_bytes
+):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
-    table, expected = KeyedTable(spark, tmp_path, "id"), dict.fromkeys([None, *range(9000)], "a")
+    table = KeyedTable(spark, tmp_path, "id", bucket_bytes)
+    expected = dict.fromkeys([None, *range(9000)], "a")
     table.overwrite(frame_of(spark, PAIRS, expected.items()))
     (base,) = tmp_path.iterdir()
     everything = dict.fromkeys(range(10, 20_000), "e")
