@@ -10,6 +10,11 @@ SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
 
 
+def named(name: str) -> Column:
+    """The column of exactly that name, whatever dots or backticks it holds."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def text_or_empty() -> Column:
     """The `text` column, with null read as the empty text."""
     return F.coalesce("text", F.lit(""))

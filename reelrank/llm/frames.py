@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.sources.files import scratch_folder
+from reelrank.runtime import shared_folder
+from reelrank.sources.files import OwnFolder, scratch_folder
 from reelrank.sources.tables import write_table
 
 SCREEN_WORDS = 1 << 18
@@ -28,6 +29,23 @@ def store(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_folder(frame.sparkSession), "rows")
 
 
+class Relay:
+    """Stores the successive tables of a loop, and removes each once its successor is written."""
+
+    def __init__(self):
+        self._held: OwnFolder | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like `store`. The table that the last call returned can no longer be read afterwards."""
+        folder = OwnFolder(frame.sparkSession, shared_folder(frame.sparkSession), "reelrank")
+        folder.remove_at_exit()
+        stored = write_table(frame, folder.path, "rows")
+        if self._held:
+            self._held.remove()
+        self._held = folder
+        return stored
+
+
 def free_name(frame: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `frame` has it."""
     taken = {column.lower() for column in frame.columns}

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.columns import text_or_empty
+from reelrank.llm.exact_dedup import mark_copies
 from reelrank.llm.jaccard_join import JaccardJoin
 from reelrank.llm.language import fit_language_model
 from reelrank.llm.line_dedup import remove_repeated_lines
@@ -122,3 +123,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule or by its host's standing."""
     return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which of those with its text stays, and how many they are."""
+    return mark_copies(read_table(spark, data_dir, "documents"), columns=["doc_id"])

@@ -24,3 +24,16 @@ select
 from judged
 group by doc_id
 """
+
+EXACT_COPIES = r"""
+select
+    doc_id,
+    min(doc_id) over (partition by spaced) as keep_id,
+    count(*) over (partition by spaced) as group_size,
+    row_number() over (partition by spaced order by doc_id nulls last) = 1 as kept,
+    sha256(spaced) as text_sha256
+from (
+    select doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') as spaced
+    from documents
+)
+"""

@@ -1,7 +1,7 @@
 """Joins in which one key may hold a large share of the rows, without adaptive execution."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,13 +34,18 @@ class HotKeys:
         part = max(sum(top.values()) / most, MIN_PART_ROWS)
         return cls(columns, {key: math.ceil(n / part) for key, n in top.items() if n > part})
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join of `rows` to `lookup`, whose row for a hot key meets every part."""
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", by: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner or left join of `rows` to `lookup`, whose row for a hot key meets every part.
+
+        Rows are dealt by the hash of the columns `by`, or else of all.
+        """
         if not self.parts:
             return rows.join(lookup, list(self.columns), how)
         parts = self._parts_of_key()
         # The partition's number also parts exact copies, and is the same if a task runs again.
-        draw = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), parts)
+        draw = F.pmod(F.hash(*(by or rows.columns), F.spark_partition_id()), parts)
         dealt = rows.withColumn("salt", F.when(parts > 1, draw).otherwise(0))
         copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         return dealt.join(copied, [*self.columns, "salt"], how).drop("salt")
