@@ -101,4 +101,6 @@ def encode_examples(
         examples = pin(examples)
         encoder = Encoder.fit(examples.where("split = 'train'"), output_dir)
     encoded = encoder.encode(examples)
-    return write_table(encoded, output_dir, "encoded_examples", by="split").select(encoded.columns)
+    stored = write_table(encoded, output_dir, "encoded_examples", by="split")
+    # Spark reads the partition of an empty text back as null.
+    return stored.select(encoded.columns).fillna({"split": ""})
