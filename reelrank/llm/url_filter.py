@@ -2,12 +2,11 @@
 
 Trust flows along links from trusted hosts (Gyöngyi, Garcia-Molina and Pedersen, 2004). Distrust
 flows against them from blocked hosts, to those who link there (Krishnan and Raj, 2006). Both are
-personalised PageRank over the graph of hosts, computed together in one loop of joins.
+personalised PageRank over the graph of hosts, computed together.
 """
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.columns import ascii_lower
 from reelrank.llm.frames import store
+from reelrank.llm.page_rank import personalised_ranks
 from reelrank.llm.salting import HotKeys
 
 ALLOW, BLOCK = "allow", "block"
@@ -102,35 +102,22 @@ def seed_hosts(matched: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> Da
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, hops: int = 10
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
-    """The `trust` and `distrust` of each `host` within `hops` links of a seed.
+    """The `trust` and `distrust` of each `host` that any chain of links connects with a seed.
 
-    Every seed starts with 1, so scores do not shrink as the graph grows. In each hop a host passes
-    `damping` times what it has just received to its neighbours, in equal shares. Sums are reduced
-    before their shuffle, and the edges of a hub are dealt over many tasks.
+    Every seed starts with 1, and all scores together are within `tolerance` of their limit.
     """
-    forward = F.struct(F.lit(ALLOW).alias("verdict"), "host", "target")
-    backward = F.expr(f"named_struct('verdict', '{BLOCK}', 'host', target, 'target', host)")
-    steps, node = store(links.select(F.inline(F.array(forward, backward)))), ["verdict", "host"]
-    degrees = store(steps.groupBy(*node).count())
-    shares = degrees.select(*node, (damping / F.col("count")).alias("share"))
-    hubs = HotKeys.of(degrees, *node)
-
-    def arrive(wave: DataFrame) -> DataFrame:
-        return store(wave.join(shares, node, "left"))
-
-    waves = [arrive(seeds.select(*node).distinct().withColumn("mass", F.lit(1.0)))]
-    for _ in range(hops):
-        sent = hubs.join(steps, waves[-1]).groupBy("verdict", F.col("target").alias("host"))
-        waves.append(arrive(sent.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))
+    forward = F.struct(F.lit(ALLOW).alias("walk"), "host", "target")
+    backward = F.expr(f"named_struct('walk', '{BLOCK}', 'host', target, 'target', host)")
+    edges = links.select(F.inline(F.array(forward, backward)))
+    ranks = personalised_ranks(edges, seeds.selectExpr("verdict walk", "host"), damping, tolerance)
 
     def total(verdict: str) -> Column:
         # Rounding keeps the order of summation from deciding a tie.
-        return F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0)), 9)
+        return F.round(F.sum(F.when(F.col("walk") == verdict, F.col("rank")).otherwise(0)), 9)
 
-    everything = reduce(DataFrame.unionByName, waves).groupBy("host")
-    return everything.agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
+    return ranks.groupBy("host").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
 
 
 def filter_urls(
@@ -138,7 +125,7 @@ def filter_urls(
     rules: Sequence[UrlRule],
     seeds: DataFrame | None = None,
     min_distrust: float = 0.75,
-    hops: int = 10,
+    tolerance: float = 1e-6,
 ) -> DataFrame:
     """Judge each of `pages` (`page_id`, `url`, `html`).
 
@@ -156,7 +143,7 @@ def filter_urls(
     seeds = store(seeds.groupBy("host").agg(F.max("verdict").alias("verdict")))
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     hosts = store(
-        propagate(host_links(pages), seeds, hops=hops)
+        propagate(host_links(pages), seeds, tolerance=tolerance)
         .join(seeds, "host", "left")
         .withColumn("standing", F.coalesce("verdict", F.when(suspect, BLOCK)))
         .drop("verdict")

@@ -1,12 +1,14 @@
-"""URL rules on awkward addresses, and propagation against matrix powers. All hosts are made up."""
+"""URL rules on awkward addresses, and propagation against a linear solve. Hosts are made up."""
 
 import random
 
 import numpy as np
 import pytest
 
-from reelrank.llm.queries import URL_RULES
+from reelrank.llm import page_rank
+from reelrank.llm.queries import URL_RULES, url_verdicts
 from reelrank.llm.url_filter import UrlRule, filter_urls, host_links, match_rules, propagate
+from reelrank.sources.tables import write_table
 from tests.llm.corpus import in_order, with_clashes
 from tests.support import frame_of, rows_of
 
@@ -53,20 +55,23 @@ def test_edges_come_from_anchors_and_parent_domains(spark):
     ]
 
 
-def test_scores_equal_powers_of_the_link_matrix(spark, salted):
-    draw, size = random.Random(0), 40
-    edges = {(draw.randrange(size), draw.choice([0, draw.randrange(size)])) for _ in range(150)}
+@pytest.mark.parametrize(("block_edges", "damping"), [(page_rank.BLOCK_EDGES, 0.85), (25, 0.1)])
+def test_scores_equal_a_linear_solve(spark, salted, monkeypatch, block_edges, damping):
+    monkeypatch.setattr(page_rank, "BLOCK_EDGES", block_edges)
+    draw, size = random.Random(0), 80
+    edges = {(draw.randrange(40), draw.choice([0, draw.randrange(40)])) for _ in range(150)}
+    edges |= {(1, 40), *((host, host + 1) for host in range(40, 79))}
     matrix = np.zeros((size, size))
     matrix[*zip(*edges)] = 1
 
     def scores(links: np.ndarray, seeds: list[int]) -> np.ndarray:
-        step = 0.85 * links / np.maximum(links.sum(axis=1, keepdims=True), 1)
-        return sum(np.linalg.matrix_power(step, hop) for hop in range(5))[seeds].sum(axis=0)
+        step = damping * links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+        return np.linalg.inv(np.eye(size) - step)[seeds].sum(axis=0)
 
     links = frame_of(spark, "host string, target string", [tuple(map(str, edge)) for edge in edges])
     seeds = frame_of(spark, SEEDS, [("1", "allow"), ("2", "allow"), ("0", "block")])
     found = np.zeros((size, 2))
-    for host, *both in propagate(links, seeds, hops=4).collect():
+    for host, *both in propagate(links, seeds, damping, 5e-9).collect():
         found[int(host)] = both
     np.testing.assert_allclose(found.T, [scores(matrix, [1, 2]), scores(matrix.T, [0])], atol=1e-8)
 
@@ -84,10 +89,21 @@ def test_a_host_that_promotes_spam_is_blocked_unless_it_is_vouched_for(spark, sa
         (None, anchors("big-casino.net")): "allow",
     }
     rows = [(number or None, *page) for number, page in enumerate(pages)]
-    judged = filter_urls(with_clashes(frame_of(spark, PAGES, rows * 2)), URL_RULES, hops=2)
+    judged = filter_urls(with_clashes(frame_of(spark, PAGES, rows * 2)), URL_RULES)
     expected = [(row[0], verdict) for row, verdict in zip(rows, pages.values())]
     assert rows_of(judged, "page_id", "verdict") == in_order(expected * 2)
 
 
+def test_the_query_blocks_hosts_by_their_links_alone(spark, tmp_path):
+    """The rules block the shops. Hosts up to twelve links upstream gather enough of their blame."""
+    shops = [f"shop{n}.com" for n in range(6)]
+    pages = [(f"http://{shop}/de/", None) for shop in shops] + [("x://far1.net/", anchors(*shops))]
+    pages += [(f"http://far{n + 1}.net/", anchors(f"far{n}.net")) for n in range(1, 15)]
+    write_table(frame_of(spark, PAGES, [(0, *page) for page in pages]), tmp_path, "pages")
+    judged = url_verdicts(spark, tmp_path).where("rule is null")
+    expected = [(f"far{n}.net", "block" if n <= 12 else "allow") for n in range(1, 16)]
+    assert rows_of(judged, "host", "verdict") == sorted(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
-    assert filter_urls(frame_of(spark, PAGES, []), URL_RULES, hops=1).collect() == []
+    assert filter_urls(frame_of(spark, PAGES, []), URL_RULES).collect() == []
