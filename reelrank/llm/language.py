@@ -1,15 +1,16 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are a vote among one-versus-one linear support vector machines over hashed byte n-grams.
-A machine for two close languages is trained on those two alone, so all its weight goes to what
-tells them apart. Machines are trained in parallel tasks; predicting needs no shuffle.
+Both steps use linear support vector machines over hashed byte n-grams. Each family has one against
+all others. Within a family, one-versus-one machines vote: each is trained on two close languages
+alone, so all its weight goes to what tells them apart. Machines are trained in parallel tasks;
+predicting needs no shuffle.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +55,8 @@ Sparse = tuple[np.ndarray, np.ndarray]
 class LanguageModel:
     """The learned languages by family, and a row of weights for every machine.
 
-    `between` has the machines for the pairs of families, and `within` those for the pairs of each
-    family's languages, in the order of `itertools.combinations`.
+    `between` has each family's machine against the rest, unless there is only one. `within` has
+    those for the pairs of each family's languages, in the order of `itertools.combinations`.
     """
 
     families: Sequence[Sequence[str]]
@@ -67,7 +68,7 @@ class LanguageModel:
         if not self.families or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
         vector = _features(_words(text))
-        family, first = _vote(self.between, len(self.families), vector)
+        family, first = _leader(self.between, vector)
         language, second = _vote(self.within[family], len(self.families[family]), vector)
         return self.families[family][language], first * second
 
@@ -103,7 +104,8 @@ def fit_language_model(
     A machine sees at most about `texts_per_side` distinct whole texts on each of its two sides,
     chosen by their hashes; a family's side is shared evenly by its languages. Repeats and row order
     so change nothing. Rows with a null `lang` or without a letter are skipped. A language that
-    `families` lacks is a family of its own.
+    `families` lacks is a family of its own. The model must fit a broadcast, which holds about a
+    thousand machines: one per family, and one per pair of relatives. A larger one is refused.
     """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
         F.struct("lang", F.xxhash64("text").alias("draw")).alias("pick"), "text"
@@ -113,14 +115,18 @@ def fit_language_model(
     _require_broadcast(machines=sizes.count() - 1)
     groups = _by_family((row.lang for row in sizes.collect()), families)
 
-    contests = [groups, *([[language] for language in group] for group in groups)]
-    machines = [sides for contest in contests for sides in combinations(contest, 2)]
+    languages = set(chain(*groups))
+    contests = [
+        [(group, languages.difference(group)) for group in groups if len(groups) > 1],
+        *(list(combinations(zip(group), 2)) for group in groups),
+    ]
+    machines = list(chain(*contests))
     _require_broadcast(len(machines))
     picks = _lowest_draws(distinct, sizes, texts_per_side)
-    picks = broadcast_if_small(picks, sum(map(len, groups)) * texts_per_side, 64)
+    picks = broadcast_if_small(picks, len(languages) * texts_per_side, 64)
     sample = one_per_key(usable.join(picks, "pick"), "pick").select("pick.*", "turn", "text")
     weights = _train_machines(sample, machines, texts_per_side)
-    ends = np.cumsum([math.comb(len(contest), 2) for contest in contests])
+    ends = np.cumsum(list(map(len, contests)))
     between, *within = np.split(weights, ends[:-1])
     return LanguageModel(groups, between, within)
 
@@ -139,7 +145,7 @@ def _lowest_draws(distinct: DataFrame, sizes: DataFrame, count: int) -> DataFram
 
 def _require_broadcast(machines: int) -> None:
     if not fits_broadcast(machines, 4 * FEATURES):
-        raise ValueError(f"{machines} machines are too many; group the languages into families.")
+        raise ValueError(f"{machines} machines are too many for one model; use smaller families.")
 
 
 def _by_family(languages: Iterable[str], families: Mapping[str, Sequence[str]]) -> list[list[str]]:
@@ -236,6 +242,20 @@ def fit_svm(signed: Sequence[Sparse], passes: int = SVM_PASSES) -> np.ndarray:
     return weights
 
 
+def _confidence(margin: float) -> float:
+    return (1 + math.tanh(MARGIN_SCALE * margin / 2)) / 2
+
+
+def _leader(machines: np.ndarray, vector: Sparse) -> tuple[int, float]:
+    """The machine with the highest margin, and a confidence from its lead over the next."""
+    if not len(machines):
+        return 0, 1.0
+    indices, values = vector
+    margins = (machines.take(indices, axis=1) @ values).tolist()
+    second, best = sorted(margins)[-2:]
+    return margins.index(best), _confidence((best - second) / 2)
+
+
 def _vote(machines: np.ndarray, rivals: int, vector: Sparse) -> tuple[int, float]:
     """The rival that wins most duels, and a confidence from the closest of its duels."""
     indices, values = vector
@@ -245,5 +265,4 @@ def _vote(machines: np.ndarray, rivals: int, vector: Sparse) -> tuple[int, float
         leads[one].append(margin)
         leads[other].append(-margin)
     winner = max(range(rivals), key=lambda at: (sum(m > 0 for m in leads[at]), sum(leads[at])))
-    closest = min(leads[winner], default=math.inf)
-    return winner, (1 + math.tanh(MARGIN_SCALE * closest / 2)) / 2
+    return winner, _confidence(min(leads[winner], default=math.inf))

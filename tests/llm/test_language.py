@@ -46,6 +46,21 @@ def test_close_languages_are_told_apart_in_held_out_texts(spark, model):
     assert all(row.lang_pred == row.lang and 0.8 < row.score <= 1 for row in judged)
 
 
+def test_two_hundred_languages_are_learned_unless_all_are_one_family(spark):
+    def text(lang: int, seed: int) -> str:
+        own, draw = random.Random(lang), random.Random(f"{lang} {seed}")
+        syllables = ["".join(own.choices("abcdefghijklmnopqrstuvwxyz", k=2)) for _ in range(8)]
+        return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(30))
+
+    rows = [(seed, text(lang, seed), f"l{lang}") for lang in range(200) for seed in range(6)]
+    documents = frame_of(spark, LABELLED, rows)
+    model = fit_language_model(documents.where("doc_id > 0"), 5)
+    judged = model.predict(documents.where("doc_id = 0"))
+    assert len(model.between) == judged.where("lang_pred = lang").count() == 200
+    with pytest.raises(ValueError, match="19900 machines"):
+        fit_language_model(documents, families={"all": [lang for *_, lang in rows]})
+
+
 def test_the_whole_text_decides(model):
     assert model.identify(text_in("es", 0, 2000) + " " + text_in("sv", 0, 60_000))[0] == "sv"
 
