@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.runtime import shared_folder
+from reelrank.runtime import BROADCAST_BYTES, shared_folder
 from reelrank.sources.files import OwnFolder, scratch_folder
 from reelrank.sources.tables import write_table
 
-SCREEN_WORDS = 1 << 18
+KEYS_PER_WORD = 4
+MAX_SCREEN_WORDS = BROADCAST_BYTES // 32
 BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
 
 
@@ -61,16 +62,19 @@ def one_per_key(frame: DataFrame, key: str) -> DataFrame:
     return numbered.where(F.col(copy) == 1).drop(copy)
 
 
-def screen(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def screen(
+    frame: DataFrame, wanted: DataFrame, key: str, count: int = 1 << 20, how: str = "left_semi"
+) -> DataFrame:
     """Without shuffling `frame`, drop most of its rows whose `key` is not in `wanted`.
 
-    Call it before the exact join. The keys set bits in a bitmap of at most `SCREEN_WORDS` words,
-    which is all that is broadcast; the fuller it is, the more unwanted rows get through.
+    Call it before the exact join. The keys set bits in a bitmap, sized for `count` of them up to
+    the limit of a broadcast; the fuller it is, the more unwanted rows get through. If `how` is
+    `left_anti`, the result is the rows that would be dropped.
     """
-    place = F.xxhash64(key)
-    word = F.pmod(F.shiftright(place, 6), F.lit(SCREEN_WORDS))
+    place, words = F.xxhash64(key), min(max(count // KEYS_PER_WORD, 1), MAX_SCREEN_WORDS)
+    word = F.pmod(F.shiftright(place, 6), F.lit(words))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
     at, bits = free_name(frame, "word"), free_name(frame, "bits")
     bitmap = wanted.groupBy(word.alias(at)).agg(F.bit_or(bit).alias(bits))
     is_set = (word == F.col(at)) & (F.col(bits).bitwiseAND(bit) != 0)
-    return frame.join(F.broadcast(bitmap), is_set, "left_semi")
+    return frame.join(F.broadcast(bitmap), is_set, how)

@@ -3,25 +3,28 @@
 A first pass enters each document's lines into two Bloom filters: one for the bits hit at least
 once, and one for those hit again. Only lines that the second filter holds can be repeats. A second
 pass shuffles the SHA-256 of these suspects, to count their documents exactly and to find their
-first occurrence. A filter that is too small so costs a larger shuffle, never a wrong result.
+first occurrence. Filters too large for one broadcast are worked in ranges of the hash, one after
+the other. Documents that lose no line mostly pass the last shuffle by.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.columns import let, row_key, text_or_empty
-from reelrank.llm.frames import bound_batches, free_name, store
+from reelrank.llm.frames import bound_batches, free_name, screen, store
 from reelrank.llm.salting import HotKeys
 from reelrank.runtime import BROADCAST_BYTES
+from reelrank.sources.files import scratch_folder
+from reelrank.sources.tables import write_table
 
 # With these, about one in seventy unique lines is suspected in vain.
 FILTER_BYTES_PER_LINE = 2
@@ -45,7 +48,7 @@ def remove_repeated_lines(
     Lines end at a line feed and are compared without surrounding ASCII white space and with A to Z
     lower-cased. Those then shorter than `min_length` code points always stay. With `keep_first`, so
     does each line's first occurrence, in the document with the lowest `doc_id`. Adds `n_lines`,
-    counted before dropping, and `n_dropped`. At most `max_filter_bytes` are broadcast.
+    counted before dropping, and `n_dropped`. At most `max_filter_bytes` are broadcast at a time.
 
     A null text is one empty line, and comes back empty. Long texts and lines are compared whole. A
     repeated row counts each time, and its copies get the same result. Null ids come last. Columns
@@ -55,8 +58,7 @@ def remove_repeated_lines(
         raise ValueError("A repeated line is in at least two documents.")
     bound_batches(documents.sparkSession)
     texts = documents.select(row_key().alias("key"), text_or_empty().alias("text"))
-    seen_twice = twice_seen_filter(texts, min_length, max_filter_bytes)
-    suspects = store(suspected_lines(texts, seen_twice, min_length))
+    suspects = suspected_lines(texts, min_length, max_filter_bytes)
     drops = store(_confirmed_drops(suspects, min_documents, keep_first))
 
     key, dropped = free_name(documents, "key"), free_name(documents, "dropped")
@@ -71,19 +73,49 @@ def remove_repeated_lines(
         "n_lines": _line_count(text),
         "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
     }
-    joined = documents.join(drops.toDF(key, dropped), row_key() == F.col(key), "left")
-    return joined.withColumns(results).drop(key, dropped)
+    keyed, drops = documents.withColumn(key, row_key()), drops.toDF(key, dropped)
+    count = drops.count()
+    joined = screen(keyed, drops, key, count).join(drops, key, "left")
+    spared = screen(keyed, drops, key, count, "left_anti")
+    return joined.unionByName(spared, True).withColumns(results).drop(key, dropped)
 
 
-def twice_seen_filter(texts: DataFrame, min_length: int, max_bytes: int) -> np.ndarray:
-    """The packed bits of a Bloom filter that holds every line found in two or more `texts`."""
+def suspected_lines(texts: DataFrame, min_length: int, max_bytes: int) -> DataFrame:
+    """Per `key` of `texts` and line that may be shared: its `digest` and its line `numbers`.
+
+    The texts are hashed once. Each range of the hash then reads only its own stored digests.
+    """
     (lines,) = texts.select(F.sum(_line_count(F.col("text")))).first()
-    segment_bytes = max(min((lines or 0) * FILTER_BYTES_PER_LINE, max_bytes) // SEGMENTS, 1)
+    filter_bytes = (lines or 1) * FILTER_BYTES_PER_LINE
+    ranges = math.ceil(filter_bytes / max_bytes)
+    added = ("binary(null) digest", "cast(null as array<int>) numbers", "int(null) hash_range")
+    columns = texts.selectExpr("key", *added).schema
+    hashed = texts.mapInArrow(partial(_hashed_lines, min_length, ranges), columns)
+    stored = write_table(hashed, scratch_folder(texts.sparkSession), "lines", by="hash_range")
+    parts = (stored.where(F.col("hash_range") == part).drop("hash_range") for part in range(ranges))
+    return reduce(DataFrame.union, (_suspects(own, filter_bytes // ranges) for own in parts))
+
+
+def _suspects(lines: DataFrame, filter_bytes: int) -> DataFrame:
+    shared = lines.sparkSession.sparkContext.broadcast(_twice_seen_filter(lines, filter_bytes))
+
+    @F.arrow_udf("boolean")
+    def is_held(digests: pa.Array) -> pa.Array:
+        bits = _probes(digests, 8 * len(packed := shared.value))
+        return pa.array((packed[bits >> 3] >> (bits & 7) & 1).all(axis=1))
+
+    suspects = store(lines.where(is_held("digest")))
+    shared.destroy()
+    return suspects
+
+
+def _twice_seen_filter(lines: DataFrame, size: int) -> np.ndarray:
+    """The packed bits of a Bloom filter that holds every repeated `digest` of `lines`."""
+    segment_bytes = max(int(size) // SEGMENTS, 1)
     segments = (
-        texts.select("text")
+        lines.select("digest")
         .mapInArrow(
-            partial(_partial_filters, min_length, 8 * segment_bytes),
-            "segment int, once binary, twice binary",
+            partial(_partial_filters, 8 * segment_bytes), "segment int, once binary, twice binary"
         )
         .repartition("segment")
         .sortWithinPartitions("segment")
@@ -95,13 +127,6 @@ def twice_seen_filter(texts: DataFrame, min_length: int, max_bytes: int) -> np.n
     return packed.ravel()
 
 
-def suspected_lines(texts: DataFrame, seen_twice: np.ndarray, min_length: int) -> DataFrame:
-    """Per `key` of `texts` and line that the filter holds: its `digest` and its line `numbers`."""
-    shared = texts.sparkSession.sparkContext.broadcast(seen_twice)
-    columns = texts.selectExpr("key", "binary(null) digest", "cast(null as array<int>) numbers")
-    return texts.mapInArrow(partial(_suspects, min_length, shared), columns.schema)
-
-
 def _line_count(text: Column) -> Column:
     without_breaks = F.replace(text, F.lit("\n"))
     return (F.octet_length(text) - F.octet_length(without_breaks)).cast("long") + 1
@@ -125,14 +150,30 @@ def _distinct_lines(texts: pa.Array, min_length: int) -> Iterator[tuple[list, li
         yield rows, digests, numbers
 
 
-def _probes(digests: list[bytes], bits: int) -> np.ndarray:
+def _hashed_lines(min_length: int, ranges: int, batches: Batches) -> Batches:
+    for batch in batches:
+        for rows, digests, numbers in _distinct_lines(batch["text"], min_length):
+            lines = {
+                "key": batch["key"].take(rows),
+                "digest": (digests := pa.array(digests)),
+                "numbers": pa.array(numbers, pa.list_(pa.int32())),
+                "hash_range": (_words(digests)[:, PROBES] % np.uint64(ranges)).astype(np.int32),
+            }
+            yield pa.record_batch(lines)
+
+
+def _words(digests: pa.Array) -> np.ndarray:
+    """Each digest as four independent hashes."""
+    return np.frombuffer(b"".join(digests.to_numpy(zero_copy_only=False)), "<u8").reshape(-1, 4)
+
+
+def _probes(digests: pa.Array, bits: int) -> np.ndarray:
     """The filter bits of each line, one row per line."""
-    words = np.frombuffer(b"".join(digests), "<u8").reshape(len(digests), -1)
-    return (words[:, :PROBES] % np.uint64(bits)).astype(np.int64)
+    return (_words(digests)[:, :PROBES] % np.uint64(bits)).astype(np.int64)
 
 
-def _partial_filters(min_length: int, segment_bits: int, batches: Batches) -> Batches:
-    """Both filters for a few texts. They are nearly empty, so they travel as lists of bits."""
+def _partial_filters(segment_bits: int, batches: Batches) -> Batches:
+    """Both filters for a few lines. They are nearly empty, so they travel as lists of bits."""
     schema = pa.schema({"segment": pa.int32(), "once": pa.binary(), "twice": pa.binary()})
 
     def by_segment(bits: np.ndarray) -> list[bytes]:
@@ -140,10 +181,10 @@ def _partial_filters(min_length: int, segment_bits: int, batches: Batches) -> Ba
         return [part.tobytes() for part in np.split((bits % segment_bits).astype("<u4"), ends)]
 
     for batch in batches:
-        for _, digests, _ in _distinct_lines(batch["text"], min_length):
-            bits, hits = np.unique(_probes(digests, SEGMENTS * segment_bits), return_counts=True)
-            columns = [list(range(SEGMENTS)), by_segment(bits), by_segment(bits[hits > 1])]
-            yield pa.record_batch(columns, schema=schema)
+        probes = _probes(batch["digest"], SEGMENTS * segment_bits)
+        bits, hits = np.unique(probes, return_counts=True)
+        columns = [list(range(SEGMENTS)), by_segment(bits), by_segment(bits[hits > 1])]
+        yield pa.record_batch(columns, schema=schema)
 
 
 def _merge_filters(segment_bits: int, batches: Batches) -> Batches:
@@ -160,19 +201,6 @@ def _merge_filters(segment_bits: int, batches: Batches) -> Batches:
         yield pa.record_batch({"segment": pa.array([segment], pa.int32()), "twice": [packed]})
 
 
-def _suspects(min_length: int, seen_twice: Broadcast, batches: Batches) -> Batches:
-    packed = seen_twice.value
-    for batch in batches:
-        for rows, digests, numbers in _distinct_lines(batch["text"], min_length):
-            bits = _probes(digests, 8 * len(packed))
-            lines = {
-                "key": batch["key"].take(rows),
-                "digest": digests,
-                "numbers": pa.array(numbers, pa.list_(pa.int32())),
-            }
-            yield pa.record_batch(lines).filter((packed[bits >> 3] >> (bits & 7) & 1).all(axis=1))
-
-
 def _confirmed_drops(suspects: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
     """Per `key` of a document with confirmed repeats, the numbers of the lines to drop."""
     repeats = store(

@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
+from reelrank.llm import line_dedup
 from reelrank.llm.columns import row_key
-from reelrank.llm.line_dedup import remove_repeated_lines, suspected_lines, twice_seen_filter
+from reelrank.llm.line_dedup import remove_repeated_lines, suspected_lines
 from tests.llm.corpus import ODD_TEXTS, in_order, texts_of, with_clashes
 from tests.support import rows_of
 
@@ -39,21 +40,23 @@ def by_counting(rows, min_documents: int, min_length: int, keep_first: bool) ->
 
 
 @pytest.mark.parametrize(
-    ("settings", "filter_bytes"),
-    [((2, 1, True), 1 << 20), ((5, 1, False), 1 << 20), ((3, 3, False), 1), ((4, 2, True), 1)],
+    ("settings", "line_bytes"),
+    [((2, 1, True), 1), ((5, 1, False), 3), ((3, 3, False), 1e-6), ((4, 2, True), 1e-6)],
 )
-def test_dropped_lines_equal_plain_counting(spark, salted, settings, filter_bytes):
+def test_dropped_lines_equal_plain_counting(spark, salted, monkeypatch, settings, line_bytes):
+    monkeypatch.setattr(line_dedup, "FILTER_BYTES_PER_LINE", line_bytes)
     documents = with_clashes(texts_of(spark, corpus()))
-    cleaned = remove_repeated_lines(documents, *settings, filter_bytes)
+    cleaned = remove_repeated_lines(documents, *settings, max_filter_bytes=100_000)
     assert cleaned.columns == [*documents.columns, "n_dropped"]
     found = rows_of(cleaned.where("key = dropped"), "doc_id", "text", "n_lines", "n_dropped")
     assert found == by_counting(corpus(), *settings)
 
 
-def test_few_unique_lines_are_shuffled(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 8000])
+def test_few_unique_lines_are_shuffled(spark, broadcast_bytes):
     rows = [(n, f"pair {n // 2}" + "".join(f"\n{n} {k}" for k in range(20))) for n in range(500)]
     texts = texts_of(spark, rows).select(row_key().alias("key"), "text")
-    suspects = suspected_lines(texts, twice_seen_filter(texts, 1, 1 << 20), 1)
+    suspects = suspected_lines(texts, 1, broadcast_bytes)
     numbers = Counter(row.numbers == [0] for row in suspects.collect())
     assert numbers[True] == 500 and numbers[False] < 0.03 * 10_000
 
