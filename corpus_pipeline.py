@@ -12,7 +12,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.columns import WORD
+from reelrank.llm.columns import WORD, named
 from reelrank.llm.jaccard_join import JaccardJoin
 from reelrank.llm.language import UNDETERMINED, fit_language_model
 from reelrank.llm.line_dedup import remove_repeated_lines
@@ -66,8 +66,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin out the sources to their weights; a document has a row for each epoch.
 
-    Texts without a word are never taken. A null source is a source of its own. Repeated rows and
-    rows without an id are documents like any other. `n_chars` is counted anew.
+    Rows come in training order. Texts without a word are never taken. A null source is a source of
+    its own. Repeated rows and rows without an id are documents like any other. `n_chars` is counted
+    anew.
     """
     return _recounted(mix_sources(docs, **MIX).documents(), docs)
 
@@ -75,10 +76,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document, with its sequence and offset.
 
-    A null or empty text is the end token alone. Repeated rows and rows without an id are packed
-    like any other. Columns besides `doc_id` and `text` are ignored.
+    Rows are packed in their stored order, so a document's epochs hardly ever share a sequence. A
+    null or empty text is the end token alone. Repeated rows and rows without an id are packed like
+    any other. Columns besides `doc_id` and `text` are ignored.
     """
-    return pieces_of(pack_documents(docs, tokenizer_file(), PACKING))
+    return pieces_of(pack_documents(docs, tokenizer_file(), PACKING, in_order=True))
 
 
 STAGES = [
@@ -105,7 +107,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 def _recounted(edited: DataFrame, docs: DataFrame) -> DataFrame:
     """`edited` in the columns of `docs`, with `n_chars` counted anew."""
     counted = edited.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return counted.select(*(f"`{name}`" for name in docs.columns))
+    return counted.select(*map(named, docs.columns))
 
 
 if __name__ == "__main__":

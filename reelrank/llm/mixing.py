@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.columns import SPACE, WORD, let, row_key, text_or_empty, words_of
+from reelrank.llm.columns import SPACE, WORD, let, named, row_key, text_or_empty, words_of
 from reelrank.llm.frames import one_per_key, store
 from reelrank.llm.salting import HotKeys
 from reelrank.operators.ordering import in_slices, with_running
@@ -21,6 +21,7 @@ from reelrank.runtime import broadcast_if_small, pin, task_count
 
 SHUFFLE_ROUNDS = 24
 SLOTS_PER_TASK = 2_000_000
+WORDS_PER_TASK = 4_000_000
 SOURCE_ROW_BYTES = 256
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -33,7 +34,8 @@ class Mixture:
     `sources` has a row per source, with its `weight`, `source_size` and `target`. `layout` places
     each document in its source. `spans` says that `length` words of a document, from its word
     `start` on, lie at `offset` in the block that fills `slot` of `shard` in the given `epoch`.
-    `large_sources` are those whose rows are dealt over many tasks in a join.
+    `large_sources` are those whose rows are dealt over many tasks in a join. The mix has
+    `slots` in all, `shard_blocks` to a shard, of up to `block_words` each.
     """
 
     corpus: DataFrame
@@ -41,6 +43,9 @@ class Mixture:
     layout: DataFrame
     spans: DataFrame
     large_sources: HotKeys
+    slots: int
+    shard_blocks: int
+    block_words: int
 
     def usage(self) -> DataFrame:
         """Per input row: `doc_id`, `size`, `source_size`, `target`, `taken` words and `source`."""
@@ -52,14 +57,23 @@ class Mixture:
         )
 
     def documents(self) -> DataFrame:
-        """The input rows, once for each epoch that takes from them, with the `text` taken."""
-        others = self.corpus.drop("text", "source").columns
-        texts = self._parts().select(
-            *(F.col("row")[name].alias(name) for name in others),
-            "source",
-            F.array_join("parts.text", "").alias("text"),
+        """The input rows, once for each epoch that takes from them, with the `text` taken.
+
+        Partitions and their rows are in training order, each row where its first word lies. That
+        keeps the sources interleaved and a document's epochs far apart.
+        """
+        tasks = task_count(self.corpus.sparkSession, self.slots * self.block_words, WORDS_PER_TASK)
+        texts = self._parts().selectExpr(
+            f"spans[0].shard * {self.shard_blocks} + spans[0].slot as place",
+            *("spans[0].offset as offset", "row", "array_join(parts.text, '') as text"),
+        )
+        return (
+            texts.select("place", "offset", F.col("row").dropFields("text").alias("row"), "text")
+            .repartitionById(tasks, F.expr(f"int(place * {tasks} div {max(self.slots, 1)})"))
+            .sortWithinPartitions("place", "offset")
+            .select("row.*", "text")
+            .select(*map(named, self.corpus.columns))
         )
-        return texts.select(*(f"`{name}`" for name in self.corpus.columns))
 
     def blocks(self) -> DataFrame:
         """The mix in training order: `shard`, `slot`, `source`, and its `doc_ids` and `texts`."""
@@ -96,7 +110,7 @@ class Mixture:
         return (
             self.large_sources.join(uses, self.sources.select("source_index", "source"))
             .join(one_per_key(rows, "key"), "key")
-            .select("row", "source", "key.doc_id", parts.alias("parts"))
+            .select("row", "source", "key.doc_id", "spans", parts.alias("parts"))
         )
 
 
@@ -135,7 +149,8 @@ def mix_sources(
 
     shard_counts = _draw_shard_counts(sources, count, slots, shard_blocks, seed)
     schedule = _choose_blocks(shard_counts, sources, large, block_words, seed)
-    return Mixture(documents, sources, layout, _spans(layout, schedule, block_words), large)
+    spans = _spans(layout, schedule, block_words)
+    return Mixture(documents, sources, layout, spans, large, slots, shard_blocks, block_words)
 
 
 def permuted(index: Column, count: Column, key: Column) -> Column:

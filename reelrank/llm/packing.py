@@ -60,14 +60,16 @@ class Piece(NamedTuple):
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_file: str, settings: PackingSettings
+    documents: DataFrame, tokenizer_file: str, settings: PackingSettings, in_order: bool = False
 ) -> DataFrame:
     """Tokenize each whole `text` and pack the ids, each exactly once, into sequences.
 
     A row has a `sequence_id`, its unpadded `ids` as little-endian 32-bit integers, and its `pieces`
     with their `offset`, gapless from 0. The packing depends on which rows share a partition but not
-    on their order, so a task that has to run again gives the same sequences. `tokenizer_file` is a
-    byte-level BPE in the format of the `tokenizers` library; only the submitting machine reads it.
+    on their order, so a task that has to run again gives the same sequences. Rows whose order is
+    meant and repeatable, as in a stored mix, are packed as they come if they are `in_order`.
+    `tokenizer_file` is a byte-level BPE in the format of the `tokenizers` library; only the
+    submitting machine reads it.
 
     A null or empty text is the end id alone. A long text fills as many sequences as it needs.
     Repeated rows and rows without an id are each packed like any other. Other columns are ignored.
@@ -80,9 +82,9 @@ def pack_documents(
     doc_id = documents.schema["doc_id"].dataType.simpleString()
     piece = f"doc_id: {doc_id}, start: long, length: long, doc_tokens: long, offset: long"
     columns = StructType.fromDDL(f"sequence_id long, ids binary, pieces array<struct<{piece}>>")
+    texts = documents.select("doc_id", text_or_empty().alias("text"))
     return (
-        documents.select("doc_id", text_or_empty().alias("text"))
-        .sortWithinPartitions("doc_id", "text")
+        (texts if in_order else texts.sortWithinPartitions("doc_id", "text"))
         .withColumn("partition", F.spark_partition_id())
         .mapInArrow(partial(_pack_batches, shared, settings, to_arrow_schema(columns)), columns)
     )

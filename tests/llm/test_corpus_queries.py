@@ -2,9 +2,11 @@
 
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelrank.llm import queries, queries_sql
@@ -52,6 +54,17 @@ def test_shards_account_for_every_byte(spark, data_dir, documents):
     assert sharded.shard.value_counts().to_dict() == dict.fromkeys(range(8), len(documents) // 8)
 
 
+def test_the_checksums_of_pieces_are_those_of_the_tokenizers_ids(spark, data_dir, documents):
+    encoded = Tokenizer.from_file(queries.tokenizer_file()).encode_batch(
+        documents.text.tolist(), add_special_tokens=False
+    )
+    ids = {doc_id: np.array([*own.ids, 1], "<u4") for doc_id, own in zip(documents.doc_id, encoded)}
+    pieces = queries.packed_pieces(spark, data_dir).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+
+
 @pytest.mark.parametrize(
     "query", [queries.source_mix, queries.secret_findings, queries.quality_verdicts]
 )
@@ -89,6 +102,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, documents, tmp_path):
     assert pieces.groupby("sequence_id").length.sum().max() == 2048
 
 
+def test_hardly_any_sequence_holds_a_piece_twice(spark, data_dir, tmp_path):
+    docs = read_table(spark, data_dir, "documents")
+    mixed = write_table(corpus_pipeline.mix(spark, docs, data_dir), tmp_path, "mixed")
+    pieces = corpus_pipeline.pack(spark, mixed, data_dir).drop("ids").toPandas()
+    assert pieces.duplicated(["doc_id", "start", "length"]).mean() > 0.25
+    twins = pieces[pieces.duplicated(["sequence_id", "doc_id", "start", "length"])]
+    assert twins.sequence_id.nunique() < 0.01 * pieces.sequence_id.nunique()
+
+
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     write_table(frame_of(spark, DOCUMENTS, []), tmp_path, "documents")
     assert rows_of(corpus_pipeline.run(spark, tmp_path)) == []
@@ -115,6 +137,7 @@ def test_each_filtering_stage_takes_odd_rows(spark, tmp_path, stage, kept):
     assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == kept
     assert set(rows_of(result, "doc_id", "text")) <= set(ODD_TEXTS)
     assert set(rows_of(result, "key", "row", "score", "`with.dot`")) == {("mine",) * 4}
+    assert set(rows_of(result, "`with``tick`")) == {("mine",)}
 
 
 def test_mixing_and_packing_take_odd_rows(spark, tmp_path):
