@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.columns import SPACE, WORD, let, text_or_empty, words_of
+from reelrank.llm.columns import SPACE, WORD, let, named, text_or_empty, words_of
 
 WINDOW_WORDS = 5
 SYMBOL = "[#*$%&|<>]"
@@ -91,7 +91,7 @@ def apply_quality_rules(
     # As a generator's output, the columns are computed once, whatever filter follows.
     verdict = F.inline(F.array(let(_counts(text_or_empty(), stop_words), judged)))
     others = documents.drop(*documents.select(verdict).columns).columns
-    return documents.select(*(f"`{name}`" for name in others), verdict)
+    return documents.select(*map(named, others), verdict)
 
 
 def _breaks(rule: Threshold, counts: Column) -> Column:

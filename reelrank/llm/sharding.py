@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from reelrank.llm.columns import named
 from reelrank.runtime import pin
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
@@ -59,7 +60,7 @@ def assign_shards(
     if min(shards, virtual_nodes) < 1 or slack < 0:
         raise ValueError("Shards and virtual nodes must be at least 1, and slack at least 0.")
     ring = Ring.of(shards, virtual_nodes)
-    kept = (f"`{name}`" for name in rows.drop("shard", "slot").columns)
+    kept = map(named, rows.drop("shard", "slot").columns)
     on_ring = rows.select(
         F.struct(*kept).alias("row"), F.xxhash64(key).alias("point"), F.xxhash64(tie).alias("tie")
     )

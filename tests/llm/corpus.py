@@ -15,7 +15,9 @@ CLASHING = (
     *"key row text_hash size start end offset length class lane number slot shard".split(),
     *"blob holder findings dropped n_lines n_words kept failed score found pick turn node".split(),
     *"digest copy word bits host path verdict rule target epoch ids point tie count".split(),
+    *"serial mask twice first salt keep_id part seen audit whole n form root".split(),
     "with.dot",
+    "with`tick",
 )
 
 
