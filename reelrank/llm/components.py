@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.frames import store
+from reelrank.llm.frames import Relay
 from reelrank.llm.salting import HotKeys
 
 
@@ -26,14 +26,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     up to that one's parent, and hands its other edges to the parents (Liu and Tarjan, 2019). Even
     a chain so collapses in few turns. The edges into a large root are dealt over many tasks.
     """
+    forests, graphs = Relay(), Relay()
     while True:
         edges = edges.where("node != other").selectExpr(
             "greatest(node, other) as node", "least(node, other) as other"
         )
-        parents = store(edges.groupBy("node").agg(F.min("other").alias("root")))
+        parents = forests.store(edges.groupBy("node").agg(F.min("other").alias("root")))
         above = parents.toDF("other", "above")
         hubs = HotKeys.of(edges.groupBy("other").count(), "other")
-        linked = store(hubs.join(edges.distinct(), above, "left").join(parents, "node"))
+        linked = graphs.store(hubs.join(edges.distinct(), above, "left").join(parents, "node"))
         if linked.where("other != root or above is not null").isEmpty():
             return parents
         edges = linked.selectExpr(
