@@ -4,6 +4,7 @@ Texts with the same n-grams are first collapsed into one set. The chosen-path se
 groups of sets that look alike, and only their texts are fetched and compared exactly. Neighbours
 travel together in blocks, and a task compares two blocks as a matrix, so even a huge group of near
 copies is spread over the cluster and never becomes a table of pairs unless that is asked for.
+Counting such a group's links takes work in the square of its size; removing its copies does not.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -22,9 +23,13 @@ from reelrank.llm.components import connected_components, merge_labels
 from reelrank.llm.frames import bound_batches, free_name, one_per_key, screen, store
 from reelrank.llm.salting import HotKeys
 from reelrank.llm.shingles import jaccard_matrix, sample_tokens, shingle_set
+from reelrank.operators.ordering import first_per_group
 
 SHINGLES_PER_BLOCK = 1_000_000
 MIN_BLOCK_SETS = 96
+# In a home of more blocks than this, copies are first sought around a few anchors.
+CROWDED_BLOCKS = 3
+ANCHORS = 4
 SET_COLUMNS = {"digest": "binary", "size": "long", "tokens": "array<long>", "sketch": "binary"}
 
 
@@ -58,7 +63,11 @@ class JaccardJoin:
         )
         self._rows, self._sets = rows.select("key", "digest"), sets.drop("tokens", "sketch")
         groups = likely_groups(sets.select("node", "size", "tokens", "sketch"), settings)
-        self._candidates = store(_in_blocks(groups, self._sets, settings))
+        self._members = store(
+            groups.selectExpr("xxhash64(nodes) as group", "nodes[0] home", "explode(nodes) node")
+        )
+        homes = self._members.groupBy("node").agg(F.min("home").alias("home"))
+        self._placed = _in_blocks(homes.join(self._sets, "node"), settings)
 
     def classes(self) -> DataFrame:
         """Per input row: `doc_id`, `class_id`, `n_links` and `copy_of`.
@@ -67,7 +76,7 @@ class JaccardJoin:
         are themselves similar to this one, copies included. `copy_of` is the lowest id among the
         rows with the same shingles, which stands for them in `pairs`.
         """
-        sets = self._classified_sets()
+        sets = self._classified_sets(self._count_links(self._placed))
         lowest = F.min("key.doc_id").alias("class_id")
         firsts = store(sets.groupBy("root").agg(lowest, F.count("*").alias("count")))
         named = HotKeys.of(firsts, "root").join(sets, firsts)
@@ -81,8 +90,9 @@ class JaccardJoin:
         A group of near copies has links in the square of its size; `classes` only counts them.
         """
         ids = self._sets.select("node", "key.doc_id")
+        candidates = _with_partners(self._members, self._placed)
         return (
-            self._compare(_list_links, "node long, other long, jaccard double")
+            self._compare(candidates, _list_links, "node long, other long, jaccard double")
             .join(ids.toDF("node", "one"), "node")
             .join(ids.toDF("other", "two"), "other")
             .select(F.array_sort(F.array("one", "two")).alias("ids"), "jaccard")
@@ -92,16 +102,17 @@ class JaccardJoin:
     def deduplicated(self) -> DataFrame:
         """The input with one row of each class, the one with the lowest id."""
         key = free_name(self._documents, "key")
-        firsts = self._classified_sets().groupBy("root").agg(F.min("key").alias(key))
+        sets = self._classified_sets(self._spanning_links())
+        firsts = sets.groupBy("root").agg(F.min("key").alias(key))
         keyed = one_per_key(self._documents.withColumn(key, row_key()), key)
         return keyed.join(firsts.select(key), key, "left_semi").drop(key)
 
-    def _compare(self, report: Callable, columns: str) -> DataFrame:
+    def _compare(self, candidates: DataFrame, report: Callable, columns: str) -> DataFrame:
         """What `report` makes of the candidates' texts in each tile of two blocks."""
-        settings = self._settings
-        texts = one_per_key(screen(self._texts, self._candidates, "key"), "key")
+        settings, candidates = self._settings, store(candidates)
+        texts = one_per_key(screen(self._texts, candidates, "key"), "key")
         return (
-            texts.join(self._candidates, "key")
+            texts.join(candidates, "key")
             .select("node", "copies", "text", "block", F.explode("partners").alias("partner"))
             .select(
                 "node",
@@ -115,9 +126,32 @@ class JaccardJoin:
             .applyInArrow(lambda tile: report(settings, tile), columns)
         )
 
-    def _classified_sets(self) -> DataFrame:
+    def _count_links(self, placed: DataFrame) -> DataFrame:
+        candidates = _with_partners(self._members, placed)
+        return store(self._compare(candidates, _count_links, "node long, other long, n long"))
+
+    def _spanning_links(self) -> DataFrame:
+        """Enough links to give the classes, though not their counts.
+
+        Each block of a crowded home is first compared only with itself and the home's anchors. The
+        sets that this connects to one anchor move to a home of their own, numbered below 0, within
+        which nothing is compared any more.
+        """
+        crowded = self._placed.where(F.col("blocks") > CROWDED_BLOCKS)
+        if crowded.isEmpty():
+            return self._count_links(self._placed)
+        elsewhere = F.explode(F.expr(f"array_remove({_blocks_of('home', 'blocks')}, block)"))
+        anchors = first_per_group(crowded, ["home"], "node", ANCHORS, "turn").drop("turn")
+        visits = crowded.union(anchors.withColumn("block", elsewhere))
+        visits = visits.withColumn("partners", F.array("block"))
+        anchored = self._compare(visits, _anchored, "node long, other long")
+        settled = store(anchored.groupBy("node").agg(F.min("other").alias("other")))
+        moved = self._placed.join(settled, "node", "left")
+        moved = moved.withColumn("home", F.expr("nvl(~other, home)")).drop("blocks", "block")
+        return self._count_links(_in_blocks(moved, self._settings)).unionByName(settled, True)
+
+    def _classified_sets(self, found: DataFrame) -> DataFrame:
         """Each set's `digest` and first `key`, with its `n_links` and its class's `root`."""
-        found = store(self._compare(_count_links, "node long, other long, n long"))
         links = found.groupBy("node").agg(F.sum("n").alias("n"))
         return store(
             self._sets.join(links, "node", "left")
@@ -143,26 +177,33 @@ def _describe_sets(
         yield pa.record_batch({"key": batch["key"], **dict(described)})
 
 
-def _in_blocks(groups: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Give each set of `groups` one `block`, and the blocks that it must meet as `partners`.
+def _blocks_of(home: str, blocks: str) -> str:
+    return f"transform(sequence(0, {blocks} - 1), part -> xxhash64({home}, part))"
+
+
+def _in_blocks(homed: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Give each set one `block` among the `blocks` of its `home`.
 
-    A set's home is the lowest node in any of its groups, so neighbours mostly share one; a large
-    home is cut into several blocks. As two sets can only meet where their own two blocks do, each
-    pair is compared once, however many runs have found it.
+    A set's home is the lowest node in any of its groups, so neighbours mostly share one.
     """
-    members = store(
-        groups.selectExpr("xxhash64(nodes) as group", "nodes[0] as home", "explode(nodes) as node")
-    )
-    homed = store(members.groupBy("node").agg(F.min("home").alias("home")).join(sets, "node"))
+    homed = store(homed)
     # Blocks grow with the root of their home, so that one of middling size also makes many tiles.
     block_sets = f"least(greatest(2 * sqrt(count(*)), {MIN_BLOCK_SETS}), {settings.bucket_size})"
     load = F.expr(f"greatest(count(*) / {block_sets}, sum(size) / {SHINGLES_PER_BLOCK})")
     sizes = (F.ceil(load).alias("blocks"), F.count("*").alias("count"))
     homes = store(homed.groupBy("home").agg(*sizes))
-    placed = store(HotKeys.of(homes, "home").join(homed, homes.drop("count")))
+    placed = HotKeys.of(homes, "home").join(homed, homes.drop("count"))
+    return store(placed.selectExpr("*", "xxhash64(home, pmod(xxhash64(node), blocks)) as block"))
+
+
+def _with_partners(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """The `placed` sets with the blocks that each must meet, as `partners`, given their groups.
 
+    As two sets can only meet where their own two blocks do, each pair is compared once, however
+    many runs have found it.
+    """
     nearby = F.sort_array(F.collect_set(F.struct("home", "blocks")))
-    blocks_of_home = "h -> transform(sequence(0, h.blocks - 1), part -> xxhash64(h.home, part))"
+    unsettled = "filter(nearby, h -> h.home >= 0 or h.home != home)"
     return (
         members.drop("home")
         .join(placed, "node")
@@ -176,8 +217,8 @@ def _in_blocks(groups: DataFrame, sets: DataFrame, settings: JoinSettings) -> Da
             "node",
             "key",
             "copies",
-            "xxhash64(home, pmod(xxhash64(node), blocks)) as block",
-            f"flatten(transform(nearby, {blocks_of_home})) as partners",
+            "block",
+            f"flatten(transform({unsettled}, h -> {_blocks_of('h.home', 'h.blocks')})) as partners",
         )
     )
 
@@ -206,3 +247,10 @@ def _count_links(settings: JoinSettings, tile: pa.Table) -> pa.Table:
     counts = np.bincount(ends, copies[partners], len(nodes)).astype(np.int64)
     others = nodes[merge_labels(np.arange(len(nodes)), left, right)]
     return pa.table({"node": nodes, "other": others, "n": counts}).filter(counts > 0)
+
+
+def _anchored(settings: JoinSettings, tile: pa.Table) -> pa.Table:
+    """Each `node` that links connect with an anchor, one of the lowest nodes, as its `other`."""
+    linked = _count_links(settings, tile).drop("n")
+    anchors = np.sort(tile["node"].to_numpy())[:ANCHORS]
+    return linked.filter(np.isin(linked["other"].to_numpy(), anchors))

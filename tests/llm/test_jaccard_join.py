@@ -60,6 +60,19 @@ def test_classes_counts_and_pairs_equal_those_of_all_pairs(spark, monkeypatch, s
     assert sum(score == 0.8 for *_, score in pairs) >= 30
     assert rows_of(join.pairs()) == pairs
     assert rows_of(join.classes()) == classes
+    assert rows_of(join.deduplicated(), "doc_id") == sorted({row[1:2] for row in classes})
+
+
+def test_removing_a_large_group_of_near_copies_moves_each_text_about_once(spark, monkeypatch):
+    def watched(join, candidates, *arguments):
+        moved.append(candidates.selectExpr("explode(partners)").count())
+        return compare(join, candidates, *arguments)
+
+    base, moved, compare = prose("base", 150), [], JaccardJoin._compare
+    monkeypatch.setattr(JaccardJoin, "_compare", watched)
+    rows = [(n, edited(base, n % 150, mark=str(n))) for n in range(2000)]
+    assert rows_of(JaccardJoin(texts_of(spark, rows)).deduplicated()) == rows[:1]
+    assert sum(moved) < 1.1 * len(rows)
 
 
 def test_odd_rows_and_clashing_columns(spark):
