@@ -3,12 +3,14 @@
 import random
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelrank.llm import chosen_path
 from reelrank.llm.chosen_path import JoinSettings
 from reelrank.llm.components import connected_components
 from reelrank.llm.jaccard_join import JaccardJoin
+from reelrank.llm.queries import near_duplicate_classes
 from tests.llm.corpus import ODD_TEXTS, WORDS, in_order, prose, texts_of, with_clashes
 from tests.support import frame_of, rows_of
 
@@ -36,7 +38,7 @@ def by_all_pairs(rows) -> tuple[list[tuple], list[tuple]]:
     sets = {}
     for doc_id, text in rows:
         words = WORDS.findall(text.lower())
-        sets[doc_id] = {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+        sets[doc_id] = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
     pairs = combinations(sets.items(), 2)
     scores = ((a, b, len(one & other) / len(one | other)) for (a, one), (b, other) in pairs)
     links = [link for link in scores if link[2] >= 0.8]
@@ -63,6 +65,12 @@ def test_classes_counts_and_pairs_equal_those_of_all_pairs(spark, monkeypatch, s
     assert rows_of(join.deduplicated(), "doc_id") == sorted({row[1:2] for row in classes})
 
 
+def test_the_query_equals_all_pairs_of_the_sample(spark, small_sample_dir):
+    documents = pq.read_table(f"{small_sample_dir}/documents.parquet").sort_by("doc_id").to_pydict()
+    classes, _ = by_all_pairs(zip(documents["doc_id"], documents["text"]))
+    assert rows_of(near_duplicate_classes(spark, small_sample_dir)) == classes
+
+
 def test_removing_a_large_group_of_near_copies_moves_each_text_about_once(spark, monkeypatch):
     def watched(join, candidates, *arguments):
         moved.append(candidates.selectExpr("explode(partners)").count())

@@ -1,6 +1,9 @@
 """Language identification on held-out texts. The languages are made up from syllables."""
 
+import math
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -61,6 +64,20 @@ def test_two_hundred_languages_are_learned_unless_all_are_one_family(spark):
         fit_language_model(documents, families={"all": [lang for *_, lang in rows]})
 
 
+def test_predictions_equal_counting_grams_and_duels_one_by_one(model):
+    for one, other in combinations(SYLLABLES, 2):
+        text = f"{text_in(one, 7, 9)} {text_in(other, 7, 4)}"
+        line, counts = f" {text}    ".encode(), Counter()
+        for gram in (line[at : at + size] for at in range(len(line) - 3) for size in range(1, 5)):
+            counts[int.from_bytes(gram, "little") * language.MULTIPLIER % 2**32 >> 18] += 1
+        vector = [math.sqrt(counts[at] / counts.total()) for at in range(language.FEATURES)]
+        family = (model.between @ vector).argmax()
+        wins = Counter(model.families[family])
+        for duel, margin in zip(combinations(list(wins), 2), model.within[family] @ vector):
+            wins[duel[int(margin < 0)]] += 1
+        assert wins[model.identify(text)[0]] == max(wins.values())
+
+
 def test_the_whole_text_decides(model):
     assert model.identify(text_in("es", 0, 2000) + " " + text_in("sv", 0, 60_000))[0] == "sv"
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from reelrank.llm.mixing import mix_sources, permuted
 from tests.llm.corpus import ODD_TEXTS, WORDS, in_order, with_clashes
@@ -66,6 +67,30 @@ def test_blocks_and_documents_hold_the_same_words_as_the_account(mixture):
     assert len(set(full_shards)) > 1 and all(abs(n - 100 * share) < 20 for n in full_shards)
 
 
+def swap_or_not(index: int, count: int) -> int:
+    """The permutation with key 0, on Spark's hash of two 32-bit numbers and maybe a 64-bit one."""
+
+    def hashed(*numbers: int) -> int:
+        digest = 42
+        for number, size in zip(numbers, (4, 4, 8)):
+            digest = xxh64_intdigest(number.to_bytes(size, "little"), digest)
+        return (digest + 2**63) % 2**64 - 2**63
+
+    for turn in range(1, 25):
+        partner = (hashed(0, turn) - index) % count
+        index = partner if hashed(0, turn, max(index, partner)) < 0 else index
+    return index
+
+
+def test_slots_draw_their_sources_from_an_urn_and_documents_follow_them(mixture):
+    blocks = rows_of(mixture.blocks(), "shard", "slot", "source", "texts")
+    urn = sorted((source for _, _, source, _ in blocks), key=lambda name: (name is None, name))
+    drawn = [urn[swap_or_not(slot, len(urn))] for slot in range(len(urn))]
+    assert [source for _, _, source, _ in blocks] == drawn
+    openings = (text.split()[0] for *_, texts in blocks for text in texts)
+    assert all(row.text.split()[0] in openings for row in mixture.documents().collect())
+
+
 def test_the_mix_depends_on_neither_partitioning_nor_salting(spark, mixture, salted):
     documents = frame_of(spark, SOURCED, ROWS[::-1]).repartition(5)
     again = mix_sources(documents, (5, 2, 1), 1.5, block_words=16, shard_blocks=100)

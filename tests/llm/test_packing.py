@@ -96,6 +96,16 @@ def test_sequences_hold_a_fixed_count_of_one_class_and_little_padding():
     assert sum(map(sum, sequences)) == sum(sizes) > 0.98 * 2048 * len(sequences)
 
 
+def test_closed_sequences_are_consecutive_pieces_of_a_class():
+    draw = random.Random(1)
+    pieces = [Piece(n, 0, draw.randrange(100, 2049), 0, b"") for n in range(2000)]
+    expected = []
+    for kind in range(1, CLASSES):
+        own = [piece for piece in pieces if 2048 / (kind + 1) < piece.length <= 2048 / kind]
+        expected += (own[at : at + kind] for at in range(0, len(own) - kind, kind))
+    assert sorted(list(harmonic_bins(pieces, 2048))[: len(expected)]) == sorted(expected)
+
+
 @given(st.integers(1, 9000), st.integers(1, 3000))
 def test_cuts_cover_a_document_and_can_be_turned_off(tokens, capacity):
     lengths = piece_lengths(tokens, PackingSettings(1, capacity))

@@ -31,6 +31,23 @@ def test_a_key_with_a_third_of_the_rows_overflows_and_other_groups_stay_together
     assert rows_of(again) == sharded
 
 
+def test_places_equal_those_of_rows_walking_one_by_one(spark):
+    rows = spark.range(900).selectExpr("id as doc_id", "if(id % 3 = 0, 0, id) as key")
+    rows, ring = rows.selectExpr("xxhash64(key) point", "xxhash64(doc_id) tie", "*"), Ring.of(6, 8)
+    arcs, loads, expected = defaultdict(list), Counter(), []
+    for point, _, doc_id, _ in rows_of(rows):
+        arcs[int((ring.points < point).sum())].append(doc_id)
+    while any(arcs.values()):
+        full = {shard for shard, load in loads.items() if load == 150}
+        for arc in sorted(arcs, key=lambda arc: len(arcs[arc])):
+            shard = next(s for s in np.roll(ring.owners, -arc).tolist() if s not in full)
+            while arcs[arc] and loads[shard] < 150:
+                expected.append((arcs[arc].pop(0), shard, loads[shard]))
+                loads[shard] += 1
+    sharded = assign_shards(rows, 6, key="key", virtual_nodes=8)
+    assert rows_of(sharded, "doc_id", "shard", "slot") == sorted(expected)
+
+
 def test_a_row_passes_only_full_shards_and_few_move_to_make_room_for_another(spark):
     ids = spark.range(8000).selectExpr("id as doc_id", "xxhash64(id) as hashed")
     before, after = (rows_of(assign_shards(ids, shards, slack=0.02)) for shards in (8, 9))
