@@ -3,7 +3,8 @@
 import pytest
 
 from reelrank import cli
-from reelrank.models.tree_growth import BoostingSettings
+from reelrank.functions.labels import LabelRules
+from reelrank.models.tree_growth import BY_LEAF, BoostingSettings
 from reelrank.operators.split import SplitShares
 from reelrank.plans import ranking
 from reelrank.sources.tables import read_table
@@ -12,7 +13,7 @@ from reelrank.streaming.ratings import Pace
 
 def test_options_become_typed_arguments_and_settings():
     line = "evaluate-end-to-end in vectors trees out --ks 5 7 --keep-seen --train-share 0.7"
-    assert cli.parse_call(line.split()) == (
+    assert cli.parse_call([*line.split(), "--like-threshold", "5"]) == (
         ranking.evaluate_end_to_end,
         {
             "input_dir": "in",
@@ -25,10 +26,13 @@ def test_options_become_typed_arguments_and_settings():
             "keep_seen": True,
             "index_dir": None,
             "shares": SplitShares(0.7, 0.1),
+            "rules": LabelRules(like_threshold=5),
         },
     )
     _, training = cli.parse_call("train-ranker rows model --max-trees 9".split())
     assert training["boosting"] == BoostingSettings(max_trees=9)
+    _, training = cli.parse_call("continue-ranker-training rows model --max-depth 8".split())
+    assert training["boosting"] == BoostingSettings(max_depth=8, growth=BY_LEAF)
     _, streaming = cli.parse_call("stream-user-snapshot in out --files-per-batch 2".split())
     assert streaming["pace"] == Pace(files_per_batch=2)
 
