@@ -63,21 +63,16 @@ def enrich_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> D
 
 
 def build_examples(
-    labelled: DataFrame,
-    users: DataFrame,
-    movies: DataFrame,
-    like: DataFrame | None = None,
-    rules: LabelRules = LabelRules(),
+    labelled: DataFrame, users: DataFrame, movies: DataFrame, rules: LabelRules = LabelRules()
 ) -> DataFrame:
-    """Turn likes and dislikes, in a table or a stream, into examples; a `split` column stays.
+    """Turn likes and dislikes into examples; a `split` column stays.
 
-    An unknown user has a null profile, and an unknown movie the genre `unknown`. A stream is taken
-    to have the hot users and movies of the table `like`.
+    An unknown user has a null profile, and an unknown movie the genre `unknown`.
     """
     kept = ["split"] if "split" in labelled.columns else []
     return (
-        labelled.transform(join_lookup, users.select("user_id", *PROFILE), "user_id", like=like)
-        .transform(join_lookup, movie_genres(movies), "movie_id", like=like or labelled)
+        labelled.transform(join_lookup, users.select("user_id", *PROFILE), "user_id")
+        .transform(join_lookup, movie_genres(movies), "movie_id", like=labelled)
         .fillna({"genres": NO_GENRE})
         .withColumn("label", binary_label(rules))
         .selectExpr(*kept, *EXAMPLE_COLUMNS)

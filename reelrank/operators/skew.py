@@ -31,8 +31,8 @@ def join_lookup(
 
     The lookup is broadcast if its files or its counted `size` in bytes allow that. Otherwise the
     rows of each hot key, null included, are dealt over all partitions and its lookup row is copied
-    to each. That needs no adaptive execution. Keys are counted in the table `like` if it is given,
-    which it must be for a stream.
+    to each. That needs no adaptive execution. Keys are counted in the table `like` if it is given.
+    A stream cannot be counted, so join it batch by batch to have its hot keys split.
     """
     if fits_broadcast(1, size):
         return rows.join(F.broadcast(lookup), key, how)

@@ -16,19 +16,15 @@ def _masks(movies: DataFrame) -> DataFrame:
 
 
 def liked_genres(
-    history: DataFrame,
-    movies: DataFrame,
-    like: DataFrame | None = None,
-    rules: LabelRules = LabelRules(),
+    history: DataFrame, movies: DataFrame, rules: LabelRules = LabelRules()
 ) -> DataFrame:
     """Per user with a like: `like_count`, `genre_counts` in flag order and their `genre_total`.
 
-    `history` may be a stream, with hot movies as in the table `like`. A movie without flags, or not
-    in `movies`, adds to no genre.
+    A movie without flags, or not in `movies`, adds to no genre.
     """
     counts = [f"coalesce(sum({bit}), 0)" for bit in GENRE_BITS]
     return (
-        join_lookup(history.where(rules.is_like()), _masks(movies), "movie_id", like=like)
+        join_lookup(history.where(rules.is_like()), _masks(movies), "movie_id")
         .groupBy("user_id")
         .agg(
             F.expr("count(*) as like_count"),
@@ -38,6 +34,20 @@ def liked_genres(
     )
 
 
+def merge_liked_genres(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The `liked_genres` of two batches of ratings taken together."""
+    counts = (f"sum(genre_counts[{genre}])" for genre in range(len(GENRES)))
+    return (
+        one.unionByName(other)
+        .groupBy("user_id")
+        .agg(
+            F.expr("sum(like_count) as like_count"),
+            F.expr(f"array({', '.join(counts)}) as genre_counts"),
+            F.expr("sum(genre_total) as genre_total"),
+        )
+    )
+
+
 def preferences() -> Column:
     """`genre_counts` as shares that add up to 1, or as zeros if there is nothing to share."""
     return F.expr("transform(genre_counts, likes -> likes / greatest(genre_total, 1))")

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.functions.labels import LabelRules
 from reelrank.models.loading import load_towers
 from reelrank.operators.history import Priors, merge_summaries, movie_summaries, snapshot
 from reelrank.operators.split import complete_ratings
@@ -13,11 +14,18 @@ from reelrank.sources.dataset import Dataset
 from reelrank.sources.feeds import ParsedLines, last_per_id, read_delivery
 from reelrank.sources.files import content_digest
 from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources.state_rules import bind_rules, saved_rules
 
 
-def start_movie_state(spark: SparkSession, input_dir: str, state_dir: str) -> None:
-    """Reduce the rating log to one stored summary per movie, for deliveries to be merged into."""
-    summaries = movie_summaries(complete_ratings(Dataset(spark, input_dir).ratings))
+def start_movie_state(
+    spark: SparkSession, input_dir: str, state_dir: str, rules: LabelRules = LabelRules()
+) -> None:
+    """Reduce the rating log to one stored summary per movie, for deliveries to be merged into.
+
+    The `rules` are saved with the state, and every delivery is counted by them.
+    """
+    bind_rules(spark, state_dir, rules)
+    summaries = movie_summaries(complete_ratings(Dataset(spark, input_dir).ratings), rules)
     state = summaries.selectExpr("*", "0L as delivered_rows")
     KeyedTable(spark, state_dir, "movie_id").overwrite(state)
 
@@ -30,8 +38,8 @@ def merge_rating_delivery(
     A delivery counts once. It is known by `delivery_id`, or else by its content. A merge that stops
     halfway leaves the earlier state in force.
     """
-    lines = read_delivery(spark, source, "ratings")
-    delivered = movie_summaries(complete_ratings(ParsedLines.of(lines, "ratings").accepted))
+    lines, rules = read_delivery(spark, source, "ratings"), saved_rules(spark, state_dir)
+    delivered = movie_summaries(complete_ratings(ParsedLines.of(lines, "ratings").accepted), rules)
     delivered = delivered.selectExpr("*", "row_count as delivered_rows")
     table = KeyedTable(spark, state_dir, "movie_id")
     mark = (delivery_id or content_digest(lines.select("raw_line")), 0)
@@ -39,7 +47,7 @@ def merge_rating_delivery(
 
     state = table.read()
     rates = (f"sum({total}) / sum(row_count)" for total in ("rating_sum", "like_count"))
-    return snapshot(state, "movie", Priors(*state.selectExpr(*rates).first())).selectExpr(
+    return snapshot(state, "movie", Priors(*state.selectExpr(*rates).first()), rules).selectExpr(
         "movie_id", "delivered_rows", "last.rated_at as last_rated_at", *MOVIE_HISTORY_FEATURES
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.clock import calendar_day
-from reelrank.functions.labels import binary_label
+from reelrank.functions.labels import LabelRules, binary_label
 from reelrank.models.loading import load_embeddings
 from reelrank.operators.classification import outcome_flags
 from reelrank.operators.embeddings import Embeddings
@@ -13,38 +13,61 @@ from reelrank.operators.enrich import build_examples
 from reelrank.operators.split import labelled_ratings
 from reelrank.schema import EXAMPLE_COLUMNS, PAIR, ddl
 from reelrank.sources.dataset import Dataset
+from reelrank.sources.files import Folder
 from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources.state_rules import bind_rules
 from reelrank.sources.tables import table_path
-from reelrank.streaming.ratings import Pace, read_arrived_ratings, read_rating_stream, start
+from reelrank.streaming.ratings import Pace, read_rating_stream, start
 
 EXAMPLES = "streamed_examples"
+# The file that a write leaves once all its rows are in place, and the option that asks for it.
+COMPLETE, MARK_COMPLETE = "_SUCCESS", "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def stream_examples(
-    spark: SparkSession, source: str, input_dir: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    input_dir: str,
+    output_dir: str,
+    pace: Pace = Pace(),
+    rules: LabelRules = LabelRules(),
 ) -> StreamingQuery:
-    """Append each arriving like and dislike once, with profile and genres from `input_dir`."""
-    data = Dataset(spark, input_dir)
-    arriving = labelled_ratings(read_rating_stream(spark, source, pace))
-    arrived = read_arrived_ratings(spark, source)
-    examples = build_examples(arriving, data.users, data.movies, like=arrived)
-    writer = examples.writeStream.format("parquet")
-    return start(writer.option("path", table_path(output_dir, EXAMPLES)), output_dir, pace)
+    """Append each arriving like and dislike once, with profile and genres from `input_dir`.
+
+    Hot users and movies are counted in each batch, so one that turns hot later is split as well. A
+    batch has a partition of its own, which a replay writes again only if it was left unfinished.
+    """
+    bind_rules(spark, output_dir, rules)
+    data, table = Dataset(spark, input_dir), Folder(spark, table_path(output_dir, EXAMPLES))
+
+    def append(batch: DataFrame, number: int) -> None:
+        partition = Folder(spark, f"{table.path}/batch={number:010d}")
+        if not partition.has(COMPLETE):
+            examples = build_examples(batch, data.users, data.movies, rules)
+            examples.write.option(MARK_COMPLETE, True).parquet(partition.path, mode="overwrite")
+
+    arriving = labelled_ratings(read_rating_stream(spark, source, pace), rules)
+    return start(arriving.writeStream.foreachBatch(append), output_dir, pace)
 
 
 def read_streamed_examples(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The examples that `stream_examples` has committed."""
-    return spark.read.schema(ddl(EXAMPLE_COLUMNS)).parquet(table_path(output_dir, EXAMPLES))
+    """The examples of all batches that `stream_examples` has finished."""
+    table = Folder(spark, table_path(output_dir, EXAMPLES))
+    batches = table.subfolders()
+    if batches and not table.has(f"{batches[-1]}/{COMPLETE}"):
+        batches.pop()
+    paths = (f"{table.path}/{batch}" for batch in batches)
+    return spark.read.schema(ddl(EXAMPLE_COLUMNS)).parquet(*paths)
 
 
 def _daily_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/daily_quality", "rating_day")
 
 
-def _daily_totals(labelled: DataFrame, embeddings: Embeddings) -> DataFrame:
+def _daily_totals(labelled: DataFrame, embeddings: Embeddings, rules: LabelRules) -> DataFrame:
     """Sums per day. Each pair is scored once a day, however often it is rated."""
     counted = labelled.groupBy(
-        calendar_day("rated_at").alias("rating_day"), *PAIR, binary_label().alias("label")
+        calendar_day("rated_at").alias("rating_day"), *PAIR, binary_label(rules).alias("label")
     ).agg(F.expr("count(*) as copies"))
     per_row = {
         "example_count": "1",
@@ -61,19 +84,25 @@ def _add_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def stream_daily_quality(
-    spark: SparkSession, source: str, vectors_dir: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    vectors_dir: str,
+    output_dir: str,
+    pace: Pace = Pace(),
+    rules: LabelRules = LabelRules(),
 ) -> StreamingQuery:
     """Score arriving ratings and keep a confusion matrix per UTC day; late rows correct theirs.
 
     Each batch is scored as a batch job, where Spark can split hot join keys, and added to the table
     together with its number, so a replayed batch is skipped.
     """
+    bind_rules(spark, output_dir, rules)
     embeddings, table = load_embeddings(spark, vectors_dir), _daily_table(spark, output_dir)
 
     def add(batch: DataFrame, number: int) -> None:
-        table.fold(_daily_totals(batch, embeddings), _add_days, ("batch", number))
+        table.fold(_daily_totals(batch, embeddings, rules), _add_days, ("batch", number))
 
-    arriving = labelled_ratings(read_rating_stream(spark, source, pace))
+    arriving = labelled_ratings(read_rating_stream(spark, source, pace), rules)
     return start(arriving.writeStream.foreachBatch(add), output_dir, pace)
 
 

@@ -35,11 +35,6 @@ def read_rating_stream(spark: SparkSession, path: str, pace: Pace = Pace()) -> D
     return reader.parquet(re.sub(r"(\w)$", r"[\1]", str(path)))
 
 
-def read_arrived_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """What has arrived at `path` so far, as a table. It shows which keys of the stream are hot."""
-    return spark.read.schema(ddl(TABLES["ratings"])).parquet(str(path))
-
-
 def start(writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQuery:
     """Start a query that keeps its progress beside its output, and so resumes where it stopped."""
     if pace.interval_seconds:

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelrank.functions.labels import LabelRules
 from reelrank.models.loading import load_embeddings
 from reelrank.operators.history import Priors, merge_summaries, snapshot, user_summaries
 from reelrank.operators.retrieval import top_candidates
 from reelrank.operators.split import complete_ratings
-from reelrank.operators.taste import liked_genres, preferences
+from reelrank.operators.taste import liked_genres, merge_liked_genres, preferences
 from reelrank.schema import CANDIDATE_DEPTH, PAIR, USER_HISTORY_FEATURES
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.keyed_table import KeyedTable
-from reelrank.streaming.ratings import Pace, read_arrived_ratings, read_rating_stream, start
+from reelrank.sources.state_rules import bind_rules, saved_rules
+from reelrank.streaming.ratings import Pace, read_rating_stream, start
 
 
 def _table(spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
@@ -22,18 +24,23 @@ def _table(spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
 
 
 def stream_user_snapshot(
-    spark: SparkSession, source: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    pace: Pace = Pace(),
+    rules: LabelRules = LabelRules(),
 ) -> StreamingQuery:
     """Keep one history summary per user, whatever the order in which ratings arrive.
 
     Each batch is reduced to summaries before any shuffle, so a very active account costs no more
     than another. The batch number is committed with the table, so a replayed batch is skipped.
     """
+    bind_rules(spark, output_dir, rules)
     table = _table(spark, output_dir, "user_summaries")
     combine = partial(merge_summaries, key="user_id")
 
     def merge(batch: DataFrame, number: int) -> None:
-        table.fold(user_summaries(batch), combine, ("batch", number))
+        table.fold(user_summaries(batch, rules), combine, ("batch", number))
 
     arriving = complete_ratings(read_rating_stream(spark, source, pace))
     return start(arriving.writeStream.foreachBatch(merge), output_dir, pace)
@@ -43,7 +50,8 @@ def read_user_snapshot(
     spark: SparkSession, output_dir: str, priors: Priors = Priors()
 ) -> DataFrame:
     """The history features behind `stream_user_snapshot`. Users with one row get the `priors`."""
-    return snapshot(_table(spark, output_dir, "user_summaries").read(), "user", priors).selectExpr(
+    summaries = _table(spark, output_dir, "user_summaries").read()
+    return snapshot(summaries, "user", priors, saved_rules(spark, output_dir)).selectExpr(
         "user_id",
         "last.rated_at as last_rated_at",
         "last.movie_id as last_movie_id",
@@ -52,15 +60,26 @@ def read_user_snapshot(
 
 
 def stream_genre_preferences(
-    spark: SparkSession, source: str, input_dir: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    input_dir: str,
+    output_dir: str,
+    pace: Pace = Pace(),
+    rules: LabelRules = LabelRules(),
 ) -> StreamingQuery:
-    """Keep each user's likes per genre current, with the catalog of `input_dir`."""
+    """Keep each user's likes per genre current, with the catalog of `input_dir`.
+
+    Hot movies are counted in each batch, so one that turns hot later is split as well. The batch
+    number is committed with the table, so a replayed batch is skipped.
+    """
+    bind_rules(spark, output_dir, rules)
+    movies, table = Dataset(spark, input_dir).movies, _table(spark, output_dir, "liked_genres")
+
+    def merge(batch: DataFrame, number: int) -> None:
+        table.fold(liked_genres(batch, movies, rules), merge_liked_genres, ("batch", number))
+
     arriving = complete_ratings(read_rating_stream(spark, source, pace))
-    movies = Dataset(spark, input_dir).movies
-    counts = liked_genres(arriving, movies, read_arrived_ratings(spark, source))
-    table = _table(spark, output_dir, "liked_genres")
-    writer = counts.writeStream.outputMode("update")
-    return start(writer.foreachBatch(lambda users, _: table.upsert(users)), output_dir, pace)
+    return start(arriving.writeStream.foreachBatch(merge), output_dir, pace)
 
 
 def read_genre_preferences(spark: SparkSession, output_dir: str) -> DataFrame:

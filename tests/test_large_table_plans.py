@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from reelrank import runtime
 from reelrank.models import vocabulary
 from reelrank.models.encoder import Encoder
 from reelrank.models.loading import load_embeddings, load_towers
+from reelrank.operators.enrich import build_examples
 from reelrank.operators.evaluation import graded_rows
 from reelrank.operators.history import historical_features
 from reelrank.operators.ordering import in_slices
@@ -26,6 +28,8 @@ from reelrank.queries import (
     streams_sql,
 )
 from reelrank.sources.dataset import Dataset
+from reelrank.streaming.examples import read_streamed_examples, stream_examples
+from reelrank.streaming.ratings import Pace
 from tests.support import assert_same_rows, rows_of, sql_result
 
 
@@ -156,6 +160,30 @@ def test_tower_scoring_spreads_a_guest_in_both_joins(
     assert max(map(most_guest_rows_in_a_task, joins)) < 2000 / 2
 
 
+def test_a_stream_spreads_a_guest_who_arrives_after_its_start(
+    plain, log_with_a_guest, odd_dir, tmp_path, monkeypatch
+):
+    def watched(*arguments):
+        examples = build_examples(*arguments)
+        loads.append(most_guest_rows_in_a_task(examples))
+        return examples
+
+    loads, source, output_dir = [], tmp_path / "arriving", tmp_path / "out"
+    monkeypatch.setattr("reelrank.streaming.examples.build_examples", watched)
+    source.mkdir()
+    stream = stream_examples(plain, source, odd_dir, output_dir, Pace(interval_seconds=1))
+    try:
+        pq.write_table(log_with_a_guest.where("movie_id >= 0").toArrow(), tmp_path / "draft")
+        (source / "late.parquet").hardlink_to(tmp_path / "draft")
+        # The first wait can end on a look at the folder that began before the file was there.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert len(loads) == 1 and loads[0] < 1000 / 2
+    assert read_streamed_examples(plain, output_dir).count() == 5000
+
+
 def test_only_the_rows_of_hot_keys_are_sliced(log_with_a_guest, monkeypatch):
     sliced = []
 
@@ -177,7 +205,7 @@ def test_only_the_rows_of_hot_keys_are_sliced(log_with_a_guest, monkeypatch):
         (streams.stream_labelled_examples, streams_sql.STREAM_LABELLED_EXAMPLES),
         (streams.stream_genre_preferences, streams_sql.STREAM_GENRE_PREFERENCES),
     ],
-    ids=["enriched", "scored", "streamed", "stateful"],
+    ids=["enriched", "scored", "streamed", "folded"],
 )
 def test_salted_joins_change_no_result(spark, nothing_is_small, odd_dir, query, statement):
     assert_same_rows(query(spark, odd_dir), sql_result(odd_dir, statement))

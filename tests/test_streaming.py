@@ -5,15 +5,17 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from reelrank.functions.labels import LabelRules
+from reelrank.plans import updates
 from reelrank.queries import streams_sql
 from reelrank.streaming import examples, user_state
 from reelrank.streaming.ratings import Pace
 from tests import odd_tables
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, rows_of, sql_result
 
 
-def stream_user_snapshot(spark, source, _, output_dir, pace):
-    return user_state.stream_user_snapshot(spark, source, output_dir, pace)
+def stream_user_snapshot(spark, source, _, output_dir, **settings):
+    return user_state.stream_user_snapshot(spark, source, output_dir, **settings)
 
 
 STREAMS = {
@@ -66,3 +68,51 @@ def test_a_resumed_stream_loses_and_repeats_nothing(spark, odd_dir, tmp_path, na
         record.unlink()
     deliver_and_run(slice(400, None))
     assert_same_rows(read(spark, output_dir), sql_result(odd_dir, statement))
+
+
+def deliver(source, name: str, ratings: list[tuple]) -> None:
+    source.mkdir(exist_ok=True)
+    pq.write_table(odd_tables.table("ratings", ratings), source / f"{name}.parquet")
+
+
+def test_a_half_written_batch_of_examples_is_hidden_and_written_again(spark, odd_dir, tmp_path):
+    source, output_dir = tmp_path / "arriving", tmp_path / "out"
+    deliver(source, "first", [(1, 1, 5, 10), (1, 2, 1, 20)])
+    examples.stream_examples(spark, source, odd_dir, output_dir).awaitTermination()
+    for record in (*output_dir.glob("progress/commits/*"), *output_dir.rglob(examples.COMPLETE)):
+        record.unlink()
+    assert rows_of(examples.read_streamed_examples(spark, output_dir)) == []
+    examples.stream_examples(spark, source, odd_dir, output_dir).awaitTermination()
+    written = examples.read_streamed_examples(spark, output_dir)
+    assert rows_of(written, "movie_id", "label") == [(1, 1), (2, 0)]
+
+
+# Only five stars are a like, four say nothing, and three are a dislike.
+STRICT = LabelRules(like_threshold=5, neutral_rating=4)
+STARS_IN_TURN = [(9, 127, stars, time) for time, stars in enumerate([5, 4, 4, 3, 4])]
+UNDER_STRICT_RULES = {
+    "examples": (("rated_at", "label"), [(0, 1), (3, 0)]),
+    "quality": (("example_count", "mean_label"), [(2, 0.5)]),
+    "snapshot": (("user_like_rate_before",), [(0.25,)]),
+    "genres": (("like_count",), [(1,)]),
+}
+
+
+@pytest.mark.parametrize("name", UNDER_STRICT_RULES)
+def test_a_stream_counts_by_its_rules_and_resumes_under_no_others(spark, odd_dir, tmp_path, name):
+    (start, read, _), (columns, expected) = STREAMS[name], UNDER_STRICT_RULES[name]
+    source, output_dir = tmp_path / "arriving", tmp_path / "out"
+    deliver(source, "first", STARS_IN_TURN)
+    start(spark, source, odd_dir, output_dir, rules=STRICT).awaitTermination()
+    with pytest.raises(ValueError, match="use a new folder"):
+        start(spark, source, odd_dir, output_dir)
+    assert rows_of(read(spark, output_dir), *columns) == expected
+
+
+def test_a_delivery_is_counted_by_the_rules_of_the_movie_state(spark, tmp_path):
+    tables, lines, state_dir = tmp_path / "tables", tmp_path / "delivery.txt", tmp_path / "state"
+    input_dir = odd_tables.write(tables, odd_tables.build() | {"ratings": STARS_IN_TURN[:2]})
+    lines.write_text("".join("\t".join(map(str, row)) + "\n" for row in STARS_IN_TURN[2:]))
+    updates.start_movie_state(spark, input_dir, state_dir, STRICT)
+    merged = updates.merge_rating_delivery(spark, str(lines), state_dir)
+    assert rows_of(merged, "delivered_rows", "movie_like_rate_before") == [(3, 0.25)]
