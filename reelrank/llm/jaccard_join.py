@@ -100,12 +100,20 @@ class JaccardJoin:
         )
 
     def deduplicated(self) -> DataFrame:
-        """The input with one row of each class, the one with the lowest id."""
+        """The input with one row of each class, the one with the lowest id.
+
+        Only the texts that may have to go are shuffled; a bitmap lets the others pass.
+        """
         key = free_name(self._documents, "key")
         sets = self._classified_sets(self._spanning_links())
-        firsts = sets.groupBy("root").agg(F.min("key").alias(key))
-        keyed = one_per_key(self._documents.withColumn(key, row_key()), key)
-        return keyed.join(firsts.select(key), key, "left_semi").drop(key)
+        firsts = sets.groupBy("root").agg(F.min("key").alias("key"))
+        judged = self._rows.groupBy("key").count().join(firsts, "key", "left")
+        judged = judged.selectExpr(f"key as {key}", "root is null as goes", "count")
+        surplus = store(judged.where("goes or count > 1").drop("count"))
+        keyed = self._documents.withColumn(key, row_key())
+        screened = partial(screen, keyed, surplus, key, surplus.count())
+        spared = one_per_key(screened(), key).join(surplus.where("goes"), key, "left_anti")
+        return screened("left_anti").unionByName(spared).drop(key)
 
     def _compare(self, candidates: DataFrame, report: Callable, columns: str) -> DataFrame:
         """What `report` makes of the candidates' texts in each tile of two blocks."""

@@ -6,9 +6,10 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from reelrank.llm import chosen_path
+from reelrank.llm import chosen_path, jaccard_join
 from reelrank.llm.chosen_path import JoinSettings
 from reelrank.llm.components import connected_components
+from reelrank.llm.frames import one_per_key
 from reelrank.llm.jaccard_join import JaccardJoin
 from reelrank.llm.queries import near_duplicate_classes
 from tests.llm.corpus import ODD_TEXTS, WORDS, in_order, prose, texts_of, with_clashes
@@ -83,6 +84,19 @@ def test_removing_a_large_group_of_near_copies_moves_each_text_about_once(spark,
     assert sum(moved) < 1.1 * len(rows)
 
 
+def test_hardly_any_text_without_a_copy_is_shuffled(spark, monkeypatch):
+    def watched(texts, key):
+        moved.append(texts.count())
+        return one_per_key(texts, key)
+
+    moved = []
+    monkeypatch.setattr(jaccard_join, "one_per_key", watched)
+    unique = [(n, prose(n, 60)) for n in range(1000)]
+    copies = [(1000 + n, edited(text, 0)) for n, text in unique[:20]] + unique[20:30]
+    assert rows_of(JaccardJoin(texts_of(spark, unique + copies)).deduplicated()) == unique
+    assert len(copies) <= max(moved) < 0.15 * len(unique)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     longest = dict(ODD_TEXTS)[-6]
     same_start = " ".join(longest.split()[:40_000]) + " " + prose("end", 20_000)
@@ -99,7 +113,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_an_empty_table_has_no_classes(spark):
-    assert JaccardJoin(texts_of(spark, [])).classes().collect() == []
+    join = JaccardJoin(texts_of(spark, []))
+    assert join.classes().collect() == join.deduplicated().collect() == []
 
 
 def test_more_recall_and_deeper_splits_take_more_runs():
