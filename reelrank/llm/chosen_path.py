@@ -7,6 +7,8 @@ average. A bucket that is small, or so alike that splitting would not help, is c
 force. Runs are repeated until the chance of missing a pair is small enough.
 
 Buckets are split by shuffles only until they fit a task, which then goes on splitting by itself.
+A bucket too alike to ever fit has a *core* of sets that resemble it as a whole. These are a group
+without any comparing, so only the others, its *fringe*, have to meet the whole bucket.
 """
 
 import math
@@ -83,10 +85,10 @@ class JoinSettings:
 
 
 def likely_groups(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Sorted lists of `nodes`, such that two similar sets are very likely to share one.
+    """Each `node` with every `group` that it is in; two similar sets very likely share one.
 
     `sets` is a stored table of `node`, `size`, the sampled `tokens` and a `sketch` of one byte per
-    token. A list is at most about twice `TASK_SETS` long, and a node can be in many.
+    token. A group can be of any size, and its `home` is its lowest node.
     """
     buckets, done, depth = [], 0, EXPECTED_DEPTH
     while done < (needed := settings.runs(depth + TASK_DEPTH)):
@@ -94,20 +96,15 @@ def likely_groups(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         buckets += levels
         done, depth = needed, max(depth, len(levels))
 
-    blocks = F.ceil(F.col("count") / TASK_SETS)
-    members = reduce(DataFrame.unionByName, buckets).join(sets.drop("tokens"), "node")
-    paired = members.select(
-        "*",
-        F.pmod(F.xxhash64("node"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
-    )
-    tile = F.xxhash64("path", F.least("block", "partner"), F.greatest("block", "partner"))
+    members = reduce(DataFrame.unionByName, buckets)
     return (
-        paired.select(tile.alias("tile"), tile_side(), "node", "size", "sketch")
+        _in_tiles(members.join(sets.drop("tokens"), "node"))
         .repartition("tile")
         .sortWithinPartitions("tile", "size")
         .mapInArrow(partial(_search_tiles, settings), "nodes array<long>")
         .distinct()
+        .selectExpr("xxhash64(nodes) as group", "nodes[0] as home", "explode(nodes) as node")
+        .union(members.where("core").select("path", "home", "node"))
     )
 
 
@@ -116,8 +113,23 @@ def tile_side() -> Column:
     return F.expr("int(block > partner) - int(block < partner) as side")
 
 
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Cut each bucket into blocks, and make a `tile` of every two unless both are of its core.
+
+    The core's blocks are numbered below 0.
+    """
+    fringe, core = (f"ceil({sets} / {TASK_SETS})" for sets in ("fringe_sets", "core_sets"))
+    paired = members.where("fringe_sets > 0").selectExpr(
+        "*",
+        f"pmod(xxhash64(node), if(core, {core}, {fringe})) - if(core, {core}, 0) as block",
+        f"explode(sequence(if(core, 0, -{core}), {fringe} - 1)) as partner",
+    )
+    tile = F.xxhash64("path", F.least("block", "partner"), F.greatest("block", "partner"))
+    return paired.select(tile.alias("tile"), tile_side(), "node", "size", "sketch")
+
+
 def _split(sets: DataFrame, runs: range, settings: JoinSettings) -> Iterator[DataFrame]:
-    """Level by level, the members of the buckets that end there: `path`, `node` and `count`.
+    """Level by level, the members of the buckets that end there, as `_with_cores` describes them.
 
     Only paths and node numbers are shuffled by bucket, and sets left alone drop out at once.
     """
@@ -130,26 +142,44 @@ def _split(sets: DataFrame, runs: range, settings: JoinSettings) -> Iterator[Dat
         hot_paths = HotKeys.of(sizes, "path")
         members = store(hot_paths.join(children, sizes))
         large = members.where(F.col("count") > TASK_SETS)
+        small = members.where(F.col("count") <= TASK_SETS).selectExpr(
+            "path", "node", "false core", "count fringe_sets", "0L core_sets", "bigint(null) home"
+        )
         if large.isEmpty():
-            yield members
+            yield small
             return
         paths = large.groupBy("node").agg(F.collect_list("path").alias("paths"))
         crowded = store(screen(sets, large, "node").join(paths, "node"))
         sets = crowded.drop("paths")
         parents = crowded.select("node", "tokens", F.explode("paths").alias("path"))
-        loose = store(
-            parents.groupBy("path")
-            .agg(_mean_similarity().alias("similarity"))
-            .where(F.col("similarity") < DENSE_SHARE * settings.threshold)
-        )
-        remaining = loose.count()
-        loose = broadcast_if_small(loose, remaining, 24)
-        yield hot_paths.join(members, loose, "left_anti")
+        profiles = parents.groupBy("path").agg(_mean_signs().alias("signs"))
+        profiles = store(profiles.withColumn("dense", _resembles_bucket("signs", settings)))
+        ending, remaining = profiles.selectExpr("count_if(dense)", "count_if(not dense)").first()
+        dense = broadcast_if_small(profiles.where("dense"), ending, 8 * TOKENS + 64)
+        yield small.union(_with_cores(parents, dense, hot_paths, settings)) if ending else small
         if not remaining:
             return
+        loose = broadcast_if_small(profiles.where("not dense").select("path"), remaining, 24)
         parents = hot_paths.join(parents, loose, "left_semi")
 
 
+def _with_cores(
+    members: DataFrame, dense: DataFrame, hot_paths: HotKeys, settings: JoinSettings
+) -> DataFrame:
+    """The `path` and `node` of the `members` of `dense` buckets, and whether each is of the `core`.
+
+    With them come the bucket's numbers of `fringe_sets` and `core_sets`, and its core's `home`.
+    """
+    core = _resembles_bucket("transform(tokens, token -> 2 * (token & 1) - 1)", settings)
+    marked = store(hot_paths.join(members, dense).select("path", "node", core.alias("core")))
+    sizes = marked.groupBy("path").agg(
+        F.expr("count_if(not core) as fringe_sets"),
+        F.expr("count_if(core) as core_sets"),
+        F.expr("min(node) filter (where core) as home"),
+    )
+    return hot_paths.join(marked, store(sizes)).select(*marked.columns, *sizes.columns[1:])
+
+
 def _child_paths(settings: JoinSettings) -> Column:
     """The buckets that a set goes to. Its bucket's path alone picks the places to split on."""
 
@@ -163,14 +193,20 @@ def _child_paths(settings: JoinSettings) -> Column:
     return F.slice(children, 1, F.floor(chance + mean).cast("int"))
 
 
-def _mean_similarity() -> Column:
-    """An estimate of the mean similarity of a group's pairs, from sums that merge across tasks.
+def _mean_signs() -> Column:
+    """Per place, the mean over a bucket of its tokens' signs, which are their lowest bits."""
+    means = (f"2 * avg(tokens[{place}] & 1) - 1" for place in range(TOKENS))
+    return F.expr(f"array({', '.join(means)})")
+
+
+def _resembles_bucket(own_signs: str, settings: JoinSettings) -> Column:
+    """Whether a set is on average nearly similar to the sets of a bucket with these mean `signs`.
 
-    Give each token a sign. The product of two sets' signs at a place is on average their
-    similarity, so the square of the group's mean sign is the mean over all its pairs.
+    The product of two sets' signs at a place is on average their similarity. So the product with
+    the bucket's mean sign is the mean over its sets, and the square of that over all its pairs.
     """
-    squares = (f"pow(2 * avg(tokens[{place}] & 1) - 1, 2)" for place in range(TOKENS))
-    return F.expr(f"aggregate(array({', '.join(squares)}), 0D, (a, b) -> a + b) / {TOKENS}")
+    total = f"aggregate(zip_with({own_signs}, signs, (a, b) -> a * b), 0D, (a, b) -> a + b)"
+    return F.expr(total) / TOKENS >= DENSE_SHARE * settings.threshold
 
 
 def _search_tiles(

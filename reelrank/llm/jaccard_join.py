@@ -62,10 +62,8 @@ class JaccardJoin:
             .withColumn("node", F.monotonically_increasing_id())
         )
         self._rows, self._sets = rows.select("key", "digest"), sets.drop("tokens", "sketch")
-        groups = likely_groups(sets.select("node", "size", "tokens", "sketch"), settings)
-        self._members = store(
-            groups.selectExpr("xxhash64(nodes) as group", "nodes[0] home", "explode(nodes) node")
-        )
+        sampled = sets.select("node", "size", "tokens", "sketch")
+        self._members = store(likely_groups(sampled, settings))
         homes = self._members.groupBy("node").agg(F.min("home").alias("home"))
         self._placed = _in_blocks(homes.join(self._sets, "node"), settings)
 
@@ -210,14 +208,13 @@ def _with_partners(members: DataFrame, placed: DataFrame) -> DataFrame:
     As two sets can only meet where their own two blocks do, each pair is compared once, however
     many runs have found it.
     """
-    nearby = F.sort_array(F.collect_set(F.struct("home", "blocks")))
+    members = members.drop("home")
+    nearby = F.sort_array(F.collect_set(F.struct("home", "blocks"))).alias("nearby")
+    groups = store(members.join(placed, "node").groupBy("group").agg(nearby, F.expr("count(*) n")))
     unsettled = "filter(nearby, h -> h.home >= 0 or h.home != home)"
     return (
-        members.drop("home")
-        .join(placed, "node")
-        .groupBy("group")
-        .agg(F.collect_list("node").alias("nodes"), nearby.alias("nearby"))
-        .select(F.explode("nodes").alias("node"), "nearby")
+        HotKeys.of(groups, "group", count="n")
+        .join(members, groups)
         .groupBy("node")
         .agg(F.array_distinct(F.flatten(F.collect_set("nearby"))).alias("nearby"))
         .join(placed, "node")

@@ -84,6 +84,23 @@ def test_removing_a_large_group_of_near_copies_moves_each_text_about_once(spark,
     assert sum(moved) < 1.1 * len(rows)
 
 
+def test_a_dense_bucket_moves_each_sketch_about_once_and_loses_no_link(spark, monkeypatch, salted):
+    def watched(members):
+        tiles = in_tiles(members)
+        assert not members.where("core_sets > 4 * 48 and not core").isEmpty()
+        assert tiles.count() < 1.3 * members.count()
+        return tiles
+
+    base, in_tiles = prose("base", 200), chosen_path._in_tiles
+    monkeypatch.setattr(chosen_path, "_in_tiles", watched)
+    monkeypatch.setattr(chosen_path, "TASK_SETS", 48)
+    copies = [edited(base, n % 200, mark=str(n)) for n in range(260)]
+    leading_away = [edited(base, *range(0, 15 * step, 5)) for step in range(1, 13)]
+    rows = list(enumerate(copies + leading_away))
+    join = JaccardJoin(texts_of(spark, rows), JoinSettings(bucket_size=48))
+    assert rows_of(join.classes()) == by_all_pairs(rows)[0]
+
+
 def test_hardly_any_text_without_a_copy_is_shuffled(spark, monkeypatch):
     def watched(texts, key):
         moved.append(texts.count())
