@@ -13,6 +13,7 @@ from reelrank.models.loading import load_embeddings, load_towers
 from reelrank.operators.enrich import build_examples
 from reelrank.operators.evaluation import graded_rows
 from reelrank.operators.history import historical_features
+from reelrank.operators.labelling import with_pair_facts
 from reelrank.operators.ordering import in_slices
 from reelrank.operators.skew import hot_keys, join_lookup
 from reelrank.operators.split import TimeSplit, complete_ratings
@@ -30,7 +31,7 @@ from reelrank.queries import (
 from reelrank.sources.dataset import Dataset
 from reelrank.streaming.examples import read_streamed_examples, stream_examples
 from reelrank.streaming.ratings import Pace
-from tests.support import assert_same_rows, rows_of, sql_result
+from tests.support import assert_same_rows, frame_of, rows_of, sql_result
 
 
 @pytest.fixture
@@ -221,3 +222,29 @@ def test_candidates_are_shuffled_once_if_only_the_catalog_is_small(
     rows.explain()
     above_retrieval, _ = capsys.readouterr().out.split("MapInArrow")
     assert re.findall(r"Exchange (\w+\(\w+)", above_retrieval) == ["hashpartitioning(user_id"]
+
+
+def steps_on_candidate_rows(frame, capsys) -> str:
+    """The part of the plan that follows the unpacking of the lists."""
+    frame.explain()
+    return capsys.readouterr().out.split("Generate posexplode(movie_ids")[0]
+
+
+@pytest.fixture
+def only_the_catalog_is_small(nothing_is_small, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", runtime.MEGABYTE)
+    monkeypatch.setattr("reelrank.operators.ranking_features.USER_ROW_BYTES", runtime.MEGABYTE)
+
+
+def test_scoring_rows_are_never_held_or_moved(spark, only_the_catalog_is_small, odd_dir, capsys):
+    steps = steps_on_candidate_rows(ranking.build_scoring_dataset(spark, odd_dir), capsys)
+    assert not re.search("Exchange|Sort|Aggregate", steps)
+
+
+def test_facts_find_candidates_in_any_order_and_with_gaps_in_their_ranks(spark):
+    rows = [(1, 7, 0.9, 1), (1, 8, 0.8, 2), (2, 8, 0.7, 3), (1, 5, 0.5, 5), (1, 6, 0.6, 4)]
+    candidates = frame_of(spark, "candidates", [*rows, (3, 7, None, 1)]).coalesce(1)
+    known = [(1, None, 9), (1, 6, 2), (1, 9, 3), (1, 8, None), (2, 8, 4), (4, 7, 5), (None, 7, 1)]
+    facts = frame_of(spark, "user_id bigint, movie_id bigint, rating int", known)
+    expected = [(*row, rating) for row, rating in zip(rows, [None, None, 4, None, 2])]
+    assert rows_of(with_pair_facts(candidates, facts)) == [*sorted(expected), (3, 7, None, 1, None)]
