@@ -248,3 +248,8 @@ def test_facts_find_candidates_in_any_order_and_with_gaps_in_their_ranks(spark):
     facts = frame_of(spark, "user_id bigint, movie_id bigint, rating int", known)
     expected = [(*row, rating) for row, rating in zip(rows, [None, None, 4, None, 2])]
     assert rows_of(with_pair_facts(candidates, facts)) == [*sorted(expected), (3, 7, None, 1, None)]
+
+
+def test_stored_scored_rows_are_ranked_without_a_shuffle(spark, odd_dir, plan_of):
+    plan = plan_of(ranking.rerank_from_index(spark, odd_dir))
+    assert "Bucketed: true" in plan and "Exchange" not in plan
