@@ -11,7 +11,7 @@ from reelrank.models import vocabulary
 from reelrank.models.encoder import Encoder
 from reelrank.models.loading import load_embeddings, load_towers
 from reelrank.operators.enrich import build_examples
-from reelrank.operators.evaluation import graded_rows
+from reelrank.operators.evaluation import graded_rows, ranker_quality
 from reelrank.operators.history import historical_features
 from reelrank.operators.labelling import with_pair_facts
 from reelrank.operators.ordering import in_slices
@@ -253,3 +253,21 @@ def test_facts_find_candidates_in_any_order_and_with_gaps_in_their_ranks(spark):
 def test_stored_scored_rows_are_ranked_without_a_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(ranking.rerank_from_index(spark, odd_dir))
     assert "Bucketed: true" in plan and "Exchange" not in plan
+
+
+@pytest.fixture
+def scored_lists(spark):
+    """Four lists of five movies. The last one retrieved is liked, and has the best score."""
+    return spark.range(20).selectExpr(
+        "id div 5 as user_id",
+        "id % 5 as movie_id",
+        "int(id % 5 + 1) as retrieval_rank",
+        "double(id % 5 = 4) as label",
+        "double(id % 5) as ranker_score",
+    )
+
+
+def test_scores_are_measured_from_compressed_columns(scored_lists, plan_of):
+    quality = ranker_quality(scored_lists, [1])
+    assert "ExistingRDD" not in plan_of(quality)
+    assert rows_of(quality) == [(1, 1.0, 1.0, 1.0)]
