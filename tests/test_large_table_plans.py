@@ -11,7 +11,7 @@ from reelrank.models import vocabulary
 from reelrank.models.encoder import Encoder
 from reelrank.models.loading import load_embeddings, load_towers
 from reelrank.operators.enrich import build_examples
-from reelrank.operators.evaluation import graded_rows, ranker_quality
+from reelrank.operators.evaluation import graded_rows, ranker_quality, scoring_rows
 from reelrank.operators.history import historical_features
 from reelrank.operators.labelling import with_pair_facts
 from reelrank.operators.ordering import in_slices
@@ -271,3 +271,17 @@ def test_scores_are_measured_from_compressed_columns(scored_lists, plan_of):
     quality = ranker_quality(scored_lists, [1])
     assert "ExistingRDD" not in plan_of(quality)
     assert rows_of(quality) == [(1, 1.0, 1.0, 1.0)]
+
+
+def test_evaluated_candidates_get_their_features_without_a_second_shuffle(
+    spark, only_the_catalog_is_small, odd_dir, monkeypatch, capsys
+):
+    def watched(*arguments):
+        rows = scoring_rows(*arguments)
+        rows.explain()
+        return rows
+
+    monkeypatch.setattr("reelrank.plans.ranking.scoring_rows", watched)
+    quality = ranking.evaluate_end_to_end(spark, odd_dir)
+    assert "Exchange" not in capsys.readouterr().out.split("Scan")[0]
+    assert_same_rows(quality, sql_result(odd_dir, ranking_sql.EVALUATE_END_TO_END))
