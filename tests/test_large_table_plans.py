@@ -15,6 +15,7 @@ from reelrank.operators.evaluation import graded_rows, ranker_quality, scoring_r
 from reelrank.operators.history import historical_features
 from reelrank.operators.labelling import with_pair_facts
 from reelrank.operators.ordering import in_slices
+from reelrank.operators.ranking_features import FeatureTables
 from reelrank.operators.skew import hot_keys, join_lookup
 from reelrank.operators.split import TimeSplit, complete_ratings
 from reelrank.queries import (
@@ -285,3 +286,20 @@ def test_evaluated_candidates_get_their_features_without_a_second_shuffle(
     quality = ranking.evaluate_end_to_end(spark, odd_dir)
     assert "Exchange" not in capsys.readouterr().out.split("Scan")[0]
     assert_same_rows(quality, sql_result(odd_dir, ranking_sql.EVALUATE_END_TO_END))
+
+
+def test_no_rule_set_shuffles_the_ranking_rows_again(
+    spark, only_the_catalog_is_small, odd_dir, monkeypatch, capsys
+):
+    def watched(*arguments, **options):
+        featured.append(rows := attach(*arguments, **options))
+        return rows
+
+    featured, attach = [], FeatureTables.attach
+    monkeypatch.setattr(FeatureTables, "attach", watched)
+    report = ranking.compare_label_rules(spark, odd_dir)
+    assert_same_rows(report, sql_result(odd_dir, ranking_sql.COMPARE_LABEL_RULES))
+    assert len(featured) == 4
+    for rows in featured:
+        rows.explain()
+        assert "Exchange" not in capsys.readouterr().out.split("Scan")[0]
