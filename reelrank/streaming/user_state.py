@@ -9,15 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.functions.labels import LabelRules
 from reelrank.models.loading import load_embeddings
 from reelrank.operators.history import Priors, merge_summaries, snapshot, user_summaries
-from reelrank.operators.retrieval import top_candidates
+from reelrank.operators.retrieval import list_partitions, top_candidates
 from reelrank.operators.split import complete_ratings
 from reelrank.operators.taste import liked_genres, merge_liked_genres, preferences
+from reelrank.runtime import task_count
 from reelrank.schema import CANDIDATE_DEPTH, PAIR, USER_HISTORY_FEATURES
+from reelrank.sources.buckets import Buckets, read_buckets, saved_buckets, write_buckets
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.state_rules import bind_rules, saved_rules
 from reelrank.streaming.ratings import Pace, read_rating_stream, start
 
+RETRIEVED = "retrieved_lists"
+# A batch with no more users than this reads only the buckets that hold their lists.
+MAX_NAMED_USERS = 1000
+
 
 def _table(spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/{name}", "user_id")
@@ -89,30 +95,42 @@ def read_genre_preferences(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _as_stored(lists: DataFrame, length: int) -> DataFrame:
-    """Cut each user's `entries` into the `shortlist` to serve and the `reserve` that refills it."""
-    return lists.selectExpr(
-        "user_id",
-        f"slice(entries, 1, {length}) as shortlist",
-        f"slice(entries, {length + 1}, size(entries)) as reserve",
-    )
+    """Of packed lists: the movies that are `gone`, and the `shortlist` to serve from the others."""
+    remaining = f"slice(array_except(movie_ids, gone), 1, {length})"
+    ranks = f"transform({remaining}, movie -> int(array_position(movie_ids, movie)))"
+    entry = """named_struct('retrieval_rank', place, 'movie_id', element_at(movie_ids, place),
+                            'candidate_score', element_at(scores, place))"""
+    shortlist = f"transform({ranks}, place -> {entry}) as shortlist"
+    return lists.selectExpr("user_id", shortlist, "gone")
 
 
-def _without_rated(stored: DataFrame, rated: DataFrame, length: int) -> DataFrame:
-    """Delete the `rated` pairs from stored lists, without taking the lists apart.
+def _without_rated(
+    stored: DataFrame, lists: DataFrame, buckets: Buckets, rated: DataFrame, length: int
+) -> DataFrame:
+    """Add the `rated` movies to those that are gone, and refill the shortlists from `lists`.
 
-    Only pairs that are in a list are gathered, so no user has more of them than a list is long.
+    Ratings and state go to the buckets of the lists, which stay in place. Only pairs that are in a
+    list are gathered, so no user has more of them than a list is long.
     """
-    listed = stored.selectExpr("user_id", "concat(shortlist.movie_id, reserve.movie_id) as listed")
+    raters = rated.select("user_id").distinct().take(MAX_NAMED_USERS + 1)
+    if len(raters) <= MAX_NAMED_USERS:
+        lists = lists.where(F.col("user_id").isin([row.user_id for row in raters]))
     # Spark underestimates arrays, and would otherwise broadcast far more lists than fit.
-    gone = (
-        rated.join(listed.hint("merge"), "user_id")
-        .where("array_contains(listed, movie_id)")
+    hits = (
+        rated.repartition(buckets.count, "user_id")
+        .join(lists.select("user_id", "movie_ids").hint("shuffle_hash"), "user_id")
+        .where("array_contains(movie_ids, movie_id)")
         .groupBy("user_id")
-        .agg(F.expr("collect_set(movie_id) as gone"))
+        .agg(F.expr("collect_set(movie_id) as hits"))
+    )
+    updated = (
+        stored.select("user_id", "gone")
+        .repartition(buckets.count, "user_id")
+        .join(lists.hint("shuffle_hash"), "user_id")
+        .join(hits.hint("shuffle_hash"), "user_id", "left")
+        .withColumn("gone", F.expr("array_union(gone, coalesce(hits, array()))"))
     )
-    kept = "filter(concat(shortlist, reserve), e -> array_contains(gone, e.movie_id) is not true)"
-    lists = stored.join(gone, "user_id", "left").selectExpr("user_id", f"{kept} as entries")
-    return _as_stored(lists, length)
+    return _as_stored(updated, length)
 
 
 def stream_unseen_candidates(
@@ -126,17 +144,23 @@ def stream_unseen_candidates(
 ) -> StreamingQuery:
     """Keep each user's `length` best unrated candidates, out of `depth` retrieved at first start.
 
-    A rated movie is deleted from the stored list itself, so no restart can bring it back.
+    The retrieved lists are written once. A batch replaces only its users' shortlists, together
+    with the movies that are gone from their lists, so no restart can bring a rated movie back.
     """
     table = _table(spark, output_dir, "unseen_candidates")
     if not table.exists:
-        entries = "sort_array(collect_list(struct(retrieval_rank, movie_id, candidate_score)))"
-        by_user = top_candidates(load_embeddings(spark, vectors_dir), depth).groupBy("user_id")
-        table.overwrite(_as_stored(by_user.agg(F.expr(f"{entries} as entries")), length))
+        embeddings = load_embeddings(spark, vectors_dir)
+        retrieved = top_candidates(embeddings, depth, packed=True).sortWithinPartitions("user_id")
+        layout = Buckets(list_partitions(embeddings, depth), "user_id")
+        whole = write_buckets(retrieved, output_dir, RETRIEVED, layout, ["scores.list.element"])
+        nothing = F.array().cast("array<bigint>")
+        table.overwrite(_as_stored(whole.withColumn("gone", nothing), length))
+    lists = read_buckets(spark, output_dir, RETRIEVED)
+    buckets = saved_buckets(spark, output_dir, RETRIEVED) or Buckets(task_count(spark), "user_id")
 
     def remove_rated(batch: DataFrame, _: int) -> None:
         rated = batch.distinct()
-        table.update(rated, partial(_without_rated, rated=rated, length=length))
+        table.update(rated, lambda stored: _without_rated(stored, lists, buckets, rated, length))
 
     arriving = complete_ratings(read_rating_stream(spark, source, pace)).select(*PAIR)
     return start(arriving.writeStream.foreachBatch(remove_rated), output_dir, pace)

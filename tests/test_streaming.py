@@ -11,7 +11,7 @@ from reelrank.queries import streams_sql
 from reelrank.streaming import examples, user_state
 from reelrank.streaming.ratings import Pace
 from tests import odd_tables
-from tests.support import assert_same_rows, rows_of, sql_result
+from tests.support import assert_same_rows, file_states, rows_of, sql_result
 
 
 def stream_user_snapshot(spark, source, _, output_dir, **settings):
@@ -116,3 +116,24 @@ def test_a_delivery_is_counted_by_the_rules_of_the_movie_state(spark, tmp_path):
     updates.start_movie_state(spark, input_dir, state_dir, STRICT)
     merged = updates.merge_rating_delivery(spark, str(lines), state_dir)
     assert rows_of(merged, "delivered_rows", "movie_like_rate_before") == [(3, 0.25)]
+
+
+def test_a_batch_writes_shortlists_and_not_whole_candidate_lists(spark, small_sample_dir, tmp_path):
+    source, output_dir = tmp_path / "arriving", tmp_path / "out"
+
+    def run() -> tuple[list[tuple], int]:
+        stream = user_state.stream_unseen_candidates(spark, source, small_sample_dir, output_dir)
+        stream.awaitTermination()
+        firsts = user_state.read_unseen_candidates(spark, output_dir).where("list_rank = 1")
+        new = {file for file in file_states(output_dir) if file.suffix == ".parquet"} - known
+        known.update(new)
+        size = sum(pq.ParquetFile(file).read().nbytes for file in new)
+        return rows_of(firsts, "user_id", "movie_id", "retrieval_rank"), size
+
+    known = set()
+    source.mkdir()
+    before, first_size = run()
+    deliver(source, "all", [(user, movie, 5, 10) for user, movie, _ in before])
+    after, batch_size = run()
+    assert [(user, rank) for user, _, rank in after] == [(user, 2) for user, _, _ in before]
+    assert 0 < batch_size < first_size / 10
