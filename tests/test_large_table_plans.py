@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank import runtime
+from reelrank.functions.labels import LabelRules
 from reelrank.models import vocabulary
 from reelrank.models.encoder import Encoder
 from reelrank.models.loading import load_embeddings, load_towers
@@ -16,8 +17,10 @@ from reelrank.operators.history import historical_features
 from reelrank.operators.labelling import with_pair_facts
 from reelrank.operators.ordering import in_slices
 from reelrank.operators.ranking_features import FeatureTables
+from reelrank.operators.retrieval import top_candidates
 from reelrank.operators.skew import hot_keys, join_lookup
 from reelrank.operators.split import TimeSplit, complete_ratings
+from reelrank.plans.ranking import final_lists
 from reelrank.queries import (
     history,
     preparation,
@@ -303,3 +306,13 @@ def test_no_rule_set_shuffles_the_ranking_rows_again(
     for rows in featured:
         rows.explain()
         assert "Exchange" not in capsys.readouterr().out.split("Scan")[0]
+
+
+def test_final_lists_are_scored_as_they_are_unpacked(
+    spark, only_the_catalog_is_small, odd_dir, capsys
+):
+    data, embeddings = Dataset(spark, odd_dir), load_embeddings(spark, odd_dir)
+    final_lists(data, embeddings, top_candidates, odd_dir, 10, 1000, LabelRules()).explain()
+    _, before_scoring = capsys.readouterr().out.split("ArrowEvalPython")
+    on_rows, on_lists = before_scoring.split("Generate posexplode(movie_ids")
+    assert not re.search("Exchange|Sort|Aggregate", on_rows) and on_lists.count("MapInArrow") == 1
