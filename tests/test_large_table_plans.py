@@ -313,6 +313,6 @@ def test_final_lists_are_scored_as_they_are_unpacked(
 ):
     data, embeddings = Dataset(spark, odd_dir), load_embeddings(spark, odd_dir)
     final_lists(data, embeddings, top_candidates, odd_dir, 10, 1000, LabelRules()).explain()
-    _, before_scoring = capsys.readouterr().out.split("ArrowEvalPython")
+    _, before_scoring = capsys.readouterr().out.split("ArrowEvalPython [sum_of_trees")
     on_rows, on_lists = before_scoring.split("Generate posexplode(movie_ids")
     assert not re.search("Exchange|Sort|Aggregate", on_rows) and on_lists.count("MapInArrow") == 1
