@@ -101,7 +101,7 @@ def graded_rows(
 ) -> DataFrame:
     """One split's ranking rows in compact form, partitioned by user, without storing them."""
     features = FeatureTables.of(timeline.history(split), movies, embeddings, timeline.rules)
-    candidates = top_candidates(embeddings, depth, for_users=timeline.target(split))
+    candidates = top_candidates(embeddings, depth, for_users=timeline.target(split), packed=True)
     labelled = label_candidates(candidates, timeline, split, list_partitions(embeddings, depth))
     return features.attach(labelled, "event_time")
 

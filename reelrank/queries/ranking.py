@@ -8,7 +8,7 @@ from reelrank.models.loading import load_embeddings, load_ranker
 from reelrank.operators import evaluation, labelling
 from reelrank.operators.evaluation import Holdout
 from reelrank.operators.list_metrics import RANKING_KS, graded_metrics, top_ranked
-from reelrank.operators.retrieval import list_tasks, top_candidates
+from reelrank.operators.retrieval import list_partitions, top_candidates
 from reelrank.operators.split import TimeSplit, complete_ratings
 from reelrank.plans import previews, ranker_release, ranking, retrieval
 from reelrank.runtime import concurrently
@@ -87,7 +87,7 @@ def ranker_truncation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     data, embeddings = Dataset(spark, data_dir), load_embeddings(spark, data_dir)
     timeline = TimeSplit(complete_ratings(data.ratings))
     rows = evaluation.graded_rows(timeline, "val", data.movies, embeddings)
-    return load_ranker(spark, data_dir).truncation_curve(rows, list_tasks(embeddings))
+    return load_ranker(spark, data_dir).truncation_curve(rows, list_partitions(embeddings))
 
 
 def rerank_topk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -316,3 +316,10 @@ def test_final_lists_are_scored_as_they_are_unpacked(
     _, before_scoring = capsys.readouterr().out.split("ArrowEvalPython [sum_of_trees")
     on_rows, on_lists = before_scoring.split("Generate posexplode(movie_ids")
     assert not re.search("Exchange|Sort|Aggregate", on_rows) and on_lists.count("MapInArrow") == 1
+
+
+def test_the_truncation_curve_shuffles_no_feature_rows(
+    spark, only_the_catalog_is_small, odd_dir, capsys
+):
+    steps = steps_on_candidate_rows(ranking.ranker_truncation_curve(spark, odd_dir), capsys)
+    assert "hashpartitioning(user_id" not in steps
