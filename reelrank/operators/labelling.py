@@ -64,7 +64,8 @@ def label_candidates(
         return F.coalesce(*(F.expr(f"if(split = '{s}', {s}_{column}, null)") for s in splits))
 
     # One row per user, joined from the outside: Spark cannot tell how far retrieval multiplies its
-    # input, and in an inner join might take the candidates for the side to broadcast.
+    # input, and in an inner join might take the candidates for the side to broadcast. A merge join
+    # would sort them.
     requests = (
         request_times(timeline, splits)
         .groupBy("user_id")
@@ -72,7 +73,7 @@ def label_candidates(
     )
     return (
         with_pair_facts(candidates, facts, tasks)
-        .join(requests, "user_id", "left")
+        .join(requests.hint("shuffle_hash"), "user_id", "left")
         .selectExpr("*", "inline_outer(requests)")
         .where("split is not null")
         .withColumn("rating", in_split("rating"))

@@ -323,3 +323,15 @@ def test_the_truncation_curve_shuffles_no_feature_rows(
 ):
     steps = steps_on_candidate_rows(ranking.ranker_truncation_curve(spark, odd_dir), capsys)
     assert "hashpartitioning(user_id" not in steps
+
+
+def test_more_candidates_are_labelled_by_more_tasks(
+    spark, only_the_catalog_is_small, odd_dir, monkeypatch, capsys
+):
+    monkeypatch.setattr("reelrank.operators.retrieval.JOINED_CANDIDATES_PER_TASK", 100)
+    census = load_embeddings(spark, odd_dir).census
+    labelled = ranking.label_candidates(spark, odd_dir)
+    assert not re.search("Exchange|Sort|Aggregate", steps_on_candidate_rows(labelled, capsys))
+    labelled.explain()
+    tasks = re.search(r"hashpartitioning\(user_id#\w+, (\d+)", capsys.readouterr().out)[1]
+    assert int(tasks) >= census.users * census.movies / 100 > 8
