@@ -230,7 +230,7 @@ def end_to_end_quality(holdout: Holdout, scored: DataFrame, ks: Sequence[int]) -
 
 def rerank_lift(holdout: Holdout, scored: DataFrame, ks: Sequence[int]) -> DataFrame:
     """Per k: the same candidates in retrieval order and reranked, and who gains or loses."""
-    scored = pin(scored.select(*PAIR, "label", "retrieval_rank", "ranker_score"))
+    scored = set_aside(scored.select(*PAIR, "label", "retrieval_rank", "ranker_score"))
     before, after = (
         hits_per_user(holdout.users, _reranked_hits(scored, score, ks), ks).alias(name)
         for name, score in (("before", "-retrieval_rank"), ("after", "ranker_score"))

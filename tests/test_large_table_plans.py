@@ -1,6 +1,7 @@
 """The plans that large tables get: the same results, with nothing broadcast or sent to one task."""
 
 import re
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from reelrank.models import vocabulary
 from reelrank.models.encoder import Encoder
 from reelrank.models.loading import load_embeddings, load_towers
 from reelrank.operators.enrich import build_examples
-from reelrank.operators.evaluation import graded_rows, ranker_quality, scoring_rows
+from reelrank.operators.evaluation import graded_rows, ranker_quality, rerank_lift, scoring_rows
 from reelrank.operators.history import historical_features
 from reelrank.operators.labelling import with_pair_facts
 from reelrank.operators.ordering import in_slices
@@ -335,3 +336,10 @@ def test_more_candidates_are_labelled_by_more_tasks(
     labelled.explain()
     tasks = re.search(r"hashpartitioning\(user_id#\w+, (\d+)", capsys.readouterr().out)[1]
     assert int(tasks) >= census.users * census.movies / 100 > 8
+
+
+def test_both_orders_are_compared_from_compressed_columns(spark, scored_lists, plan_of):
+    users = spark.range(4).selectExpr("id as user_id", "1L as positive_count")
+    lift = rerank_lift(SimpleNamespace(users=users), scored_lists, [1])
+    assert "ExistingRDD" not in plan_of(lift)
+    assert rows_of(lift) == [(1, 0.0, 1.0, 0.0, 1.0, 4, 0, 0)]
