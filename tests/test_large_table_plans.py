@@ -1,6 +1,7 @@
 """The plans that large tables get: the same results, with nothing broadcast or sent to one task."""
 
 import re
+import time
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -34,6 +35,7 @@ from reelrank.queries import (
     streams_sql,
 )
 from reelrank.sources.dataset import Dataset
+from reelrank.sources.example_files import read_split_files, write_split_files
 from reelrank.streaming.examples import read_streamed_examples, stream_examples
 from reelrank.streaming.ratings import Pace
 from tests.support import assert_same_rows, frame_of, rows_of, sql_result
@@ -343,3 +345,22 @@ def test_both_orders_are_compared_from_compressed_columns(spark, scored_lists, p
     lift = rerank_lift(SimpleNamespace(users=users), scored_lists, [1])
     assert "ExistingRDD" not in plan_of(lift)
     assert rows_of(lift) == [(1, 0.0, 1.0, 0.0, 1.0, 4, 0, 0)]
+
+
+def test_examples_are_written_as_they_come(plain, tmp_path):
+    def noting_open_files(batches):
+        yield from batches
+        # A sort would wait for the last row before it opened any file.
+        deadline = time.monotonic() + 20
+        while len(list(tmp_path.rglob("*.csv"))) < 3:
+            assert time.monotonic() < deadline, "the rows are being held back"
+            time.sleep(0.05)
+
+    examples = plain.range(30_000, numPartitions=1).selectExpr(
+        "get(array('train', 'val', 'test'), int(id % 3)) as split",
+        *(f"id as {name}" for name in ("user_id", "movie_id", "age", "rated_at", "label")),
+        *(f"'text' as {name}" for name in ("gender", "occupation", "genres")),
+    )
+    write_split_files(examples.mapInArrow(noting_open_files, examples.schema), tmp_path)
+    counts = read_split_files(plain, tmp_path).groupBy("split").count()
+    assert rows_of(counts) == [("test", 10_000), ("train", 10_000), ("val", 10_000)]
