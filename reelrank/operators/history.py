Let the rule sets of compare_label_rules share their passes

Symptom: compare_label_rules summarised each history once per rule set, stored all ranking rows and read them back four times.
Evidence: On 6 million ratings it read 365.0 million rows, 190.8 million of them stored ranking rows, in 63 scans and 103 stages; shuffle 335 MB, disk 0.40 GB, largest task 218 MB, 163 CPU seconds.
Fix: One set of summaries per history counts the likes of all rule sets and yields the priors. Only the packed candidate lists are stored, and each history's rows are totalled for two rule sets in one pass, or for one if a source table repeats an id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3549 -> 2470 s, shuffle 3.57 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 14.09 -> 7.46 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 15716 -> 10253 s, shuffle 22.75 -> 21.00 GB, spill 0.00 -> 0.00 GB, read 84.58 -> 44.77 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 3488 -> 2344 s, shuffle 2.97 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 13.84 -> 7.34 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -4,6 +4,7 @@ A *summary* holds an entity's totals and its last row. Summaries of separate bat
 exactly, in any order. A *snapshot* is what the summary's last row saw: everything but itself.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,14 +35,26 @@ class Priors(NamedTuple):
         return cls(*(found[name] or 0.0 for name in cls._fields))
 
 
+def like_totals(rules: LabelRules) -> dict[str, str]:
+    """SQL that counts the likes among ratings, and the likes and rejections together."""
+    # For `count_if`, Spark would add a column to each row that a summary has to sort.
+    return {
+        "like_count": f"count(*) filter (where {rules.is_like()})",
+        "labelled_count": f"count(*) filter (where {rules.is_like()} or {IS_REJECTION})",
+    }
+
+
 def global_priors(history: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
-    """One row: the mean rating, and likes as a share of all rows and of likes and rejections."""
-    return history.selectExpr(
-        "count(*) as row_count",
-        f"count_if({rules.is_like()}) as like_count",
-        f"count_if({rules.is_like()} or {IS_REJECTION}) as labelled_count",
-        "avg(rating) as mean_rating",
-    ).selectExpr(
+    """One row: the mean rating, and likes as a share of all rows and of likes and rejections.
+
+    `history` may be ratings, or summaries of all of them with the `like_totals` of `rules`.
+    """
+    counts, mean = {"row_count": "count(*)", **like_totals(rules)}, "avg(rating)"
+    if "rating" not in history.columns:
+        counts = {name: f"coalesce(sum({name}), 0)" for name in counts}
+        mean = "sum(rating_sum) / sum(row_count)"
+    totals = (f"{count} as {name}" for name, count in counts.items())
+    return history.selectExpr(*totals, f"{mean} as mean_rating").selectExpr(
         "*",
         "try_divide(like_count, row_count) as like_rate_all",
         "try_divide(like_count, labelled_count) as like_rate_labelled",
@@ -116,14 +129,18 @@ def _totals(rules: LabelRules) -> list[Column]:
     return [F.expr(f"sum({value}) as {name}") for name, value in _addends(rules).items()]
 
 
-def movie_summaries(history: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
-    """Each movie's totals and its `last` row."""
+def movie_summaries(
+    history: DataFrame, rules: LabelRules = LabelRules(), extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Each movie's totals, `extra` ones included, and its `last` row."""
     last = F.expr("max(struct(rated_at, user_id, rating)) as last")
-    return history.groupBy("movie_id").agg(*_totals(rules), last)
+    return history.groupBy("movie_id").agg(*_totals(rules), *extra, last)
 
 
-def user_summaries(history: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
-    """Each user's totals, their `last` row and the `previous_time` before it.
+def user_summaries(
+    history: DataFrame, rules: LabelRules = LabelRules(), extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Each user's totals, `extra` ones included, their `last` row and the `previous_time`.
 
     Each task passes on only its totals and its two latest rows per user.
     """
@@ -136,7 +153,7 @@ def user_summaries(history: DataFrame, rules: LabelRules = LabelRules()) -> Data
             F.expr("max(if(recency = 2, rated_at, null)) as previous_time"),
         )
     )
-    return history.groupBy("user_id").agg(*_totals(rules)).join(latest, "user_id")
+    return history.groupBy("user_id").agg(*_totals(rules), *extra).join(latest, "user_id")
 
 
 def merge_summaries(one: DataFrame, other: DataFrame, key: str) -> DataFrame:

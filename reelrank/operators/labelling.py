@@ -48,14 +48,23 @@ def with_pair_facts(candidates: DataFrame, facts: DataFrame, tasks: int | None =
 
 
 def label_candidates(
-    candidates: DataFrame, timeline: TimeSplit, split: str | None = None, tasks: int | None = None
+    candidates: DataFrame,
+    timeline: TimeSplit,
+    split: str | Sequence[str] | None = None,
+    tasks: int | None = None,
+    times: DataFrame | None = None,
 ) -> DataFrame:
     """Grade and weight the candidates of each user who rates in `split`, by default in any.
 
     `event_time` is the time of the rating, or the user's request time for an unrated candidate.
-    Rated movies that were not retrieved are not added.
+    Rated movies that were not retrieved are not added. `split` may be a list, and calls for
+    different splits can share the `request_times` of all splits as `times`.
     """
-    ratings, splits = (timeline.target(split), [split]) if split else (timeline.rows, SPLITS)
+    if split and isinstance(split, str):
+        ratings, splits = timeline.target(split), [split]
+    else:
+        splits = split or SPLITS
+        ratings = timeline.covering(splits)
     last = (f"max(if(split = '{s}', struct(rated_at, rating), null)) as {s}" for s in splits)
     flat = (f"{s}.{column} as {s}_{column}" for s in splits for column in ("rated_at", "rating"))
     facts = spread(ratings).groupBy(*PAIR).agg(*map(F.expr, last)).selectExpr(*PAIR, *flat)
@@ -63,14 +72,15 @@ def label_candidates(
     def in_split(column: str) -> Column:
         return F.coalesce(*(F.expr(f"if(split = '{s}', {s}_{column}, null)") for s in splits))
 
+    if times is None:
+        times = request_times(timeline, splits)
+    else:
+        times = times.where(F.col("split").isin(*splits))
     # One row per user, joined from the outside: Spark cannot tell how far retrieval multiplies its
     # input, and in an inner join might take the candidates for the side to broadcast. A merge join
     # would sort them.
-    requests = (
-        request_times(timeline, splits)
-        .groupBy("user_id")
-        .agg(F.expr("collect_list(struct(split, request_time)) as requests"))
-    )
+    own_requests = F.expr("collect_list(struct(split, request_time)) as requests")
+    requests = times.groupBy("user_id").agg(own_requests)
     return (
         with_pair_facts(candidates, facts, tasks)
         .join(requests.hint("shuffle_hash"), "user_id", "left")

@@ -5,7 +5,7 @@ Rows travel in a *compact* form: the 15 scalar features, a `genre_mask`, a `user
 the last step widens it, to `flat_features` for storage or to one `feature_array`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain
 
@@ -22,8 +22,14 @@ from reelrank.functions.numeric import finite_or_zero
 from reelrank.functions.vectors import crossed, elements
 from reelrank.operators.embeddings import Embeddings
 from reelrank.operators.enrich import with_release_year
-from reelrank.operators.history import Priors, movie_summaries, snapshot, user_summaries
-from reelrank.operators.taste import affinity, liked_genres
+from reelrank.operators.history import (
+    Priors,
+    like_totals,
+    movie_summaries,
+    snapshot,
+    user_summaries,
+)
+from reelrank.operators.taste import affinity, genre_totals, liked_genres
 from reelrank.runtime import broadcast_if_small, concurrently, fits_broadcast, pin
 from reelrank.schema import (
     GENRES,
@@ -44,13 +50,17 @@ MOVIE_ROW_BYTES = 240
 
 
 @dataclass(frozen=True)
-class FeatureTables:
-    """What one history says about each user and each movie that has a vector."""
+class HistoryTotals:
+    """One history, reduced to pinned summaries in the same passes for all of `rule_sets`.
+
+    `users` and `movies` are those with a vector, and `rated_movies` all that the history has.
+    Whatever counts likes has a column per rule set, named with that one's place in the list.
+    """
 
+    rule_sets: Sequence[LabelRules]
     users: DataFrame
     movies: DataFrame
-    user_bytes: int
-    movie_bytes: int
+    rated_movies: DataFrame
 
     @classmethod
     def of(
@@ -58,31 +68,86 @@ class FeatureTables:
         history: DataFrame,
         movies: DataFrame,
         embeddings: Embeddings,
-        rules: LabelRules = LabelRules(),
-    ) -> "FeatureTables":
-        """Reduce `history` to one pinned row per entity, with likes as `rules` define them."""
+        rule_sets: Sequence[LabelRules],
+    ) -> "HistoryTotals":
+        """Reduce `history` to one row per entity."""
         if embeddings.width != VECTOR_WIDTH:
             raise ValueError(f"Ranking needs vectors of width {VECTOR_WIDTH}.")
+        loosest = min(rule_sets, key=lambda rules: rules.like_threshold, default=LabelRules())
 
-        def user_side() -> DataFrame:
-            tastes = liked_genres(history, movies, rules=rules).drop("like_count")
-            summarised = embeddings.users.join(user_summaries(history, rules), "user_id", "left")
-            return pin(summarised.join(tastes, "user_id", "left"))
+        def per_rule_set(totals: Callable[[LabelRules], dict[str, str]]) -> list[Column]:
+            return [
+                F.expr(f"{total} as {name}_{place}")
+                for place, rules in enumerate(rule_sets)
+                for name, total in totals(rules).items()
+            ]
 
-        def movie_side() -> DataFrame:
+        def user_side() -> DataFrame:
+            likes = per_rule_set(lambda rules: {"like_count": like_totals(rules)["like_count"]})
+            summaries = user_summaries(history, loosest, likes)
+            tastes = liked_genres(history, movies, loosest, per_rule_set(genre_totals))
+            summarised = embeddings.users.join(summaries, "user_id", "left")
+            rows = summarised.join(tastes, "user_id", "left")
+            return pin(rows.drop("like_count", *genre_totals()))
+
+        def movie_side() -> tuple[DataFrame, DataFrame]:
             catalog = with_release_year(movies).select(
                 "movie_id", "release_year", genre_mask().alias("genre_mask")
             )
-            summarised = embeddings.movies.join(movie_summaries(history, rules), "movie_id", "left")
+            summaries = movie_summaries(history, loosest, per_rule_set(like_totals))
+            rated = pin(summaries.drop("like_count"))
+            summarised = embeddings.movies.join(rated, "movie_id", "left")
             # All other features are finite by construction; these lack for uncatalogued movies.
-            return pin(sanitize(summarised.join(catalog, "movie_id", "left"), catalog.columns[1:]))
+            rows = sanitize(summarised.join(catalog, "movie_id", "left"), catalog.columns[1:])
+            return pin(rows), rated
 
-        user_rows, movie_rows, priors = concurrently(
-            history.sparkSession, user_side, movie_side, lambda: Priors.of(history, rules)
-        )
+        user_rows, movie_tables = concurrently(history.sparkSession, user_side, movie_side)
+        return cls(rule_sets, user_rows, *movie_tables)
+
+    def repeats_ids(self) -> bool:
+        """Whether a user or a movie has several rows, as it does if a source table repeats it."""
+        users = self.users.selectExpr("'user' as entity", "user_id as id")
+        ids = users.union(self.movies.selectExpr("'movie'", "movie_id"))
+        return not ids.groupBy("entity", "id").count().where("count > 1").isEmpty()
+
+    def under(self, rules: LabelRules) -> list[DataFrame]:
+        """The three tables, with the columns of `rules` under their plain names."""
+        place = self.rule_sets.index(rules)
+        names = {f"{name}_{place}": name for name in (*like_totals(rules), *genre_totals())}
+        tables = (self.users, self.movies, self.rated_movies)
+        return [table.withColumnsRenamed(names) for table in tables]
+
+
+@dataclass(frozen=True)
+class FeatureTables:
+    """What one history says about each user and each movie that has a vector."""
+
+    users: DataFrame
+    movies: DataFrame
+    user_bytes: int
+    movie_bytes: int
+
+    @classmethod
+    def of(
+        cls,
+        history: DataFrame,
+        movies: DataFrame,
+        embeddings: Embeddings,
+        rules: LabelRules = LabelRules(),
+        totals: HistoryTotals | None = None,
+    ) -> "FeatureTables":
+        """Reduce `history` to one pinned row per entity, with likes as `rules` define them.
+
+        If its `totals` are given, for these rules among others, it is not read again.
+        """
+        totals = totals or HistoryTotals.of(history, movies, embeddings, [rules])
+        user_rows, movie_rows, rated_movies = totals.under(rules)
+        priors = Priors.of(rated_movies, rules)
+        # Converted once per user here, rather than once per candidate.
+        genre_counts = "cast(genre_counts as array<double>) as genre_counts"
         return cls(
             snapshot(user_rows, "user", priors, rules).selectExpr(
-                "user_id", *USER_HISTORY_FEATURES, "genre_counts", "genre_total", "user_vector"
+                "user_id", *USER_HISTORY_FEATURES, genre_counts, "genre_total", "user_vector"
             ),
             snapshot(movie_rows, "movie", priors, rules).selectExpr(
                 "movie_id", *MOVIE_HISTORY_FEATURES, "release_year", "genre_mask", "movie_vector"

@@ -92,6 +92,12 @@ class TimeSplit:
         check_split_name(split)
         return self._span(split, split)
 
+    def covering(self, splits: Sequence[str]) -> DataFrame:
+        """The rows from the earliest of `splits` to the latest."""
+        for split in splits:
+            check_split_name(split)
+        return self._span(min(splits, key=SPLITS.index), max(splits, key=SPLITS.index))
+
     def history(self, split: str) -> DataFrame:
         """The rows from which the features of `split` may be computed."""
         check_split_name(split)

@@ -1,5 +1,7 @@
 """Users' genre preferences, and how well a movie matches them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,22 +17,29 @@ def _masks(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", genre_mask().alias("genre_mask"))
 
 
+def genre_totals(rules: LabelRules | None = None) -> dict[str, str]:
+    """SQL that counts ratings by their `genre_mask`: all of them, or the likes under `rules`."""
+    only_likes = f" filter (where {rules.is_like()})" if rules else ""
+    counts = [f"coalesce(sum({bit}){only_likes}, 0)" for bit in GENRE_BITS]
+    return {"genre_counts": f"array({', '.join(counts)})", "genre_total": " + ".join(counts)}
+
+
 def liked_genres(
-    history: DataFrame, movies: DataFrame, rules: LabelRules = LabelRules()
+    history: DataFrame,
+    movies: DataFrame,
+    rules: LabelRules = LabelRules(),
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Per user with a like: `like_count`, `genre_counts` in flag order and their `genre_total`.
 
-    A movie without flags, or not in `movies`, adds to no genre.
+    A movie without flags, or not in `movies`, adds to no genre. `extra` totals are taken over the
+    same likes, such as the `genre_totals` of stricter rules.
     """
-    counts = [f"coalesce(sum({bit}), 0)" for bit in GENRE_BITS]
+    totals = (F.expr(f"{total} as {name}") for name, total in genre_totals().items())
     return (
         join_lookup(history.where(rules.is_like()), _masks(movies), "movie_id")
         .groupBy("user_id")
-        .agg(
-            F.expr("count(*) as like_count"),
-            F.expr(f"array({', '.join(counts)}) as genre_counts"),
-            F.expr(f"{' + '.join(counts)} as genre_total"),
-        )
+        .agg(F.expr("count(*) as like_count"), *totals, *extra)
     )
 
 
@@ -56,7 +65,9 @@ def preferences() -> Column:
 def affinity() -> Column:
     """The sum of the user's preferences over the genres in `genre_mask`; 0 if either is missing."""
     counts = elements("genre_counts", len(GENRES))
-    matches = " + ".join(f"if(genre_mask & {1 << i} > 0, {n}, 0d)" for i, n in enumerate(counts))
+    # One test for null instead of one per genre keeps the generated code short.
+    mask = "coalesce(genre_mask, 0)"
+    matches = " + ".join(f"if({mask} & {1 << i} > 0, {n}, 0d)" for i, n in enumerate(counts))
     return F.expr(f"coalesce(({matches}) / greatest(genre_total, 1), 0)")
 
 
