@@ -20,7 +20,7 @@ from reelrank.operators.list_metrics import (
     retrieved_hits,
     top_ranked,
 )
-from reelrank.operators.ranking_features import FeatureTables
+from reelrank.operators.ranking_features import FeatureTables, HistoryTotals
 from reelrank.operators.retrieval import Retriever, list_partitions, top_candidates
 from reelrank.operators.split import (
     SplitShares,
@@ -29,7 +29,7 @@ from reelrank.operators.split import (
     labelled_ratings,
     request_times,
 )
-from reelrank.runtime import concurrently, pin
+from reelrank.runtime import pin
 from reelrank.schema import CANDIDATE_DEPTH, PAIR
 from reelrank.sources.tables import set_aside
 
@@ -75,13 +75,12 @@ class Holdout:
 
     def features(self, movies: DataFrame, embeddings: Embeddings) -> FeatureTables:
         """What the history says of each user and movie, and each user's `request_time`."""
-        times = request_times(self.timeline, [self.split]).select("user_id", "request_time")
-        features, requests = concurrently(
-            movies.sparkSession,
-            lambda: FeatureTables.of(self.history, movies, embeddings, self.timeline.rules),
-            lambda: pin(times),
-        )
-        return features.with_user_columns(requests)
+        rules = self.timeline.rules
+        totals = HistoryTotals.of(self.history, movies, embeddings, [rules])
+        latest = totals.users.select("user_id", "last.rated_at")
+        times = request_times(self.timeline, [self.split], latest).select("user_id", "request_time")
+        features = FeatureTables.of(self.history, movies, embeddings, rules, totals)
+        return features.with_user_columns(times)
 
 
 def scoring_rows(

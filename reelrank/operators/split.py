@@ -195,18 +195,28 @@ def heldout_positives(timeline: TimeSplit) -> DataFrame:
     )
 
 
-def request_times(timeline: TimeSplit, splits: Sequence[str] = SPLITS) -> DataFrame:
+def request_times(
+    timeline: TimeSplit, splits: Sequence[str] = SPLITS, latest: DataFrame | None = None
+) -> DataFrame:
     """When each user of a split asks for recommendations.
 
-    That is their latest time in the split's history, or else their earliest in the split.
+    That is their latest time in the split's history, or else their earliest in the split. For a
+    single split, `latest` may give the former as `user_id` and `rated_at`; then only the split's
+    own time range is read.
     """
+    if latest is None:
+        rows = timeline.rows
+    else:
+        (split,) = splits
+        past = latest.select("user_id", "rated_at", F.lit(HISTORY_OF[split][-1]).alias("split"))
+        rows = timeline.target(split).select(past.columns).union(past)
     times = ", ".join(
         f"""struct('{split}' as split, min(if(split = '{split}', rated_at, null)) as arrival,
                    max(if({_in_history_of(split)}, rated_at, null)) as last_seen)"""
         for split in splits
     )
     return (
-        timeline.rows.groupBy("user_id")
+        rows.groupBy("user_id")
         .agg(F.expr(f"array({times}) as times"))
         .selectExpr("user_id", "inline(times)")
         .where("arrival is not null")
