Rank both orders of rerank_lift in one pass

Symptom: rerank_lift stored every scored candidate, then read and sorted all of them twice, once per order.
Evidence: On 6 million ratings it read 74.9 million rows, 22.6 million of them stored candidates, in 27 scans and 47 stages; it wrote 81.5 MB; shuffle 263 MB, disk 0.33 GB, largest task 103 MB, 126 CPU seconds.
Fix: Both orders are trimmed in one sort as the rows are scored, and only their hits are stored. A count per list of the movies that the user has rated tells which rows are too deep for the retrieval order, so that sort stays small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2652 -> 2520 s, shuffle 2.75 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.71 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 12704 -> 12347 s, shuffle 16.65 -> 16.76 GB, spill 0.00 -> 0.00 GB, read 26.52 -> 16.28 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2642 -> 2527 s, shuffle 2.49 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.67 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -67,11 +67,15 @@ class Holdout:
         embeddings: Embeddings,
         depth: int = CANDIDATE_DEPTH,
         retrieve: Retriever = top_candidates,
+        counted: bool = False,
     ) -> DataFrame:
-        """Such lists with their `label`, and whether the pair was `seen` before."""
+        """Such lists with their `label`, and whether the pair was `seen` before.
+
+        If `counted`, no more than `most_known` of the candidates before a row were seen.
+        """
         lists = retrieve(embeddings, depth, self.likes, packed=True)
         tasks = list_partitions(embeddings, depth)
-        return heldout_candidates(lists, self.timeline, self.split, tasks)
+        return heldout_candidates(lists, self.timeline, self.split, tasks, counted)
 
     def features(self, movies: DataFrame, embeddings: Embeddings) -> FeatureTables:
         """What the history says of each user and movie, and each user's `request_time`."""
@@ -202,8 +206,8 @@ def ranker_quality(scored: DataFrame, ks: Sequence[int]) -> DataFrame:
     return overall.join(means, "k", "left").select("k", "ndcg", "recall", "auc")
 
 
-def _reranked_hits(scored: DataFrame, score: str, ks: Sequence[int]) -> DataFrame:
-    return top_ranked(scored, score, max(ks)).where("label = 1")
+def _reranked_hits(rows: DataFrame, score: str, ks: Sequence[int], per: Sequence[str]) -> DataFrame:
+    return top_ranked(rows, score, max(ks), per=per).where("label = 1")
 
 
 def end_to_end_quality(holdout: Holdout, scored: DataFrame, ks: Sequence[int]) -> DataFrame:
@@ -228,11 +232,20 @@ def end_to_end_quality(holdout: Holdout, scored: DataFrame, ks: Sequence[int]) -
 
 
 def rerank_lift(holdout: Holdout, scored: DataFrame, ks: Sequence[int]) -> DataFrame:
-    """Per k: the same candidates in retrieval order and reranked, and who gains or loses."""
-    scored = set_aside(scored.select(*PAIR, "label", "retrieval_rank", "ranker_score"))
+    """Per k: the same candidates in retrieval order and reranked, and who gains or loses.
+
+    Both orders are ranked in one pass over `scored`, and only their hits are stored. A column
+    `most_known` spares the retrieval order all rows that are too deep to reach a list.
+    """
+    rows = scored.withColumn("reranked", F.explode(F.lit([False, True])))
+    if "most_known" in scored.columns:
+        rows = rows.where(f"reranked or retrieval_rank - most_known <= {max(ks)}")
+    score = "if(reranked, ranker_score, -retrieval_rank) as score"
+    rows = rows.selectExpr(*PAIR, "label", "reranked", score)
+    hits = set_aside(_reranked_hits(rows, "score", ks, per=["reranked"]))
     before, after = (
-        hits_per_user(holdout.users, _reranked_hits(scored, score, ks), ks).alias(name)
-        for name, score in (("before", "-retrieval_rank"), ("after", "ranker_score"))
+        hits_per_user(holdout.users, hits.where(order), ks).alias(name)
+        for name, order in (("before", "not reranked"), ("after", "reranked"))
     )
     return (
         before.join(after, ["user_id", "k"])

@@ -24,12 +24,15 @@ def last_ratings(ratings: DataFrame, keys: Sequence[str] = tuple(PAIR)) -> DataF
     return spread(ratings).groupBy(*keys).agg(last).selectExpr(*keys, "last.*")
 
 
-def with_pair_facts(candidates: DataFrame, facts: DataFrame, tasks: int | None = None) -> DataFrame:
+def with_pair_facts(
+    candidates: DataFrame, facts: DataFrame, tasks: int | None = None, counted: bool = False
+) -> DataFrame:
     """Left-join `facts`, one row of plain numbers per pair, and leave the result split by user.
 
     A join would shuffle by pair, and all that follows needs whole lists. So both sides meet as
     arrays per user, and a list becomes rows only afterwards; no task ever holds those. `candidates`
-    may be rows or packed lists. No user has more facts than there are movies.
+    may be rows or packed lists. No user has more facts than there are movies. If `counted`,
+    `most_known` tells how many of the candidates before a row have facts, at most.
     """
     tasks, names = tasks or shuffle_partitions(facts.sparkSession), facts.drop(*PAIR).columns
     per_user = (
@@ -40,10 +43,17 @@ def with_pair_facts(candidates: DataFrame, facts: DataFrame, tasks: int | None =
     )
     lists = pack_lists(candidates).repartition(tasks, "user_id")
     # Spark underestimates arrays, and would otherwise broadcast far more of them than fit.
+    joined = lists.join(per_user.hint("merge"), "user_id", "left")
+    columns = [*TABLES["candidates"], *(f"get({name}, _at) as {name}" for name in names)]
+    if counted:
+        last_rank = F.expr("first_rank - 1 + size(movie_ids)")
+        unknown = F.expr("size(array_except(movie_ids, coalesce(_known, array())))")
+        joined = joined.withColumn("most_known", last_rank - unknown)
+        columns.append("most_known")
     return (
-        unpack_lists(lists.join(per_user.hint("merge"), "user_id", "left"))
+        unpack_lists(joined)
         .withColumn("_at", F.expr("int(array_position(_known, movie_id)) - 1"))
-        .selectExpr(*TABLES["candidates"], *(f"get({name}, _at) as {name}" for name in names))
+        .selectExpr(*columns)
     )
 
 
@@ -100,7 +110,11 @@ def label_candidates(
 
 
 def heldout_candidates(
-    candidates: DataFrame, timeline: TimeSplit, split: str, tasks: int | None = None
+    candidates: DataFrame,
+    timeline: TimeSplit,
+    split: str,
+    tasks: int | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """Add a `label` of 1 for a like in `split`, and `seen` for pairs in that split's history."""
     likes = timeline.target(split).where(timeline.rules.is_like())
@@ -111,7 +125,7 @@ def heldout_candidates(
         .groupBy(*PAIR)
         .agg(F.expr("max(label) as label"), F.expr("bool_or(seen) as seen"))
     )
-    return with_pair_facts(candidates, facts, tasks).fillna({"label": 0.0, "seen": False})
+    return with_pair_facts(candidates, facts, tasks, counted).fillna({"label": 0.0, "seen": False})
 
 
 def label_totals() -> list[Column]:

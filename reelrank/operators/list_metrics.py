@@ -32,9 +32,14 @@ def _discount_sum(positions: str, longest: int) -> str:
     return f"get(array({', '.join(f'{total}d' for total in sums)}), int({positions}))"
 
 
-def top_ranked(rows: DataFrame, score: str, limit: int, position: str = "position") -> DataFrame:
-    """Each user's best `limit` rows by `score`, numbered from 1; ties go to the smaller movie."""
-    return first_per_group(rows, ["user_id"], f"{score} desc, movie_id", limit, position)
+def top_ranked(
+    rows: DataFrame, score: str, limit: int, position: str = "position", per: Sequence[str] = ()
+) -> DataFrame:
+    """Each user's best `limit` rows by `score`, numbered from 1; ties go to the smaller movie.
+
+    The columns `per` tell a user's lists apart if there are several.
+    """
+    return first_per_group(rows, ["user_id", *per], f"{score} desc, movie_id", limit, position)
 
 
 def positive_counts(positives: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def _reranked(spark: SparkSession, data_dir: str) -> tuple[Holdout, DataFrame]:
     holdout = Holdout(data.ratings).require_positives()
     labelled, features, ranker = concurrently(
         spark,
-        lambda: holdout.labelled(embeddings),
+        lambda: holdout.labelled(embeddings, counted=True),
         lambda: holdout.features(data.movies, embeddings),
         lambda: load_ranker(spark, data_dir),
     )
